@@ -57,6 +57,10 @@ RECOMMENDATIONS = (
     Field("pos", "pos", "integer", required=False),
 )
 
+# Stands for an empty cell while parsing, so that a quoted "" stays an empty text instead of
+# becoming null. These are Unicode noncharacters, which no text holds.
+_EMPTY_CELL = "\uffff\ufffe"
+
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -67,8 +71,7 @@ _READ_OPTIONS = {
     **_DIALECT,
     # Every file's header is checked, so one with another column order is never misread.
     "enforceSchema": False,
-    # Unicode noncharacters, which no text holds. An empty cell stays null, a quoted "" stays "".
-    "nullValue": "\uffff\ufffe",
+    "nullValue": _EMPTY_CELL,
 }
 # A file with line breaks inside values is read by one task, so files are kept this short.
 _ROWS_PER_FILE = 2_000_000
@@ -162,8 +165,9 @@ def _scan(
 def _schema(headers: Sequence[str], fields: Sequence[Field]) -> StructType:
     declared = {field.header: field.type for field in fields}
     schema = StructType()
-    for header in headers:
-        schema.add(header, declared.get(header, "string"))
+    for place, header in enumerate(headers):
+        unnamed = header == f"_c{place}"
+        schema.add(_EMPTY_CELL if unnamed else header, declared.get(header, "string"))
     return schema
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> No
 
 def require_not_read_by(rows: DataFrame, output: str) -> None:
     """Refuse to overwrite a folder that the rows are being read from."""
-    folders = {path.rpartition("/")[0] for path in rows.inputFiles()}
+    folders = {unquote(uri.rpartition("/")[0]) for uri in rows.inputFiles()}
     require_apart(rows.sparkSession, output, folders)
 
 
