@@ -1,4 +1,4 @@
-"""Titles and author names reduced to what the editions of a work have in common."""
+"""ISBNs, titles and author names, reduced to what their different spellings have in common."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ _ACCENT_ENTITY = r"&(\p{L})(?:acute|grave|circ|uml|tilde|cedil|ring|slash);"
 _LATIN_AND_GREEK = (*range(0xC0, 0x400), *range(0x1E00, 0x2000))
 
 
+def bare_isbn(text: Column) -> Column:
+    """The ten characters of an ISBN without label, hyphens or spaces; null if it is not one."""
+    bare = F.translate(F.regexp_replace(text, r"(?i)\A *isbn:?|[- ]", ""), "x", "X")
+    return F.when(bare.rlike(r"\A[0-9]{9}[0-9X]\z"), bare)
+
+
 def title_parts(title: Column) -> Column:
     """The main title and the subtitles, as plain words without a leading article.
 

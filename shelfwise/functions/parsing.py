@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ratings import finite_or_null
-from shelfwise.functions.text import strip
+from shelfwise.functions.text import WHITE_SPACE
 
 # What spreadsheets and data frame libraries write into a CSV cell that has no value.
 MISSING_MARKERS = (
@@ -31,7 +31,7 @@ MISSING_MARKERS = (
     "null",
 )
 
-_DIGITS = r"\A[0-9]++\z"
+_TYPED_ID = rf"\A{WHITE_SPACE}*+([0-9]++){WHITE_SPACE}*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -53,5 +53,4 @@ def parse_rating(text: Column) -> Column:
 
 def parse_user_id(text: Column) -> Column:
     """A user id as typed into a form: only ASCII digits, so ``007`` is user 7."""
-    digits = strip(text)
-    return F.when(digits.rlike(_DIGITS), digits.try_cast("bigint"))
+    return F.nullif(F.regexp_extract(text, _TYPED_ID, 1), F.lit("")).try_cast("bigint")

@@ -7,12 +7,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# A character with the Unicode White_Space property, as a regular expression.
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
 # All cased letters lie in the first two Unicode planes.
 _CASED_CODE_POINTS = range(0x20000)
@@ -20,12 +16,12 @@ _CASED_CODE_POINTS = range(0x20000)
 
 def strip(text: Column) -> Column:
     """The text without outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
 def title_key(title: Column) -> Column:
     """The title in lower case with single inner spaces, which its editions have in common."""
-    return F.trim(F.regexp_replace(F.lower(title), f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(title), f"{WHITE_SPACE}+", " "))
 
 
 def fold_case(text: Column) -> Column:

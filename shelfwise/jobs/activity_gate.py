@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup, restrict
+from shelfwise.operators.joins import lookup, restrict, stack
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.stored_table import StoredTable
 
@@ -43,7 +43,7 @@ class ActivityGate:
         enough = per_step.withColumn("so_far", so_far).where(F.col("so_far") >= self.minimum)
         opened = materialize(enough.groupBy(key).agg(F.min("step").alias("step")))
         waiting = newcomers.join(opened, key, "left_anti").withColumn("opens", F.lit(False))
-        entries = waiting.unionByName(opened.withColumn("opens", F.lit(True)), True)
+        entries = stack(waiting, opened.withColumn("opens", F.lit(True)))
         self.ledger.append(entries, version, note)
 
         open_keys = before.where(opens).select(key, "step").union(opened).toDF(key, "opened")

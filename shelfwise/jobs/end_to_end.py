@@ -54,7 +54,7 @@ def run_all(
     )
     model = load_model(spark, stages.run("model", lambda path: experiment.fit(split, path)))
     export = stages.run(
-        "recommendations", lambda path: export_recommendations(model, ratings, path, experiment.k)
+        "recommendations", lambda path: export_recommendations(model, split, path, experiment.k)
     )
     lists = top_per_group(csv_files.read_recommendations(spark, export), ["user_id"], best_first(), experiment.k)
     stages.run("metrics", lambda path: files.write_table(experiment.judge(model, split, lists), path))

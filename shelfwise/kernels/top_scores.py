@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,23 +13,36 @@ from shelfwise.kernels.arrays import place_in_run, to_matrix
 NO_FLOOR = -1e300
 
 _BOX_SIZE = 384
-_QUERIES_AT_ONCE = 4096
+_QUERIES_AT_ONCE = 8192
 _MAX_SHORTLIST = 1_000_000
 _RESULT = pa.schema(
     {"id": pa.int64(), "pos": pa.int32(), "candidate": pa.int64(), "score": pa.float64()}
 )
 
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def principal_axes(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A rotation to the axes along which the queries point, and how strongly they do.
+
+    Rotating both sides leaves every score as it is, but concentrates it in a few coordinates,
+    so that boxes cut along those give tight bounds.
+    """
+    directions = queries / _lengths(queries)[:, None]
+    energy, rotation = np.linalg.eigh(directions.T @ directions)
+    return rotation, np.sqrt(np.abs(energy))
+
 
-def split_into_boxes(vectors: np.ndarray, size: int) -> list[np.ndarray]:
-    """Row indexes of groups of nearby vectors, got by cutting along the widest dimension."""
-    boxes, pending = [], [np.arange(len(vectors))]
+def split_into_boxes(points: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row indexes of groups of nearby points, got by cutting along the widest axis."""
+    boxes, pending = [], [np.arange(len(points))]
     while pending:
         members = pending.pop()
         if len(members) <= size:
             boxes.append(members)
             continue
-        values = vectors[members, vectors[members].var(axis=0).argmax()]
-        least = max(1, len(members) // 8)
+        widest = points[members[:: 1 + len(members) // 256]].var(axis=0).argmax()
+        values, least = points[members, widest], max(1, len(members) // 8)
         cut = np.clip(np.count_nonzero(values <= values.mean()), least, len(members) - least)
         pending += np.split(members[values.argsort(kind="stable")], [cut])
     return boxes
@@ -38,121 +53,129 @@ def upper_bounds(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.n
     return high @ np.maximum(queries, 0).T + low @ np.minimum(queries, 0).T
 
 
-def rounding_margin(
-    queries: np.ndarray, low: np.ndarray, high: np.ndarray, decimals: int | None
-) -> np.ndarray:
-    """Per query, how far apart two computed scores can be and still turn out to tie."""
-    largest = np.abs(queries) @ np.maximum(high, -low).max(axis=0)
-    return 1e-13 * largest + (0 if decimals is None else 10.0**-decimals)
-
-
 def search_tile(lane: pa.Table, stock: pa.Table, k: int, decimals: int | None) -> pa.Table:
-    """Each query's ``k`` best candidates among those that reach its floor.
+    """Each query's ``k`` best candidates. Those below the query's floor may be left out.
 
     Args:
-        lane: Queries (``id``, ``features``, ``floor``), and pairs to leave out (``id``, ``barred``).
+        lane: Queries (``id``, ``features``, ``floor``) and pairs to skip (``id``, ``barred``).
         stock: Candidates (``id``, ``features``).
     """
-    queries = lane.filter(pc.is_null(lane["barred"])).sort_by("id")
+    queries = lane.filter(pc.is_null(lane["barred"]))
     if not (len(queries) and len(stock)):
         return _RESULT.empty_table()
-    shard = _Shard(stock)
+    vectors, floors = to_matrix(queries["features"]), queries["floor"].to_numpy()
+    shard = _Shard(stock.sort_by("id"), *principal_axes(vectors), k, decimals)
     bars = lane.select(["id", "barred"]).drop_null()
     barred_query = pc.index_in(bars["id"], queries["id"]).fill_null(-1).to_numpy()
-    barred_candidate = pc.index_in(bars["barred"], pa.array(shard.ids)).to_numpy()
+    barred = pc.index_in(bars["barred"], pa.array(shard.ids)).to_numpy()
     results = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries.slice(start, _QUERIES_AT_ONCE)
-        theirs = (barred_query >= start) & (barred_query < start + len(some))
-        barred = barred_query[theirs] - start, barred_candidate[theirs]
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        theirs = np.flatnonzero((barred_query >= some.start) & (barred_query < some.stop))
+        theirs = theirs[barred[theirs].argsort()]
         query, candidate, score = shard.best(
-            to_matrix(some["features"]), some["floor"].to_numpy(), barred, k, decimals
+            vectors[some], floors[some], barred_query[theirs] - start, barred[theirs]
         )
-        columns = [some["id"].take(query), place_in_run(query) + 1, shard.ids[candidate], score]
-        results.append(pa.table(columns, schema=_RESULT))
+        ids, positions = queries["id"].take(start + query), place_in_run(query) + 1
+        results.append(pa.table([ids, positions, shard.ids[candidate], score], schema=_RESULT))
     return pa.concat_tables(results)
 
 
 class _Shard:
-    """Candidates arranged in boxes, most of which a query can rule out without scoring them."""
+    """Candidates in boxes, most of which a query can rule out without scoring them.
 
-    def __init__(self, stock: pa.Table) -> None:
-        stock = stock.sort_by("id")
+    The search runs on *rough* scores: in single precision, rotated, and scaled to at most 1. It
+    keeps whatever comes within their rounding error of a list, and exact scores then decide.
+    """
+
+    def __init__(
+        self, stock: pa.Table, rotation: np.ndarray, pull: np.ndarray, k: int, decimals: int | None
+    ) -> None:
+        self.rotation, self.k, self.decimals = rotation, k, decimals
         vectors = to_matrix(stock["features"])
-        boxes = split_into_boxes(vectors, _BOX_SIZE)
+        self.scale = np.linalg.norm(vectors, axis=1).max() or 1.0
+        rough = (vectors @ (rotation / self.scale)).astype(np.float32)
+        boxes = split_into_boxes(rough * pull.astype(np.float32), _BOX_SIZE)
         order = np.concatenate(boxes)
-        self.ids, self.vectors = stock["id"].to_numpy()[order], vectors[order]
+        self.ids = stock["id"].to_numpy()[order]
+        self.vectors, self.rough = vectors[order], rough[order]
         self.edges = np.cumsum([0, *map(len, boxes)])
-        starts = self.edges[:-1]
-        self.low = np.minimum.reduceat(self.vectors, starts)
-        self.high = np.maximum.reduceat(self.vectors, starts)
-        self.centres = np.add.reduceat(self.vectors, starts) / np.diff(self.edges)[:, None]
+        starts, sizes = self.edges[:-1], np.diff(self.edges).astype(np.float32)
+        self.low = np.minimum.reduceat(self.rough, starts)
+        self.high = np.maximum.reduceat(self.rough, starts)
+        self.centres = np.add.reduceat(self.rough, starts) / sizes[:, None]
         # Ties go to the smaller id. These count the candidates that win a tie against a whole
         # box: among all candidates, which tie for a zero query, and among copies of a vector.
         self.smaller_ids = np.minimum.reduceat(order, starts)
         self.earlier_copies = np.minimum.reduceat(_count_earlier_copies(vectors)[order], starts)
 
     def best(
-        self,
-        queries: np.ndarray,
-        floors: np.ndarray,
-        barred: tuple[np.ndarray, np.ndarray],
-        k: int,
-        decimals: int | None,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query indexes, candidate indexes and scores, by query and then best first."""
-        by_candidate = barred[1].argsort()
-        barred_query, barred_candidate = (side[by_candidate] for side in barred)
-        barred_edges = np.searchsorted(barred_candidate, self.edges)
-        bounds = upper_bounds(queries, self.low, self.high)
-        ahead = np.where(queries.any(axis=1), self.earlier_copies[:, None], self.smaller_ids[:, None])
-        bounds[ahead >= k + np.bincount(barred_query, minlength=len(queries))] = -np.inf
-        margin = rounding_margin(queries, self.low, self.high, decimals)
-        leading = np.repeat(floors[:, None], k, axis=1)
-        cut = floors - margin
+        self, queries: np.ndarray, floors: np.ndarray, barred_query: np.ndarray, barred: np.ndarray
+    ) -> Entries:
+        """Query indexes, candidate indexes and scores, best first. ``barred`` must be sorted."""
+        k, lengths, is_zero = self.k, _lengths(queries), ~queries.any(axis=1)
+        rough = (queries @ self.rotation / lengths[:, None]).astype(np.float32)
+        unit = lengths * self.scale
+        margin = 2.0**-21 * (queries.shape[1] + 4) + tie_width(self.decimals) / unit
+        leading = np.repeat(np.maximum(floors, -2 * unit)[:, None] / unit[:, None], k, axis=1)
+        leading = leading.astype(np.float32)
+        cut = leading[:, 0] - margin
+        depth = k + np.bincount(barred_query, minlength=len(queries))
+        bounds = upper_bounds(rough, self.low, self.high)
         shortlist, listed = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
 
         # A query starts in its most promising box, which sets a high cut for all the others.
-        home = (queries @ self.centres.T).argmax(axis=1)
-        tour = np.argsort(-self.centres @ queries.mean(axis=0))
-        for at_home, box in ((flag, box) for flag in (True, False) for box in tour):
+        home = (rough @ self.centres.T).argmax(axis=1)
+        for at_home, box in product((True, False), np.argsort(-self.centres @ rough.sum(axis=0))):
             visitors = np.flatnonzero(((home == box) == at_home) & (bounds[box] >= cut))
+            ahead = np.where(is_zero[visitors], self.smaller_ids[box], self.earlier_copies[box])
+            visitors = visitors[ahead < depth[visitors]]
             if not len(visitors):
                 continue
             start, stop = self.edges[box : box + 2]
-            scores = queries[visitors] @ self.vectors[start:stop].T
-            bars = slice(*barred_edges[box : box + 2])
-            row = np.searchsorted(visitors, barred_query[bars]).clip(max=len(visitors) - 1)
-            here = visitors[row] == barred_query[bars]
-            scores[row[here], barred_candidate[bars][here] - start] = -np.inf
-            gaining = scores.max(axis=1) >= cut[visitors]
-            visitors, scores = visitors[gaining], scores[gaining]
+            scores = self.rough[start:stop] @ rough[visitors].T
+            bars = slice(*barred.searchsorted([start, stop]))
+            column = visitors.searchsorted(barred_query[bars]) % len(visitors)
+            here = visitors[column] == barred_query[bars]
+            scores[barred[bars][here] - start, column[here]] = -np.inf
+
+            gaining = scores.max(axis=0) >= cut[visitors]
+            visitors, scores = visitors[gaining], scores.T[gaining]
             leading[visitors] = np.partition(np.hstack([leading[visitors], scores]), -k)[:, -k:]
             cut[visitors] = leading[visitors, 0] - margin[visitors]
             row, column = np.nonzero(scores >= cut[visitors, None])
             shortlist.append((visitors[row], start + column, scores[row, column]))
-            listed += len(row)
-            if listed > _MAX_SHORTLIST:
-                shortlist, listed = [self._decide(queries, shortlist, cut, k, decimals)], 0
-        return self._decide(queries, shortlist, cut, k, decimals)
-
-    def _decide(
-        self, queries: np.ndarray, shortlist: list, cut: np.ndarray, k: int, decimals: int | None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rank by sums taken in one fixed order, as a matrix product may round ties apart."""
+            if (listed := listed + len(row)) > _MAX_SHORTLIST:
+                query, candidate, score = self._decide(queries, shortlist, cut)
+                shortlist, listed = [(query, candidate, np.full_like(score, np.inf))], 0
+        return self._decide(queries, shortlist, cut)
+
+    def _decide(self, queries: np.ndarray, shortlist: list[Entries], cut: np.ndarray) -> Entries:
+        """Rank by exact scores, summed in one fixed order so that equal vectors truly tie."""
         query, candidate, rough = map(np.concatenate, zip(*shortlist))
         close = rough >= cut[query]
         query, candidate = query[close], candidate[close]
         score = sum(q[query] * c[candidate] for q, c in zip(queries.T, self.vectors.T))
-        if decimals is not None:
-            score = score.round(decimals)
+        if self.decimals is not None:
+            score = score.round(self.decimals)
         order = np.lexsort((self.ids[candidate], -score, query))
-        kept = order[place_in_run(query[order]) < k]
+        kept = order[place_in_run(query[order]) < self.k]
         return query[kept], candidate[kept], score[kept]
 
 
+def tie_width(decimals: int | None) -> float:
+    """How far apart two exact scores can be and still be equal after rounding."""
+    return 0.0 if decimals is None else 10.0**-decimals
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Each vector's length, but 1 for a zero vector, so that it can be divided by."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return np.where(lengths > 0, lengths, 1.0)
+
+
 def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
-    as_bytes = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
-    group = np.unique(as_bytes, return_inverse=True)[1]
-    order = group.argsort(kind="stable")
-    return place_in_run(group[order])[order.argsort()]
+    """For each vector, a lower bound on the number of equal vectors before it."""
+    order = (vectors @ np.sqrt(np.arange(2, vectors.shape[1] + 2))).argsort(kind="stable")
+    differs = np.diff(vectors[order], axis=0).any(axis=1)
+    return place_in_run(np.append(0, differs.cumsum()))[order.argsort()]

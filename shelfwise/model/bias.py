@@ -2,83 +2,110 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.model.settings import AlsSettings
-from shelfwise.operators.joins import lookup
-from shelfwise.sources.scratch import materialize_measured
+from shelfwise.operators.blocks import block_count
+from shelfwise.operators.joins import every_lane, lanes_for, with_lanes
+from shelfwise.sources.scratch import materialize, materialize_measured
+
+LANE_SIZE = 250_000
+_PARTITION_SIZE = 10_000_000
+_OTHER = {"user_id": "book_id", "book_id": "user_id"}
 
 
 def fit_bias_baseline(
-    ratings: DataFrame, reg: float = AlsSettings.reg, tolerance: float = 1e-9
+    ratings: DataFrame,
+    reg: float = AlsSettings.reg,
+    tolerance: float = 1e-9,
+    lane_size: int = LANE_SIZE,
 ) -> DataFrame:
     """Each user's and book's ``ratings`` and ``adjusted_mean``, the overall mean plus its offset.
 
     The offsets minimise, over all usable rows, the squared error plus ``reg`` times both squared
     offsets. The best user offsets follow directly from the book offsets, which leaves a linear
-    system with one unknown per book. Preconditioned conjugate gradients solve it, one Spark job
-    per step, until no book's mean residual exceeds ``tolerance``.
+    system with one unknown per book. While it is solved, the rating pairs stay cached in two
+    salted layouts, by user and by book, and only one number per id and lane is shuffled to them.
     """
     if not reg > 0:
         raise ValueError(f"reg must be positive, not {reg}")
     pairs, overall = materialize_measured(
-        ratings.groupBy("user_id", "book_id").agg(
-            F.count("*").alias("rows"), F.sum("rating").alias("total")
-        ),
+        ratings.groupBy(*_OTHER).agg(F.count("*").alias("rows"), F.sum("rating").alias("total")),
+        pairs=F.count("*"),
         mean=F.sum("total") / F.sum("rows"),
     )
-    mean, rows, value = overall["mean"] or 0.0, F.col("rows"), F.col("value")
-    surplus = F.col("total") - rows * mean
+    partitions = block_count(ratings.sparkSession, overall["pairs"], _PARTITION_SIZE)
+    layouts = {
+        key: with_lanes(pairs, key, other, lane_size, "rows").repartition(partitions, key, "lane")
+        for key, other in _OTHER.items()
+    }
+    mean, rows, diagonal = overall["mean"] or 0.0, F.col("rows"), (1 + reg) * F.col("ratings")
+    weighted, surplus = rows * F.col("value"), F.col("total") - rows * mean
+    absorbed = F.col("sum") / diagonal
+
+    def totals(source: DataFrame, key: str, amount: Column) -> DataFrame:
+        return source.groupBy(key).agg(F.sum(rows).alias("ratings"), F.sum(amount).alias("sum"))
+
+    def across(ids: DataFrame, key: str, value: Column, amount: Column) -> DataFrame:
+        """Hand each id's ``value`` to its pairs, and total an ``amount`` at their other ends."""
+        lane = every_lane(lanes_for(F.col("ratings"), lane_size))
+        sent = ids.select(key, lane.alias("lane"), value.alias("value")).hint("shuffle_hash")
+        return totals(layouts[key].join(sent, [key, "lane"]), _OTHER[key], amount)
+
+    def with_effect(state: DataFrame) -> DataFrame:
+        users = across(state, "book_id", F.col("direction"), weighted)
+        books = across(users, "user_id", absorbed, weighted).join(state.drop("ratings"), "book_id")
+        return books.withColumn("effect", diagonal * F.col("direction") - F.col("sum"))
+
+    for layout in layouts.values():
+        layout.persist()
+    try:
+        books = across(totals(pairs, "user_id", surplus), "user_id", absorbed, surplus - weighted)
+        books = _conjugate_gradients(books, with_effect, diagonal, tolerance)
+        users = materialize(across(books, "book_id", F.col("offset"), surplus - weighted))
+    finally:
+        for layout in layouts.values():
+            layout.unpersist()
+    users = users.select(F.lit("user"), "user_id", "ratings", mean + absorbed)
+    books = books.select(F.lit("book"), "book_id", "ratings", mean + F.col("offset"))
+    return users.union(books).toDF("side", "id", "ratings", "adjusted_mean")
 
-    def per_user(amount: Column, books: DataFrame | None = None) -> DataFrame:
-        """The user offsets that best absorb an amount per pair."""
-        source = pairs if books is None else pairs.join(books, "book_id")
-        offset = F.sum(amount) / ((1 + reg) * F.sum(rows))
-        return source.groupBy("user_id").agg(F.sum(rows).alias("ratings"), offset.alias("value"))
 
-    def per_book(amount: Column, users: DataFrame) -> DataFrame:
-        joined = lookup(pairs, users.drop("ratings"), "user_id")
-        return joined.groupBy("book_id").agg(F.sum(rows).alias("ratings"), F.sum(amount).alias("sum"))
+def _conjugate_gradients(
+    books: DataFrame,
+    with_effect: Callable[[DataFrame], DataFrame],
+    diagonal: Column,
+    tolerance: float,
+) -> DataFrame:
+    """Find the ``offset`` column whose effect is the books' ``sum``, with one job per step.
 
-    diagonal = (1 + reg) * F.col("ratings")
+    ``with_effect`` adds the system's matrix times the ``direction`` column as ``effect``. The
+    search ends when no residual, divided by the ``diagonal``, exceeds the tolerance.
+    """
     offset, residual, direction, effect = map(F.col, ("offset", "residual", "direction", "effect"))
-    state, left = materialize_measured(
-        per_book(surplus - rows * value, per_user(surplus)).select(
-            "book_id",
-            "ratings",
-            F.lit(0.0).alias("offset"),
-            F.col("sum").alias("residual"),
-            (F.col("sum") / diagonal).alias("direction"),
-        ),
-        worst=F.max(F.abs(residual) / diagonal),
-    )
-    threshold = tolerance * max(1.0, left["worst"] or 0.0)
-    while (left["worst"] or 0.0) > threshold:
-        users = per_user(rows * direction, state.select("book_id", "direction"))
-        stepped = state.drop("ratings").join(per_book(rows * value, users), "book_id")
-        state, left = materialize_measured(
-            stepped.withColumn("effect", diagonal * direction - F.col("sum")),
-            worst=F.max(F.abs(residual) / diagonal),
+    worst = F.nvl(F.max(F.abs(residual) / diagonal), F.lit(0.0))
+
+    def state_of(source: DataFrame, offsets: Column, left: Column, drift: Column) -> DataFrame:
+        columns = source.select("book_id", "ratings", offsets, left, left / diagonal + drift)
+        return columns.toDF("book_id", "ratings", "offset", "residual", "direction")
+
+    zero = F.lit(0.0)
+    state, seen = materialize_measured(state_of(books, zero, F.col("sum"), zero), worst=worst)
+    threshold = tolerance * max(1.0, seen["worst"])
+    while True:
+        state, seen = materialize_measured(
+            with_effect(state),
+            worst=worst,
             size=F.sum(residual * residual / diagonal),
             curvature=F.sum(direction * effect),
             overlap=F.sum(residual * effect / diagonal),
             effect_size=F.sum(effect * effect / diagonal),
         )
-        if left["worst"] > threshold:
-            step = left["size"] / left["curvature"]
-            next_size = left["size"] - 2 * step * left["overlap"] + step**2 * left["effect_size"]
-            remaining = residual - step * effect
-            state = state.select(
-                "book_id",
-                "ratings",
-                (offset + step * direction).alias("offset"),
-                remaining.alias("residual"),
-                (remaining / diagonal + next_size / left["size"] * direction).alias("direction"),
-            )
-
-    users = per_user(surplus - rows * offset, state.select("book_id", "offset"))
-    both = users.select(F.lit("user"), "user_id", "ratings", mean + value).union(
-        state.select(F.lit("book"), "book_id", "ratings", mean + offset)
-    )
-    return both.toDF("side", "id", "ratings", "adjusted_mean")
+        if not seen["worst"] > threshold:
+            return state
+        step = seen["size"] / seen["curvature"]
+        shrinkage = 1 - step * (2 * seen["overlap"] - step * seen["effect_size"]) / seen["size"]
+        state = state_of(state, offset + step * direction, residual - step * effect, shrinkage * direction)

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import metrics
-from shelfwise.functions.ratings import LIKED_FROM, RELEVANT_FROM
+from shelfwise.functions.ratings import LIKED_FROM, RELEVANT_FROM, score_band
 from shelfwise.model.factors import SIDES, FactorModel
 from shelfwise.model.scoring import predict_ratings, recommend_top_k, with_predictions
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, stack
 from shelfwise.operators.popularity import most_rated, raters_per_id
 from shelfwise.operators.ranking import LIST_LENGTH
 from shelfwise.operators.reports import report_lines
@@ -37,14 +36,14 @@ def evaluate_regression(model: FactorModel, test: DataFrame) -> DataFrame:
 
 
 def relevant_pairs(test: DataFrame, threshold: float = RELEVANT_FROM) -> DataFrame:
-    """Each user's relevant books, as distinct rows: those they rated at least ``threshold``."""
-    return test.where(F.col("rating") >= threshold).select(*PAIR).distinct()
+    """The users and books of the test ratings of at least ``threshold``. Pairs may repeat."""
+    return test.where(F.col("rating") >= threshold).select(*PAIR)
 
 
 def pair_with_truth(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """For users with both a list and ``relevant_books``, the ``hit_positions`` in their list."""
     # Only the hits are collected, so a row stays short however many books a user has rated.
-    tagged = lists.select(*PAIR, "pos").unionByName(relevant.withColumn("wanted", F.lit(1)), True)
+    tagged = stack(lists.select(*PAIR, "pos"), relevant.select(*PAIR, F.lit(1).alias("wanted")))
     pairs = tagged.groupBy(*PAIR).agg(F.max("pos").alias("pos"), F.max("wanted").alias("wanted"))
     hit = F.when(F.col("wanted").isNotNull(), F.col("pos"))
     users = pairs.groupBy("user_id").agg(
@@ -60,8 +59,7 @@ def model_hits(
 ) -> DataFrame:
     """:func:`pair_with_truth` for a model's lists. Only users with a relevant book are scored."""
     relevant = relevant_pairs(test, threshold)
-    judges = test.where(F.col("rating") >= threshold)
-    return pair_with_truth(recommend_top_k(model, judges, k), relevant)
+    return pair_with_truth(recommend_top_k(model, relevant, k), relevant)
 
 
 def popularity_hits(
@@ -69,7 +67,7 @@ def popularity_hits(
 ) -> DataFrame:
     """:func:`pair_with_truth` for giving everyone the ``k`` books with the most raters."""
     board = most_rated(raters_per_id(train), k).select("book_id", "pos")
-    placed = relevant_pairs(test, threshold).join(F.broadcast(board), "book_id", "left")
+    placed = relevant_pairs(test, threshold).distinct().join(F.broadcast(board), "book_id", "left")
     return placed.groupBy("user_id").agg(
         F.count("*").alias("relevant_books"), F.sort_array(F.collect_list("pos")).alias("hit_positions")
     )
@@ -94,15 +92,13 @@ def ranking_grid(
     thresholds: Sequence[float] = GRID_THRESHOLDS,
 ) -> DataFrame:
     """The ranking metrics for each list length ``k`` and each ``min_rating``, scoring only once."""
-    judges = test.where(F.col("rating") >= min(thresholds))
-    lists = materialize(recommend_top_k(model, judges, max(lengths)))
-    hits = reduce(
-        DataFrame.union,
-        (
-            pair_with_truth(lists, relevant_pairs(test, threshold)).withColumn("min_rating", F.lit(threshold))
-            for threshold in thresholds
-        ),
-    )
+    lists = materialize(recommend_top_k(model, relevant_pairs(test, min(thresholds)), max(lengths)))
+
+    def hits_from(threshold: float) -> DataFrame:
+        paired = pair_with_truth(lists, relevant_pairs(test, threshold))
+        return paired.withColumn("min_rating", F.lit(threshold))
+
+    hits = stack(*map(hits_from, thresholds))
     settings = hits.withColumn("k", F.explode(F.lit(list(lengths)))).groupBy("k", "min_rating")
     return settings.agg(*_ranking_means(F.col("k"), "k"))
 
@@ -111,12 +107,11 @@ def held_out_metrics(
     model: FactorModel, train: DataFrame, test: DataFrame, hits: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """One row with the sizes of a split and all six metrics. A metric over nothing is null."""
-    parts = [
+    lines = stack(
         train.agg(F.count("*").alias("train_rows")),
         evaluate_regression(model, test),
         hits.agg(*_ranking_means(F.lit(k), str(k))),
-    ]
-    lines = reduce(lambda first, second: first.unionByName(second, True), parts)
+    )
     counts = ["train_rows", "test_rows", "scored_rows", "evaluated_users"]
     names = counts + [name for name in lines.columns if name not in counts]
     return lines.agg(*(F.max(name).alias(name) for name in names))
@@ -132,6 +127,17 @@ def errors_by_activity(model: FactorModel, train: DataFrame, test: DataFrame) ->
     )
 
 
+def band_calibration(model: FactorModel, test: DataFrame, like: float = LIKED_FROM) -> DataFrame:
+    """Per score ``band``: what the model predicts, what users really give, and how often a like."""
+    bands = predict_ratings(model, test).groupBy(score_band(F.col("prediction")).alias("band"))
+    return bands.agg(
+        F.count("*").alias("scored_rows"),
+        F.avg("prediction").alias("avg_prediction"),
+        F.avg("rating").alias("avg_rating"),
+        F.avg((F.col("rating") >= like).cast("int")).alias("liked_share"),
+    )
+
+
 def cold_start_report(model: FactorModel, test: DataFrame) -> DataFrame:
     """The test rows by whether the model knows their user and their book; always four rows."""
     for side, vectors in zip(SIDES, (model.users, model.books)):

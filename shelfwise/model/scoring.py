@@ -45,6 +45,19 @@ def recommend_top_k(
     return top_k_by_dot(vectors, model.books, k, seen)
 
 
+def recommend_new_works(
+    model: FactorModel, editions: DataFrame, seen: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Each user's ``k`` best books, with no work twice and none they have seen in any edition.
+
+    Args:
+        editions: Each ``book_id`` with the ``main_id`` under which its work is recommended.
+    """
+    mains = model.books.join(editions.where("book_id = main_id"), "book_id", "left_semi")
+    seen_works = seen.join(editions, "book_id").select("user_id", F.col("main_id").alias("book_id"))
+    return top_k_by_dot(model.users, mains, k, seen_works)
+
+
 def recommend_approximately(
     model: FactorModel, k: int = LIST_LENGTH, miss_rate: float = 0.02, pilots: int = 1000
 ) -> DataFrame:
@@ -82,12 +95,10 @@ def nearest_books(books: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     Similarities are rounded to nine places, so vectors of the same direction tie. A zero vector
     has no direction and takes no part.
     """
-    norm = F.sqrt(dot("features", "features", vector_length(books)))
-    directions = (
-        books.withColumn("norm", norm)
-        .where(F.col("norm") > 0)
-        .select("book_id", F.transform("features", lambda x: x / F.col("norm")).alias("features"))
-    )
+    rank = vector_length(books)
+    sized = books.withColumn("norm", F.sqrt(dot("features", "features", rank)))
+    unit = F.array(*(F.col("features")[i] / F.col("norm") for i in range(rank)))
+    directions = sized.where("norm > 0").select("book_id", unit.cast("array<double>").alias("features"))
     targets = directions.withColumnRenamed("book_id", "target_id")
     itself = books.select("book_id", F.col("book_id").alias("target_id"))
     nearest = top_k_by_dot(targets, directions, k, itself, _SIMILARITY_DECIMALS)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import squared_distance
+from shelfwise.kernels.arrays import to_matrix
 from shelfwise.model.factors import vector_length
 from shelfwise.operators.splits import SEED
 from shelfwise.session import in_parallel
 from shelfwise.sources.files import empty_table
+from shelfwise.sources.scratch import materialize
 
 SEGMENTS = 8
 
@@ -39,7 +43,7 @@ def segment_users(
 
     _, centres = min(in_parallel(spark, attempt, range(attempts)))
     while True:
-        assigned = _assign(users, centres, rank)
+        assigned = _assign(users, centres)
         clusters = _describe(assigned, rank)
         mixed = [cluster for cluster in clusters if cluster.mixed]
         if len(clusters) == segments or not mixed:
@@ -56,13 +60,17 @@ def segment_users(
     return members.select("user_id", "segment", distance), spark.createDataFrame(profiles, _PROFILES)
 
 
-def _assign(users: DataFrame, centres: list[list[float]], rank: int) -> DataFrame:
+def _assign(users: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the number of the nearest centre as ``cluster``, and the squared distance as ``gap``."""
-    named = {f"centre_{number}": _vector(centre) for number, centre in enumerate(centres)}
-    gaps = F.array(*(squared_distance("features", name, rank) for name in named))
-    measured = users.withColumns(named).select("user_id", "features", gaps.alias("gaps"))
-    gap = F.array_min("gaps")
-    return measured.withColumns({"gap": gap, "cluster": F.array_position("gaps", gap)})
+
+    @F.arrow_udf("cluster bigint, gap double")
+    def nearest(features: pa.Array) -> pa.Array:
+        vectors = to_matrix(features)
+        gaps = np.array([((vectors - centre) ** 2).sum(axis=1) for centre in centres])
+        return pa.StructArray.from_arrays([gaps.argmin(0), gaps.min(0)], ["cluster", "gap"])
+
+    measured = users.withColumn("nearest", nearest("features"))
+    return materialize(measured.select("user_id", "features", "nearest.*"))
 
 
 def _describe(assigned: DataFrame, rank: int) -> list[Row]:

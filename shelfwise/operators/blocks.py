@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lane_of
 
+Step = Callable[..., pa.Table]
+
 # Blocks may shrink to this share of their size to keep all cores busy.
 _SMALLEST_SHARE = 0.005
 
 
 def block_count(spark: SparkSession, size: int, block_size: int) -> int:
-    """Enough blocks to hold at most ``block_size`` each, and to use the cores if that is worth it."""
-    worthwhile = math.ceil(size / (block_size * _SMALLEST_SHARE))
+    """Enough blocks to hold at most ``block_size`` each, rounded up to fill all cores evenly."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(size / block_size), min(cores, worthwhile))
+    full_waves = cores * math.ceil(size / block_size / cores)
+    return max(1, min(full_waves, math.ceil(size / (block_size * _SMALLEST_SHARE))))
 
 
 def block_of(key: str, blocks: int) -> Column:
@@ -33,7 +35,7 @@ def by_block(rows: DataFrame, blocks: int) -> DataFrame:
 
 
 def map_blocks(
-    left: DataFrame, right: DataFrame, step: Callable[..., pa.Table], schema: str, **options: object
+    left: DataFrame, right: DataFrame, step: Step, schema: str, **options: object
 ) -> DataFrame:
     """Call ``step`` with both sides' rows of each block. Both come from :func:`by_block`."""
     # Renaming gives the columns new identities, as the two sides often share a source.

@@ -1,4 +1,4 @@
-"""Linking the ISBNs that are editions of one work."""
+"""Linking the ISBNs, or the book ids, that are editions of one work."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.bibliography import author_name, name_variants, title_parts
 from shelfwise.functions.parsing import is_present
+from shelfwise.functions.text import title_key
 from shelfwise.operators.cleaning import clean_catalog
 from shelfwise.operators.graph import connected_components
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.popularity import reception
+from shelfwise.operators.ranking import top_per_group
 from shelfwise.sources.scratch import materialize
 
 
@@ -47,6 +50,30 @@ def match_editions(books: DataFrame) -> DataFrame:
     return lookup(editions, works, work).select("isbn", "work_id", "editions", "title", "author")
 
 
+def work_stats(works: DataFrame, clean: DataFrame) -> DataFrame:
+    """Raters and mean rating of each rated work from :func:`match_editions`, over all its ISBNs."""
+    rated = lookup(clean, works.select("isbn", "work_id"), "isbn")
+    first_editions = works.where("isbn = work_id").select("work_id", "title", "author", "editions")
+    return first_editions.join(rated.groupBy("work_id").agg(*reception()), "work_id")
+
+
+def main_editions(books: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each titled id and each id in ``books`` with its ``main_id``, if it has one.
+
+    Ids are editions of one work if their least titles have the same key. The main edition is the
+    one in ``books`` with the most raters. An id without a title is a work of its own.
+    """
+    least = F.min(F.struct("title", "rated_by_users")).alias("least")
+    key = F.nullif(title_key(F.col("least.title")), F.lit("")).alias("key")
+    keyed = stats.groupBy("book_id").agg(least).select("book_id", key, "least.rated_by_users")
+    keyed = materialize(keyed).dropna()
+    order = [F.desc("rated_by_users"), "book_id"]
+    mains = top_per_group(keyed.join(books, "book_id", "left_semi"), ["key"], order, 1)
+    linked = lookup(keyed, mains.select("key", F.col("book_id").alias("main_id")), "key")
+    alone = books.join(keyed, "book_id", "left_anti")
+    return linked.select("book_id", "main_id").union(alone.select("book_id", "book_id"))
+
+
 def _writers(editions: DataFrame) -> DataFrame:
     """A ``writer`` number per main title and name, the same for all spellings of the name."""
     names = editions.select("stem", "name").dropna().distinct()

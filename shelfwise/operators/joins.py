@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     """Join rows whose keys may be hot to a table with few rows per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle, and a table that was just aggregated by the join key does not. Rebalancing the table
-    restores that, and lets Spark measure it and broadcast it if it turns out to be small.
+    shuffle, and a table that was just aggregated by the join key does not. Passing its keys
+    through ``greatest`` changes no value, but makes Spark plan that shuffle unless it broadcasts.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), tables)
 
 
 def restrict(table: DataFrame, to: DataFrame, on: str | list[str]) -> DataFrame:

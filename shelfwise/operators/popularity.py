@@ -21,9 +21,17 @@ def titled(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("book_id").isNotNull() & F.col("title").isNotNull())
 
 
+def reception() -> tuple[Column, Column]:
+    """The aggregates ``rated_by_users``, over distinct users, and ``avg_rating``, over all rows."""
+    return (
+        F.count_distinct("user_id").alias("rated_by_users"),
+        F.avg(finite_or_null(F.col("rating"))).alias("avg_rating"),
+    )
+
+
 def item_stats(ratings: DataFrame) -> DataFrame:
-    """Each book's distinct raters, ``rated_by_users``, and the ``avg_rating`` over all its rows."""
-    return titled(ratings).groupBy(*BOOK).agg(*_reception())
+    """Each book's ``rated_by_users`` and ``avg_rating``."""
+    return titled(ratings).groupBy(*BOOK).agg(*reception())
 
 
 def book_titles(ratings: DataFrame) -> DataFrame:
@@ -68,11 +76,4 @@ def title_stats(ratings: DataFrame) -> DataFrame:
     editions = books.groupBy("title_key").agg(
         F.count_distinct("book_id").alias("editions"), F.min("book_id").alias("first_book_id")
     )
-    return editions.join(rows.join(books, BOOK).groupBy("title_key").agg(*_reception()), "title_key")
-
-
-def _reception() -> tuple[Column, Column]:
-    return (
-        F.count_distinct("user_id").alias("rated_by_users"),
-        F.avg(finite_or_null(F.col("rating"))).alias("avg_rating"),
-    )
+    return editions.join(rows.join(books, BOOK).groupBy("title_key").agg(*reception()), "title_key")

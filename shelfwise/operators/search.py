@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from shelfwise.functions import patterns
 from shelfwise.functions.ratings import LIKED_FROM
 from shelfwise.functions.text import strip
 from shelfwise.operators.co_likes import likes_of, similar_items, top_fans
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, stack
 from shelfwise.operators.popularity import BOOK
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group
 from shelfwise.operators.sets import equal_sets
@@ -99,13 +97,8 @@ def search(
         "similar": lookup(audience_of, similar_items(likes, fans, n), "target_id"),
     }
     shown_as = {"rated_by_users": "readers", "shared_fans": "readers", "avg_rating": "rating"}
-    answers = reduce(
-        lambda first, second: first.unionByName(second, allowMissingColumns=True),
-        (
-            rows.withColumnsRenamed(shown_as).withColumn("section", F.lit(name))
-            for name, rows in sections.items()
-        ),
-    )
+    labelled = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    answers = stack(*(rows.withColumnsRenamed(shown_as) for rows in labelled))
     answered = lookup(searches, answers, "query_text")
     return answered.select("request_id", "section", "pos", *BOOK, "user_id", "readers", "rating")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_user_id
 from shelfwise.functions.ratings import BANDS, format_score, score_band
-from shelfwise.operators.joins import lookup, restrict
+from shelfwise.operators.joins import lookup, restrict, stack
 from shelfwise.operators.popularity import BOOK, book_titles, most_rated, raters_per_id
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group, with_rank
 from shelfwise.operators.reports import total
@@ -107,9 +107,10 @@ def recommend_with_fallback(
     board = most_rated(stats, n).agg(F.collect_list(F.struct("pos", *BOOK)))
     strangers = users.join(recs.select("user_id").distinct(), "user_id", "left_anti")
     popular = strangers.withColumn("board", board.scalar()).select("user_id", F.inline("board"))
-    return personal.select(
-        "user_id", "pos", *BOOK, "score", F.lit("personal").alias("origin")
-    ).unionByName(popular.withColumn("origin", F.lit("popular")), allowMissingColumns=True)
+    return stack(
+        personal.select("user_id", "pos", *BOOK, "score", F.lit("personal").alias("origin")),
+        popular.withColumn("origin", F.lit("popular")),
+    )
 
 
 def exposure(recs: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def exposure(recs: DataFrame, ratings: DataFrame) -> DataFrame:
     first = top_per_group(pairs, ["user_id"], best_first(), 1)
     first = first.select("book_id", F.lit(1).alias("first_places"))
     raters = raters_per_id(ratings).withColumnRenamed("rated_by_users", "raters")
-    counts = listed.unionByName(first, True).unionByName(raters, True)
+    counts = stack(listed, first, raters)
     totals = [total(name).alias(name) for name in counts.columns[1:]]
     return counts.groupBy("book_id").agg(*totals)
 

@@ -9,7 +9,7 @@ found. Inside a tile the same pruning repeats on small boxes. Only winners becom
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.kernels.arrays import to_matrix
+from shelfwise.kernels.arrays import to_lists, to_matrix
 from shelfwise.kernels.top_scores import (
     NO_FLOOR,
-    rounding_margin,
+    principal_axes,
     search_tile,
     split_into_boxes,
+    tie_width,
     upper_bounds,
 )
 from shelfwise.operators.blocks import block_count, by_block, map_blocks
-from shelfwise.operators.joins import every_lane, lane_of, lookup, restrict
+from shelfwise.operators.joins import every_lane, lane_of, lookup, stack
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.sources.scratch import materialize
 
@@ -35,6 +36,7 @@ LANE_SIZE = 100_000
 
 _MAX_REGIONS = 1024
 _SAMPLE_PER_REGION = 100
+_QUERY_SAMPLE = 2000
 
 
 def top_k_by_dot(
@@ -61,14 +63,17 @@ def top_k_by_dot(
     stock = candidates.select(F.col(candidate_id).alias("id"), "features")
     if excluded is not None:
         excluded = excluded.select(query_id, candidate_id).toDF("id", "barred").dropna().distinct()
+        # Arrow writes an empty array far faster than a null one.
+        excluded = excluded.withColumn("features", F.array())
     search = _Search(k, decimals, excluded, shard_size, lane_size)
 
     sides = queries.select(F.lit(True).alias("asks")).union(stock.select(F.lit(False)))
     query_count, stock_count = sides.agg(F.count_if("asks"), F.count_if(~F.col("asks"))).first()
-    if stock_count <= shard_size:
+    if stock_count <= shard_size or not query_count:
+        stock = stock if query_count else stock.limit(0)
         found = search.in_one_shard(queries, query_count, stock)
     else:
-        found = search.in_many_shards(queries, stock, stock_count)
+        found = search.in_many_shards(queries, query_count, stock, stock_count)
     return found.select("id", "pos", "candidate", "score").toDF(query_id, "pos", candidate_id, "score")
 
 
@@ -83,19 +88,23 @@ class _Search:
     def in_one_shard(self, queries: DataFrame, query_count: int, stock: DataFrame) -> DataFrame:
         lanes = block_count(queries.sparkSession, query_count, self.lane_size)
         if self.excluded is not None:
-            bars = restrict(self.excluded, stock.withColumnRenamed("id", "barred"), "barred")
-            queries = queries.unionByName(bars, allowMissingColumns=True)
+            bars = self.excluded.join(stock.select(F.col("id").alias("barred")), "barred", "left_semi")
+            queries = stack(queries, bars)
         return self._score(
             queries.withColumn("block", lane_of(lanes, "id")),
             stock.withColumn("block", every_lane(lanes)),
             lanes,
         )
 
-    def in_many_shards(self, queries: DataFrame, stock: DataFrame, stock_count: int) -> DataFrame:
+    def in_many_shards(
+        self, queries: DataFrame, query_count: int, stock: DataFrame, stock_count: int
+    ) -> DataFrame:
         """A shard is a ``piece`` of a ``region``. Crowded regions have several, cut by hash."""
         regions = min(_MAX_REGIONS, math.ceil(2 * stock_count / self.shard_size))
-        stock = materialize(_assign_regions(stock, stock_count, regions))
-        atlas = _Atlas.measure(stock, self.shard_size)
+        rotation, pull = principal_axes(_sample(queries, query_count, _QUERY_SAMPLE))
+        sample = _sample(stock, stock_count, regions * _SAMPLE_PER_REGION)
+        stock = materialize(_assign_regions(stock, sample, rotation * pull, regions))
+        atlas = _Atlas.measure(stock, rotation, self.shard_size)
         pieces = _per_region(dict(zip(atlas.regions.tolist(), atlas.pieces)))
         stock = stock.withColumn("piece", lane_of(pieces, "id"))
 
@@ -127,7 +136,7 @@ class _Search:
         if self.excluded is not None:
             places = stock.select(F.col("id").alias("barred"), "region", "piece")
             bars = lookup(self.excluded, places, "barred")
-            visits = visits.unionByName(bars, allowMissingColumns=True)
+            visits = stack(visits, bars)
         visits = visits.where(lanes > 0).withColumn("lane", lane_of(lanes, "region", "id"))
         stock = stock.where(lanes > 0).withColumn("lane", every_lane(lanes))
         return self._score(
@@ -149,8 +158,9 @@ class _Search:
 
 @dataclass(frozen=True)
 class _Atlas:
-    """Size, centre and bounding box of each of at most ``_MAX_REGIONS`` regions."""
+    """Size, centre and bounding box, along rotated axes, of at most ``_MAX_REGIONS`` regions."""
 
+    rotation: np.ndarray
     regions: np.ndarray
     pieces: list[int]
     centres: np.ndarray
@@ -158,58 +168,64 @@ class _Atlas:
     high: np.ndarray
 
     @classmethod
-    def measure(cls, stock: DataFrame, shard_size: int) -> _Atlas:
-        weights = [F.col("features")[i] for i in range(len(stock.first()["features"]))]
-        shape = [F.array(*map(aggregate, weights)) for aggregate in (F.avg, F.min, F.max)]
-        rows = stock.groupBy("region").agg(F.count("*"), *shape).collect()
+    def measure(cls, stock: DataFrame, rotation: np.ndarray, shard_size: int) -> _Atlas:
+        turned = _with_computed(stock, "place array<double>", lambda _, v: to_lists(v @ rotation))
+        axes = [F.col("place")[axis] for axis in range(len(rotation))]
+        shape = [F.array(*map(aggregate, axes)) for aggregate in (F.avg, F.min, F.max)]
+        rows = turned.groupBy("region").agg(F.count("*"), *shape).collect()
         regions, sizes, *corners = zip(*sorted(rows))
         pieces = [math.ceil(size / shard_size) for size in sizes]
-        return cls(np.array(regions, np.int32), pieces, *map(np.array, corners))
+        return cls(rotation, np.array(regions, np.int32), pieces, *map(np.array, corners))
 
     def send_home(self, queries: DataFrame) -> DataFrame:
         """Add the ``region`` whose centre scores highest."""
-        regions, centres = self.regions, self.centres
-
-        def home(batch: pa.RecordBatch) -> np.ndarray:
-            return regions[(to_matrix(batch["features"]) @ centres.T).argmax(axis=1)]
-
-        return _with_computed(queries, "region", "int", home)
+        regions, centres = self.regions, self.rotation @ self.centres.T
+        return _with_computed(queries, "region int", lambda _, v: regions[(v @ centres).argmax(1)])
 
     def send_where_needed(self, queries: DataFrame, decimals: int | None) -> DataFrame:
         """Add the ``regions`` that may hold a candidate that reaches the query's ``floor``."""
-        regions, low, high = self.regions, self.low, self.high
+        rotation, regions = self.rotation, self.regions
+        rounding = 1e-12 * np.abs([self.low, self.high]).max()
+        low, high = self.low - rounding, self.high + rounding
 
-        def needed(batch: pa.RecordBatch) -> pa.Array:
-            vectors = to_matrix(batch["features"])
-            cut = batch["floor"].to_numpy() - rounding_margin(vectors, low, high, decimals)
-            query, region = np.nonzero((upper_bounds(vectors, low, high) >= cut).T)
+        def needed(batch: pa.RecordBatch, vectors: np.ndarray) -> pa.Array:
+            cut = batch["floor"].to_numpy() - tie_width(decimals)
+            query, region = np.nonzero((upper_bounds(vectors @ rotation, low, high) >= cut).T)
             offsets = np.searchsorted(query, np.arange(len(batch) + 1))
             return pa.ListArray.from_arrays(offsets.astype(np.int32), regions[region])
 
-        return _with_computed(queries, "regions", "array<int>", needed)
+        return _with_computed(queries, "regions array<int>", needed)
+
 
+def _sample(vectors: DataFrame, count: int, size: int) -> np.ndarray:
+    """About ``size`` of a table's ``count`` vectors. They shape the layout, never the result."""
+    drawn = vectors.select("features").sample(min(1.0, size / count), seed=0)
+    return to_matrix(drawn.toArrow()["features"])
 
-def _assign_regions(stock: DataFrame, stock_count: int, regions: int) -> DataFrame:
-    """Add the ``region`` of the nearest centre. The centres come from a sample of bounded size."""
-    share = min(1.0, regions * _SAMPLE_PER_REGION / stock_count)
-    sample = to_matrix(stock.select("features").sample(share, seed=0).toArrow()["features"])
-    boxes = split_into_boxes(sample, math.ceil(1.5 * len(sample) / regions))
+
+def _assign_regions(stock: DataFrame, sample: np.ndarray, axes: np.ndarray, count: int) -> DataFrame:
+    """Add the ``region`` whose centre is nearest along the weighted ``axes``."""
+    places = sample @ axes
+    boxes = split_into_boxes(places, math.ceil(1.5 * len(places) / count))
     largest = sorted(boxes, key=len, reverse=True)[:_MAX_REGIONS]
-    centres = np.array([sample[box].mean(axis=0) for box in largest])
+    centres = np.array([places[box].mean(axis=0) for box in largest])
 
-    def nearest(batch: pa.RecordBatch) -> np.ndarray:
-        closeness = to_matrix(batch["features"]) @ centres.T - (centres**2).sum(axis=1) / 2
+    def nearest(_: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
+        closeness = vectors @ axes @ centres.T - (centres**2).sum(axis=1) / 2
         return closeness.argmax(axis=1).astype(np.int32)
 
-    return _with_computed(stock, "region", "int", nearest)
+    return _with_computed(stock, "region int", nearest)
+
 
+def _with_computed(rows: DataFrame, field: str, compute: Callable) -> DataFrame:
+    """Add a ``field``, given as name and type, that is computed from each batch and its vectors."""
 
-def _with_computed(rows: DataFrame, name: str, data_type: str, compute) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column(name, pa.array(compute(batch)))
+            values = compute(batch, to_matrix(batch["features"]))
+            yield batch.append_column(field.split()[0], pa.array(values))
 
-    return rows.mapInArrow(extend, f"{rows.schema.toDDL()}, {name} {data_type}")
+    return rows.mapInArrow(extend, f"{rows.schema.toDDL()}, {field}")
 
 
 def _per_region(values: dict[int, int]) -> Column:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import co_likes, popularity, search
-from shelfwise.operators.cleaning import to_model_input
-from shelfwise.operators.editions import match_editions
+from shelfwise.operators import co_likes, editions, popularity, search
+from shelfwise.operators.cleaning import clean_ratings, to_model_input
 from shelfwise.operators.readers import similar_readers
 from shelfwise.sources.files import write_lookup_table
 from shelfwise.sources.scratch import materialize, scratch_path
@@ -30,7 +29,13 @@ def title_edition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_book_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog ISBN with the work that it is an edition of."""
-    return match_editions(Tables(spark, data_dir)["raw_books"])
+    return editions.match_editions(Tables(spark, data_dir)["raw_books"])
+
+
+def work_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters and mean rating per work in the raw files, pooled over the work's matched ISBNs."""
+    clean = clean_ratings(Tables(spark, data_dir)["raw_ratings"])
+    return editions.work_stats(materialize(match_book_editions(spark, data_dir)), clean)
 
 
 def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from shelfwise.plans.shared_sql import (
     POS,
     RECEPTION,
     SEARCHES,
-    SPACE,
     STATS,
+    TITLE_KEY,
 )
 
 BOOK_STATS = f"WITH {STATS} SELECT * FROM stats"
@@ -28,7 +28,7 @@ FROM boards WHERE pos <= 10
 """
 
 TITLE_EDITION_STATS = f"""
-SELECT trim(regexp_replace(lower(title), '{SPACE}+', ' ', 'g'), ' ') AS title_key,
+SELECT {TITLE_KEY} AS title_key,
   count(DISTINCT book_id) AS editions, min(book_id) AS first_book_id, {RECEPTION}
 FROM book_ratings WHERE book_id IS NOT NULL AND title_key <> '' GROUP BY title_key
 """

@@ -39,6 +39,12 @@ def errors_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_activity(*_inputs(spark, data_dir))
 
 
+def score_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users really give the books that score green, yellow and red."""
+    model, _, test = _inputs(spark, data_dir)
+    return evaluation.band_calibration(model, test)
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings that evaluation drops because their user or book has no vector."""
     model, _, test = _inputs(spark, data_dir)

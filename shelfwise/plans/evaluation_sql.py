@@ -70,6 +70,15 @@ SELECT coalesce(level, 0) AS activity, count(*) AS scored_rows, count(DISTINCT u
 FROM scored LEFT JOIN levels USING (user_id) GROUP BY activity
 """
 
+SCORE_BAND_CALIBRATION = f"""
+WITH {_SCORED}
+SELECT CASE WHEN prediction >= 8 THEN 'green' WHEN prediction >= 6 THEN 'yellow'
+            ELSE 'red' END AS band,
+  count(*) AS scored_rows, avg(prediction) AS avg_prediction, avg(rating) AS avg_rating,
+  count(*) FILTER (rating >= 8) / count(*) AS liked_share
+FROM scored GROUP BY band
+"""
+
 COLD_START_REPORT = f"""
 WITH {TEST},
 cases AS (FROM unnest([false, true]) a(user_known), unnest([false, true]) b(book_known)),

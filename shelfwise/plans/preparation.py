@@ -70,6 +70,11 @@ def untitled_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.untitled_isbns(Tables(spark, data_dir)["raw_books"], _clean(spark, data_dir))
 
 
+def misspelt_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated ISBNs that miss their catalog entry only by hyphens, spaces, a label or case."""
+    return audits.misspelt_isbns(Tables(spark, data_dir)["raw_books"], _clean(spark, data_dir))
+
+
 def encode_book_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary from ISBN to the book id that preparation assigns."""
     dictionary = encode_item_ids(active_ratings(Tables(spark, data_dir)["raw_ratings"]))

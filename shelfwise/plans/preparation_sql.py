@@ -69,6 +69,20 @@ SELECT isbn,
 FROM clean LEFT JOIN ids USING (isbn) WHERE isbn NOT IN (SELECT isbn FROM catalog) GROUP BY isbn
 """
 
+_BARE = "regexp_replace(upper(isbn), '^ *ISBN:?|[- ]', '', 'g') AS bare"
+MISSPELT_ISBNS = f"""
+WITH {TYPED_LINES},
+listed AS (
+  SELECT isbn AS catalog_isbn, title, {_BARE} FROM catalog
+  QUALIFY count(*) OVER (PARTITION BY bare) = 1
+),
+lost AS (
+  SELECT isbn, count(*) AS ratings, {_BARE} FROM clean ANTI JOIN catalog USING (isbn) GROUP BY isbn
+)
+SELECT isbn, catalog_isbn, title, ratings FROM lost JOIN listed USING (bare)
+WHERE regexp_full_match(bare, '[0-9]{{9}}[0-9X]')
+"""
+
 ENCODE_BOOK_IDS = f"WITH {TYPED_LINES} SELECT * FROM ids"
 
 EXTEND_BOOK_IDS = f"""

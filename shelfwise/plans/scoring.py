@@ -8,8 +8,10 @@ from shelfwise.jobs import export
 from shelfwise.model import scoring
 from shelfwise.operators import serving
 from shelfwise.operators.cleaning import to_model_input
+from shelfwise.operators.editions import main_editions
+from shelfwise.operators.popularity import item_stats
 from shelfwise.sources.files import write_table
-from shelfwise.sources.scratch import scratch_path
+from shelfwise.sources.scratch import materialize, scratch_path
 from shelfwise.sources.tables import Tables
 
 
@@ -41,6 +43,14 @@ def recommend_unseen_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.title_recommendations(lists, tables["book_ratings"])
 
 
+def recommend_unread_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best books, with no work twice and none that they rated in any edition."""
+    tables = Tables(spark, data_dir)
+    model, ratings = tables.model(), tables["book_ratings"]
+    editions = materialize(main_editions(model.books, item_stats(ratings)))
+    return serving.title_recommendations(scoring.recommend_new_works(model, editions, ratings), ratings)
+
+
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each user's ten best books, scoring only the books that reach anyone's list."""
     return scoring.recommend_approximately(Tables(spark, data_dir).model())

@@ -1,6 +1,6 @@
 """The results of :mod:`shelfwise.plans.scoring` in DuckDB SQL."""
 
-from shelfwise.plans.shared_sql import ASKED, DOT, EVENTS, LISTS, POS, SCORES, SERVED, STATS, TEST
+from shelfwise.plans.shared_sql import ASKED, DOT, EVENTS, LISTS, POS, SCORES, SERVED, STATS, TEST, TITLE_KEY
 
 PREDICT_RATINGS = f"""
 WITH {TEST}
@@ -27,6 +27,23 @@ lists AS (
 SELECT user_id, pos, book_id, score, title FROM lists LEFT JOIN titles USING (book_id)
 """
 
+RECOMMEND_UNREAD_WORKS = f"""
+WITH {SCORES}, {STATS},
+works AS (
+  SELECT book_id, title, rated_by_users, features IS NOT NULL AS known,
+    coalesce('title ' || nullif({TITLE_KEY}, ''), 'id ' || book_id) AS work
+  FROM titles FULL JOIN book_factors USING (book_id)
+),
+mains AS (
+  SELECT * FROM works WHERE known
+  QUALIFY row_number() OVER (PARTITION BY work ORDER BY rated_by_users DESC, book_id) = 1
+)
+SELECT user_id, {POS}, book_id, score, title
+FROM scores JOIN mains USING (book_id)
+ANTI JOIN (SELECT user_id, work FROM book_ratings JOIN works USING (book_id)) USING (user_id, work)
+QUALIFY pos <= 10
+"""
+
 BOOK_AUDIENCES = f"""
 WITH {SCORES}
 SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY score DESC, user_id)::INT AS pos,

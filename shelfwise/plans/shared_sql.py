@@ -8,6 +8,7 @@ from shelfwise.functions.parsing import MISSING_MARKERS
 
 MISSING = "(" + ", ".join(f"'{marker}'" for marker in MISSING_MARKERS) + ")"
 SPACE = r"[\t-\r\x{85}\p{Z}]"
+TITLE_KEY = f"trim(regexp_replace(lower(title), '{SPACE}+', ' ', 'g'), ' ')"
 
 TYPED_LINES = rf"""
 parsed AS (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, stack
 from shelfwise.sources import files
 
 _MARKER = "_COMMITTED"
@@ -67,9 +67,10 @@ class StoredTable:
         """Store the rows that the table starts from, as version 0, unless that is done."""
         self._commit(self._conform(rows), 0, _FULL)
 
-    def append(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
-        """Add rows to a table without a key."""
+    def append(self, rows: DataFrame, version: int, note: dict | None = None) -> DataFrame:
+        """Add rows to a table without a key, and return that version's rows as read back."""
         self._commit(self._conform(rows), version, _CHANGES, note)
+        return self._scan([self._folder(version, _CHANGES)]).drop("removed")
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None
@@ -80,7 +81,7 @@ class StoredTable:
         changes = self._conform(rows)
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("removed"))
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
+            changes = stack(changes, cleared)
         if len(self._live_folders(version)[1]) < self.compact_after:
             self._commit(changes, version, _CHANGES)
             return
@@ -95,11 +96,14 @@ class StoredTable:
         return rows.select(*typed, F.lit(False).alias("removed"))
 
     def _commit(self, rows: DataFrame, version: int, kind: str, note: dict | None = None) -> None:
-        if version not in self._folders():
-            folder = f"{self.path}/{version:012d}.{kind}"
+        if not files.find(self.spark, f"{self._folder(version, '*')}/{_MARKER}"):
+            folder = self._folder(version, kind)
             rows.write.parquet(folder, mode="overwrite")
             files.write_note(self.spark, f"{folder}/{_MARKER}", note or {})
 
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self.path}/{version:012d}.{kind}"
+
     def _folders(self) -> dict[int, str]:
         markers = files.find(self.spark, f"{self.path}/*/{_MARKER}")
         folders = (marker.rpartition("/")[0] for marker in markers)

@@ -49,8 +49,11 @@ class Tables:
         """Export tables, row for row, in the CSV formats that the file-based jobs read."""
 
         def export(name: str) -> str:
-            path = scratch_path(self.spark, name)
-            _CSV_WRITERS[name](self[name], path)
+            rows, path = self[name], scratch_path(self.spark, name)
+            # Each CSV file is read by one task, so a table of few splits is spread out first.
+            if rows.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism // 2:
+                rows = rows.hint("rebalance", *rows.columns[:2])
+            _CSV_WRITERS[name](rows, path)
             return path
 
         return in_parallel(self.spark, export, names)

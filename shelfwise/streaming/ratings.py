@@ -12,7 +12,7 @@ from shelfwise.functions.ratings import finite_or_null
 from shelfwise.model.factors import FactorModel
 from shelfwise.model.scoring import with_predictions
 from shelfwise.operators.cleaning import distinct_events
-from shelfwise.operators.joins import restrict
+from shelfwise.operators.joins import restrict, stack
 from shelfwise.operators.popularity import BOOK, titled
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group
 from shelfwise.operators.reports import total
@@ -21,7 +21,7 @@ from shelfwise.sources.scratch import materialize, scratch_scope
 from shelfwise.sources.stored_table import StoredTable
 from shelfwise.streaming.runner import StreamJob, apply_batches
 
-_TALLIES = "rated_by_users bigint, avg_rating double, rating_sum double, ratings bigint"
+_TALLIES = "rated_by_users bigint, rating_sum double, ratings bigint"
 LATEST = "user_id bigint, book_id bigint, event_id bigint, rating float, versions bigint"
 BOARDS = "rated_on date, pos int, book_id bigint, rated_by_users bigint, avg_rating double"
 ERRORS = (
@@ -64,7 +64,7 @@ def daily_popular_books(events: DataFrame, path: str, n: int = LIST_LENGTH) -> S
         changed = stats.add(batch, version)
         # Counts only rise, so a book can enter a board only in a batch that changes it.
         standing = restrict(boards.read(version), changed, "rated_on").join(changed, key, "left_anti")
-        contenders = changed.unionByName(standing.drop("pos"), allowMissingColumns=True)
+        contenders = stack(changed, standing.drop("pos"))
         order = [F.desc("rated_by_users"), "book_id"]
         boards.upsert(top_per_group(contenders, ["rated_on"], order, n), version)
 
@@ -105,23 +105,22 @@ class _RunningStats:
     def __init__(self, events: DataFrame, path: str, key_schema: str, key: list[str]) -> None:
         spark = events.sparkSession
         self._key = key
-        self._raters = StoredTable(spark, f"{path}/raters", f"{key_schema}, user_id bigint")
-        self.table = StoredTable(spark, f"{path}/table", f"{key_schema}, {_TALLIES}", tuple(key))
+        self._raters = StoredTable(spark, f"{path}/raters", f"{key_schema}, user_id bigint, {_TALLIES}")
+        self.table = StoredTable(spark, f"{path}/table", f"{key_schema}, avg_rating double, {_TALLIES}", tuple(key))
 
     def add(self, rows: DataFrame, version: int) -> DataFrame:
         """Count more rows, and return the new statistics of the keys that they touch."""
         rater, rating = [*self._key, "user_id"], finite_or_null(F.col("rating"))
-        visits = materialize(
-            rows.groupBy(*rater).agg(F.sum(rating).alias("rating_sum"), F.count(rating).alias("ratings"))
-        )
         # The known raters are narrowed to this batch first, so they are scanned but not shuffled.
-        known = self._raters.read(version).join(visits, rater, "left_semi")
-        first_visits = visits.select(*rater).dropna().join(known, rater, "left_anti")
-        self._raters.append(first_visits, version)
-
-        increments = visits.unionByName(first_visits.withColumn("rated_by_users", F.lit(1)), True)
-        stored = restrict(self.table.read(version), visits, self._key)
-        changed = _add_up(stored, increments.drop("user_id"), self._key)
+        known = restrict(self._raters.read(version), rows, rater).select(*rater, "ratings")
+        is_new = F.col("user_id").isNotNull() & (F.count("ratings") == 0)
+        visits = stack(rows, known).groupBy(*rater).agg(
+            is_new.alias("rated_by_users"),
+            F.sum(rating).alias("rating_sum"),
+            F.count(rating).alias("ratings"),
+        )
+        increments = self._raters.append(visits, version).drop("user_id")
+        changed = _add_up(restrict(self.table.read(version), rows, self._key), increments, self._key)
         changed = materialize(changed.withColumn("avg_rating", F.try_divide("rating_sum", "ratings")))
         self.table.upsert(changed, version)
         return changed

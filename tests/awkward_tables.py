@@ -92,7 +92,7 @@ def build(seed=1):
         (
             3 * line,
             sometimes(sometimes(str(hot(USERS)), ["007", "+7", " 7 ", "55"]), ODD_USER_TEXTS),
-            sometimes(hot(isbns), [None, "", "N/A", "rare"]),
+            sometimes(hot(isbns), [None, "", "N/A", "rare", "isbn 0-00-000002-1", "000000007X"]),
             sometimes(str(rng.choice([0, 0, *range(1, 11)])), ODD_RATING_TEXTS, 0.1),
             date(2025, rng.randint(1, 6), 1),
         )

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.default.parallelism": "3",
+            "spark.driver.extraJavaOptions": "-Xmn700m",
             "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -55,7 +55,7 @@ def test_explanations_of_short_and_long_lists(spark, likes, limits):
         shared, because = min(((-len(fans[book] & fans[other]), other) for other in liked), default=(0, 0))
         expected.append((user, book, because if shared else None, -shared))
     recs = table(spark, "user_id long, book_id long", entries)
-    found = explain(recs, table(spark, schemas.BOOK_RATINGS, likes), long_list=3, limits=limits)
+    found = explain(recs, table(spark, schemas.BOOK_RATINGS, likes), limits)
     assert rows(found) == sorted(expected)
 
 

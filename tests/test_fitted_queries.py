@@ -8,7 +8,6 @@ import itertools
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from shelfwise.plans import named_queries, preparation_sql
@@ -323,3 +322,10 @@ def test_match_book_editions(result, sql):
     assert works.transform("size").equals(result.editions)
     spelling = [result[name].str.lower().str.split().str.join(" ") for name in ("title", "author")]
     assert result.groupby(spelling).work_id.nunique().max() == 1
+
+
+def test_work_stats(result, sql, spark, folders, folder):
+    works = named_queries()["match_book_editions"](spark, folders[folder]).toPandas()
+    rated = sql(f"WITH {TYPED_LINES} FROM clean").merge(works, on="isbn").groupby("work_id")
+    assert dict(zip(result.work_id, result.rated_by_users)) == rated.user_id.nunique().to_dict()
+    np.testing.assert_allclose(result.avg_rating, rated.rating.mean()[result.work_id], rtol=1e-6)
