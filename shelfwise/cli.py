@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
@@ -23,6 +24,7 @@ from shelfwise.plans import named_queries
 from shelfwise.session import build_session
 from shelfwise.sources import csv_files, files
 from shelfwise.sources.model_store import load_model
+from shelfwise.streaming import deliveries
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -53,6 +55,16 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     print(f"{prepared.rows} prepared ratings")
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Clean the raw rating files in a landing folder that have not been cleaned yet."""
+    raw = csv_files.stream_raw_ratings(spark, args.landing, args.multiline)
+    job = deliveries.ingest(raw, args.output)
+    if args.follow:
+        job.start().awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train on prepared ratings, save the model and report its held-out metrics."""
     return train.train_and_evaluate(spark, args.prepared, args.model, _experiment(args)).metrics
@@ -69,7 +81,9 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     """Export every user's best books from a saved model."""
     model, ratings = load_model(spark, args.model), csv_files.read_ratings(spark, args.prepared)
     files.require_apart(spark, args.output, [args.model, args.prepared])
-    export.export_recommendations(model, ratings, args.output, args.k, args.unseen, args.single_file)
+    export.export_recommendations(
+        model, ratings, args.output, args.k, args.unseen, args.single_file
+    )
 
 
 def _build_serving(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +117,13 @@ def _popular(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
-    return named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    if args.output is None:
+        return query(spark, args.data)
+    if "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} takes no --output; use --save to keep its result")
+    files.require_apart(spark, args.output, [args.data])
+    return query(spark, args.data, args.output)
 
 
 def _experiment(args: Namespace) -> train.Experiment:
@@ -126,6 +146,7 @@ def _flag(description: str) -> dict:
 _OPTIONS = {
     "catalog": _path("catalog CSV with ISBN and Book-Title"),
     "ratings": _path("ratings CSV with User-ID, ISBN and Book-Rating"),
+    "landing": _path("folder of CSVs: User-ID,ISBN,Book-Rating,src_order,received_on"),
     "prepared": _path("prepared ratings CSV"),
     "recommendations": _path("exported recommendations CSV"),
     "model": _path("model folder"),
@@ -135,6 +156,7 @@ _OPTIONS = {
     "min-user": _setting(MIN_RATINGS, "ratings that a user needs"),
     "min-item": _setting(MIN_RATINGS, "ratings that a book needs"),
     "multiline": _flag("allow line breaks inside the values of the ratings file"),
+    "follow": _flag("keep running and pick up new files every minute"),
     "rank": _setting(AlsSettings.rank, "length of the vectors"),
     "iterations": _setting(AlsSettings.iterations, "alternations of the fit"),
     "reg": _setting(AlsSettings.reg, "weight of the penalty"),
@@ -176,9 +198,12 @@ def _parser() -> ArgumentParser:
     def one_or_many(subparser: ArgumentParser, name: str) -> None:
         group = subparser.add_mutually_exclusive_group(required=True)
         group.add_argument(f"--{name}", help=f"one {name}, as typed")
-        group.add_argument("--requests", metavar="PATH", help=f"Parquet with request_id, {name}_text")
+        group.add_argument(
+            "--requests", metavar="PATH", help=f"Parquet with request_id, {name}_text"
+        )
 
     add("prepare", _prepare, *_RAW)
+    add("watch", _watch, "landing", "output", "multiline", "follow")
     add("evaluate", _evaluate, "prepared", "model", *_FIT, *_RESULT)
     add("train", _train, "prepared", "model", "output", "single-file", *_FIT, *_RESULT)
     add("export", _export, "prepared", "model", "output", "k", "unseen", "single-file")
@@ -189,4 +214,5 @@ def _parser() -> ArgumentParser:
     add("popular", _popular, "tables", "k", "min-raters", *_RESULT)
     query = add("query", _query, "data", *_RESULT)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--output", metavar="PATH", help="lasting folder for what the job stores")
     return parser

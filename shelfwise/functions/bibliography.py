@@ -32,14 +32,18 @@ def title_parts(title: Column) -> Column:
     Bracketed notes and subtitles like "A Novel" are dropped. A volume number in brackets stays,
     as a part of its own, since it tells the books of a series apart.
     """
-    text = F.regexp_replace(_simplified(title), rf"[(\[][^()\[\]]*?{_VOLUME}[^()\[\]]*[)\]]", ":vol $1:")
+    text = F.regexp_replace(
+        _simplified(title), rf"[(\[][^()\[\]]*?{_VOLUME}[^()\[\]]*[)\]]", ":vol $1:"
+    )
     text = F.regexp_replace(text, r"\([^()]*\)|\[[^\[\]]*\]", " ")
     text = F.regexp_replace(text, _VOLUME, "vol $1")
     parts = F.transform(
         F.split(text, r'[:;]|\s[/\p{Pd}]+\s|\\"'),
         lambda part: F.regexp_replace(_words(part), r"\A(the|an?) ", ""),
     )
-    return F.filter(parts, lambda part, place: (part != "") & ((place == 0) | ~part.rlike(_EDITION_NOTE)))
+    return F.filter(
+        parts, lambda part, place: (part != "") & ((place == 0) | ~part.rlike(_EDITION_NOTE))
+    )
 
 
 def author_name(author: Column) -> Column:
@@ -55,7 +59,9 @@ def name_variants(name: Column) -> Column:
     length = F.length(surname)
     gaps = F.sequence(F.when(length.between(5, 40), 1).otherwise(length + 1), length + 1)
     return F.array_distinct(
-        F.transform(gaps, lambda gap: F.concat(name.substr(1, 1), F.overlay(surname, F.lit(""), gap, 1)))
+        F.transform(
+            gaps, lambda gap: F.concat(name.substr(1, 1), F.overlay(surname, F.lit(""), gap, 1))
+        )
     )
 
 
@@ -72,6 +78,8 @@ def _words(text: Column) -> Column:
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _LATIN_AND_GREEK)}
+    bases = {
+        letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _LATIN_AND_GREEK)
+    }
     accented = {letter: base for letter, base in bases.items() if base != letter}
     return "".join(accented), "".join(accented.values())

@@ -19,6 +19,11 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
+def is_blank(text: Column) -> Column:
+    """Whether the text has nothing but white space."""
+    return text.rlike(rf"\A{WHITE_SPACE}*+\z")
+
+
 def title_key(title: Column) -> Column:
     """The title in lower case with single inner spaces, which its editions have in common."""
     return F.trim(F.regexp_replace(F.lower(title), f"{WHITE_SPACE}+", " "))

@@ -34,9 +34,9 @@ class ActivityGate:
         version may cover many steps, with the same result as taking them one by one.
         """
         key, opens = self.key, F.col("opens")
-        before = self.ledger.read(before=version)
-        newcomers = rows.join(before.where(opens), key, "left_anti")
-        held = restrict(before.where(~opens), newcomers, key).select(*_ROW)
+        before = restrict(self.ledger.read(before=version), rows, key)
+        newcomers = lookup(rows, before.where(opens), key, "left_anti")
+        held = before.where(~opens).join(before.where(opens), key, "left_anti").select(*_ROW)
 
         per_step = newcomers.unionByName(held).groupBy(key, "step").count()
         so_far = F.sum("count").over(Window.partitionBy(key).orderBy("step"))
@@ -55,14 +55,17 @@ class IncrementalActivityFilter:
     """The user filter and then the ISBN filter, with their state stored in a folder."""
 
     def __init__(self, spark: SparkSession, path: str, min_user: int, min_item: int) -> None:
-        self._users = ActivityGate(StoredTable(spark, f"{path}/users", _LEDGER), "user_id", min_user)
-        self._isbns = ActivityGate(StoredTable(spark, f"{path}/isbns", _LEDGER), "isbn", min_item)
+        users, isbns = (
+            StoredTable(spark, f"{path}/{name}", _LEDGER) for name in ("users", "isbns")
+        )
+        self._users = ActivityGate(users, "user_id", min_user)
+        self._isbns = ActivityGate(isbns, "isbn", min_item)
 
     def note_of(self, version: int) -> dict:
         """The note of a version that was begun, though perhaps not finished; otherwise empty."""
-        return self._users.ledger.notes().get(version, {})
+        return self._users.ledger.note(version) or {}
 
     def admit(self, clean: DataFrame, version: int, note: dict | None = None) -> DataFrame:
-        """The rows that pass both filters for the first time, given new clean rows with a ``step``."""
+        """The rows that newly pass both filters, given more clean rows with a ``step``."""
         active = materialize(self._users.admit(clean.select(*_ROW), version, note))
         return self._isbns.admit(active, version)

@@ -18,7 +18,7 @@ _DICTIONARY = "isbn string, book_id bigint, assigned_on date"
 def extend_book_ids(
     raw: DataFrame, path: str, min_user: int = MIN_RATINGS, min_item: int = MIN_RATINGS
 ) -> DataFrame:
-    """Give the next free ids to the ISBNs that pass the activity filters, and return the dictionary.
+    """Give the next free ids to ISBNs that pass the activity filters; return the dictionary.
 
     A delivery is all raw lines of one ``received_on`` date. ``raw`` may hold any number of whole
     deliveries; those loaded before are skipped, and the new ones are handled in a single pass.
@@ -29,7 +29,8 @@ def extend_book_ids(
     spark = raw.sparkSession
     dictionary = StoredTable(spark, f"{path}/dictionary", _DICTIONARY)
     activity = IncrementalActivityFilter(spark, f"{path}/activity", min_user, min_item)
-    loaded = [day for note in dictionary.notes().values() for day in note["days"]]
+    version = dictionary.last_version() or 0
+    loaded = [day for earlier in range(version) for day in dictionary.note(earlier + 1)["days"]]
     day = F.unix_date("received_on")
 
     with scratch_scope(spark):
@@ -41,8 +42,8 @@ def extend_book_ids(
         if days and loaded and days[0] < max(loaded):
             raise ValueError("Deliveries must be loaded in the order of their received_on dates")
         while days:
+            version += 1
             # A run that stopped halfway is finished first, with the deliveries that it had.
-            version = len(dictionary.notes())
             batch = activity.note_of(version).get("days", days)
             if batch != days[: len(batch)]:
                 raise ValueError("The deliveries of the run that stopped must be loaded first")

@@ -7,6 +7,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -43,22 +44,26 @@ def run_all(
     stages = _Stages(spark, output_path)
     inputs = [files.describe(spark, path) for path in (catalog_path, ratings_path)]
 
-    prepared = stages.run(
-        "prepared",
-        lambda path: prepare(spark, catalog_path, ratings_path, path, min_user, min_item, multiline),
-        settings=[inputs, min_user, min_item, multiline],
-    )
-    ratings = csv_files.read_ratings(spark, prepared)
-    split = spark.read.parquet(
-        stages.run("split", lambda path: files.write_table(experiment.divide(ratings), path), asdict(experiment))
-    )
-    model = load_model(spark, stages.run("model", lambda path: experiment.fit(split, path)))
-    export = stages.run(
-        "recommendations", lambda path: export_recommendations(model, split, path, experiment.k)
-    )
-    lists = top_per_group(csv_files.read_recommendations(spark, export), ["user_id"], best_first(), experiment.k)
-    stages.run("metrics", lambda path: files.write_table(experiment.judge(model, split, lists), path))
-    serving = stages.run("serving", lambda path: ServingTables.build(spark, prepared, export, path))
+    def write_prepared(path: str) -> None:
+        prepare(spark, catalog_path, ratings_path, path, min_user, min_item, multiline)
+
+    def write_split(path: str) -> None:
+        files.write_table(experiment.divide(csv_files.read_ratings(spark, prepared)), path)
+
+    def write_export(path: str) -> None:
+        export_recommendations(model, split, path, experiment.k)
+
+    def write_metrics(path: str) -> None:
+        recs = csv_files.read_recommendations(spark, export)
+        lists = top_per_group(recs, ["user_id"], best_first(), experiment.k)
+        files.write_table(experiment.judge(model, split, lists), path)
+
+    prepared = stages.run("prepared", write_prepared, [inputs, min_user, min_item, multiline])
+    split = spark.read.parquet(stages.run("split", write_split, asdict(experiment)))
+    model = load_model(spark, stages.run("model", partial(experiment.fit, split)))
+    export = stages.run("recommendations", write_export)
+    stages.run("metrics", write_metrics)
+    serving = stages.run("serving", partial(ServingTables.build, spark, prepared, export))
     return ServingTables.open(spark, serving)
 
 
@@ -66,7 +71,8 @@ class _Stages:
     """A chain of stages, with a log in the ``progress`` folder.
 
     A stage logs an empty marker before it touches its output. It logs a second one when it is
-    done, with its settings and the run of the stage before it. Only the latest marker counts.
+    done, with its settings, the size of its output and the run of the stage before it. Only the
+    latest marker counts, and only while all of that is still true.
     """
 
     def __init__(self, spark: SparkSession, output_path: str) -> None:
@@ -75,18 +81,21 @@ class _Stages:
         self._previous_run: str | None = None
 
     def run(self, name: str, write: Callable[[str], object], settings: object = None) -> str:
-        """Have ``write`` fill the stage's folder, unless that is up to date, and return the folder."""
+        """Have ``write`` fill the stage's folder, unless it is up to date, and return it."""
         folder = f"{self._output_path}/{name}"
-        basis = json.loads(json.dumps({"after": self._previous_run, "settings": settings}))
+
+        def facts() -> str:
+            return json.dumps([self._previous_run, settings, files.describe(self._spark, folder)])
+
         marker = self._latest_marker(name)
-        if marker and marker.get("basis") == basis:
+        if marker and marker["facts"] == facts():
             log.info("Stage %s is already finished", name)
         else:
             log.info("Running stage %s", name)
             self._add_marker(name, {})
             with scratch_scope(self._spark):
                 write(folder)
-            marker = {"run": uuid.uuid4().hex, "basis": basis}
+            marker = {"run": uuid.uuid4().hex, "facts": facts()}
             self._add_marker(name, marker)
         self._previous_run = marker["run"]
         return folder

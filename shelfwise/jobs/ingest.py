@@ -38,7 +38,9 @@ def ingest_raw_ratings(
     return stored.select("src_order", "user_id", "isbn", "rating", "status")
 
 
-def validate_prepared_ratings(spark: SparkSession, ratings_path: str, output_path: str) -> DataFrame:
+def validate_prepared_ratings(
+    spark: SparkSession, ratings_path: str, output_path: str
+) -> DataFrame:
     """Check a prepared ratings file, and store its usable rows as typed model input."""
     files.require_apart(spark, output_path, [ratings_path])
     ratings = materialize(csv_files.read_ratings(spark, ratings_path))

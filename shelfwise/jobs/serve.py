@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from shelfwise.operators import popularity, search, serving
 from shelfwise.operators.ranking import LIST_LENGTH
 from shelfwise.sources import csv_files, files
 
+_MARKER = "_BUILT"
+
 
 @dataclass(frozen=True)
 class ServingTables:
@@ -31,23 +34,26 @@ class ServingTables:
     def build(
         cls, spark: SparkSession, ratings_path: str, recommendations_path: str, output_path: str
     ) -> ServingTables:
-        """Overwrite the serving tables from the prepared ratings and the exported recommendations."""
+        """Overwrite the serving tables from the prepared ratings file and the export."""
         ratings = csv_files.read_ratings(spark, ratings_path)
         recs = csv_files.read_recommendations(spark, recommendations_path)
-        ratings = files.write_table(ratings, f"{output_path}/ratings")
-        stats = files.write_table(popularity.item_stats(ratings), f"{output_path}/book_stats")
+        folders = _folders(output_path)
+        ratings = files.write_table(ratings, folders[0])
+        stats = files.write_table(popularity.item_stats(ratings), folders[1])
         served = serving.enrich_recommendations(recs, stats)
-        return cls(
-            ratings, stats, files.write_lookup_table(served, f"{output_path}/recommendations", *serving.PAIR)
-        )
+        served = files.write_lookup_table(served, folders[2], *serving.PAIR)
+        build = {"build": uuid.uuid4().hex}
+        for folder in folders:
+            files.write_note(spark, f"{folder}/{_MARKER}", build)
+        return cls(ratings, stats, served)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ServingTables:
-        """Open the tables that :meth:`build` wrote."""
-        folders = [f"{path}/{name}" for name in ("ratings", "book_stats", "recommendations")]
-        if not all(files.find(spark, folder) for folder in folders):
-            raise FileNotFoundError(f"No serving tables at {path}. Run the 'build-serving' job first.")
-        return cls(*map(spark.read.parquet, folders))
+        """Open the tables, provided that one finished :meth:`build` wrote all of them."""
+        first, *others = (files.read_note(spark, f"{table}/{_MARKER}") for table in _folders(path))
+        if first is None or any(other != first for other in others):
+            raise FileNotFoundError(f"No finished serving tables at {path}. Run 'build-serving'.")
+        return cls(*map(spark.read.parquet, _folders(path)))
 
     def recommend(self, user: str | DataFrame) -> DataFrame:
         """The ranked list for a typed user id, or for each ``request_id`` and ``user_text``.
@@ -63,7 +69,9 @@ class ServingTables:
         user_id = serving.parse_user_ids(request).first().user_id
         if user_id is None:
             raise ValueError(f"{user!r} is not a user id; ids consist of the digits 0 to 9")
-        return serving.user_recommendations(request, self.recommendations.where(F.col("user_id") == user_id))
+        return serving.user_recommendations(
+            request, self.recommendations.where(F.col("user_id") == user_id)
+        )
 
     def search(
         self,
@@ -72,7 +80,7 @@ class ServingTables:
         n: int = LIST_LENGTH,
         literal: bool = False,
     ) -> DataFrame:
-        """Matches, fans and similar books for a query, or for each ``request_id`` and ``query_text``.
+        """Matches, fans and similar books for a query, or each ``request_id`` and ``query_text``.
 
         A query without a match gives no rows, and so does a faulty query in a table.
 
@@ -91,4 +99,10 @@ class ServingTables:
 
     def _one_request(self, **text: str) -> DataFrame:
         request = self.ratings.sparkSession.range(1, 2, numPartitions=1).toDF("request_id")
-        return request.withColumns({name: F.lit(value).cast("string") for name, value in text.items()})
+        return request.withColumns(
+            {name: F.lit(value).cast("string") for name, value in text.items()}
+        )
+
+
+def _folders(path: str) -> list[str]:
+    return [f"{path}/{table.name}" for table in fields(ServingTables)]

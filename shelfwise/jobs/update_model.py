@@ -21,7 +21,7 @@ _PROGRESS = "round_no int, train_rows bigint, loss double, rmse double"
 def add_new_users(
     model: FactorModel, events: DataFrame, model_path: str, reg: float = AlsSettings.reg
 ) -> DataFrame:
-    """Save the model with vectors for the new users in the rating events, and return those users."""
+    """Save the model with vectors for the new users in the events, and return those users."""
     ratings = distinct_events(events, "user_id", "book_id", "rating")
     added = materialize(fold_in_users(model, ratings, reg))
     users = model.users.union(added.select("user_id", "features"))
@@ -46,7 +46,7 @@ def refit(
         ValueError: If the folder holds iterations made from other ratings, vectors or penalty.
     """
     spark = ratings.sparkSession
-    files.require_not_read_by(books, f"{output_path}/model")
+    files.require_replaceable(f"{output_path}/model", books)
     train = to_model_input(ratings).join(books, "book_id", "left_semi")
     pairs, run = materialize_measured(
         rating_pairs(train),
@@ -55,7 +55,8 @@ def refit(
     )
     if not run["train_rows"]:
         return files.empty_table(spark, _PROGRESS)
-    run = {**run, "reg": reg, "start": books.agg(F.bit_xor(F.xxhash64("book_id", "features"))).first()[0]}
+    start = books.agg(F.bit_xor(F.xxhash64("book_id", "features"))).first()[0]
+    rows, run = run["train_rows"], {**run, "reg": reg, "start": start}
 
     progress = []
     with SideSolver(pairs, "user") as by_user, SideSolver(pairs, "book") as by_book:
@@ -67,10 +68,10 @@ def refit(
                 done = {"run": run, **_store_books(by_book.solve(users, reg), folder)}
                 files.write_note(spark, f"{folder}/_DONE", done)
             if done["run"] != run:
-                raise ValueError(f"{output_path} belongs to a run with other input; use a new folder")
+                raise ValueError(f"{output_path} holds a run with other input; use a new folder")
             books = spark.read.schema("book_id bigint, features array<double>").parquet(folder)
-            error, penalty = (done[name] / run["train_rows"] for name in ("squared_error", "penalty"))
-            progress.append((number, run["train_rows"], error + penalty, max(error, 0.0) ** 0.5))
+            error = max(done["squared_error"], 0.0)
+            progress.append((number, rows, (error + done["penalty"]) / rows, (error / rows) ** 0.5))
         model = FactorModel(materialize(stored_precision(users)), stored_precision(books))
     save_model(model, f"{output_path}/model", {"iterations": iterations, "reg": reg})
     return spark.createDataFrame(progress, _PROGRESS)

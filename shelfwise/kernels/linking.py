@@ -20,13 +20,17 @@ def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     left, right = codes.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        np.minimum.at(
+            root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right])
+        )
         while (root[root] != root).any():
             root = root[root]
     yield pa.record_batch({"node": nodes, "other": nodes[root]}).filter(nodes != nodes[root])
 
 
-def min_hashes(batches: Iterator[pa.RecordBatch], count: int, seed: int) -> Iterator[pa.RecordBatch]:
+def min_hashes(
+    batches: Iterator[pa.RecordBatch], count: int, seed: int
+) -> Iterator[pa.RecordBatch]:
     """Per ``user_id``, the least of its 64-bit ``hashes`` under each of ``count`` scramblings."""
     multipliers = np.random.default_rng(seed).integers(-(2**63), 2**63 - 1, count) | 1
     for batch in batches:

@@ -108,4 +108,6 @@ def _conjugate_gradients(
             return state
         step = seen["size"] / seen["curvature"]
         shrinkage = 1 - step * (2 * seen["overlap"] - step * seen["effect_size"]) / seen["size"]
-        state = state_of(state, offset + step * direction, residual - step * effect, shrinkage * direction)
+        state = state_of(
+            state, offset + step * direction, residual - step * effect, shrinkage * direction
+        )

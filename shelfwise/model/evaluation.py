@@ -31,7 +31,9 @@ def error_metrics(prediction: Column | None = None) -> list[Column]:
 def evaluate_regression(model: FactorModel, test: DataFrame) -> DataFrame:
     """One row: ``test_rows``, the ``scored_rows`` that the model can predict, and their errors."""
     return with_predictions(model, test).agg(
-        F.count("*").alias("test_rows"), F.count("prediction").alias("scored_rows"), *error_metrics()
+        F.count("*").alias("test_rows"),
+        F.count("prediction").alias("scored_rows"),
+        *error_metrics(),
     )
 
 
@@ -69,7 +71,8 @@ def popularity_hits(
     board = most_rated(raters_per_id(train), k).select("book_id", "pos")
     placed = relevant_pairs(test, threshold).distinct().join(F.broadcast(board), "book_id", "left")
     return placed.groupBy("user_id").agg(
-        F.count("*").alias("relevant_books"), F.sort_array(F.collect_list("pos")).alias("hit_positions")
+        F.count("*").alias("relevant_books"),
+        F.sort_array(F.collect_list("pos")).alias("hit_positions"),
     )
 
 
@@ -123,7 +126,9 @@ def errors_by_activity(model: FactorModel, train: DataFrame, test: DataFrame) ->
     activity = train.groupBy("user_id").agg(highest_bit.alias("activity"))
     scored = lookup(predict_ratings(model, test), activity, "user_id", "left")
     return scored.groupBy(F.nvl("activity", F.lit(0)).alias("activity")).agg(
-        F.count("*").alias("scored_rows"), F.count_distinct("user_id").alias("users"), *error_metrics()
+        F.count("*").alias("scored_rows"),
+        F.count_distinct("user_id").alias("users"),
+        *error_metrics(),
     )
 
 
@@ -159,7 +164,7 @@ def cold_start_report(model: FactorModel, test: DataFrame) -> DataFrame:
 
 
 def baseline_errors(model: FactorModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """Errors of each ``predictor``, the model and three kinds of mean, on the rows the model scores."""
+    """Errors of each ``predictor``, the model or a kind of mean, on the rows the model scores."""
     scored = predict_ratings(model, test)
     for side in SIDES:
         means = train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
@@ -174,7 +179,11 @@ def baseline_errors(model: FactorModel, train: DataFrame, test: DataFrame) -> Da
     return report_lines(
         scored,
         (
-            [F.lit(name).alias("predictor"), F.count("*").alias("scored_rows"), *error_metrics(value)]
+            [
+                F.lit(name).alias("predictor"),
+                F.count("*").alias("scored_rows"),
+                *error_metrics(value),
+            ]
             for name, value in predictors.items()
         ),
     )
@@ -191,6 +200,8 @@ def _ranking_metrics(k: Column) -> list[Column]:
 
 
 def _ranking_means(k: Column, label: str) -> list[Column]:
-    names = [f"precision_at_{label}", f"recall_at_{label}", "mean_avg_precision", f"ndcg_at_{label}"]
+    names = [
+        f"precision_at_{label}", f"recall_at_{label}", "mean_avg_precision", f"ndcg_at_{label}"
+    ]
     means = [F.avg(value).alias(name) for name, value in zip(names, _ranking_metrics(k))]
     return [F.count("*").alias("evaluated_users"), *means]

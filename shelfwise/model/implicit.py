@@ -19,7 +19,7 @@ IMPLICIT_SETTINGS = AlsSettings(confidence=4.0)
 
 @dataclass(frozen=True)
 class PreferenceModel:
-    """A factor model of interactions, and the ``isbns`` table that gives each ISBN its ``book_id``."""
+    """A factor model of interactions, with the ``isbns`` that its book ids stand for."""
 
     factors: FactorModel
     isbns: DataFrame

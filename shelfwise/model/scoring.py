@@ -98,7 +98,9 @@ def nearest_books(books: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     rank = vector_length(books)
     sized = books.withColumn("norm", F.sqrt(dot("features", "features", rank)))
     unit = F.array(*(F.col("features")[i] / F.col("norm") for i in range(rank)))
-    directions = sized.where("norm > 0").select("book_id", unit.cast("array<double>").alias("features"))
+    directions = sized.where("norm > 0").select(
+        "book_id", unit.cast("array<double>").alias("features")
+    )
     targets = directions.withColumnRenamed("book_id", "target_id")
     itself = books.select("book_id", F.col("book_id").alias("target_id"))
     nearest = top_k_by_dot(targets, directions, k, itself, _SIMILARITY_DECIMALS)
@@ -107,7 +109,9 @@ def nearest_books(books: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def nest_recommendations(lists: DataFrame) -> DataFrame:
     """Top-k lists as one row per user, with ``recommendations`` as an array, best first."""
-    entries = F.sort_array(F.collect_list(F.struct("pos", F.struct("book_id", "score").alias("entry"))))
+    entries = F.sort_array(
+        F.collect_list(F.struct("pos", F.struct("book_id", "score").alias("entry")))
+    )
     return lists.groupBy("user_id").agg(entries["entry"].alias("recommendations"))
 
 

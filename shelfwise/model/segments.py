@@ -27,7 +27,7 @@ _MAX_ITERATIONS = 50
 def segment_users(
     users: DataFrame, segments: int = SEGMENTS, attempts: int = 3, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Each user's ``segment`` and ``distance`` to its mean; and each segment's ``size`` and ``mean``.
+    """Each user's ``segment`` and ``distance`` to its mean; each segment's ``size`` and ``mean``.
 
     The best of several k-means ``attempts`` is kept. Segments are numbered from 1 by their least
     user. There are fewer than asked for only if there are fewer distinct vectors.
@@ -38,7 +38,8 @@ def segment_users(
     points = users.select(array_to_vector("features").alias("features"))
 
     def attempt(number: int) -> tuple[float, list[list[float]]]:
-        fitted = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=1e-3, seed=seed + number).fit(points)
+        k_means = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=1e-3, seed=seed + number)
+        fitted = k_means.fit(points)
         return fitted.summary.trainingCost, [centre.tolist() for centre in fitted.clusterCenters()]
 
     _, centres = min(in_parallel(spark, attempt, range(attempts)))
@@ -57,7 +58,8 @@ def segment_users(
     members = assigned.withColumn("segment", segment.cast("int")).withColumn("mean", mean)
     distance = F.sqrt(squared_distance("features", "mean", rank)).alias("distance")
     profiles = [(number, cluster.size, cluster.mean) for number, cluster in enumerate(clusters, 1)]
-    return members.select("user_id", "segment", distance), spark.createDataFrame(profiles, _PROFILES)
+    members = members.select("user_id", "segment", distance)
+    return members, spark.createDataFrame(profiles, _PROFILES)
 
 
 def _assign(users: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -18,7 +18,13 @@ from shelfwise.functions.ratings import (
     is_usable,
 )
 from shelfwise.operators.activity import MIN_RATINGS, frequent
-from shelfwise.operators.cleaning import CLEAN, IMPLICIT, catalog_titles, coerce_ratings, to_model_input
+from shelfwise.operators.cleaning import (
+    CLEAN,
+    IMPLICIT,
+    catalog_titles,
+    coerce_ratings,
+    to_model_input,
+)
 from shelfwise.operators.joins import lookup, stack
 from shelfwise.operators.reports import report_lines, total
 from shelfwise.sources.scratch import materialize
@@ -100,7 +106,9 @@ def threshold_sweep(clean: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOL
         ]
 
     entities = stack(isbns, users)
-    return report_lines(entities, (outcome(user, item) for user in thresholds for item in thresholds))
+    return report_lines(
+        entities, (outcome(user, item) for user in thresholds for item in thresholds)
+    )
 
 
 def untitled_isbns(
@@ -126,15 +134,19 @@ def untitled_isbns(
 def misspelt_isbns(books: DataFrame, clean: DataFrame) -> DataFrame:
     """Untitled ISBNs that are another spelling of exactly one titled ``catalog_isbn``."""
     titled = catalog_titles(books).withColumn("bare", bare_isbn(F.col("isbn")))
-    listed = titled.groupBy("bare").agg(F.min(F.struct("isbn", "title")).alias("only"), F.count("*").alias("n"))
-    unique = listed.where(F.col("n") == 1).select("bare", "only.*").toDF("bare", "catalog_isbn", "title")
+    listed = titled.groupBy("bare").agg(
+        F.min(F.struct("isbn", "title")).alias("only"), F.count("*").alias("n")
+    )
+    unique = listed.where(F.col("n") == 1).select("bare", "only.*").toDF(
+        "bare", "catalog_isbn", "title"
+    )
     rated = clean.groupBy("isbn").agg(F.count("*").alias("ratings"))
     found = lookup(rated.withColumn("bare", bare_isbn(F.col("isbn"))), unique, "bare")
     return found.where("isbn <> catalog_isbn").select("isbn", "catalog_isbn", "title", "ratings")
 
 
 def validate_ratings(ratings: DataFrame) -> DataFrame:
-    """The ``total`` of each ``measure`` of trouble in prepared ratings. A row may count in several."""
+    """The ``total`` of each ``measure`` of trouble in ratings. A row may count in several."""
     rating = finite_or_null(F.col("rating"))
     conditions = {
         "rows": F.lit(True),

@@ -1,4 +1,4 @@
-"""Running a NumPy step on numbered blocks of two tables, one block per task."""
+"""Running a NumPy step on numbered blocks of two tables, one block at a time."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ Step = Callable[..., pa.Table]
 
 # Blocks may shrink to this share of their size to keep all cores busy.
 _SMALLEST_SHARE = 0.005
+# Beyond this, a task takes several blocks, one after the other.
+_MAX_PARTITIONS = 50_000
 
 
 def block_count(spark: SparkSession, size: int, block_size: int) -> int:
@@ -30,8 +32,8 @@ def block_of(key: str, blocks: int) -> Column:
 
 
 def by_block(rows: DataFrame, blocks: int) -> DataFrame:
-    """Give each value of the ``block`` column a partition of its own."""
-    return rows.repartitionById(blocks, "block")
+    """Deal the values of the ``block`` column out to partitions, evenly and without hashing."""
+    return rows.repartitionById(min(blocks, _MAX_PARTITIONS), "block")
 
 
 def map_blocks(
@@ -39,7 +41,9 @@ def map_blocks(
 ) -> DataFrame:
     """Call ``step`` with both sides' rows of each block. Both come from :func:`by_block`."""
     # Renaming gives the columns new identities, as the two sides often share a source.
-    left_blocks, right_blocks = (side.toDF(*side.columns).groupBy("block") for side in (left, right))
+    left_blocks, right_blocks = (
+        side.toDF(*side.columns).groupBy("block") for side in (left, right)
+    )
     return left_blocks.cogroup(right_blocks).applyInArrow(
         lambda left_rows, right_rows: step(left_rows, right_rows, **options), schema
     )

@@ -15,6 +15,8 @@ from shelfwise.operators.popularity import reception
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.sources.scratch import materialize
 
+_ANONYMOUS = -1
+
 
 def match_editions(books: DataFrame) -> DataFrame:
     """Each titled ``isbn`` with its ``work_id``, the least ISBN of its work, and the ``editions``.
@@ -25,28 +27,32 @@ def match_editions(books: DataFrame) -> DataFrame:
     * an author's name may be reversed, reduced to an initial, or one letter off;
     * a missing author or subtitle is taken to be the one that the other editions agree on.
 
-    So "Dune: Messiah" and "Dune: Children" stay apart even beside a bare "Dune". Rows meet only
-    through equal keys; no two titles are ever compared.
+    So "Tide: Ebb" and "Tide: Flood" stay apart even beside a bare "Tide". Rows meet only through
+    equal keys; no two titles are ever compared.
     """
     author = F.when(is_present(F.col("author")), F.col("author"))
     line = F.min(F.struct("title", author.isNull(), author.alias("author"))).alias("line")
-    listed = clean_catalog(books).groupBy("isbn").agg(line).select("isbn", "line.title", "line.author")
+    lines = clean_catalog(books).groupBy("isbn").agg(line)
+    listed = lines.select("isbn", "line.title", "line.author")
     parts = F.col("parts")
+    subtitle = F.array_join(F.slice(parts, 2, F.size(parts)), ":")
     editions = materialize(
         listed.withColumn("parts", title_parts(F.col("title"))).select(
             *listed.columns,
             F.coalesce(F.get(parts, 0), "title").alias("stem"),
-            F.nullif(F.array_join(F.slice(parts, 2, F.size(parts)), ":"), F.lit("")).alias("subtitle"),
+            F.nullif(subtitle, F.lit("")).alias("subtitle"),
             author_name(F.col("author")).alias("name"),
         )
     )
     editions = materialize(lookup(editions, _writers(editions), ["stem", "name"], "left"))
-    editions = _fill_if_agreed(editions, "writer", ["stem"])
-    editions = materialize(_fill_if_agreed(editions.fillna({"writer": -1}), "subtitle", ["stem", "writer"]))
+    editions = _fill_if_agreed(editions, "writer", ["stem"]).fillna({"writer": _ANONYMOUS})
+    editions = _fill_if_agreed(editions, "subtitle", ["stem", "writer"]).fillna({"subtitle": ""})
+    editions = materialize(editions)
 
     work = ["stem", "writer", "subtitle"]
-    editions = editions.fillna({"subtitle": ""})
-    works = editions.groupBy(*work).agg(F.min("isbn").alias("work_id"), F.count("*").alias("editions"))
+    works = editions.groupBy(*work).agg(
+        F.min("isbn").alias("work_id"), F.count("*").alias("editions")
+    )
     return lookup(editions, works, work).select("isbn", "work_id", "editions", "title", "author")
 
 
@@ -79,7 +85,9 @@ def _writers(editions: DataFrame) -> DataFrame:
     names = editions.select("stem", "name").dropna().distinct()
     names = materialize(names.withColumn("node", F.monotonically_increasing_id()))
     keyed = names.select("node", "stem", F.explode(name_variants(F.col("name"))).alias("variant"))
-    hubs = keyed.groupBy("stem", "variant").agg(F.min("node").alias("other"), F.count("*").alias("names"))
+    hubs = keyed.groupBy("stem", "variant").agg(
+        F.min("node").alias("other"), F.count("*").alias("names")
+    )
     edges = lookup(keyed, hubs.where(F.col("names") > 1), ["stem", "variant"])
     linked = names.join(connected_components(edges), "node", "left")
     return linked.select("stem", "name", F.coalesce("component", "node").alias("writer"))

@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     while True:
         edges, size = materialize_measured(edges.select("node", "other"), edges=F.count("*"))
-        pieces = edges.repartition(max(1, math.ceil(size["edges"] / edges_per_task)), "node", "other")
-        edges = materialize(pieces.mapInArrow(collapse_edges, "node bigint, other bigint").distinct())
+        tasks = max(1, math.ceil(size["edges"] / edges_per_task))
+        pieces = edges.repartition(tasks, "node", "other")
+        edges = materialize(pieces.mapInArrow(collapse_edges, edges.schema).distinct())
         if _is_star_forest(edges):
             return edges.withColumnRenamed("other", "component")
         edges = _small_star(_large_star(edges))

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ratings import finite_or_null, format_score
-from shelfwise.functions.text import title_key
+from shelfwise.functions.text import is_blank, title_key
 from shelfwise.operators.ranking import LIST_LENGTH, top_overall
-from shelfwise.sources.scratch import materialize
 
 MIN_RATERS = 20
 
@@ -61,7 +60,9 @@ def highest_rated(stats: DataFrame, min_users: int = MIN_RATERS, n: int = LIST_L
 
 def leaderboards(stats: DataFrame, min_users: int = MIN_RATERS, n: int = LIST_LENGTH) -> DataFrame:
     """Both leaderboards, told apart by ``board``, with each mean also as display text."""
-    boards = {"most_rated": most_rated(stats, n), "highest_rated": highest_rated(stats, min_users, n)}
+    boards = {
+        "most_rated": most_rated(stats, n), "highest_rated": highest_rated(stats, min_users, n)
+    }
     first, second = (rows.withColumn("board", F.lit(name)) for name, rows in boards.items())
     text = format_score(F.col("avg_rating"), 2).alias("avg_text")
     return first.union(second).select("board", "pos", *BOOK, "rated_by_users", "avg_rating", text)
@@ -69,11 +70,12 @@ def leaderboards(stats: DataFrame, min_users: int = MIN_RATERS, n: int = LIST_LE
 
 def title_stats(ratings: DataFrame) -> DataFrame:
     """Statistics per ``title_key``, pooling the editions whose titles differ in case or spacing."""
-    rows = titled(ratings)
-    # Each spelling is normalised once, not once per rating.
-    books = rows.select(*BOOK).distinct().withColumn("title_key", title_key(F.col("title")))
-    books = materialize(books).where(F.col("title_key") != "")
-    editions = books.groupBy("title_key").agg(
-        F.count_distinct("book_id").alias("editions"), F.min("book_id").alias("first_book_id")
+    rows = titled(ratings).where(~is_blank(F.col("title")))
+    key = title_key(F.col("title")).alias("title_key")
+    editions = (
+        rows.select(*BOOK)
+        .distinct()
+        .groupBy(key)
+        .agg(F.count_distinct("book_id").alias("editions"), F.min("book_id").alias("first_book_id"))
     )
-    return editions.join(rows.join(books, BOOK).groupBy("title_key").agg(*reception()), "title_key")
+    return editions.join(rows.groupBy(key).agg(*reception()), "title_key")

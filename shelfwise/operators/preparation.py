@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.activity import MIN_RATINGS, filter_active_users
 from shelfwise.operators.cleaning import catalog_titles, clean_ratings
-from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import number_rows
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, materialize_measured
 
 
 class NothingLeftError(ValueError):
@@ -43,12 +42,14 @@ def prepare_ratings(
         NothingLeftError: If no rating passes both activity filters.
     """
     active = active_ratings(raw, min_user)
-    ids = materialize(encode_item_ids(active, min_item).select("isbn", "book_id"))
-    if ids.isEmpty():
+    ids = encode_item_ids(active, min_item).select("isbn", "book_id")
+    popular, found = materialize_measured(
+        ids.join(catalog_titles(books), "isbn", "left"), books=F.count("*")
+    )
+    if not found["books"]:
         raise NothingLeftError(
             f"No book has {min_item} ratings from users with {min_user} ratings; "
             "lower the thresholds"
         )
     # This one join is the book filter, the id lookup and the title lookup.
-    titled = ids.join(catalog_titles(books), "isbn")
-    return lookup(active, titled, "isbn").select("user_id", "book_id", "rating", "title")
+    return active.join(popular.dropna(), "isbn").select("user_id", "book_id", "rating", "title")

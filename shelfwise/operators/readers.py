@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.kernels.linking import min_hashes
-from shelfwise.operators.joins import every_lane, lane_of, lanes_for, lookup
+from shelfwise.operators.joins import every_lane, lane_of, lanes_for, lookup, restrict, stack
+from shelfwise.operators.ranking import with_rank
 from shelfwise.operators.serving import PAIR
 from shelfwise.operators.sets import equal_sets
 from shelfwise.operators.splits import SEED
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, materialize_measured
 
 _BOOKS_PER_LANE = 10_000
 
@@ -24,7 +25,7 @@ def similar_readers(
     min_jaccard: float = 0.5,
     recall: float = 0.98,
     band_width: int = 5,
-    bucket_lane: int = 500,
+    max_bucket: int = 200,
 ) -> DataFrame:
     """Pairs ``user_a`` < ``user_b`` whose shelves overlap by at least ``min_jaccard``.
 
@@ -35,7 +36,8 @@ def similar_readers(
     Args:
         recall: The chance of finding a pair right at the threshold. Closer pairs do better.
         band_width: Hashes per band. More of them make false candidates rarer, but need more bands.
-        bucket_lane: A bucket with more users than this is split over several tasks.
+        max_bucket: Best sellers can crowd a bucket with users who are not alike. Those in a bucket
+            larger than this meet through their rarest books instead, which misses no pair.
     """
     rated = materialize(ratings.select(*PAIR).distinct())
     readers = materialize(equal_sets(rated, "user_id", "book_id").where(F.col("size") >= min_books))
@@ -44,7 +46,12 @@ def similar_readers(
 
     miss = 1 - min_jaccard**band_width
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
-    candidates = _bucket_mates(materialize(_buckets(shelves, bands, band_width)), bucket_lane)
+    members, largest = _shared_buckets(_band_buckets(shelves, bands, band_width))
+    if largest > max_bucket:
+        crowded = restrict(shelves, members.where(F.col("count") > max_bucket), "user_id")
+        by_rare_books, _ = _shared_buckets(_rare_book_buckets(materialize(crowded), min_jaccard))
+        members = stack(members.where(F.col("count") <= max_bucket), by_rare_books)
+    candidates = _bucket_mates(members, max_bucket)
     close = _overlaps(candidates, shelves).where(F.col("jaccard") >= min_jaccard)
     equal = leaders.select("user_id", "user_id", "size", F.lit(1.0))
 
@@ -60,12 +67,15 @@ def similar_readers(
     )
 
 
-def _buckets(shelves: DataFrame, bands: int, band_width: int) -> DataFrame:
+def _band_buckets(shelves: DataFrame, bands: int, band_width: int) -> DataFrame:
     """A row per user and band, with the hash of that part of the user's signature."""
     lane = lane_of(lanes_for(F.col("size"), _BOOKS_PER_LANE), "book_id")
-    pieces = shelves.groupBy("user_id", lane).agg(F.collect_list(F.xxhash64("book_id")).alias("hashes"))
+    pieces = shelves.groupBy("user_id", lane).agg(
+        F.collect_list(F.xxhash64("book_id")).alias("hashes")
+    )
     signed = pieces.mapInArrow(
-        partial(min_hashes, count=bands * band_width, seed=SEED), "user_id bigint, signature array<int>"
+        partial(min_hashes, count=bands * band_width, seed=SEED),
+        "user_id bigint, signature array<int>",
     )
     parts = F.col("parts")
     merged = F.aggregate(
@@ -85,13 +95,28 @@ def _buckets(shelves: DataFrame, bands: int, band_width: int) -> DataFrame:
     )
 
 
-def _bucket_mates(buckets: DataFrame, bucket_lane: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` that share a bucket."""
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(lookup(buckets, shared, "bucket"))
-    lanes = lanes_for(F.col("count"), bucket_lane)
-    left = members.select("bucket", F.col("user_id").alias("a"), lane_of(lanes, "user_id").alias("lane"))
-    right = members.select("bucket", F.col("user_id").alias("b"), every_lane(lanes).alias("lane"))
+def _rare_book_buckets(shelves: DataFrame, min_jaccard: float) -> DataFrame:
+    """Prefix filtering (Chaudhuri et al., 2006): close shelves share one of their rarest books."""
+    counted = lookup(shelves, shelves.groupBy("book_id").count(), "book_id")
+    ranked = with_rank(counted, ["user_id"], ["count", "book_id"])
+    rarest = ranked.where(F.col("pos") <= F.col("size") - F.floor(min_jaccard * F.col("size")) + 1)
+    return rarest.select("user_id", F.col("book_id").alias("bucket"))
+
+
+def _shared_buckets(buckets: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of buckets with several users, with that ``count``; and the largest count."""
+    buckets = materialize(buckets)
+    shared = lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket")
+    members, found = materialize_measured(shared, largest=F.max("count"))
+    return members, found["largest"] or 0
+
+
+def _bucket_mates(members: DataFrame, lane_size: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` that share a bucket. A large bucket is salted."""
+    lanes = lanes_for(F.col("count"), lane_size)
+    left = members.select("bucket", lane_of(lanes, "user_id"), "user_id")
+    right = members.select("bucket", every_lane(lanes), "user_id")
+    left, right = left.toDF("bucket", "lane", "a"), right.toDF("bucket", "lane", "b")
     return left.join(right, ["bucket", "lane"]).where("a < b").select("a", "b").distinct()
 
 

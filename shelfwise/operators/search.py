@@ -40,7 +40,7 @@ def match_stats(stats: DataFrame, queries: DataFrame, literal: bool = False) ->
 
 
 def top_matches(matches: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Each query's ``n`` matches with the most raters, then the best mean. The first is its target."""
+    """Each query's ``n`` matches by raters, then by mean rating. The first is its target."""
     order = [F.desc("rated_by_users"), F.desc_nulls_last("avg_rating"), *BOOK]
     return top_per_group(matches, ["query_text"], order, n)
 
@@ -114,7 +114,9 @@ def _audiences(targets: DataFrame, stats: DataFrame, literal: bool) -> tuple[Dat
     twins = equal_sets(matched, "query_text", *BOOK)
     queries = materialize(twins.withColumn("target_id", F.monotonically_increasing_id()))
     leaders = queries.where(F.col("query_text") == F.col("twin"))
-    audience_of = queries.select("query_text", "twin").join(leaders.select("twin", "target_id"), "twin")
+    audience_of = queries.select("query_text", "twin").join(
+        leaders.select("twin", "target_id"), "twin"
+    )
     books = matched.join(leaders, "query_text").select("target_id", *BOOK)
     return audience_of.drop("twin"), materialize(books)
 

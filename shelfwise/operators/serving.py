@@ -26,7 +26,7 @@ def best_scores(recs: DataFrame) -> DataFrame:
 
 
 def dedupe_recommendations(recs: DataFrame) -> DataFrame:
-    """Each pair once, with its highest ``score``, its least ``title`` and its number of ``copies``."""
+    """Each pair once, with its highest ``score``, least ``title`` and number of ``copies``."""
     return recs.groupBy(*PAIR).agg(
         F.max("score").alias("score"), F.min("title").alias("title"), F.count("*").alias("copies")
     )
@@ -51,12 +51,12 @@ def attach_popularity(recs: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def enrich_recommendations(recs: DataFrame, stats: DataFrame) -> DataFrame:
-    """An export as it is served: each pair once, with ``score``, ``title`` and ``rated_by_users``."""
+    """An export as served: each pair once, with ``score``, ``title`` and ``rated_by_users``."""
     return attach_popularity(dedupe_recommendations(recs).drop("copies"), stats)
 
 
 def parse_user_ids(requests: DataFrame, *columns: str) -> DataFrame:
-    """Each request once: ``request_id``, ``user_id`` (null for invalid text) and any ``columns``."""
+    """Each request once: ``request_id``, ``user_id`` (null if invalid) and any ``columns``."""
     user_id = parse_user_id(F.col("user_text")).alias("user_id")
     return requests.select("request_id", user_id, *columns).dropDuplicates(["request_id"])
 
@@ -76,7 +76,9 @@ def user_recommendations(requests: DataFrame, served: DataFrame) -> DataFrame:
     score = F.col("score")
     lists = lists.withColumns({"band": score_band(score), "score_text": format_score(score, 3)})
     shown = ["title", "rated_by_users", "score", "band", "score_text", "list_length"]
-    return lookup(parse_user_ids(requests), lists, "user_id").select("request_id", "pos", *PAIR, *shown)
+    return lookup(parse_user_ids(requests), lists, "user_id").select(
+        "request_id", "pos", *PAIR, *shown
+    )
 
 
 def respond_to_requests(asked: DataFrame, recs: DataFrame) -> DataFrame:
@@ -96,7 +98,9 @@ def respond_to_requests(asked: DataFrame, recs: DataFrame) -> DataFrame:
         .otherwise("served")
     )
     answered = lookup(asked, lists, "user_id", "left").fillna({"list_length": 0})
-    return answered.select("request_id", outcome.alias("outcome"), "user_id", "book_ids", "list_length")
+    return answered.select(
+        "request_id", outcome.alias("outcome"), "user_id", "book_ids", "list_length"
+    )
 
 
 def recommend_with_fallback(
@@ -131,7 +135,7 @@ def exposure(recs: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def churn(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per user: the books ``kept``, ``added`` and ``dropped``, and the first book of either list."""
+    """Per user: the books ``kept``, ``added`` and ``dropped``, and each list's first book."""
     both = old.select(*PAIR, F.col("score").alias("old")).unionByName(
         new.select(*PAIR, F.col("score").alias("new")), allowMissingColumns=True
     )

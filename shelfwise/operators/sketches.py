@@ -16,7 +16,7 @@ _RANK_ACCURACY = 10_000
 
 
 def summarize_raters(clean: DataFrame) -> DataFrame:
-    """Per ISBN and delivery, the number of ``ratings`` and a HyperLogLog sketch of the ``raters``."""
+    """Per ISBN and delivery: its ``ratings``, and a HyperLogLog sketch of its ``raters``."""
     return clean.groupBy("isbn", "received_on").agg(
         F.count("*").alias("ratings"), F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("raters")
     )

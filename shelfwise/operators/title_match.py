@@ -19,7 +19,9 @@ from shelfwise.sources.scratch import materialize
 def title_matches(literal: bool = False) -> Column:
     """Whether a row's ``title`` matches its ``query_text``, which must be valid, in any case."""
     query = F.col("query_text")
-    return F.regexp_like("title", patterns.ignoring_case(patterns.quote(query) if literal else query))
+    return F.regexp_like(
+        "title", patterns.ignoring_case(patterns.quote(query) if literal else query)
+    )
 
 
 def match_titles(books: DataFrame, queries: DataFrame, literal: bool = False) -> DataFrame:
@@ -47,9 +49,8 @@ def _file_queries(queries: DataFrame, frequency: DataFrame, literal: bool) -> Da
     query = F.col("query_text")
     alternatives = F.array(F.array(query)) if literal else patterns.required_texts(query)
     grams = F.flatten(F.transform("texts", lambda text: patterns.trigrams(fold_case(text))))
-    choices = queries.select(query, F.posexplode(alternatives).alias("alternative", "texts")).select(
-        query, "alternative", F.explode_outer(grams).alias("gram")
-    )
+    parts = queries.select(query, F.posexplode(alternatives).alias("alternative", "texts"))
+    choices = parts.select(query, "alternative", F.explode_outer(grams).alias("gram"))
     rarest = F.min(F.struct(F.nvl("count", F.lit(0)), F.nvl("gram", F.lit("")).alias("gram")))
     chosen = (
         lookup(choices, frequency, "gram", "left")

@@ -59,7 +59,9 @@ def top_k_by_dot(
     if k < 1:
         raise ValueError(f"A list needs at least one place, not {k}")
     query_id, candidate_id = queries.columns[0], candidates.columns[0]
-    queries = queries.select(F.col(query_id).alias("id"), "features", F.lit(NO_FLOOR).alias("floor"))
+    queries = queries.select(
+        F.col(query_id).alias("id"), "features", F.lit(NO_FLOOR).alias("floor")
+    )
     stock = candidates.select(F.col(candidate_id).alias("id"), "features")
     if excluded is not None:
         excluded = excluded.select(query_id, candidate_id).toDF("id", "barred").dropna().distinct()
@@ -74,7 +76,9 @@ def top_k_by_dot(
         found = search.in_one_shard(queries, query_count, stock)
     else:
         found = search.in_many_shards(queries, query_count, stock, stock_count)
-    return found.select("id", "pos", "candidate", "score").toDF(query_id, "pos", candidate_id, "score")
+    return found.select("id", "pos", "candidate", "score").toDF(
+        query_id, "pos", candidate_id, "score"
+    )
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,9 @@ class _Search:
     def in_one_shard(self, queries: DataFrame, query_count: int, stock: DataFrame) -> DataFrame:
         lanes = block_count(queries.sparkSession, query_count, self.lane_size)
         if self.excluded is not None:
-            bars = self.excluded.join(stock.select(F.col("id").alias("barred")), "barred", "left_semi")
+            bars = self.excluded.join(
+                stock.select(F.col("id").alias("barred")), "barred", "left_semi"
+            )
             queries = stack(queries, bars)
         return self._score(
             queries.withColumn("block", lane_of(lanes, "id")),
@@ -203,7 +209,9 @@ def _sample(vectors: DataFrame, count: int, size: int) -> np.ndarray:
     return to_matrix(drawn.toArrow()["features"])
 
 
-def _assign_regions(stock: DataFrame, sample: np.ndarray, axes: np.ndarray, count: int) -> DataFrame:
+def _assign_regions(
+    stock: DataFrame, sample: np.ndarray, axes: np.ndarray, count: int
+) -> DataFrame:
     """Add the ``region`` whose centre is nearest along the weighted ``axes``."""
     places = sample @ axes
     boxes = split_into_boxes(places, math.ceil(1.5 * len(places) / count))

@@ -1,7 +1,9 @@
 """Named queries over a data folder. Each is a function of ``(spark, data_dir)``.
 
 A query wires the folder's tables to an operator or a job. Jobs that read CSV get the table in
-that format, and jobs that write do so in shared scratch space, so a query leaves nothing behind.
+that format. Jobs that store something do so in shared scratch space, unless the query is given an
+``output`` folder; run again with the same folder, an incremental job or a stream continues there.
+
 Beside each module, ``<module>_sql`` states the exact results in plain DuckDB SQL.
 """
 

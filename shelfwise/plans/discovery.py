@@ -59,10 +59,11 @@ def top_fans_all_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_likes.top_fans_per_book(_likes(spark, data_dir))
 
 
-def similar_books_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_books_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each book's fans also liked, as a table for lookup by that book."""
+    path = output or scratch_path(spark, "similar")
     similar = co_likes.similar_items(_likes(spark, data_dir))
-    return write_lookup_table(similar, scratch_path(spark, "similar"), "target_id", "pos")
+    return write_lookup_table(similar, path, "target_id", "pos")
 
 
 def approx_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:

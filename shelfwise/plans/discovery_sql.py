@@ -106,7 +106,8 @@ CO_LIKE_RECOMMENDATIONS = f"""
 WITH {LIKES},
 candidates AS (
   SELECT user_id, shared.book_id, sum(shared_fans)::BIGINT AS score, count(*) AS liked_books
-  FROM fans JOIN shared ON target_id = fans.book_id WHERE place <= 10 GROUP BY user_id, shared.book_id
+  FROM fans JOIN shared ON target_id = fans.book_id
+  WHERE place <= 10 GROUP BY user_id, shared.book_id
 )
 SELECT user_id, {POS}, book_id, score, liked_books
 FROM candidates ANTI JOIN book_ratings USING (user_id, book_id) QUALIFY pos <= 10

@@ -14,22 +14,25 @@ from shelfwise.sources.scratch import scratch_path
 from shelfwise.sources.tables import Tables
 
 
-def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The prepared ratings file: cleaned, filtered by activity, with book ids and titles."""
+    path = output or scratch_path(spark, "prepared")
     catalog, ratings = Tables(spark, data_dir).as_csv("raw_books", "raw_ratings")
-    return prepare(spark, catalog, ratings, scratch_path(spark, "prepared"), multiline=True).ratings
+    return prepare(spark, catalog, ratings, path, multiline=True).ratings
 
 
-def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One title per ISBN, showing where ISBNs repeat or titles conflict."""
+    path = output or scratch_path(spark, "catalog")
     [catalog] = Tables(spark, data_dir).as_csv("raw_books")
-    return ingest.ingest_catalog(spark, catalog, scratch_path(spark, "catalog"))
+    return ingest.ingest_catalog(spark, catalog, path)
 
 
-def ingest_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_raw_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw rating line, typed, with the status that decides where it is stored."""
+    path = output or scratch_path(spark, "lines")
     [ratings] = Tables(spark, data_dir).as_csv("raw_ratings")
-    return ingest.ingest_raw_ratings(spark, ratings, scratch_path(spark, "lines"), multiline=True)
+    return ingest.ingest_raw_ratings(spark, ratings, path, multiline=True)
 
 
 def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +45,11 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.activity_quantiles(activity.activity_counts(_clean(spark, data_dir)))
 
 
-def approx_isbn_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_isbn_raters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each ISBN's distinct raters, estimated from small stored summaries of each delivery."""
+    path = output or scratch_path(spark, "summaries")
     summaries = sketches.summarize_raters(_clean(spark, data_dir))
-    return sketches.estimate_raters(write_table(summaries, scratch_path(spark, "summaries")))
+    return sketches.estimate_raters(write_table(summaries, path))
 
 
 def activity_core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,27 +79,33 @@ def misspelt_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.misspelt_isbns(Tables(spark, data_dir)["raw_books"], _clean(spark, data_dir))
 
 
-def encode_book_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_book_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dictionary from ISBN to the book id that preparation assigns."""
+    path = output or scratch_path(spark, "dictionary")
     dictionary = encode_item_ids(active_ratings(Tables(spark, data_dir)["raw_ratings"]))
-    return write_table(dictionary, scratch_path(spark, "dictionary"))
+    return write_table(dictionary, path)
 
 
-def extend_book_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_book_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An ISBN dictionary grown delivery by delivery, whose ids never change."""
+    path = output or scratch_path(spark, "dictionary")
     raw = Tables(spark, data_dir)["raw_ratings"]
-    return book_ids.extend_book_ids(raw, scratch_path(spark, "dictionary"))
+    return book_ids.extend_book_ids(raw, path)
 
 
-def validate_prepared_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of nulls, off-scale ratings, wide ids, repeats and title conflicts in a ratings file."""
+def validate_prepared_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Nulls, off-scale ratings, wide ids, repeats and title conflicts in a ratings file."""
+    path = output or scratch_path(spark, "model-input")
     [ratings] = Tables(spark, data_dir).as_csv("book_ratings")
-    return ingest.validate_prepared_ratings(spark, ratings, scratch_path(spark, "model-input"))
+    return ingest.validate_prepared_ratings(spark, ratings, path)
 
 
-def merge_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rating_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ratings table after upserting the rating events, the latest rating of a pair winning."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "ratings")
+    path = output or scratch_path(spark, "ratings")
+    tables = Tables(spark, data_dir)
     return merge_events.merge_rating_events(tables["rating_events"], path, tables["book_ratings"])
 
 

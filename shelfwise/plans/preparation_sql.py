@@ -9,7 +9,10 @@ SELECT user_id, book_id, rating, title FROM popular JOIN ids USING (isbn) JOIN c
 
 INGEST_CATALOG = f"WITH {TYPED_LINES} SELECT * FROM catalog"
 
-INGEST_RAW_RATINGS = f"WITH {TYPED_LINES} SELECT src_order, user_id, isbn, rating, status FROM typed"
+INGEST_RAW_RATINGS = f"""
+WITH {TYPED_LINES}
+SELECT src_order, user_id, isbn, rating, status FROM typed
+"""
 
 ACTIVITY_COUNTS = f"""
 WITH {TYPED_LINES}
@@ -26,7 +29,8 @@ passes AS (
   SELECT src_order, user_id, isbn, rating, stable FROM (
     SELECT *, bool_and(stays) OVER () AS stable FROM (
       SELECT src_order, user_id, isbn, rating,
-        least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY isbn)) >= 20 AS stays
+        count(*) OVER (PARTITION BY user_id) >= 20
+          AND count(*) OVER (PARTITION BY isbn) >= 20 AS stays
       FROM passes WHERE NOT stable
     )
   ) WHERE stays
@@ -120,7 +124,7 @@ MERGE_RATING_EVENTS = f"""
 WITH {TRAIN}, {EVENTS},
 winners AS (
   SELECT * FROM given
-  QUALIFY row_number() OVER (PARTITION BY user_id, book_id ORDER BY rated_at DESC, event_id DESC) = 1
+  QUALIFY (rated_at, event_id) = max((rated_at, event_id)) OVER (PARTITION BY user_id, book_id)
 )
 SELECT user_id, book_id, rating, title, 'kept' AS origin
 FROM train ANTI JOIN winners USING (user_id, book_id)

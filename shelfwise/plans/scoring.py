@@ -21,18 +21,26 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predict_ratings(tables.model(), to_model_input(tables["holdout_ratings"]))
 
 
-def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every user's ten best books with titles, as read back from the CSV export."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "export")
+    path = output or scratch_path(spark, "export")
+    tables = Tables(spark, data_dir)
     exported = export.export_recommendations(tables.model(), tables["book_ratings"], path)
     return exported.select("user_id", "pos", "book_id", "score", "title")
 
 
-def recommend_for_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_for_requested_users(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fresh top-ten lists for just the users who asked, stored as one nested row per user."""
+    path = output or scratch_path(spark, "lists")
     tables = Tables(spark, data_dir)
-    lists = scoring.recommend_top_k(tables.model(), serving.requested_users(tables["user_requests"]))
-    nested = write_table(scoring.nest_recommendations(lists), scratch_path(spark, "lists"))
+    lists = scoring.recommend_top_k(
+        tables.model(), serving.requested_users(tables["user_requests"])
+    )
+    nested = write_table(scoring.nest_recommendations(lists), path)
     return scoring.flatten_recommendations(nested)
 
 
@@ -48,7 +56,9 @@ def recommend_unread_works(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     model, ratings = tables.model(), tables["book_ratings"]
     editions = materialize(main_editions(model.books, item_stats(ratings)))
-    return serving.title_recommendations(scoring.recommend_new_works(model, editions, ratings), ratings)
+    return serving.title_recommendations(
+        scoring.recommend_new_works(model, editions, ratings), ratings
+    )
 
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +77,12 @@ def similar_books_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.nearest_books(Tables(spark, data_dir)["book_factors"])
 
 
-def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The served lists after replacing those of users who rated something new."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "lists")
+    path = output or scratch_path(spark, "lists")
+    tables = Tables(spark, data_dir)
     return export.refresh_recommendations(
         tables.model(), tables["rating_events"], path, tables["exported_recs"]
     )

@@ -1,6 +1,17 @@
 """The results of :mod:`shelfwise.plans.scoring` in DuckDB SQL."""
 
-from shelfwise.plans.shared_sql import ASKED, DOT, EVENTS, LISTS, POS, SCORES, SERVED, STATS, TEST, TITLE_KEY
+from shelfwise.plans.shared_sql import (
+    ASKED,
+    DOT,
+    EVENTS,
+    LISTS,
+    POS,
+    SCORES,
+    SERVED,
+    STATS,
+    TEST,
+    TITLE_KEY,
+)
 
 PREDICT_RATINGS = f"""
 WITH {TEST}

@@ -12,30 +12,40 @@ from shelfwise.sources.scratch import materialize, scratch_path
 from shelfwise.sources.tables import Tables
 
 
-def build_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_serving_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored table that requests are answered from: each pair once, with its rater count."""
+    path = output or scratch_path(spark, "serving")
     ratings, recs = Tables(spark, data_dir).as_csv("book_ratings", "exported_recs")
-    return ServingTables.build(spark, ratings, recs, scratch_path(spark, "serving")).recommendations
+    return ServingTables.build(spark, ratings, recs, path).recommendations
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request with a valid user id, that user's ranked list with score bands."""
     tables = Tables(spark, data_dir)
-    served = serving.enrich_recommendations(tables["exported_recs"], item_stats(tables["book_ratings"]))
+    served = serving.enrich_recommendations(
+        tables["exported_recs"], item_stats(tables["book_ratings"])
+    )
     return serving.user_recommendations(tables["user_requests"], materialize(served))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list for every valid requester: their own, or else the most rated books."""
     tables = Tables(spark, data_dir)
-    users, stats = serving.requested_users(tables["user_requests"]), item_stats(tables["book_ratings"])
+    users, stats = serving.requested_users(tables["user_requests"]), item_stats(
+        tables["book_ratings"]
+    )
     return serving.recommend_with_fallback(users, tables["exported_recs"], stats)
 
 
-def dedupe_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The export rewritten with one ranked row per user and book, and the copies each had."""
+    path = output or scratch_path(spark, "export")
     [recs] = Tables(spark, data_dir).as_csv("exported_recs")
-    return repair_export(spark, recs, scratch_path(spark, "export"))
+    return repair_export(spark, recs, path)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

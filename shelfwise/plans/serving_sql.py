@@ -27,15 +27,19 @@ RECOMMEND_WITH_FALLBACK = f"""
 WITH {SERVED}, {STATS}, {ASKED},
 users AS (SELECT DISTINCT user_id FROM asked WHERE user_id IS NOT NULL),
 board AS (
-  SELECT book_id, title, row_number() OVER (ORDER BY rated_by_users DESC, book_id, title)::INT AS pos
+  SELECT *, row_number() OVER (ORDER BY rated_by_users DESC, book_id, title)::INT AS pos
   FROM stats QUALIFY pos <= 10
 )
-SELECT user_id, pos, book_id, title, score, 'personal' AS origin FROM users JOIN served USING (user_id)
+SELECT user_id, pos, book_id, title, score, 'personal' AS origin
+FROM users JOIN served USING (user_id)
 UNION ALL SELECT user_id, pos, book_id, title, NULL, 'popular' FROM users, board
 WHERE user_id NOT IN (SELECT user_id FROM served)
 """
 
-DEDUPE_RECOMMENDATIONS = f"WITH {SERVED} SELECT user_id, book_id, pos, score, title, copies FROM served"
+DEDUPE_RECOMMENDATIONS = f"""
+WITH {SERVED}
+SELECT user_id, book_id, pos, score, title, copies FROM served
+"""
 
 RECOMMENDATION_EXPOSURE = f"""
 WITH {SERVED},

@@ -13,60 +13,81 @@ from shelfwise.streaming import deliveries, ratings, requests
 
 def stream_ingest_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the rating files that have landed in a folder."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
-    [landing] = tables.as_csv("raw_ratings")
-    raw = stream_raw_ratings(spark, landing, multiline=True, maxBytesPerTrigger=tables.batch_bytes)
-    return deliveries.ingest(raw, path).catch_up()
+    [landing] = Tables(spark, data_dir).as_csv("raw_ratings")
+    raw = stream_raw_ratings(spark, landing, multiline=True)
+    return deliveries.ingest(raw, scratch_path(spark, "stream")).catch_up()
 
 
-def stream_prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prepare_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The activity-filtered, titled ratings, with early rows released once they qualify."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
     return deliveries.prepare(tables.stream("raw_ratings"), tables["raw_books"], path).catch_up()
 
 
-def stream_book_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_book_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each book's raters and mean rating, kept current with the rating events."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
     job = ratings.book_stats(tables.stream("rating_events"), tables["book_ratings"], path)
     return job.catch_up().select("book_id", "title", "rated_by_users", "avg_rating")
 
 
-def stream_daily_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_popular_books(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each day's ten most rated books."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
     return ratings.daily_popular_books(tables.stream("rating_events"), path).catch_up()
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each user's current rating of each book, despite late, repeated and changed ratings."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
     return ratings.latest_ratings(tables.stream("rating_events"), path).catch_up()
 
 
-def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored model's daily error and coverage, which tell when it needs retraining."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
     job = ratings.model_error(tables.stream("rating_events"), tables.model(), path)
     return job.catch_up().select("rated_on", "usable_events", "scored_events", "rmse", "mae")
 
 
-def stream_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One response to each request for recommendations, refusals included."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
-    job = requests.answer_user_requests(tables.stream("user_requests"), tables["exported_recs"], path)
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
+    job = requests.answer_user_requests(
+        tables.stream("user_requests"), tables["exported_recs"], path
+    )
     return job.catch_up()
 
 
-def stream_search_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_targets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One response to each title search: its outcome and its best matching book."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
     stats = materialize(item_stats(tables["book_ratings"]))
     return requests.answer_searches(tables.stream("search_requests"), stats, path).catch_up()
 
 
-def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommendation_uptake(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Recommended books that users rated within a week of asking for their list."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "stream")
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
     logs = tables.stream("user_requests"), tables.stream("rating_events")
     return requests.recommendation_uptake(*logs, tables["exported_recs"], path).catch_up()

@@ -18,50 +18,62 @@ from shelfwise.sources.scratch import scratch_path
 from shelfwise.sources.tables import Tables
 
 
-def split_ratings_random(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_ratings_random(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The usable ratings, drawn row by row into about 80% for training and 20% for testing."""
+    path = output or scratch_path(spark, "split")
     split = split_ratings(_usable(spark, data_dir), "random")
-    return write_table(split, scratch_path(spark, "split"), partition_by="side")
+    return write_table(split, path, partition_by="side")
 
 
-def split_ratings_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_ratings_by_pair(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """An 80/20 split that is the same on any cluster and puts no pair on both sides."""
+    path = output or scratch_path(spark, "split")
     split = split_ratings(_usable(spark, data_dir), "pair")
-    return write_table(split, scratch_path(spark, "split"), partition_by="side")
+    return write_table(split, path, partition_by="side")
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The six held-out metrics of a factor model trained on 80% of the ratings."""
+    path = output or scratch_path(spark, "model")
     [ratings] = Tables(spark, data_dir).as_csv("book_ratings")
-    return train.train_and_evaluate(spark, ratings, scratch_path(spark, "model")).metrics
+    return train.train_and_evaluate(spark, ratings, path).metrics
 
 
-def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_recommend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every trained user's ten best books, with titles, from a freshly trained model."""
+    path = output or scratch_path(spark, "training")
     [ratings] = Tables(spark, data_dir).as_csv("book_ratings")
-    model_path, export_path = scratch_path(spark, "model"), scratch_path(spark, "export")
-    trained = train.train_and_recommend(spark, ratings, model_path, export_path)
+    trained = train.train_and_recommend(spark, ratings, f"{path}/model", f"{path}/recommendations")
     return trained.recommendations.select("user_id", "pos", "book_id", "score", "title")
 
 
-def raw_files_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked recommendations from the raw files, through preparation, training and serving set-up."""
+def raw_files_to_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Ranked recommendations from the raw files, through preparation, training and serving."""
+    path = output or scratch_path(spark, "run")
     catalog, ratings = Tables(spark, data_dir).as_csv("raw_books", "raw_ratings")
-    served = run_all(spark, catalog, ratings, scratch_path(spark, "run"), multiline=True)
+    served = run_all(spark, catalog, ratings, path, multiline=True)
     ranked = rank_recommendations(served.recommendations)
     return ranked.select("user_id", "pos", "book_id", "title", "score", "rated_by_users")
 
 
-def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_factor_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A vector for every rated user and book, fitted with nothing held out."""
+    path = output or scratch_path(spark, "model")
     ratings = Tables(spark, data_dir)["book_ratings"]
-    return train.fit_on_everything(ratings, scratch_path(spark, "model"))
+    return train.fit_on_everything(ratings, path)
 
 
-def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_factor_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validation error by vector length and penalty, and the winner's error on untouched rows."""
+    path = output or scratch_path(spark, "model")
     ratings = Tables(spark, data_dir)["book_ratings"]
-    return train.tune_and_save(ratings, scratch_path(spark, "model"))
+    return train.tune_and_save(ratings, path)
 
 
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +81,13 @@ def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return train.cross_validate_and_report(Tables(spark, data_dir)["book_ratings"])
 
 
-def implicit_feedback_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def implicit_feedback_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Ten new ISBNs per active user, learnt from all interactions, zero ratings included."""
+    path = output or scratch_path(spark, "model")
     raw = Tables(spark, data_dir)["raw_ratings"]
-    return train.train_on_interactions(raw, scratch_path(spark, "model"))
+    return train.train_on_interactions(raw, path)
 
 
 def fit_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,31 +95,36 @@ def fit_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.fit_bias_baseline(_usable(spark, data_dir))
 
 
-def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def persist_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every weight of the stored model, after validating it, saving it and loading it again."""
-    path = scratch_path(spark, "model")
+    path = output or scratch_path(spark, "model")
     save_model(Tables(spark, data_dir).model(), path)
     vectors = load_model(spark, path).vectors()
     weights = vectors.select("side", "id", F.posexplode("features").alias("before", "weight"))
     return weights.select("side", "id", (F.col("before") + 1).alias("dim"), "weight")
 
 
-def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Vectors for the users in the rating events whom the stored model does not know."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "model")
+    path = output or scratch_path(spark, "model")
+    tables = Tables(spark, data_dir)
     return update_model.add_new_users(tables.model(), tables["rating_events"], path)
 
 
-def refit_from_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_from_stored_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How the loss falls when training continues from the stored book vectors."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "refit")
+    path = output or scratch_path(spark, "refit")
+    tables = Tables(spark, data_dir)
     return update_model.refit(tables["book_factors"], tables["book_ratings"], path)
 
 
-def reader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reader_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users in eight taste segments, by their vectors in the stored model."""
+    path = output or scratch_path(spark, "segments")
     members, profiles = segment_users(Tables(spark, data_dir)["user_factors"])
-    write_table(profiles, scratch_path(spark, "segments"))
+    write_table(profiles, path)
     return members
 
 

@@ -15,6 +15,13 @@ Result = TypeVar("Result")
 
 _MAX_PARALLEL_JOBS = 6
 
+_START_SETTINGS = {
+    "spark.app.name": "shelfwise",
+    "spark.ui.enabled": "false",
+    # Iterations and micro-batches repeat more plans than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Runtime settings that affect speed and memory, never results.
 RUNTIME_DEFAULTS = {
     # Split a skewed join partition even where that costs a later shuffle.
@@ -39,9 +46,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("shelfwise").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.config(map={**_START_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -103,16 +103,14 @@ def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
     return _named(lines, RECOMMENDATIONS).drop("pos")
 
 
-def stream_raw_ratings(
-    spark: SparkSession, folder: str, multiline: bool = False, **options: object
-) -> DataFrame:
+def stream_raw_ratings(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Raw rating files as they land in a folder.
 
     A stream has no file order, so each file carries all five columns of ``RAW_RATINGS``, in that
-    order. ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    order.
     """
     schema = _schema([field.header for field in RAW_RATINGS], RAW_RATINGS)
-    reader = spark.readStream.schema(schema).options(**_READ_OPTIONS, **options)
+    reader = files.stream_reader(spark, schema).options(**_READ_OPTIONS)
     return _named(reader.csv(folder, multiLine=multiline), RAW_RATINGS)
 
 
@@ -179,7 +177,7 @@ def _named(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def _write(
     rows: DataFrame, path: str, fields: Sequence[Field], rows_per_file: int = _ROWS_PER_FILE
 ) -> DataFrame:
-    files.require_not_read_by(rows, path)
+    files.require_replaceable(path, rows)
     written = [field for field in fields if field.required or field.name in rows.columns]
     lines = rows.select(*(F.col(field.name).alias(field.header) for field in written))
     lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path, "overwrite")

@@ -9,8 +9,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES_PER_CORE = 32 << 20
+# A glob for names that start with none of "part-", "_" and ".".
+_NOT_PART_OR_HIDDEN = "{[!_.p],p[!a],pa[!r],par[!t],part[!-]}*"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path in fully qualified form."""
@@ -69,15 +74,18 @@ def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> No
             raise ValueError(f"The output {output} would overwrite the input {path}")
 
 
-def require_not_read_by(rows: DataFrame, output: str) -> None:
-    """Refuse to overwrite a folder that the rows are being read from."""
-    folders = {unquote(uri.rpartition("/")[0]) for uri in rows.inputFiles()}
-    require_apart(rows.sparkSession, output, folders)
+def require_replaceable(output: str, rows: DataFrame) -> None:
+    """Refuse to overwrite a folder that the rows come from, or that is not earlier Spark output."""
+    spark = rows.sparkSession
+    require_apart(spark, output, {unquote(uri.rpartition("/")[0]) for uri in rows.inputFiles()})
+    for entry in find(spark, f"{output}/{_NOT_PART_OR_HIDDEN}"):
+        if "=" not in entry.rpartition("/")[2]:
+            raise ValueError(f"The output {output} would overwrite {entry}, which no job wrote")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite a Parquet table and return it as read back."""
-    require_not_read_by(rows, path)
+    require_replaceable(path, rows)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -88,6 +96,12 @@ def write_lookup_table(rows: DataFrame, path: str, *key: str) -> DataFrame:
     return write_table(rows.repartitionByRange(*key).sortWithinPartitions(*key), path)
 
 
+def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches that fit the cluster."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)

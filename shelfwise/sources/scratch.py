@@ -35,7 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also computing named aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.operators.joins import lookup, stack
+from shelfwise.operators.joins import lookup, restrict, stack
 from shelfwise.sources import files
 
 _MARKER = "_COMMITTED"
-_FULL, _CHANGES = "full", "changes"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of numbered versions, each holding either the full table or changes to it.
+    """A folder with optional starting rows as version 0, and changes as versions 1, 2, 3 and on.
 
     A version counts once its marker file exists, so readers see all of a write or none of it.
-    Writing a committed version again does nothing, which makes a replayed batch harmless. An
-    upsert costs as much as its changes; after ``compact_after`` of them the next one writes the
-    full table. Older versions are left in place for running readers. One job writes at a time.
+    Writing a committed version again does nothing, which makes a replayed batch harmless.
+
+    A write costs as much as its changes, never as much as the table. To keep reads short, every
+    ``merge_every``-th version also takes in the ones since the last such version, and so on for
+    each power of that number. Nothing is deleted, and one job writes at a time.
 
     Attributes:
         key: The columns by which upserts replace rows. A key may own several rows.
@@ -33,96 +33,86 @@ class StoredTable:
     path: str
     schema: str
     key: tuple[str, ...] = ()
-    compact_after: int = 16
+    merge_every: int = 8
 
     def last_version(self) -> int | None:
         """The newest committed version, or None if nothing was ever committed."""
-        return max(self._folders(), default=None)
-
-    def notes(self) -> dict[int, dict]:
-        """The note that each version was committed with."""
-        return {
-            version: files.read_note(self.spark, f"{folder}/{_MARKER}")
-            for version, folder in self._folders().items()
-        }
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version."""
-        full, changes = self._live_folders(before)
-        if not (self.key and changes):
-            return self._scan(full + changes).drop("removed")
-        key = list(self.key)
-        changed = reduce(
-            DataFrame.union,
-            (self._scan([path]).withColumn("age", F.lit(-n)) for n, path in enumerate(changes)),
-        )
-        newest = changed.groupBy(*key).agg(F.min("age").alias("age"))
-        if len(changes) > 1:
-            changed = lookup(changed, newest, [*key, "age"], "left_semi")
-        untouched = lookup(self._scan(full), newest.select(*key), key, "left_anti")
-        current = untouched.unionByName(changed.where(~F.col("removed")).drop("age"))
-        return self._conform(current).drop("removed")
+        markers = files.find(self.spark, f"{self.path}/*/{_MARKER}")
+        return int(markers[-1].split("/")[-2]) if markers else None
+
+    def note(self, version: int) -> dict | None:
+        """The note that a version was committed with, or None if it is not committed."""
+        return files.read_note(self.spark, f"{self._folder(version)}/{_MARKER}")
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or was ``before`` a version; all of it, or only some ``keys``."""
+        last = (self.last_version() or 0) if before is None else before - 1
+        parts = [self._scan(version) for version in self._chain(last, after=0)]
+        start = self._scan(0) if last >= 0 and self.note(0) is not None else self._scan()
+        if keys is not None:
+            start, *parts = (restrict(part, keys, list(self.key)) for part in (start, *parts))
+        if self.key and parts:
+            changed = stack(*parts).select(*self.key).distinct()
+            start = lookup(start, changed, list(self.key), "left_anti")
+        rows = stack(self._newest(parts), start) if parts else start
+        return self._conform(rows.where(~F.col("removed"))).drop("removed")
 
     def initialize(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts from, as version 0, unless that is done."""
-        self._commit(self._conform(rows), 0, _FULL)
+        """Store the rows that the table starts from, unless that is done."""
+        self._commit(self._conform(rows), 0)
 
-    def append(self, rows: DataFrame, version: int, note: dict | None = None) -> DataFrame:
-        """Add rows to a table without a key, and return that version's rows as read back."""
-        self._commit(self._conform(rows), version, _CHANGES, note)
-        return self._scan([self._folder(version, _CHANGES)]).drop("removed")
+    def append(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
+        """Add rows to a table without a key."""
+        self._commit(self._conform(rows), version, note)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None
     ) -> None:
         """Replace all stored rows of each key in ``rows``, and of each key in ``clear``."""
-        if version is None:
-            version = (self.last_version() or 0) + 1
         changes = self._conform(rows)
         if clear is not None:
-            cleared = clear.select(*self.key, F.lit(True).alias("removed"))
-            changes = stack(changes, cleared)
-        if len(self._live_folders(version)[1]) < self.compact_after:
-            self._commit(changes, version, _CHANGES)
+            changes = stack(changes, clear.select(*self.key, F.lit(True).alias("removed")))
+        self._commit(changes, (self.last_version() or 0) + 1 if version is None else version)
+
+    def _commit(self, changes: DataFrame, version: int, note: dict | None = None) -> None:
+        if self.note(version) is not None:
             return
-        changed_keys = changes.select(*self.key).distinct()
-        untouched = lookup(self.read(version), changed_keys, list(self.key), "left_anti")
-        full = self._conform(untouched).union(changes.where(~F.col("removed")))
-        self._commit(full, version, _FULL)
+        if version > 1 and self.note(version - 1) is None:
+            raise ValueError(f"{self.path} lacks version {version - 1}, so {version} cannot follow")
+        taken_in = self._chain(version - 1, after=version - self._span(version))
+        rows = self._newest([changes, *map(self._scan, taken_in)])
+        rows.write.parquet(self._folder(version), mode="overwrite")
+        files.write_note(self.spark, f"{self._folder(version)}/{_MARKER}", note or {})
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        """Changes, given newest first, as one. Each key keeps the rows of its newest change."""
+        if not self.key or len(parts) == 1:
+            return stack(*parts)
+        aged = stack(*(part.withColumn("age", F.lit(age)) for age, part in enumerate(parts)))
+        newest = aged.groupBy(*self.key).agg(F.min("age").alias("age"))
+        return lookup(aged, newest, [*self.key, "age"], "left_semi").drop("age")
+
+    def _span(self, version: int) -> int:
+        """How many versions' changes the folder of this one holds."""
+        span = 1
+        while version and version % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _chain(self, last: int, after: int) -> list[int]:
+        """The versions, newest first, whose folders hold all changes in a range between them."""
+        return [last, *self._chain(last - self._span(last), after)] if last > after else []
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
         typed = [F.col(field.name).cast(field.dataType) for field in fields]
         return rows.select(*typed, F.lit(False).alias("removed"))
 
-    def _commit(self, rows: DataFrame, version: int, kind: str, note: dict | None = None) -> None:
-        if not files.find(self.spark, f"{self._folder(version, '*')}/{_MARKER}"):
-            folder = self._folder(version, kind)
-            rows.write.parquet(folder, mode="overwrite")
-            files.write_note(self.spark, f"{folder}/{_MARKER}", note or {})
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:012d}"
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:012d}.{kind}"
-
-    def _folders(self) -> dict[int, str]:
-        markers = files.find(self.spark, f"{self.path}/*/{_MARKER}")
-        folders = (marker.rpartition("/")[0] for marker in markers)
-        return {int(folder.rpartition("/")[2].partition(".")[0]): folder for folder in folders}
-
-    def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The newest full version, if there is one, and the changes since."""
-        full, changes = [], []
-        for version, folder in self._folders().items():
-            if before is not None and version >= before:
-                break
-            if folder.endswith(_FULL):
-                full, changes = [folder], []
-            else:
-                changes.append(folder)
-        return full, changes
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, version: int | None = None) -> DataFrame:
         schema = f"{self.schema}, removed boolean"
-        if not folders:
+        if version is None:
             return files.empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(self._folder(version))

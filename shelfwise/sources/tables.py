@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.model.factors import FactorModel
 from shelfwise.session import apply_defaults, in_parallel
 from shelfwise.sources import csv_files, schemas
+from shelfwise.sources.files import stream_reader
 from shelfwise.sources.scratch import scratch_path
 
 _CSV_WRITERS = {
@@ -15,7 +16,6 @@ _CSV_WRITERS = {
     "book_ratings": csv_files.write_ratings,
     "exported_recs": csv_files.write_recommendations,
 }
-_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 class Tables:
@@ -29,21 +29,15 @@ class Tables:
         """A table, read with its declared schema."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    @property
-    def batch_bytes(self) -> int:
-        """How much of a backlog a stream takes into one micro-batch."""
-        return _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-
     def model(self) -> FactorModel:
         """The stored factor model."""
         return FactorModel(self["user_factors"], self["book_factors"])
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        reader = stream_reader(self.spark, schemas.TABLES[name])
         # As a glob, the path may name a single file as well as a folder.
-        path = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(path)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def as_csv(self, *names: str) -> list[str]:
         """Export tables, row for row, in the CSV formats that the file-based jobs read."""

@@ -5,8 +5,9 @@ Copies of an event count once, and events count on their own date however late t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.functions.ratings import finite_or_null
 from shelfwise.model.factors import FactorModel
@@ -21,7 +22,7 @@ from shelfwise.sources.scratch import materialize, scratch_scope
 from shelfwise.sources.stored_table import StoredTable
 from shelfwise.streaming.runner import StreamJob, apply_batches
 
-_TALLIES = "rated_by_users bigint, rating_sum double, ratings bigint"
+_TALLIES = "rated_by_users bigint, avg_rating double, rating_sum double, ratings bigint"
 LATEST = "user_id bigint, book_id bigint, event_id bigint, rating float, versions bigint"
 BOARDS = "rated_on date, pos int, book_id bigint, rated_by_users bigint, avg_rating double"
 ERRORS = (
@@ -46,24 +47,25 @@ def latest_ratings(events: DataFrame, path: str) -> StreamJob:
 
 
 def book_stats(events: DataFrame, ratings: DataFrame, path: str) -> StreamJob:
-    """Keep each book's raters and mean rating: start from ``ratings``, and add every event as a row."""
-    stats = _RunningStats(events, path, "book_id bigint, title string", BOOK)
+    """Keep each book's raters and mean rating, over ``ratings`` and one more row per event."""
+    stats = _RunningStats(events.sparkSession, path, "book_id bigint, title string")
     if stats.table.last_version() is None:
         with scratch_scope(events.sparkSession):
             stats.add(titled(ratings), version=0)
-    return apply_batches(distinct_events(titled(events), *BOOK, "user_id", "rating"), stats.add, stats.table, path)
+    rows = distinct_events(titled(events), *BOOK, "user_id", "rating")
+    return apply_batches(rows, stats.add, stats.table, path)
 
 
 def daily_popular_books(events: DataFrame, path: str, n: int = LIST_LENGTH) -> StreamJob:
     """Keep a board of each day's ``n`` most rated books, correcting past days for late events."""
-    key = ["rated_on", "book_id"]
-    stats = _RunningStats(events, f"{path}/books", "rated_on date, book_id bigint", key)
+    stats = _RunningStats(events.sparkSession, f"{path}/books", "rated_on date, book_id bigint")
     boards = StoredTable(events.sparkSession, f"{path}/table", BOARDS, ("rated_on",))
 
     def update(batch: DataFrame, version: int) -> None:
         changed = stats.add(batch, version)
         # Counts only rise, so a book can enter a board only in a batch that changes it.
-        standing = restrict(boards.read(version), changed, "rated_on").join(changed, key, "left_anti")
+        stored = boards.read(version, keys=changed)
+        standing = stored.join(changed, ["rated_on", "book_id"], "left_anti")
         contenders = stack(changed, standing.drop("pos"))
         order = [F.desc("rated_by_users"), "book_id"]
         boards.upsert(top_per_group(contenders, ["rated_on"], order, n), version)
@@ -77,7 +79,9 @@ def model_error(events: DataFrame, model: FactorModel, path: str) -> StreamJob:
 
     def update(batch: DataFrame, version: int) -> None:
         needed = FactorModel(
-            restrict(model.users, batch, "user_id"), restrict(model.books, batch, "book_id"), model.rank
+            restrict(model.users, batch, "user_id"),
+            restrict(model.books, batch, "book_id"),
+            model.rank,
         )
         error = F.col("prediction") - F.col("rating")
         increments = with_predictions(needed, batch).select(
@@ -87,8 +91,7 @@ def model_error(events: DataFrame, model: FactorModel, path: str) -> StreamJob:
             F.pow(error, 2).alias("squared_error"),
             F.abs(error).alias("absolute_error"),
         )
-        stored = restrict(table.read(version), batch, "rated_on")
-        days = _add_up(stored, increments, ["rated_on"]).withColumns(
+        days = _add_up(table, version, batch, increments).withColumns(
             {
                 "rmse": F.sqrt(F.try_divide("squared_error", "scored_events")),
                 "mae": F.try_divide("absolute_error", "scored_events"),
@@ -100,37 +103,44 @@ def model_error(events: DataFrame, model: FactorModel, path: str) -> StreamJob:
 
 
 class _RunningStats:
-    """Exact distinct raters and mean rating per key, in ``table``, beside the ``raters`` seen so far."""
+    """Exact distinct raters and mean rating per key in ``table``, beside the raters so far."""
 
-    def __init__(self, events: DataFrame, path: str, key_schema: str, key: list[str]) -> None:
-        spark = events.sparkSession
-        self._key = key
-        self._raters = StoredTable(spark, f"{path}/raters", f"{key_schema}, user_id bigint, {_TALLIES}")
-        self.table = StoredTable(spark, f"{path}/table", f"{key_schema}, avg_rating double, {_TALLIES}", tuple(key))
+    def __init__(self, spark: SparkSession, path: str, key_schema: str) -> None:
+        key = tuple(StructType.fromDDL(key_schema).names)
+        self._raters = StoredTable(spark, f"{path}/raters", f"{key_schema}, user_id bigint")
+        self.table = StoredTable(spark, f"{path}/table", f"{key_schema}, {_TALLIES}", key)
 
     def add(self, rows: DataFrame, version: int) -> DataFrame:
         """Count more rows, and return the new statistics of the keys that they touch."""
-        rater, rating = [*self._key, "user_id"], finite_or_null(F.col("rating"))
+        rater, rating = [*self.table.key, "user_id"], finite_or_null(F.col("rating"))
         # The known raters are narrowed to this batch first, so they are scanned but not shuffled.
-        known = restrict(self._raters.read(version), rows, rater).select(*rater, "ratings")
-        is_new = F.col("user_id").isNotNull() & (F.count("ratings") == 0)
-        visits = stack(rows, known).groupBy(*rater).agg(
-            is_new.alias("rated_by_users"),
-            F.sum(rating).alias("rating_sum"),
-            F.count(rating).alias("ratings"),
+        known = restrict(self._raters.read(version), rows, rater).withColumn("known", F.lit(1))
+        is_new = F.col("user_id").isNotNull() & (F.count("known") == 0)
+        visits = materialize(
+            stack(rows, known)
+            .groupBy(*rater)
+            .agg(
+                is_new.cast("int").alias("rated_by_users"),
+                F.sum(rating).alias("rating_sum"),
+                F.count(rating).alias("ratings"),
+            )
+        )
+        self._raters.append(visits.where("rated_by_users = 1"), version)
+        totals = _add_up(self.table, version, rows, visits.drop("user_id"))
+        changed = materialize(
+            totals.withColumn("avg_rating", F.try_divide("rating_sum", "ratings"))
         )
-        increments = self._raters.append(visits, version).drop("user_id")
-        changed = _add_up(restrict(self.table.read(version), rows, self._key), increments, self._key)
-        changed = materialize(changed.withColumn("avg_rating", F.try_divide("rating_sum", "ratings")))
         self.table.upsert(changed, version)
         return changed
 
 
 def _dated(events: DataFrame) -> DataFrame:
-    return distinct_events(events.withColumn("rated_on", F.to_date("rated_at")), "rated_on", *PAIR, "rating")
+    dated = events.withColumn("rated_on", F.to_date("rated_at"))
+    return distinct_events(dated, "rated_on", *PAIR, "rating")
 
 
-def _add_up(stored: DataFrame, increments: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the stored values of the increments' columns plus all increments."""
-    sums: list[Column] = [total(name).alias(name) for name in increments.columns if name not in key]
-    return increments.union(stored.select(*increments.columns)).groupBy(*key).agg(*sums)
+def _add_up(table: StoredTable, version: int, batch: DataFrame, increments: DataFrame) -> DataFrame:
+    """For each key in the batch, the values stored before this version plus the increments."""
+    stored = table.read(version, keys=batch).select(*increments.columns)
+    sums = [total(name).alias(name) for name in increments.columns if name not in table.key]
+    return increments.union(stored).groupBy(*table.key).agg(*sums)

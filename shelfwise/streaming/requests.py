@@ -1,4 +1,4 @@
-"""Streams of requests from the web forms. Each job keeps its table and checkpoint below ``path``."""
+"""Streams of requests. Each job keeps its table and its checkpoint below ``path``."""
 
 from __future__ import annotations
 
@@ -70,7 +70,11 @@ def recommendation_uptake(
         .withColumn("period", F.explode(F.array(period("rated_at") - 1, period("rated_at"))))
         .withColumn("lane", every_lane(lanes))
     )
-    in_time = F.col("rated_at").between(F.col("requested_at"), F.col("requested_at") + F.lit(window))
+    in_time = F.col("rated_at").between(
+        F.col("requested_at"), F.col("requested_at") + F.lit(window)
+    )
     matches = asked.join(rated, ["user_id", "period", "lane"]).where(in_time)
     liked = (F.col("rating") >= like).alias("liked")
-    return append_to_files(matches.select("request_id", "event_id", *serving.PAIR, "rating", liked), path)
+    return append_to_files(
+        matches.select("request_id", "event_id", *serving.PAIR, "rating", liked), path
+    )

@@ -42,7 +42,9 @@ ODD_RATINGS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -1.0, 11.0,
 ODD_USER_TEXTS = [None, "", "NA", "guest", "7.0", "1e2", "9" * 19, "\t7", "7\n", "٧", "+ 7", " "]
 ODD_RATING_TEXTS = [None, "", "nan", "inf", "7,5", "1e39", "1e-60", "-0", " 8 ", ".5", "8.", "1e1"]
 ODD_RATING_TEXTS += ["8f", "0x8", "+7", "-1", ".", "8\t", "Infinity"]
-QUERIES = ["red", " RED\N{NO-BREAK SPACE}", "fox$", "^red +fox", "ox|two|lines", "r.d", "o", "(", "*a"]
+QUERIES = [
+    "red", " RED\N{NO-BREAK SPACE}", "fox$", "^red +fox", "ox|two|lines", "r.d", "o", "(", "*a"
+]
 QUERIES += ["Grey (II)", r"Grey \(II\)", "Who?", "[large", "[xyz]", "МОРЕ", "émile", "zzz", "", " "]
 QUERIES += ["redd?", "slash\\", "winded, winded", "owl|", None]
 
@@ -80,14 +82,18 @@ def build(seed=1):
         return _START + timedelta(hours=12 * rng.randrange(24), microseconds=rng.choice([0, 0, 1]))
 
     def with_copies(records):
-        return rng.sample(records + rng.choices(records, k=len(records) // 4), len(records) * 5 // 4)
+        return rng.sample(
+            records + rng.choices(records, k=len(records) // 4), len(records) * 5 // 4
+        )
 
     def vectors(ids):
         drawn = [[rng.random() * (rng.random() < 0.6) for _ in range(20)] for _ in ids]
         drawn[1:6] = [[0.0] * 20, drawn[0], drawn[0], [2 * x for x in drawn[0]], [0.0] * 20]
         return list(zip(ids, drawn))
 
-    isbns = ["0000000007", "0000000007 ", "000000007x", 'a,"b"\nc', *(f"{n:010d}" for n in range(20, 50))]
+    isbns = [
+        "0000000007", "0000000007 ", "000000007x", 'a,"b"\nc', *(f"{n:010d}" for n in range(20, 50))
+    ]
     raw_ratings = [
         (
             3 * line,
@@ -105,7 +111,8 @@ def build(seed=1):
     scores = {(user, book): float(rng.randint(10, 18)) / 2 for user in USERS for book in BOOKS}
     pairs = [(hot(USERS[:35]), rng.choice(BOOKS)) for _ in range(400)]
     exported = [(book, user, scores[user, book], rng.choice(TITLES)) for user, book in pairs]
-    exported += [(book, user, 5.9996, "Other Score") for user, book in pairs[:40]] + [(1, 7, 0.0, None)]
+    exported += [(book, user, 5.9996, "Other Score") for user, book in pairs[:40]]
+    exported.append((1, 7, 0.0, None))
     typed = [" 7\N{NO-BREAK SPACE}", "0" * 30 + "7", "+7", "555", *ODD_USER_TEXTS]
     return {
         "raw_ratings": raw_ratings,
@@ -133,4 +140,6 @@ def write_file(path, name, records):
     """Store rows of a table as one Parquet file."""
     columns = (column.split() for column in TABLES[name].split(", "))
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in records], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, r)) for r in records], schema), path
+    )

@@ -16,11 +16,13 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[8]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.default.parallelism": "3",
-            "spark.driver.extraJavaOptions": "-Xmn700m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn700m",
             "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -24,11 +24,18 @@ LIMITS = {
 def likes():
     """Book 0 is a best seller with many titles, and users 0 and 1 like most books."""
     rng = random.Random(3)
-    pairs = [(user, int(80 * rng.random() ** 2)) for user in range(120) for _ in range(rng.randint(1, 6))]
+    pairs = [
+        (user, int(80 * rng.random() ** 2)) for user in range(120) for _ in range(rng.randint(1, 6))
+    ]
     pairs += [(user, 0) for user in range(0, 120, 2)] + [(0, 0)] * 60
     pairs += [(user, book) for user in (0, 1) for book in range(100) if rng.random() < 0.8]
     return [
-        (user, book, rng.choice([8.0, 9.0, 10.0]), rng.choice([None, "B", *"AAAAAAAA"]) if book else f"T{n % 25}")
+        (
+            user,
+            book,
+            rng.choice([8.0, 9.0, 10.0]),
+            rng.choice([None, "B", *"AAAAAAAA"]) if book else f"T{n % 25}",
+        )
         for n, (user, book) in enumerate(pairs)
     ]
 
@@ -48,11 +55,15 @@ def test_also_liked(spark, likes, limits):
 
 @pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
 def test_explanations_of_short_and_long_lists(spark, likes, limits):
-    entries = {(0, book) for book in range(105)} | {(user, user * n % 101) for user in range(125) for n in range(user % 7)}
+    entries = {(0, book) for book in range(105)} | {
+        (user, user * n % 101) for user in range(125) for n in range(user % 7)
+    }
     fans, expected = fans_by_book(likes), []
     for user, book in entries:
         liked = [other for other in list(fans) if user in fans[other] and other != book]
-        shared, because = min(((-len(fans[book] & fans[other]), other) for other in liked), default=(0, 0))
+        shared, because = min(
+            ((-len(fans[book] & fans[other]), other) for other in liked), default=(0, 0)
+        )
         expected.append((user, book, because if shared else None, -shared))
     recs = table(spark, "user_id long, book_id long", entries)
     found = explain(recs, table(spark, schemas.BOOK_RATINGS, likes), limits)
@@ -61,16 +72,22 @@ def test_explanations_of_short_and_long_lists(spark, likes, limits):
 
 def test_short_baskets_nominate_well_and_counts_stay_exact(spark, likes):
     fans = fans_by_book(likes)
-    found = approx_similar_items(table(spark, schemas.BOOK_RATINGS, likes), basket_size=20).collect()
-    assert all(row.approx_shared_fans == len(fans[row.target_id] & fans[row.book_id]) for row in found)
+    ratings = table(spark, schemas.BOOK_RATINGS, likes)
+    found = approx_similar_items(ratings, basket_size=20).collect()
+    assert all(
+        row.approx_shared_fans == len(fans[row.target_id] & fans[row.book_id]) for row in found
+    )
     best = sum(sum(sorted(len(fans[a] & fans[b]) for b in fans if b != a)[-10:]) for a in fans)
     assert sum(row.approx_shared_fans for row in found) >= 0.95 * best
 
 
-def test_duplicate_accounts_are_found(spark):
+@pytest.mark.parametrize("max_bucket", [2, 200])
+def test_duplicate_accounts_are_found(spark, max_bucket):
     rng = random.Random(5)
     shelves = [set(rng.sample(range(400), 30)) for _ in range(40)]
-    shelves += [shelves[0]] * 5 + [set(range(19))] * 2 + [set(range(1000, 26_000)), set(range(2000, 27_000))]
+    shelves += [shelves[0]] * 5 + [set(range(19))] * 2 + [
+        set(range(1000, 26_000)), set(range(2000, 27_000))
+    ]
     shelves += [set(rng.sample(sorted(shelves[n % 8]), 24)) | {500 + n} for n in range(40)]
     rated = [(user, book) for user, shelf in enumerate(shelves) for book in shelf]
     expected = {
@@ -78,7 +95,13 @@ def test_duplicate_accounts_are_found(spark):
         for (a, first), (b, second) in itertools.combinations(enumerate(shelves), 2)
         if len(first) >= 20 and 2 * len(first & second) >= len(first | second)
     }
-    found = Counter(rows(similar_readers(table(spark, "user_id long, book_id long", rated), bucket_lane=2)))
+    found = Counter(
+        rows(
+            similar_readers(
+                table(spark, "user_id long, book_id long", rated), max_bucket=max_bucket
+            )
+        )
+    )
     assert set(found) <= expected and max(found.values()) == 1
     assert len(found) >= 0.97 * len(expected)
     assert {pair for pair in expected if pair[3] == 1 or pair[2] > 1000} <= set(found)

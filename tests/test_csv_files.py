@@ -31,7 +31,8 @@ def test_any_title_survives_a_round_trip(spark, tmp_path):
 )
 def test_columns_are_found_by_name(spark, tmp_path, content):
     (tmp_path / "recs.csv").write_bytes(content.encode())
-    assert rows(csv_files.read_recommendations(spark, f"{tmp_path}/recs.csv")) == [(1, 5, 7.5, "A, B")]
+    recs = csv_files.read_recommendations(spark, f"{tmp_path}/recs.csv")
+    assert rows(recs) == [(1, 5, 7.5, "A, B")]
 
 
 def test_a_file_with_another_column_order_is_never_misread(spark, tmp_path):
@@ -60,9 +61,13 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     for name, lines in {"b": range(301, 1501), "a": range(1, 301), "c": range(1501, 1511)}.items():
         body = "".join(f"{line},0000000007,5\n" for line in lines)
         (tmp_path / f"{name}.csv").write_text(f"User-ID,ISBN,Book-Rating\n{body}")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}
+    ):
         raw = csv_files.read_raw_ratings(spark, str(tmp_path))
-    assert rows(raw, "src_order", "user_id", "isbn") == [(n, str(n), "0000000007") for n in range(1, 1511)]
+    assert rows(raw, "src_order", "user_id", "isbn") == [
+        (n, str(n), "0000000007") for n in range(1, 1511)
+    ]
 
 
 def test_a_single_file_is_written_on_request(spark, tmp_path):
@@ -74,7 +79,17 @@ def test_a_single_file_is_written_on_request(spark, tmp_path):
 
 def test_an_input_is_not_overwritten(spark, tmp_path):
     folder = tmp_path / "my data"
-    stored = csv_files.write_ratings(table(spark, schemas.BOOK_RATINGS, [(1, 1, 1.0, "T")]), f"{folder}/in")
+    stored = csv_files.write_ratings(
+        table(spark, schemas.BOOK_RATINGS, [(1, 1, 1.0, "T")]), f"{folder}/in"
+    )
     with pytest.raises(ValueError, match="would overwrite"):
-        csv_files.write_ratings(stored, str(folder))
+        csv_files.write_ratings(stored, f"{folder}/in")
     assert stored.count() == 1
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "party.jpg"])
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path, name):
+    (tmp_path / name).touch()
+    with pytest.raises(ValueError, match="which no job wrote"):
+        csv_files.write_ratings(table(spark, schemas.BOOK_RATINGS, []), str(tmp_path))
+    assert (tmp_path / name).exists()

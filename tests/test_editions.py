@@ -36,7 +36,9 @@ WORKS = [
 
 
 def test_editions_are_linked_and_other_works_are_not(spark):
-    isbns = [[f"{work:02d}-{n}" for n in range(len(editions))] for work, editions in enumerate(WORKS)]
+    isbns = [
+        [f"{work:02d}-{n}" for n in range(len(editions))] for work, editions in enumerate(WORKS)
+    ]
     lines = [(isbn, *edition) for work in zip(isbns, WORKS) for isbn, edition in zip(*work)]
     unusable = [(None, "Море", None), ("99", "NA", None)]
     found = defaultdict(list)

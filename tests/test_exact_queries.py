@@ -17,8 +17,11 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with query_results(spark, folders, [(case["name"], case["folder"]) for case in chosen]) as futures:
+    chosen = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    cases = [(case["name"], case["folder"]) for case in chosen]
+    with query_results(spark, folders, cases) as futures:
         yield futures
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shelfwise.plans import named_queries, preparation_sql
-from shelfwise.plans.shared_sql import EVENTS, LIKES, LISTS, SCORES, TRAIN, TYPED_LINES
+from shelfwise.plans.shared_sql import EVENTS, LIKES, LISTS, TRAIN, TYPED_LINES
 from tests.brute_force import best_vector
 from tests.support import query_results, run_sql
 from tests.test_exact_queries import STATEMENTS
@@ -26,7 +26,9 @@ def query_of(item):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     items = [item for item in request.session.items if item.module is request.module]
-    cases = [(query_of(i), i.callspec.params["folder"]) for i in items if "result" in i.fixturenames]
+    cases = [
+        (query_of(i), i.callspec.params["folder"]) for i in items if "result" in i.fixturenames
+    ]
     with query_results(spark, folders, cases) as futures:
         yield futures
 
@@ -54,12 +56,16 @@ def sql(folders, folder):
 
 @pytest.fixture
 def usable(sql):
-    return with_bucket(sql(f"WITH {TRAIN} SELECT user_id, book_id, rating::DOUBLE rating FROM train"))
+    return with_bucket(
+        sql(f"WITH {TRAIN} SELECT user_id, book_id, rating::DOUBLE rating FROM train")
+    )
 
 
 def with_bucket(ratings, item="book_id"):
     keys = (f"42:{user}:{book}" for user, book in zip(ratings.user_id, ratings[item]))
-    return ratings.assign(bucket=[int(hashlib.md5(k.encode()).hexdigest()[:8], 16) % 100 for k in keys])
+    return ratings.assign(
+        bucket=[int(hashlib.md5(k.encode()).hexdigest()[:8], 16) % 100 for k in keys]
+    )
 
 
 def multiset(frame, *columns):
@@ -117,7 +123,9 @@ def test_train_and_evaluate(result, usable, learnable):
 
 def test_train_and_recommend(result, usable, sql, learnable):
     assert_trained_lists(result, usable, learnable)
-    titles = sql("SELECT book_id, min(title) AS title FROM book_ratings WHERE book_id NOT NULL GROUP BY 1")
+    titles = sql(
+        "SELECT book_id, min(title) AS title FROM book_ratings WHERE book_id NOT NULL GROUP BY 1"
+    )
     assert set(multiset(result, "book_id", "title")) <= set(multiset(titles, "book_id", "title"))
 
 
@@ -148,7 +156,9 @@ def test_fit_factor_model(result, usable, learnable):
 
 def test_tune_factor_model(result, usable, learnable):
     train, test = usable[usable.bucket < 70], usable[usable.bucket >= 80]
-    assert set(multiset(result, "factors", "reg")) == set(itertools.product([10, 20], [0.05, 0.1, 0.2]))
+    assert set(multiset(result, "factors", "reg")) == set(
+        itertools.product([10, 20], [0.05, 0.1, 0.2])
+    )
     assert set(result.validation_rows) == {len(scorable(usable[usable.bucket // 10 == 7], train))}
     assert set(result.test_rows) == {len(scorable(test, train))}
     [chosen] = result[result.chosen].itertuples()
@@ -176,20 +186,26 @@ def test_implicit_feedback_recommendations(result, sql, learnable):
         f"""WITH {TYPED_LINES}, by_user AS (
           FROM typed WHERE status IN ('clean', 'implicit')
           QUALIFY count(*) OVER (PARTITION BY user_id) >= 20)
-        SELECT DISTINCT user_id, isbn FROM by_user QUALIFY count(*) OVER (PARTITION BY isbn) >= 20"""
+        SELECT DISTINCT user_id, isbn FROM by_user
+        QUALIFY count(*) OVER (PARTITION BY isbn) >= 20"""
     )
     pairs = with_bucket(pairs, "isbn")
-    train, test = pairs[pairs.bucket < 80], set(multiset(pairs[pairs.bucket >= 80], "user_id", "isbn"))
+    train, test = pairs[pairs.bucket < 80], set(
+        multiset(pairs[pairs.bucket >= 80], "user_id", "isbn")
+    )
     assert_ranked(result, "user_id", "isbn", "score")
     assert set(result.user_id) <= set(train.user_id)
     by_popularity, listed = train.isbn.value_counts().index, result.groupby("user_id").isbn.agg(set)
     hits = Counter()
     for user, seen in train.groupby("user_id").isbn.agg(set).items():
-        eligible, ours = [isbn for isbn in by_popularity if isbn not in seen], listed.get(user, set())
+        eligible = [isbn for isbn in by_popularity if isbn not in seen]
+        ours = listed.get(user, set())
         assert ours <= set(eligible) and len(ours) == min(10, len(eligible))
         hits["ours"] += sum((user, isbn) in test for isbn in ours)
         hits["popular"] += sum((user, isbn) in test for isbn in eligible[:10])
-        hits["random"] += sum(len(ours) / len(eligible) for isbn in eligible if (user, isbn) in test)
+        hits["random"] += sum(
+            len(ours) / len(eligible) for isbn in eligible if (user, isbn) in test
+        )
     if learnable:
         assert hits["ours"] > 2 * hits["random"] and hits["ours"] >= 0.6 * hits["popular"], hits
 
@@ -203,7 +219,9 @@ def test_fit_bias_baseline(result, usable):
         system[np.ix_(ends, ends)] += [[1.1, 1], [1, 1.1]]
         right[ends] += row.rating - mean
     np.testing.assert_allclose(result.ratings, system.diagonal() / 1.1)
-    np.testing.assert_allclose(result.adjusted_mean, mean + np.linalg.solve(system, right), rtol=1e-8)
+    np.testing.assert_allclose(
+        result.adjusted_mean, mean + np.linalg.solve(system, right), rtol=1e-8
+    )
 
 
 def test_fold_in_users(result, sql):
@@ -215,10 +233,13 @@ def test_fold_in_users(result, sql):
     assert dict(zip(result.user_id, result.ratings)) == Counter(events.user_id)
     for user in result.itertuples():
         rated = events[events.user_id == user.user_id]
-        fixed, ratings = np.array([books[book] for book in rated.book_id]), rated.rating.to_numpy(float)
+        fixed = np.array([books[book] for book in rated.book_id])
+        ratings = rated.rating.to_numpy(float)
         best = best_vector(fixed, ratings)
         np.testing.assert_allclose(user.features, best, atol=1e-6)
-        assert user.loss == pytest.approx(np.mean((fixed @ best - ratings) ** 2) + 0.1 * best @ best)
+        assert user.loss == pytest.approx(
+            np.mean((fixed @ best - ratings) ** 2) + 0.1 * best @ best
+        )
 
 
 def test_refit_from_stored_model(result, usable, sql):
@@ -234,7 +255,9 @@ def test_refit_from_stored_model(result, usable, sql):
     for reported in result.itertuples():
         for side, other in (PAIR, PAIR[::-1]):
             fixed, groups = per_row(other), train.groupby(side).indices
-            model[side] = {id_: best_vector(fixed[own], ratings[own]) for id_, own in groups.items()}
+            model[side] = {
+                id_: best_vector(fixed[own], ratings[own]) for id_, own in groups.items()
+            }
         users, books = map(per_row, PAIR)
         error = rms((users * books).sum(axis=1) - ratings)
         assert reported.rmse == pytest.approx(error, rel=1e-9)
@@ -252,7 +275,9 @@ def test_reader_segments(result, sql):
         means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
         return np.linalg.norm(points[:, None] - means, axis=2)
 
-    np.testing.assert_allclose(users.distance, distances(segment)[range(len(users)), segment], atol=1e-9)
+    np.testing.assert_allclose(
+        users.distance, distances(segment)[range(len(users)), segment], atol=1e-9
+    )
     assert np.mean(distances(segment).argmin(axis=1) == segment) >= 0.95
     costs = []
     for seed in range(5):
@@ -287,7 +312,8 @@ def test_approx_recommendations(result, sql):
     exact = sql(f"WITH {LISTS} FROM lists")
     assert_ranked(result, "user_id", "book_id", "score")
     assert Counter(result.user_id) == Counter(exact.user_id)
-    true = result.merge(sql(f"WITH {SCORES} FROM scores"), on=PAIR, how="left").score_y
+    users, books = (vectors(sql(f"FROM {key[:4]}_factors"), key) for key in PAIR)
+    true = np.array([users[row.user_id] @ books[row.book_id] for row in result.itertuples()])
     np.testing.assert_allclose(result.score, true, rtol=1e-12)
     assert np.mean(true >= result.user_id.map(exact.groupby("user_id").score.min())) >= 0.95
     assert result.score.sum() >= 0.995 * exact.score.sum()

@@ -44,8 +44,12 @@ def test_missing_markers_must_match_exactly(assert_maps):
 
 
 def test_bands_use_the_unrounded_score(assert_maps):
-    assert_maps(ratings.score_band, {8.0: "green", 7.9999: "yellow", 6.0: "yellow", 5.9999: "red"}, "float")
-    assert_maps(lambda score: ratings.format_score(score, 3), {7.9999: "8.000", None: None}, "float")
+    assert_maps(
+        ratings.score_band, {8.0: "green", 7.9999: "yellow", 6.0: "yellow", 5.9999: "red"}, "float"
+    )
+    assert_maps(
+        lambda score: ratings.format_score(score, 3), {7.9999: "8.000", None: None}, "float"
+    )
 
 
 def test_case_folding_ignores_the_context_of_a_letter(assert_maps):
@@ -60,13 +64,21 @@ def test_required_texts(assert_maps):
     def without_empty(query):
         return F.transform(patterns.required_texts(query), lambda texts: F.array_remove(texts, ""))
 
-    visible = {"^the .*sea|ferr?y": [["the ", "sea"], ["fer", "y"]], "a (b, c)+?": [[]], "a (b)": [["a ", "b"]]}
-    assert_maps(without_empty, visible | dict.fromkeys(["(a|b)c", r"a\d", "[ab]", "a{0}", "(?!a)"], [[]]))
+    visible = {
+        "^the .*sea|ferr?y": [["the ", "sea"], ["fer", "y"]],
+        "a (b, c)+?": [[]],
+        "a (b)": [["a ", "b"]],
+    }
+    assert_maps(
+        without_empty, visible | dict.fromkeys(["(a|b)c", r"a\d", "[ab]", "a{0}", "(?!a)"], [[]])
+    )
 
 
 def test_ranking_metrics_agree_with_mllib(spark):
     cases = [([1, 2, 3], [1, 3, 7, 8, 9]), ([4, 5], [5]), ([6, 7, 8], [9])]
-    listed = [(user, book, pos) for user, case in enumerate(cases) for pos, book in enumerate(case[0], 1)]
+    listed = [
+        (user, book, pos) for user, case in enumerate(cases) for pos, book in enumerate(case[0], 1)
+    ]
     wanted = [(user, book) for user, case in enumerate(cases) for book in case[1]]
     hits = pair_with_truth(
         table(spark, "user_id long, book_id long, pos int", [*listed, (98, 1, 1)]),

@@ -19,12 +19,16 @@ from shelfwise.sources import schemas
 from tests.brute_force import best_vector, components
 from tests.support import rows, settings, table
 
-MANY_PARTITIONS = {"spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.coalescePartitions.enabled": False}
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.coalescePartitions.enabled": False
+}
 
 
 def test_a_hot_key_is_split_in_a_join_with_its_own_counts(spark):
     user = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    ratings = spark.range(90_000, numPartitions=8).select(user.alias("user_id"), F.xxhash64("id").alias("x"))
+    ratings = spark.range(90_000, numPartitions=8).select(
+        user.alias("user_id"), F.xxhash64("id").alias("x")
+    )
     like_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 30,
@@ -40,7 +44,9 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_counts(spark):
 def test_large_groups_are_ranked_in_ranges(spark):
     rng = random.Random(0)
     records = [(rng.choice([0, rng.randrange(40)]), n, rng.randrange(5)) for n in range(2000)]
-    lists, order = table(spark, "user long, book long, score long", records), [F.desc("score"), "book"]
+    lists, order = table(spark, "user long, book long, score long", records), [
+        F.desc("score"), "book"
+    ]
     with settings(spark, MANY_PARTITIONS):
         in_ranges = rows(with_rank(lists, ["user"], order, max_window_rows=100))
         numbered = rows(number_rows(lists, [F.desc("book")], "number"), "number", "book")
@@ -55,7 +61,9 @@ def test_components_of_chains_and_stars_that_span_tasks(spark):
     edges += [(nodes[200], other) for other in nodes[200:400]]
     edges += [tuple(rng.sample(nodes[400:], 2)) for _ in range(140)]
     found = connected_components(table(spark, "node long, other long", edges), edges_per_task=150)
-    assert rows(found) == sorted(entry for entry in components(edges).items() if entry[0] != entry[1])
+    assert rows(found) == sorted(
+        entry for entry in components(edges).items() if entry[0] != entry[1]
+    )
 
 
 def test_the_core_is_reached_through_a_long_cascade(spark):
@@ -74,7 +82,8 @@ def test_an_id_split_over_blocks_gets_the_exact_solution(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("shelfwise.model.least_squares._BLOCK_SIZE", 150)
         solver = SideSolver(rating_pairs(ratings), "user", lane_size=50)
-    solved = solver.solve(table(spark, schemas.BOOK_FACTORS, enumerate(books.tolist())), 0.1).collect()
+    vectors = table(spark, schemas.BOOK_FACTORS, enumerate(books.tolist()))
+    solved = solver.solve(vectors, 0.1).collect()
     assert sorted(row.user_id for row in solved) == list(range(20))
     for row in solved:
         fixed, given = books[rated[users == row.user_id]], stars[users == row.user_id]
@@ -85,23 +94,35 @@ def test_an_id_split_over_blocks_gets_the_exact_solution(spark):
 @pytest.mark.parametrize("hot_rows", [als.HOT_ROWS, 10], ids=["MLlib", "in pieces"])
 def test_both_fits_learn_a_planted_pattern_and_repeat(spark, hot_rows, monkeypatch):
     monkeypatch.setattr(als, "_ROWS_PER_GRID_CELL", 300)
-    planted = [(u * 2**32, b, 1.0 + u % 3 * (b % 4) + u % 2 * (b % 3)) for u in range(80) for b in range(40)]
+    planted = [
+        (u * 2**32, b, 1.0 + u % 3 * (b % 4) + u % 2 * (b % 3))
+        for u in range(80)
+        for b in range(40)
+    ]
     train, test = sides(split_ratings(table(spark, schemas.HOLDOUT_RATINGS, planted)))
     train = train.unionByName(table(spark, schemas.HOLDOUT_RATINGS, [(-1, -1, 5.0)] * 2000), True)
-    first, second = (als.fit_als(train, AlsSettings(rank=6, iterations=4), hot_rows) for _ in range(2))
+    first, second = (
+        als.fit_als(train, AlsSettings(rank=6, iterations=4), hot_rows) for _ in range(2)
+    )
     errors = [row.prediction - row.rating for row in predict_ratings(first, test).collect()]
     assert len(errors) == test.count() and np.sqrt(np.mean(np.square(errors))) < 0.5
     for ours, again in zip(rows(first.vectors()), rows(second.vectors()), strict=True):
-        assert ours[:2] == again[:2] and ours[2] == pytest.approx(again[2], abs=1e-4) and min(ours[2]) >= 0
+        assert ours[:2] == again[:2] and min(ours[2]) >= 0
+        assert ours[2] == pytest.approx(again[2], abs=1e-4)
 
 
 @pytest.mark.parametrize("fit", [als.fit_als, als.fit_in_pieces])
 def test_both_implicit_fits_minimise_the_same_loss(spark, fit):
     seen = np.random.default_rng(0).random((12, 30)) < 0.4
-    pairs = table(spark, schemas.HOLDOUT_RATINGS, [(user, book, 1.0) for user, book in np.argwhere(seen)])
+    pairs = table(
+        spark, schemas.HOLDOUT_RATINGS, [(user, book, 1.0) for user, book in np.argwhere(seen)]
+    )
     model = fit(pairs, AlsSettings(rank=3, iterations=2, confidence=4.0))
-    users, books = (np.array([vector for _, vector in rows(side)]) for side in (model.users, model.books))
-    slope = ((1 + 4 * seen) * (users @ books.T - seen)) @ books + 0.1 * seen.sum(axis=1)[:, None] * users
+    users, books = (
+        np.array([vector for _, vector in rows(side)]) for side in (model.users, model.books)
+    )
+    penalty = 0.1 * seen.sum(axis=1)[:, None] * users
+    slope = ((1 + 4 * seen) * (users @ books.T - seen)) @ books + penalty
     assert np.abs(np.minimum(users, slope)).max() < 1e-3
 
 

@@ -22,7 +22,9 @@ from shelfwise.operators.preparation import NothingLeftError
 from shelfwise.plans import preparation_sql
 from shelfwise.sources import files, schemas
 from shelfwise.sources.model_store import load_model
+from shelfwise.sources.stored_table import StoredTable
 from shelfwise.sources.tables import Tables
+from shelfwise.streaming import deliveries
 from tests.support import assert_same, rows, run_sql, stop_before, table
 
 # Made up for the tests, unreadable lines included.
@@ -82,7 +84,9 @@ def command(spark, monkeypatch, capsys):
     return run
 
 
-def test_prepare_filters_once_and_numbers_before_dropping_untitled_books(spark, raw_files, tmp_path):
+def test_prepare_filters_once_and_numbers_before_dropping_untitled_books(
+    spark, raw_files, tmp_path
+):
     prepared = prepare(spark, *raw_files, f"{tmp_path}/out", min_user=2, min_item=2)
     assert prepared.rows == 6
     with pytest.raises(NothingLeftError):
@@ -109,13 +113,17 @@ def test_unusable_lines_are_quarantined_with_their_text(spark, raw_files, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/out/table=implicit"), "src_order") == [(9,)]
 
 
-def test_the_whole_run_resumes_at_the_first_unfinished_stage(spark, raw_files, tmp_path, monkeypatch, caplog):
+def test_the_whole_run_resumes_at_the_first_unfinished_stage(
+    spark, raw_files, tmp_path, monkeypatch, caplog
+):
     caplog.set_level(logging.INFO, "shelfwise")
 
     def stages_run(min_item=2):
         caplog.clear()
         end_to_end.run_all(spark, *raw_files, f"{tmp_path}/run", 2, min_item, QUICK)
-        return [record.args[0] for record in caplog.records if record.msg.startswith("Running stage")]
+        return [
+            record.args[0] for record in caplog.records if record.msg.startswith("Running stage")
+        ]
 
     def finishing_export(_, path, note):
         return "progress/recommendations" in path and note
@@ -124,6 +132,8 @@ def test_the_whole_run_resumes_at_the_first_unfinished_stage(spark, raw_files, t
         stages_run()
     assert stages_run() == ["recommendations", "metrics", "serving"]
     assert stages_run() == []
+    next(tmp_path.glob("run/serving/book_stats/*.parquet")).unlink()
+    assert stages_run() == ["serving"]
 
     # A run with other settings dies in its first stage. The earlier output no longer counts.
     with stop_before(monkeypatch, end_to_end, "prepare", lambda *_: True):
@@ -147,7 +157,12 @@ def test_serving_from_the_command_line(spark, command, tmp_path):
     tables, saved = tmp_path / "serving", tmp_path / "saved"
     code, printed = command("popular", tables=tables)
     assert code == 1 and "build-serving" in printed
-    command("build-serving", prepared=tmp_path / "prepared.csv", recommendations=tmp_path / "recs.csv", output=tables)
+    command(
+        "build-serving",
+        prepared=tmp_path / "prepared.csv",
+        recommendations=tmp_path / "recs.csv",
+        output=tables,
+    )
 
     def answer(name, columns, *flags, **options):
         assert command(name, *flags, tables=tables, save=saved, **options)[0] == 0
@@ -170,15 +185,21 @@ def test_serving_from_the_command_line(spark, command, tmp_path):
         ("similar", 2, "red sky", None, 10),
         ("target", 1, "Red Fox", None, 8),
     ]
-    assert answer("search", "section book_id", "--literal", query="(") == [("match", 5), ("target", 5)]
-    for name, option in (("recommend", {"user": "-7"}), ("search", {"query": "("}), ("search", {"query": " "})):
+    assert answer("search", "section book_id", "--literal", query="(") == [
+        ("match", 5), ("target", 5)
+    ]
+    for name, option in (
+        ("recommend", {"user": "-7"}), ("search", {"query": "("}), ("search", {"query": " "})
+    ):
         code, printed = command(name, tables=tables, **option)
         assert code == 1 and printed.startswith("error:")
 
 
 def test_training_from_the_command_line(command, raw_files, tmp_path, folders):
     raw = {"catalog": raw_files[0], "ratings": raw_files[1], "min_user": 2, "min_item": 2}
-    paths = {"prepared": tmp_path / "prepared", "model": tmp_path / "model", "output": tmp_path / "recs"}
+    paths = {
+        "prepared": tmp_path / "prepared", "model": tmp_path / "model", "output": tmp_path / "recs"
+    }
     assert command("prepare", **raw, output=paths["prepared"]) == (0, "6 prepared ratings\n")
     assert "rmse" in command("train", **paths, rank=2, iterations=1)[1]
     assert command("export", "--unseen", "--single-file", **paths)[0] == 0
@@ -187,6 +208,23 @@ def test_training_from_the_command_line(command, raw_files, tmp_path, folders):
     assert "most_rated" in command("query", "popular_books", data=folders["tiny"])[1]
 
 
+def test_streams_continue_from_the_command_line(spark, command, tmp_path, folders):
+    landing, output = tmp_path / "landing", tmp_path / "clean"
+    landing.mkdir()
+    for line in (1, 2):
+        header = "User-ID,ISBN,Book-Rating,src_order,received_on"
+        (landing / f"{line}.csv").write_text(f"{header}\n007,0A,8,{line},2025-01-01\n")
+        assert command("watch", landing=landing, output=output)[0] == 0
+    clean = StoredTable(spark, f"{output}/table", deliveries.CLEAN).read()
+    assert rows(clean, "src_order", "user_id") == [(1, 7), (2, 7)]
+
+    paths = {"data": folders["tiny"], "output": tmp_path / "latest"}
+    for _ in range(2):
+        assert command("query", "stream_latest_ratings", **paths)[0] == 0
+    assert len(list(tmp_path.glob("latest/table/*"))) == 1
+    assert command("query", "book_stats", **paths)[0] == 1
+
+
 def test_the_dictionary_is_the_same_however_deliveries_are_loaded(awkward, tmp_path, monkeypatch):
     raw, path = awkward["raw_ratings"], str(tmp_path)
 
@@ -194,7 +232,9 @@ def test_the_dictionary_is_the_same_however_deliveries_are_loaded(awkward, tmp_p
         return raw.where(F.month("received_on").isin(*numbers))
 
     early = rows(extend_book_ids(months(1, 2), path))
-    with stop_before(monkeypatch, files, "write_note", lambda _, path, note: "/dictionary/" in path):
+    with stop_before(
+        monkeypatch, files, "write_note", lambda _, path, note: "/dictionary/" in path
+    ):
         extend_book_ids(months(3, 4), path)
     with pytest.raises(ValueError, match="stopped"):
         extend_book_ids(months(5), path)
@@ -208,7 +248,9 @@ def test_the_dictionary_is_the_same_however_deliveries_are_loaded(awkward, tmp_p
 
 
 def test_events_merge_to_the_same_table_in_any_order(awkward, tmp_path, monkeypatch):
-    events, expected = awkward["rating_events"], run_sql(awkward.folder, preparation_sql.MERGE_RATING_EVENTS)
+    events, expected = awkward["rating_events"], run_sql(
+        awkward.folder, preparation_sql.MERGE_RATING_EVENTS
+    )
 
     def merge(some):
         return merge_rating_events(some, str(tmp_path), awkward["book_ratings"]).toArrow()
@@ -226,11 +268,18 @@ def test_events_merge_to_the_same_table_in_any_order(awkward, tmp_path, monkeypa
 
 def test_a_refresh_replaces_whole_lists_even_by_empty_ones(spark, tmp_path):
     model = FactorModel(
-        table(spark, schemas.USER_FACTORS, [(1, [1.0]), (2, [2.0])]), table(spark, schemas.BOOK_FACTORS, [(5, [3.0])])
+        table(spark, schemas.USER_FACTORS, [(1, [1.0]), (2, [2.0])]),
+        table(spark, schemas.BOOK_FACTORS, [(5, [3.0])]),
+    )
+    export = table(
+        spark,
+        schemas.EXPORTED_RECS,
+        [(book, user, 4.0, None) for user in (1, 2, 3) for book in (8, 9)],
     )
-    export = table(spark, schemas.EXPORTED_RECS, [(book, user, 4.0, None) for user in (1, 2, 3) for book in (8, 9)])
     rated = [(1, 5), (2, 8), (3, 8)]
-    events = table(spark, schemas.RATING_EVENTS, [(u, datetime(2026, 1, 1), u, b, 7.0, None) for u, b in rated])
+    events = table(
+        spark, schemas.RATING_EVENTS, [(u, datetime(2026, 1, 1), u, b, 7.0, None) for u, b in rated]
+    )
     for _ in range(2):
         assert rows(refresh_recommendations(model, events, str(tmp_path), export)) == [
             (2, 1, 5, 6.0, True),
@@ -248,16 +297,22 @@ def test_repairing_a_repaired_export_changes_only_the_copies(spark, awkward, tmp
 def test_folding_in_leaves_existing_vectors_alone(spark, awkward, tmp_path):
     added = add_new_users(awkward.model(), awkward["rating_events"], str(tmp_path))
     saved = load_model(spark, str(tmp_path))
-    assert rows(saved.users) == rows(awkward["user_factors"].union(added.select("user_id", "features")))
+    assert rows(saved.users) == rows(
+        awkward["user_factors"].union(added.select("user_id", "features"))
+    )
     assert rows(saved.books) == rows(awkward["book_factors"])
 
 
 def test_a_refit_resumes_after_its_last_finished_iteration(spark, awkward, tmp_path, monkeypatch):
     def run(name, **options):
-        progress = refit(awkward["book_factors"], awkward["book_ratings"], f"{tmp_path}/{name}", 2, **options)
+        progress = refit(
+            awkward["book_factors"], awkward["book_ratings"], f"{tmp_path}/{name}", 2, **options
+        )
         return progress.toArrow(), rows(load_model(spark, f"{tmp_path}/{name}/model").vectors())
 
-    with stop_before(monkeypatch, files, "write_note", lambda _, path, note: "iteration-0002" in path):
+    with stop_before(
+        monkeypatch, files, "write_note", lambda _, path, note: "iteration-0002" in path
+    ):
         run("stopped")
     finished = sorted(tmp_path.glob("stopped/iteration-0001/**/*"))
     resumed, straight = run("stopped"), run("straight")

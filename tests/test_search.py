@@ -15,19 +15,43 @@ def test_random_patterns(spark, literal):
     # Titles and patterns are random strings, made up for the test.
     rng = random.Random(1)
     letters = [*"aAbb ", "ab", "aba", "bab", "ſ", "s", "ς", "Σ", "İ", "i", "ᾈ", "ᾀ", "\N{OWL}"]
-    syntax = [*".?*+|()^$", "|", "(ab)", "(a|b)", "[ab]", "{0}", "{2}", r"\b", r"\Q", "(?-i)", "(?!a)", "\n"]
+    syntax = [
+        *".?*+|()^$",
+        "|",
+        "(ab)",
+        "(a|b)",
+        "[ab]",
+        "{0}",
+        "{2}",
+        r"\b",
+        r"\Q",
+        "(?-i)",
+        "(?!a)",
+        "\n",
+    ]
     titles = {"".join(rng.choices(letters * 4 + syntax, k=rng.randint(0, 14))) for _ in range(250)}
     texts = {"".join(rng.choices(letters * 3 + syntax, k=rng.randint(1, 6))) for _ in range(2500)}
     books = table(spark, "title string", [(title,) for title in titles])
-    queries = distinct_queries(table(spark, "query_text string", [(text,) for text in texts]), literal)
+    queries = distinct_queries(
+        table(spark, "query_text string", [(text,) for text in texts]), literal
+    )
 
-    every_pair = queries.where("fault IS NULL").withColumn("title", F.explode(F.lit(sorted(titles))))
+    every_pair = queries.where("fault IS NULL").withColumn(
+        "title", F.explode(F.lit(sorted(titles)))
+    )
     expected = rows(every_pair.where(title_matches(literal)), "query_text", "title")
     assert len(expected) > 3000
     assert rows(match_stats(books, queries, literal)) == expected
 
 
 def test_validity_follows_java_syntax(spark):
-    faults = {"": "blank", "(": "invalid", "a{": "invalid", "(?P<x>a)": "invalid", r"\p{Lu}": None, "a]": None}
+    faults = {
+        "": "blank",
+        "(": "invalid",
+        "a{": "invalid",
+        "(?P<x>a)": "invalid",
+        r"\p{Lu}": None,
+        "a]": None,
+    }
     searches = table(spark, "query_text string", [(text,) for text in faults])
     assert dict(rows(distinct_queries(searches), "query_text", "fault")) == faults

@@ -15,26 +15,31 @@ SCHEMA = "key long, value string"
 
 
 def model_of(spark, users, books=((1, [1.0, 2.0]),)):
-    return FactorModel(table(spark, schemas.USER_FACTORS, users), table(spark, schemas.BOOK_FACTORS, books))
+    return FactorModel(
+        table(spark, schemas.USER_FACTORS, users), table(spark, schemas.BOOK_FACTORS, books)
+    )
 
 
-def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, ("key",), compact_after=2)
+def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, ("key",), merge_every=2)
     assert rows(stored.read()) == []
     expected = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d")]
     stored.initialize(table(spark, SCHEMA, expected))
-    steps = [([(1, "x"), (5, "e")], 2), ([(1, "y"), (1, "z")], 5), ([(2, "w")], 3), ([(5, None)], 5)]
+    steps = [
+        ([(1, "x"), (5, "e")], 2), ([(1, "y"), (1, "z")], 5), ([(2, "w")], 3), ([(5, None)], 5)
+    ]
     for changes, cleared in steps:
         stored.upsert(table(spark, SCHEMA, changes), clear=table(spark, "key long", [(cleared,)]))
         replaced = {cleared, *(key for key, _ in changes)}
         expected = sorted([row for row in expected if row[0] not in replaced] + changes)
         assert rows(stored.read()) == expected
-    assert len(list(tmp_path.glob("*.full"))) == 2
+    assert {int(path.split("/")[-2]) for path in stored.read().inputFiles()} == {0, 4}
+    assert rows(stored.read(keys=table(spark, "key long", [(3,), (4,)]))) == [(4, "d")]
     assert rows(stored.read(before=2)) == [(1, "x"), (3, "c"), (4, "d"), (5, "e")]
 
 
 def test_a_version_counts_once_and_only_when_committed(spark, tmp_path, monkeypatch):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA)
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, merge_every=2)
     stored.append(table(spark, SCHEMA, [(1, "a")]), 1)
     with stop_before(monkeypatch, files, "write_note", lambda *_: True):
         stored.append(table(spark, SCHEMA, [(2, "lost")]), 2)
@@ -42,16 +47,19 @@ def test_a_version_counts_once_and_only_when_committed(spark, tmp_path, monkeypa
     for _ in range(2):
         stored.append(table(spark, SCHEMA, [(2, "b")]), 2)
     assert rows(stored.read()) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError, match="lacks version 3"):
+        stored.append(table(spark, SCHEMA, []), 4)
 
 
 def test_a_saved_model_replaces_the_one_before(spark, tmp_path):
     extra = {"isbns": table(spark, SCHEMA, [(1, "a")])}
     save_model(model_of(spark, [(1, [0.0, 1.0])]), str(tmp_path), attachments=extra)
+    assert (tmp_path / "attachment=isbns").exists()
     save_model(model_of(spark, [], [(2**40, [0.5] * 3)]), str(tmp_path), {"reg": 0.2})
     loaded = load_model(spark, str(tmp_path))
     assert rows(loaded.vectors()) == [("book", 2**40, [0.5] * 3)] and loaded.rank == 3
     assert read_manifest(spark, str(tmp_path))["settings"] == {"reg": 0.2}
-    assert not (tmp_path / "isbns").exists()
+    assert not (tmp_path / "attachment=isbns").exists()
 
 
 @pytest.mark.parametrize(

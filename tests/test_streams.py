@@ -18,8 +18,12 @@ from tests.support import assert_same, rows, run_sql
 # Each job as a function of the static tables, the landing streams and its folder.
 JOBS = {
     "ingest_raw_ratings": lambda t, s, path: deliveries.ingest(s("raw_ratings"), path),
-    "prepare_ratings": lambda t, s, path: deliveries.prepare(s("raw_ratings"), t["raw_books"], path),
-    "book_stats": lambda t, s, path: ratings.book_stats(s("rating_events"), t["book_ratings"], path),
+    "prepare_ratings": lambda t, s, path: deliveries.prepare(
+        s("raw_ratings"), t["raw_books"], path
+    ),
+    "book_stats": lambda t, s, path: ratings.book_stats(
+        s("rating_events"), t["book_ratings"], path
+    ),
     "daily_popular_books": lambda t, s, path: ratings.daily_popular_books(s("rating_events"), path),
     "latest_ratings": lambda t, s, path: ratings.latest_ratings(s("rating_events"), path),
     "model_error": lambda t, s, path: ratings.model_error(s("rating_events"), t.model(), path),
@@ -80,7 +84,7 @@ def runs(spark, tmp_path_factory):
     write_note, stopped = files.write_note, set()
 
     def unreliable(session, path, note):
-        if f"/{2:012d}." in path and path not in stopped:
+        if f"/{2:012d}/" in path and path not in stopped:
             stopped.add(path)
             raise InterruptedError("stopped by the test")
         write_note(session, path, note)
@@ -88,7 +92,8 @@ def runs(spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(files, "write_note", unreliable)
         futures = {
-            name: pool.submit(list, deliver_in_parts(spark, name, tmp_path_factory.mktemp(name))) for name in JOBS
+            name: pool.submit(list, deliver_in_parts(spark, name, tmp_path_factory.mktemp(name)))
+            for name in JOBS
         }
     assert stopped
     return futures

@@ -29,7 +29,12 @@ def random_vectors(rng, count, signed=False, width=6):
 def random_exclusions(rng, queries, candidates):
     """The first query has seen nearly everything, the second everything."""
     shares = [0.97, 1, *rng.random(len(queries)) ** 4]
-    return [(q, c) for (q, _), share in zip(queries, shares) for c, _ in candidates if rng.random() < share]
+    return [
+        (q, c)
+        for (q, _), share in zip(queries, shares)
+        for c, _ in candidates
+        if rng.random() < share
+    ]
 
 
 @given(
@@ -44,20 +49,30 @@ def test_one_tile(seed, k, count, signed, decimals):
     rng = np.random.default_rng(seed)
     queries, candidates = random_vectors(rng, 20, signed), random_vectors(rng, count, signed)
     excluded = random_exclusions(rng, queries, candidates)
-    lane = [{"id": id_, "features": vector, "floor": top_scores.NO_FLOOR} for id_, vector in queries]
+    lane = [
+        {"id": id_, "features": vector, "floor": top_scores.NO_FLOOR} for id_, vector in queries
+    ]
     lane += [{"id": query, "barred": candidate} for query, candidate in excluded]
-    columns = {"id": pa.int64(), "features": pa.list_(pa.float32()), "floor": pa.float64(), "barred": pa.int64()}
+    columns = {
+        "id": pa.int64(),
+        "features": pa.list_(pa.float32()),
+        "floor": pa.float64(),
+        "barred": pa.int64(),
+    }
     stock = pa.Table.from_pylist([{"id": id_, "features": vector} for id_, vector in candidates])
     with pytest.MonkeyPatch.context() as patch:
         for name, value in {"_BOX_SIZE": 7, "_QUERIES_AT_ONCE": 8, "_MAX_SHORTLIST": 50}.items():
             patch.setattr(top_scores, name, value)
-        found = top_scores.search_tile(pa.Table.from_pylist(lane, pa.schema(columns)), stock, k, decimals)
+        found = top_scores.search_tile(
+            pa.Table.from_pylist(lane, pa.schema(columns)), stock, k, decimals
+        )
     expected = top_by_dot(queries, candidates, k, excluded, decimals)
     assert sorted(tuple(row.values()) for row in found.to_pylist()) == expected
 
 
 @pytest.mark.parametrize(
-    ("shard_size", "signed", "exclude"), [(1000, True, True), (100, False, True), (100, True, False)]
+    ("shard_size", "signed", "exclude"),
+    [(1000, True, True), (100, False, True), (100, True, False)],
 )
 def test_lanes_and_shards(spark, shard_size, signed, exclude):
     rng = np.random.default_rng(shard_size + signed)
