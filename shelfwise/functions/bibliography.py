@@ -16,6 +16,9 @@ _EDITION_NOTE = (
     r"|(un)?abridged|illustrated|(.* )?edition)\z"
 )
 _VOLUME = r"\b(?:book|vol|volume|part|no)\b\.? ?([0-9]+)"
+_BRACKETED_VOLUME = rf"[(\[][^()\[\]]*?{_VOLUME}[^()\[\]]*[)\]]"
+_BRACKETED = r"\([^()]*\)|\[[^\[\]]*\]"
+_SUBTITLE_BREAK = r"[:;]|\s[/\p{Pd}]+\s"
 _ACCENT_ENTITY = r"&(\p{L})(?:acute|grave|circ|uml|tilde|cedil|ring|slash);"
 _LATIN_AND_GREEK = (*range(0xC0, 0x400), *range(0x1E00, 0x2000))
 
@@ -32,13 +35,11 @@ def title_parts(title: Column) -> Column:
     Bracketed notes and subtitles like "A Novel" are dropped. A volume number in brackets stays,
     as a part of its own, since it tells the books of a series apart.
     """
-    text = F.regexp_replace(
-        _simplified(title), rf"[(\[][^()\[\]]*?{_VOLUME}[^()\[\]]*[)\]]", ":vol $1:"
-    )
-    text = F.regexp_replace(text, r"\([^()]*\)|\[[^\[\]]*\]", " ")
+    text = F.regexp_replace(_simplified(title), _BRACKETED_VOLUME, ":vol $1:")
+    text = F.regexp_replace(text, _BRACKETED, " ")
     text = F.regexp_replace(text, _VOLUME, "vol $1")
     parts = F.transform(
-        F.split(text, r'[:;]|\s[/\p{Pd}]+\s|\\"'),
+        F.split(text, _SUBTITLE_BREAK),
         lambda part: F.regexp_replace(_words(part), r"\A(the|an?) ", ""),
     )
     return F.filter(
@@ -53,8 +54,10 @@ def author_name(author: Column) -> Column:
 
 
 def name_variants(name: Column) -> Column:
-    """Keys that two spellings of a name share: the first initial and the surname, give or take
-    one letter. Short surnames must agree exactly."""
+    """Keys of which two spellings of a name share one.
+
+    A key is the first initial and the surname, whole or less one letter. Short surnames stay whole.
+    """
     surname = F.substring_index(name, " ", -1)
     length = F.length(surname)
     gaps = F.sequence(F.when(length.between(5, 40), 1).otherwise(length + 1), length + 1)

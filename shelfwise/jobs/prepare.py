@@ -38,10 +38,8 @@ def prepare(
     files.require_apart(spark, output_path, [catalog_path, ratings_path])
     books = csv_files.read_catalog(spark, catalog_path)
     raw = csv_files.read_raw_ratings(spark, ratings_path, multiline)
-    written = Observation()
-    ratings = prepare_ratings(books, raw, min_user, min_item).observe(
-        written, F.count("*").alias("rows")
-    )
-    prepared = Prepared(csv_files.write_ratings(ratings, output_path), written.get["rows"])
+    ratings, written = prepare_ratings(books, raw, min_user, min_item), Observation()
+    counted = ratings.observe(written, F.count("*").alias("rows"))
+    prepared = Prepared(csv_files.write_ratings(counted, output_path), written.get["rows"])
     log.info("Wrote %d prepared ratings to %s", prepared.rows, output_path)
     return prepared

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot
 from shelfwise.model.factors import FactorModel, vector_length
-from shelfwise.operators.joins import restrict
+from shelfwise.operators.joins import lookup, restrict
 from shelfwise.operators.ranking import LIST_LENGTH
 from shelfwise.operators.vector_search import top_k_by_dot
 from shelfwise.sources.scratch import materialize, materialize_measured
@@ -20,7 +20,7 @@ def with_predictions(model: FactorModel, pairs: DataFrame, how: str = "left") ->
     users = model.users.select("user_id", F.col("features").alias("user_vector"))
     books = model.books.select("book_id", F.col("features").alias("book_vector"))
     prediction = dot("user_vector", "book_vector", model.rank).alias("prediction")
-    joined = pairs.join(users, "user_id", how).join(books, "book_id", how)
+    joined = lookup(lookup(pairs, users, "user_id", how), books, "book_id", how)
     return joined.select(*pairs.columns, prediction)
 
 
@@ -98,9 +98,7 @@ def nearest_books(books: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     rank = vector_length(books)
     sized = books.withColumn("norm", F.sqrt(dot("features", "features", rank)))
     unit = F.array(*(F.col("features")[i] / F.col("norm") for i in range(rank)))
-    directions = sized.where("norm > 0").select(
-        "book_id", unit.cast("array<double>").alias("features")
-    )
+    directions = sized.where("norm > 0").withColumn("features", unit.cast("array<double>"))
     targets = directions.withColumnRenamed("book_id", "target_id")
     itself = books.select("book_id", F.col("book_id").alias("target_id"))
     nearest = top_k_by_dot(targets, directions, k, itself, _SIMILARITY_DECIMALS)

@@ -134,11 +134,14 @@ def untitled_isbns(
 def misspelt_isbns(books: DataFrame, clean: DataFrame) -> DataFrame:
     """Untitled ISBNs that are another spelling of exactly one titled ``catalog_isbn``."""
     titled = catalog_titles(books).withColumn("bare", bare_isbn(F.col("isbn")))
-    listed = titled.groupBy("bare").agg(
-        F.min(F.struct("isbn", "title")).alias("only"), F.count("*").alias("n")
-    )
-    unique = listed.where(F.col("n") == 1).select("bare", "only.*").toDF(
-        "bare", "catalog_isbn", "title"
+    unique = (
+        titled.groupBy("bare")
+        .agg(
+            F.min("isbn").alias("catalog_isbn"),
+            F.min("title").alias("title"),
+            F.count("*").alias("spellings"),
+        )
+        .where(F.col("spellings") == 1)
     )
     rated = clean.groupBy("isbn").agg(F.count("*").alias("ratings"))
     found = lookup(rated.withColumn("bare", bare_isbn(F.col("isbn"))), unique, "bare")

@@ -81,6 +81,8 @@ def _rank_in_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFra
         .sortWithinPartitions(*by, *order)
         .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    shifted = lookup(ranges, running_offsets(ranges, by, ["part"]), [*by, "part"])
+    offsets = running_offsets(ranges, by, ["part"])
+    # Without groups there is just one offset per partition.
+    shifted = lookup(ranges, offsets if by else F.broadcast(offsets), [*by, "part"])
     position = F.col("serial") + F.col("shift")
     return shifted.select(*rows.columns, position.alias("pos"), "list_length")

@@ -83,7 +83,8 @@ def search(
     * ``similar``: what all of those fans, not just the ones shown, also liked.
     """
     queries = distinct_queries(searches, literal)
-    matches = materialize(top_matches(match_stats(stats, queries, literal), n))
+    matches = top_matches(match_stats(stats, queries, literal), n)
+    matches = materialize(matches.withColumn("match_id", F.monotonically_increasing_id()))
     targets = matches.where(F.col("pos") == 1)
     audience_of, audience_books = _audiences(targets, stats, literal)
 
@@ -109,16 +110,12 @@ def _audiences(targets: DataFrame, stats: DataFrame, literal: bool) -> tuple[Dat
     Many queries lead to the same best seller, whose fans are then gathered only once. Returns the
     id of each query, and the books behind each id.
     """
-    spellings = targets.select("query_text", "book_id").join(stats.select(*BOOK), "book_id")
-    matched = spellings.where(title_matches(literal))
-    twins = equal_sets(matched, "query_text", *BOOK)
-    queries = materialize(twins.withColumn("target_id", F.monotonically_increasing_id()))
-    leaders = queries.where(F.col("query_text") == F.col("twin"))
-    audience_of = queries.select("query_text", "twin").join(
-        leaders.select("twin", "target_id"), "twin"
-    )
-    books = matched.join(leaders, "query_text").select("target_id", *BOOK)
-    return audience_of.drop("twin"), materialize(books)
+    spellings = targets.select("match_id", "query_text", "book_id").join(stats, "book_id")
+    matched = spellings.where(title_matches(literal)).select("match_id", "query_text", *BOOK)
+    twins = equal_sets(matched, "match_id", *BOOK).withColumnRenamed("twin", "target_id")
+    linked = materialize(matched.join(twins, "match_id"))
+    books = linked.where(F.col("match_id") == F.col("target_id")).select("target_id", *BOOK)
+    return linked.select("query_text", "target_id").distinct(), books
 
 
 def _match_counts(matches: DataFrame) -> DataFrame:

@@ -76,9 +76,8 @@ def user_recommendations(requests: DataFrame, served: DataFrame) -> DataFrame:
     score = F.col("score")
     lists = lists.withColumns({"band": score_band(score), "score_text": format_score(score, 3)})
     shown = ["title", "rated_by_users", "score", "band", "score_text", "list_length"]
-    return lookup(parse_user_ids(requests), lists, "user_id").select(
-        "request_id", "pos", *PAIR, *shown
-    )
+    answered = lookup(parse_user_ids(requests), lists, "user_id")
+    return answered.select("request_id", "pos", *PAIR, *shown)
 
 
 def respond_to_requests(asked: DataFrame, recs: DataFrame) -> DataFrame:
@@ -136,8 +135,9 @@ def exposure(recs: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def churn(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per user: the books ``kept``, ``added`` and ``dropped``, and each list's first book."""
-    both = old.select(*PAIR, F.col("score").alias("old")).unionByName(
-        new.select(*PAIR, F.col("score").alias("new")), allowMissingColumns=True
+    both = stack(
+        old.select(*PAIR, F.col("score").alias("old")),
+        new.select(*PAIR, F.col("score").alias("new")),
     )
     pairs = both.groupBy(*PAIR).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     was, now = F.col("old").isNotNull(), F.col("new").isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,23 @@ def pair_bucket(item: str = "book_id", seed: int = SEED) -> Column:
 
 
 def split_ratings(
-    ratings: DataFrame, method: str = "pair", train_percent: int = TRAIN_PERCENT, seed: int = SEED
+    ratings: DataFrame,
+    method: str = "pair",
+    train_percent: int = TRAIN_PERCENT,
+    seed: int = SEED,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's ``side``, ``train`` or ``test``.
 
     The ``pair`` method also adds the ``bucket``. It gives the same split on any cluster and keeps
-    repeats of a pair together. The ``random`` method draws row by row and depends on how the
-    input is stored; write its result before reading it twice, so that both sides share one draw.
+    repeats of a pair together. The ``random`` method draws row by row. Given ``row_key`` columns
+    that tell all rows apart, its draw is fixed too. Otherwise it depends on the partitioning, so
+    store the result before reading it twice.
     """
     if method == "pair":
         ratings, draw = ratings.withColumn("bucket", pair_bucket(seed=seed)), F.col("bucket")
+    elif method == "random" and row_key:
+        draw = F.pmod(F.xxhash64(F.lit(seed), *row_key), BUCKETS)
     elif method == "random":
         draw = F.rand(seed) * BUCKETS
     else:

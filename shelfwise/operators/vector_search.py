@@ -59,10 +59,8 @@ def top_k_by_dot(
     if k < 1:
         raise ValueError(f"A list needs at least one place, not {k}")
     query_id, candidate_id = queries.columns[0], candidates.columns[0]
-    queries = queries.select(
-        F.col(query_id).alias("id"), "features", F.lit(NO_FLOOR).alias("floor")
-    )
-    stock = candidates.select(F.col(candidate_id).alias("id"), "features")
+    queries = queries.select(query_id, "features", F.lit(NO_FLOOR)).toDF("id", "features", "floor")
+    stock = candidates.select(candidate_id, "features").toDF("id", "features")
     if excluded is not None:
         excluded = excluded.select(query_id, candidate_id).toDF("id", "barred").dropna().distinct()
         # Arrow writes an empty array far faster than a null one.
@@ -71,18 +69,18 @@ def top_k_by_dot(
 
     sides = queries.select(F.lit(True).alias("asks")).union(stock.select(F.lit(False)))
     query_count, stock_count = sides.agg(F.count_if("asks"), F.count_if(~F.col("asks"))).first()
-    if stock_count <= shard_size or not query_count:
-        stock = stock if query_count else stock.limit(0)
-        found = search.in_one_shard(queries, query_count, stock)
-    else:
+    if query_count and stock_count > shard_size:
         found = search.in_many_shards(queries, query_count, stock, stock_count)
-    return found.select("id", "pos", "candidate", "score").toDF(
-        query_id, "pos", candidate_id, "score"
-    )
+    else:
+        found = search.in_one_shard(queries, query_count, stock if query_count else stock.limit(0))
+    found = found.select("id", "pos", "candidate", "score")
+    return found.toDF(query_id, "pos", candidate_id, "score")
 
 
 @dataclass(frozen=True)
 class _Search:
+    """Lays queries and candidates, the ``stock``, out in tiles and scores them."""
+
     k: int
     decimals: int | None
     excluded: DataFrame | None
@@ -92,10 +90,8 @@ class _Search:
     def in_one_shard(self, queries: DataFrame, query_count: int, stock: DataFrame) -> DataFrame:
         lanes = block_count(queries.sparkSession, query_count, self.lane_size)
         if self.excluded is not None:
-            bars = self.excluded.join(
-                stock.select(F.col("id").alias("barred")), "barred", "left_semi"
-            )
-            queries = stack(queries, bars)
+            bars = self.excluded.join(stock.select("id").toDF("barred"), "barred", "left_semi")
+            queries = stack(queries, lookup(bars, queries, "id", "left_semi"))
         return self._score(
             queries.withColumn("block", lane_of(lanes, "id")),
             stock.withColumn("block", every_lane(lanes)),
@@ -142,7 +138,7 @@ class _Search:
         if self.excluded is not None:
             places = stock.select(F.col("id").alias("barred"), "region", "piece")
             bars = lookup(self.excluded, places, "barred")
-            visits = stack(visits, bars)
+            visits = stack(visits, bars.join(visits, ["id", "region", "piece"], "left_semi"))
         visits = visits.where(lanes > 0).withColumn("lane", lane_of(lanes, "region", "id"))
         stock = stock.where(lanes > 0).withColumn("lane", every_lane(lanes))
         return self._score(

@@ -24,8 +24,10 @@ _START_SETTINGS = {
 
 # Runtime settings that affect speed and memory, never results.
 RUNTIME_DEFAULTS = {
-    # Split a skewed join partition even where that costs a later shuffle.
+    # Split a skewed join partition early, and even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # Streams accept events however late, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

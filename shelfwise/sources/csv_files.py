@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import running_offsets
 from shelfwise.sources import files
 from shelfwise.sources.scratch import materialize
@@ -201,6 +200,5 @@ def _number_lines(lines: DataFrame) -> DataFrame:
             }
         )
     )
-    offsets = running_offsets(scanned, by=[], run=split).select(*split, "shift")
-    numbered = lookup(scanned, offsets, split)
-    return numbered.withColumn("src_order", F.col("serial") + F.col("shift"))
+    offsets = materialize(running_offsets(scanned, by=[], run=split))
+    return scanned.join(offsets, split).withColumn("src_order", F.col("serial") + F.col("shift"))

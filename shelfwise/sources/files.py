@@ -41,6 +41,12 @@ def describe(spark: SparkSession, pattern: str) -> list[list]:
     return description
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, location = locate(spark, path)
@@ -77,6 +83,9 @@ def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> No
 def require_replaceable(output: str, rows: DataFrame) -> None:
     """Refuse to overwrite a folder that the rows come from, or that is not earlier Spark output."""
     spark = rows.sparkSession
+    file_system, location = locate(spark, output)
+    if not file_system.exists(location):
+        return
     require_apart(spark, output, {unquote(uri.rpartition("/")[0]) for uri in rows.inputFiles()})
     for entry in find(spark, f"{output}/{_NOT_PART_OR_HIDDEN}"):
         if "=" not in entry.rpartition("/")[2]:

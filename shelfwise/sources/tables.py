@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.model.factors import FactorModel
 from shelfwise.session import apply_defaults, in_parallel
 from shelfwise.sources import csv_files, schemas
-from shelfwise.sources.files import stream_reader
+from shelfwise.sources.files import size_of, stream_reader
 from shelfwise.sources.scratch import scratch_path
 
 _CSV_WRITERS = {
@@ -16,6 +16,7 @@ _CSV_WRITERS = {
     "book_ratings": csv_files.write_ratings,
     "exported_recs": csv_files.write_recommendations,
 }
+_SPLIT_BYTES = 8 << 20
 
 
 class Tables:
@@ -27,7 +28,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
 
     def model(self) -> FactorModel:
         """The stored factor model."""
@@ -44,10 +45,13 @@ class Tables:
 
         def export(name: str) -> str:
             rows, path = self[name], scratch_path(self.spark, name)
-            # Each CSV file is read by one task, so a table of few splits is spread out first.
-            if rows.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism // 2:
+            # Text is far slower than Parquet, so a table of very few splits is spread out first.
+            if size_of(self.spark, self._path(name)) < _SPLIT_BYTES:
                 rows = rows.hint("rebalance", *rows.columns[:2])
             _CSV_WRITERS[name](rows, path)
             return path
 
         return in_parallel(self.spark, export, names)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -70,9 +70,8 @@ def recommendation_uptake(
         .withColumn("period", F.explode(F.array(period("rated_at") - 1, period("rated_at"))))
         .withColumn("lane", every_lane(lanes))
     )
-    in_time = F.col("rated_at").between(
-        F.col("requested_at"), F.col("requested_at") + F.lit(window)
-    )
+    requested_at = F.col("requested_at")
+    in_time = F.col("rated_at").between(requested_at, requested_at + F.lit(window))
     matches = asked.join(rated, ["user_id", "period", "lane"]).where(in_time)
     liked = (F.col("rating") >= like).alias("liked")
     return append_to_files(
