@@ -31,6 +31,9 @@ MISSING_MARKERS = (
     "null",
 )
 
+# Nearly all ratings are one of these, which need no regular expression.
+_USUAL_RATINGS = tuple(map(str, range(11)))
+
 _TYPED_ID = rf"\A{WHITE_SPACE}*+([0-9]++){WHITE_SPACE}*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -48,7 +51,8 @@ def parse_account(text: Column) -> Column:
 
 def parse_rating(text: Column) -> Column:
     """A raw rating: a decimal that is finite as a 32-bit float."""
-    return finite_or_null(F.when(text.rlike(_DECIMAL), text.try_cast("float")))
+    decimal = finite_or_null(F.when(text.rlike(_DECIMAL), text.try_cast("float")))
+    return F.when(text.isin(*_USUAL_RATINGS), text.try_cast("int").cast("float")).otherwise(decimal)
 
 
 def parse_user_id(text: Column) -> Column:

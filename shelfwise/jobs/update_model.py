@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfwise.model.als import fold_in_users
+from shelfwise.model.als import fold_in
 from shelfwise.model.factors import FactorModel
 from shelfwise.model.least_squares import SideSolver, rating_pairs, stored_precision
 from shelfwise.model.settings import AlsSettings
@@ -18,14 +18,13 @@ from shelfwise.sources.scratch import materialize, materialize_measured
 _PROGRESS = "round_no int, train_rows bigint, loss double, rmse double"
 
 
-def add_new_users(
-    model: FactorModel, events: DataFrame, model_path: str, reg: float = AlsSettings.reg
+def add_newcomers(
+    model: FactorModel, side: str, events: DataFrame, model_path: str, reg: float = AlsSettings.reg
 ) -> DataFrame:
-    """Save the model with vectors for the new users in the events, and return those users."""
+    """Save the model with vectors for the events' new users, or new books, and return those."""
     ratings = distinct_events(events, "user_id", "book_id", "rating")
-    added = materialize(fold_in_users(model, ratings, reg))
-    users = model.users.union(added.select("user_id", "features"))
-    save_model(FactorModel(users, model.books), model_path, {"reg": reg})
+    added = materialize(fold_in(model, side, ratings, reg))
+    save_model(model.extended(side, added), model_path, {"reg": reg})
     return added
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,3 +34,9 @@ def place_in_run(sorted_keys: np.ndarray) -> np.ndarray:
 def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes of several ranges, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (lengths.cumsum() - lengths), lengths)
+
+
+def first_copies(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with only the first row for each value of a non-null key."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])

@@ -57,11 +57,21 @@ def pair_with_truth(lists: DataFrame, relevant: DataFrame) -> DataFrame:
 
 
 def model_hits(
-    model: FactorModel, test: DataFrame, k: int = LIST_LENGTH, threshold: float = RELEVANT_FROM
+    model: FactorModel,
+    test: DataFrame,
+    k: int = LIST_LENGTH,
+    threshold: float = RELEVANT_FROM,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`pair_with_truth` for a model's lists. Only users with a relevant book are scored."""
+    """:func:`pair_with_truth` for a model's lists. Only users with a relevant book are scored.
+
+    Pairs in ``seen`` are neither listed nor relevant.
+    """
     relevant = relevant_pairs(test, threshold)
-    return pair_with_truth(recommend_top_k(model, relevant, k), relevant)
+    lists = recommend_top_k(model, relevant, k, seen)
+    if seen is not None:
+        relevant = lookup(relevant, seen.select(*PAIR).distinct(), PAIR, "left_anti")
+    return pair_with_truth(lists, relevant)
 
 
 def popularity_hits(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,15 @@ class FactorModel:
         """The length of the vectors."""
         return vector_length(self.books) if self.known_rank is None else self.known_rank
 
+    def side(self, side: str) -> DataFrame:
+        """The vectors of the side named ``user`` or ``book``."""
+        return (self.users, self.books)[SIDES.index(side)]
+
+    def extended(self, side: str, vectors: DataFrame) -> FactorModel:
+        """The model with more vectors on one side."""
+        more = self.side(side).union(vectors.select(f"{side}_id", "features"))
+        return replace(self, **{f"{side}s": more})
+
     def vectors(self) -> DataFrame:
         """Both sides in one table of ``side``, ``id`` and ``features``."""
         users, books = (
@@ -39,6 +48,11 @@ class FactorModel:
         return users.union(books)
 
 
+def other_side(side: str) -> str:
+    """``book`` for ``user``, and ``user`` for ``book``."""
+    return SIDES[1 - SIDES.index(side)]
+
+
 def vector_length(vectors: DataFrame) -> int:
     """The common length of the ``features`` in a table, or 0 if it is empty."""
     first = vectors.select(F.array_size("features")).first()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import is_present, parse_account, parse_rating
 from shelfwise.functions.ratings import is_usable
+from shelfwise.operators.sets import drop_copies
 
 CLEAN = "clean"
 IMPLICIT = "implicit"
@@ -28,12 +29,13 @@ def coerce_ratings(raw: DataFrame) -> DataFrame:
         F.when(is_present(isbn), isbn).alias("isbn"),
         parse_rating(rating).alias("rating"),
     )
+    has_user, has_isbn, has_rating = (F.col(name).isNotNull() for name in TYPED_COLUMNS)
+    kind = F.when(F.col("rating") == 0, IMPLICIT).otherwise(CLEAN)
     status = (
-        F.when(~is_present(user) | F.col("isbn").isNull() | ~is_present(rating), "incomplete")
-        .when(F.col("user_id").isNull(), "bad_user")
-        .when(F.col("rating").isNull(), "bad_rating")
-        .when(F.col("rating") == 0, IMPLICIT)
-        .otherwise(CLEAN)
+        F.when(has_user & has_isbn & has_rating, kind)
+        .when(~(is_present(user) & has_isbn & is_present(rating)), "incomplete")
+        .when(~has_user, "bad_user")
+        .otherwise("bad_rating")
     )
     # Behind a generator the cells are parsed once, not again in every filter that uses them.
     return lines.select("*", F.inline(F.array(parsed))).withColumn("status", status)
@@ -92,4 +94,4 @@ def usable_events(events: DataFrame) -> DataFrame:
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """``event_id`` and some columns of each usable event once, for a table or a stream."""
-    return usable_events(events).select("event_id", *columns).dropDuplicates(["event_id"])
+    return drop_copies(usable_events(events).select("event_id", *columns), "event_id")

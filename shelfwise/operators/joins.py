@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.sources.scratch import materialize_measured
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a table with few rows per key.
@@ -50,9 +52,14 @@ def with_lanes(
     """Salt hot keys: add a key's number of ``lanes``, and each row's ``lane`` among them.
 
     A key gets a lane for every ``lane_size`` rows, or for that much of their summed ``weight``,
-    so all but the hot keys have a single one.
+    so all but the hot keys have a single one. The rows are counted right away, to find those keys.
     """
     size = F.count("*") if weight is None else F.sum(weight)
-    hot = rows.groupBy(key).agg(lanes_for(size, lane_size).alias("lanes")).where("lanes > 1")
-    counted = lookup(rows, hot, key, "left").fillna({"lanes": 1})
+    hot, found = materialize_measured(
+        rows.groupBy(key).agg(lanes_for(size, lane_size).alias("lanes")).where("lanes > 1"),
+        keys=F.count("*"),
+    )
+    if not found["keys"]:
+        return rows.withColumns({"lanes": F.lit(1), "lane": F.lit(0)})
+    counted = rows.join(hot, key, "left").fillna({"lanes": 1})
     return counted.withColumn("lane", lane_of(F.col("lanes"), spread_by))

@@ -12,7 +12,7 @@ from shelfwise.operators.co_likes import likes_of, similar_items, top_fans
 from shelfwise.operators.joins import lookup, stack
 from shelfwise.operators.popularity import BOOK
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group
-from shelfwise.operators.sets import equal_sets
+from shelfwise.operators.sets import drop_copies, equal_sets
 from shelfwise.operators.title_match import match_titles, title_matches
 from shelfwise.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ from shelfwise.sources.scratch import materialize
 def parse_searches(requests: DataFrame) -> DataFrame:
     """Each request once: its ``request_id`` and its stripped ``query_text``, empty for null."""
     text = F.nvl(strip(F.col("query_text")), F.lit(""))
-    return requests.select("request_id", text.alias("query_text")).dropDuplicates(["request_id"])
+    return drop_copies(requests.select("request_id", text.alias("query_text")), "request_id")
 
 
 def distinct_queries(searches: DataFrame, literal: bool = False) -> DataFrame:

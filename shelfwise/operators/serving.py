@@ -11,6 +11,7 @@ from shelfwise.operators.joins import lookup, restrict, stack
 from shelfwise.operators.popularity import BOOK, book_titles, most_rated, raters_per_id
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group, with_rank
 from shelfwise.operators.reports import total
+from shelfwise.operators.sets import drop_copies
 
 PAIR = ["user_id", "book_id"]
 
@@ -58,7 +59,7 @@ def enrich_recommendations(recs: DataFrame, stats: DataFrame) -> DataFrame:
 def parse_user_ids(requests: DataFrame, *columns: str) -> DataFrame:
     """Each request once: ``request_id``, ``user_id`` (null if invalid) and any ``columns``."""
     user_id = parse_user_id(F.col("user_text")).alias("user_id")
-    return requests.select("request_id", user_id, *columns).dropDuplicates(["request_id"])
+    return drop_copies(requests.select("request_id", user_id, *columns), "request_id")
 
 
 def requested_users(requests: DataFrame) -> DataFrame:

@@ -1,13 +1,24 @@
-"""Comparing sets that are stored as rows and may be too large to collect."""
+"""Copies: of rows, and of sets that are stored as rows and may be too large to collect."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.kernels.arrays import first_copies
 from shelfwise.operators.joins import lookup
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of a non-null key, for a table or a stream in which such rows are equal."""
+    if rows.isStreaming:
+        # Spark thins out a table's copies before it shuffles them, but not a stream's.
+        rows = rows.mapInArrow(partial(first_copies, key=key), rows.schema)
+    return rows.dropDuplicates([key])
+
+
 def equal_sets(rows: DataFrame, owner: str, *member: str) -> DataFrame:
     """Each owner with the ``size`` of its set and its ``twin``, the least owner of an equal set.
 

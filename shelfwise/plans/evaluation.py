@@ -22,6 +22,12 @@ def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_ranking(evaluation.model_hits(model, test))
 
 
+def evaluate_unseen_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking metrics when books that a user has already rated cannot crowd their list."""
+    model, train, test = _inputs(spark, data_dir)
+    return evaluation.evaluate_ranking(evaluation.model_hits(model, test, seen=train))
+
+
 def ranking_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's hits and ranking metrics, to find whom the model serves badly."""
     model, _, test = _inputs(spark, data_dir)

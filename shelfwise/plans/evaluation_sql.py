@@ -1,6 +1,6 @@
 """The results of :mod:`shelfwise.plans.evaluation` in DuckDB SQL."""
 
-from shelfwise.plans.shared_sql import DOT, ERRORS, POS, SCORES, TEST, TRAIN
+from shelfwise.plans.shared_sql import DOT, ERRORS, POS, SCORES, TEST, TRAIN, USABLE
 
 _SCORED = f"""
 {TEST},
@@ -44,6 +44,16 @@ SELECT (SELECT count(*) FROM test) AS test_rows, count(*) AS scored_rows, {ERROR
 
 EVALUATE_RANKING = f"WITH {TEST}, {_MODEL_LISTS}, {_PER_USER} {_MEANS_AT_10}"
 
+EVALUATE_UNSEEN_RANKING = f"""
+WITH {TRAIN}, {SCORES},
+test AS (SELECT * FROM holdout_ratings ANTI JOIN train USING (user_id, book_id) WHERE {USABLE}),
+lists AS (
+  SELECT user_id, book_id, {POS}
+  FROM scores ANTI JOIN train USING (user_id, book_id) QUALIFY pos <= 10
+),
+{_PER_USER} {_MEANS_AT_10}
+"""
+
 RANKING_METRICS_PER_USER = f"""
 WITH {TEST}, {_MODEL_LISTS}, {_PER_USER}
 SELECT user_id, relevant_books, hits, precision AS precision_at_10, recall AS recall_at_10,

@@ -109,7 +109,14 @@ def fold_in_users(spark: SparkSession, data_dir: str, output: str | None = None)
     """Vectors for the users in the rating events whom the stored model does not know."""
     path = output or scratch_path(spark, "model")
     tables = Tables(spark, data_dir)
-    return update_model.add_new_users(tables.model(), tables["rating_events"], path)
+    return update_model.add_newcomers(tables.model(), "user", tables["rating_events"], path)
+
+
+def fold_in_books(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Vectors for newly rated books, so that they can be recommended before the next training."""
+    path = output or scratch_path(spark, "model")
+    tables = Tables(spark, data_dir)
+    return update_model.add_newcomers(tables.model(), "book", tables["rating_events"], path)
 
 
 def refit_from_stored_model(

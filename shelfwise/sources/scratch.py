@@ -17,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfwise.session import is_local
 from shelfwise.sources.files import locate
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -59,11 +60,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if context.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 

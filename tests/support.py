@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -58,7 +59,10 @@ def query_results(spark, folders, cases):
     queries = named_queries()
 
     def run(name, folder):
-        return queries[name](spark, folders[folder]).toArrow()
+        result = queries[name](spark, folders[folder])
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(5)
     try:

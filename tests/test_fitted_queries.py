@@ -105,6 +105,13 @@ def test_every_query_has_sql_or_a_test_here():
     assert {name for name in named_queries() if f"test_{name}" not in globals()} == set(STATEMENTS)
 
 
+def test_tables_without_rows_are_no_error(spark, folders):
+    names = set(named_queries()) - set(STATEMENTS) - {"raw_files_to_recommendations"}
+    with query_results(spark, folders, [(name, "empty") for name in names]) as futures:
+        sizes = {name: len(future.result()) for (name, _), future in futures.items()}
+    assert sizes == dict.fromkeys(names, 0) | {"train_and_evaluate": 1, "tune_factor_model": 6}
+
+
 def test_split_ratings_random(result, usable):
     assert multiset(result, *PAIR, "rating") == multiset(usable, *PAIR, "rating")
     assert abs((result.side == "train").sum() - 0.8 * len(usable)) <= 2 * len(usable) ** 0.5
@@ -224,22 +231,29 @@ def test_fit_bias_baseline(result, usable):
     )
 
 
-def test_fold_in_users(result, sql):
-    books = vectors(sql("FROM book_factors"), "book_id")
+def assert_folded_in(result, sql, side, other):
+    key, other_key = f"{side}_id", f"{other}_id"
+    known = vectors(sql(f"FROM {other}_factors"), other_key)
     events = sql(
-        f"WITH {EVENTS} FROM given ANTI JOIN user_factors USING (user_id) "
-        "SEMI JOIN book_factors USING (book_id)"
+        f"WITH {EVENTS} FROM given ANTI JOIN {side}_factors USING ({key}) "
+        f"SEMI JOIN {other}_factors USING ({other_key})"
     )
-    assert dict(zip(result.user_id, result.ratings)) == Counter(events.user_id)
-    for user in result.itertuples():
-        rated = events[events.user_id == user.user_id]
-        fixed = np.array([books[book] for book in rated.book_id])
+    assert len(events) and dict(zip(result[key], result.ratings)) == Counter(events[key])
+    for id_, _, loss, features in result.itertuples(index=False):
+        rated = events[events[key] == id_]
+        fixed = np.array([known[partner] for partner in rated[other_key]])
         ratings = rated.rating.to_numpy(float)
         best = best_vector(fixed, ratings)
-        np.testing.assert_allclose(user.features, best, atol=1e-6)
-        assert user.loss == pytest.approx(
-            np.mean((fixed @ best - ratings) ** 2) + 0.1 * best @ best
-        )
+        np.testing.assert_allclose(features, best, atol=1e-6)
+        assert loss == pytest.approx(np.mean((fixed @ best - ratings) ** 2) + 0.1 * best @ best)
+
+
+def test_fold_in_users(result, sql):
+    assert_folded_in(result, sql, "user", "book")
+
+
+def test_fold_in_books(result, sql):
+    assert_folded_in(result, sql, "book", "user")
 
 
 def test_refit_from_stored_model(result, usable, sql):

@@ -14,7 +14,7 @@ from shelfwise.jobs.ingest import ingest_raw_ratings
 from shelfwise.jobs.merge_events import merge_rating_events
 from shelfwise.jobs.prepare import prepare
 from shelfwise.jobs.train import Experiment, train_and_recommend
-from shelfwise.jobs.update_model import add_new_users, refit
+from shelfwise.jobs.update_model import add_newcomers, refit
 from shelfwise.model.factors import FactorModel
 from shelfwise.model.scoring import predict_ratings
 from shelfwise.model.settings import AlsSettings
@@ -295,7 +295,7 @@ def test_repairing_a_repaired_export_changes_only_the_copies(spark, awkward, tmp
 
 
 def test_folding_in_leaves_existing_vectors_alone(spark, awkward, tmp_path):
-    added = add_new_users(awkward.model(), awkward["rating_events"], str(tmp_path))
+    added = add_newcomers(awkward.model(), "user", awkward["rating_events"], str(tmp_path))
     saved = load_model(spark, str(tmp_path))
     assert rows(saved.users) == rows(
         awkward["user_factors"].union(added.select("user_id", "features"))
