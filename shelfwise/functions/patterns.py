@@ -28,7 +28,7 @@ def is_plain(query: Column) -> Column:
 
 
 def is_valid(query: Column) -> Column:
-    """Whether the query compiles, as judged by the same class that later runs it."""
+    """Whether the query compiles, according to the same class that later runs it."""
     compiled = F.try_reflect(
         F.lit("java.util.regex.Pattern"), F.lit("compile"), ignoring_case(query)
     )

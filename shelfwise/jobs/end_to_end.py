@@ -56,7 +56,7 @@ def run_all(
     def write_metrics(path: str) -> None:
         recs = csv_files.read_recommendations(spark, export)
         lists = top_per_group(recs, ["user_id"], best_first(), experiment.k)
-        files.write_table(experiment.judge(model, split, lists), path)
+        files.write_table(experiment.measure(model, split, lists), path)
 
     prepared = stages.run("prepared", write_prepared, [inputs, min_user, min_item, multiline])
     split = spark.read.parquet(stages.run("split", write_split, asdict(experiment)))

@@ -64,14 +64,14 @@ class ServingTables:
             ValueError: If a single id is not a whole number written in digits.
         """
         if isinstance(user, DataFrame):
-            return serving.user_recommendations(user, self.recommendations)
-        request = self._one_request(user_text=user)
-        user_id = serving.parse_user_ids(request).first().user_id
-        if user_id is None:
-            raise ValueError(f"{user!r} is not a user id; ids consist of the digits 0 to 9")
-        return serving.user_recommendations(
-            request, self.recommendations.where(F.col("user_id") == user_id)
-        )
+            requests, lists = user, serving.lookup_users(self.recommendations, user)
+        else:
+            requests = self._one_request(user_text=user)
+            user_id = serving.parse_user_ids(requests).first().user_id
+            if user_id is None:
+                raise ValueError(f"{user!r} is not a user id; ids consist of the digits 0 to 9")
+            lists = self.recommendations.where(F.col("user_id") == user_id)
+        return serving.user_recommendations(requests, lists)
 
     def search(
         self,

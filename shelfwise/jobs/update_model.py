@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.model.als import fold_in
@@ -10,12 +10,15 @@ from shelfwise.model.factors import FactorModel
 from shelfwise.model.least_squares import SideSolver, rating_pairs, stored_precision
 from shelfwise.model.settings import AlsSettings
 from shelfwise.operators.cleaning import distinct_events, to_model_input
+from shelfwise.operators.joins import stack
 from shelfwise.operators.reports import total
 from shelfwise.sources import files
 from shelfwise.sources.model_store import save_model
 from shelfwise.sources.scratch import materialize, materialize_measured
+from shelfwise.sources.stored_table import StoredTable
 
 _PROGRESS = "round_no int, train_rows bigint, loss double, rmse double"
+_SOLVED_BOOKS = "book_id bigint, features array<double>, squared_error double, penalty double"
 
 
 def add_newcomers(
@@ -55,30 +58,25 @@ def refit(
     if not run["train_rows"]:
         return files.empty_table(spark, _PROGRESS)
     start = books.agg(F.bit_xor(F.xxhash64("book_id", "features"))).first()[0]
-    rows, run = run["train_rows"], {**run, "reg": reg, "start": start}
+    run = {**run, "reg": reg, "start": start}
 
-    progress = []
+    solved = []
     with SideSolver(pairs, "user") as by_user, SideSolver(pairs, "book") as by_book:
         for number in range(1, iterations + 1):
-            folder = f"{output_path}/iteration-{number:04d}"
             users = by_user.solve(books, reg)
-            done = files.read_note(spark, f"{folder}/_DONE")
-            if done is None:
-                done = {"run": run, **_store_books(by_book.solve(users, reg), folder)}
-                files.write_note(spark, f"{folder}/_DONE", done)
-            if done["run"] != run:
+            stored = StoredTable(spark, f"{output_path}/iteration-{number:04d}", _SOLVED_BOOKS)
+            stored.initialize(by_book.solve(users, reg), note=run)
+            if stored.note(0) != run:
                 raise ValueError(f"{output_path} holds a run with other input; use a new folder")
-            books = spark.read.schema("book_id bigint, features array<double>").parquet(folder)
-            error = max(done["squared_error"], 0.0)
-            progress.append((number, rows, (error + done["penalty"]) / rows, (error / rows) ** 0.5))
+            books = stored.read()
+            solved.append(books.withColumn("round_no", F.lit(number)))
         model = FactorModel(materialize(stored_precision(users)), stored_precision(books))
     save_model(model, f"{output_path}/model", {"iterations": iterations, "reg": reg})
-    return spark.createDataFrame(progress, _PROGRESS)
 
-
-def _store_books(solved: DataFrame, folder: str) -> dict[str, float]:
-    """Write solved book vectors, and return the two parts of the loss over all their rows."""
-    loss = Observation()
-    sums = (F.sum(name).alias(name) for name in ("squared_error", "penalty"))
-    solved.observe(loss, *sums).write.parquet(folder, mode="overwrite")
-    return loss.get
+    rows = F.lit(run["train_rows"]).cast("bigint")
+    error = F.greatest(F.sum("squared_error"), F.lit(0.0))
+    return stack(*solved).groupBy("round_no").agg(
+        rows.alias("train_rows"),
+        ((error + F.sum("penalty")) / rows).alias("loss"),
+        F.sqrt(error / rows).alias("rmse"),
+    )

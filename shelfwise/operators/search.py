@@ -9,7 +9,7 @@ from shelfwise.functions import patterns
 from shelfwise.functions.ratings import LIKED_FROM
 from shelfwise.functions.text import strip
 from shelfwise.operators.co_likes import likes_of, similar_items, top_fans
-from shelfwise.operators.joins import lookup, stack
+from shelfwise.operators.joins import lookup, restrict, stack
 from shelfwise.operators.popularity import BOOK
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group
 from shelfwise.operators.sets import drop_copies, equal_sets
@@ -89,7 +89,8 @@ def search(
     audience_of, audience_books = _audiences(targets, stats, literal)
 
     likes = likes_of(ratings, like)
-    fan_likes = likes.join(audience_books, BOOK)
+    fan_likes = materialize(likes.join(audience_books, BOOK).drop("title"))
+    likes = materialize(restrict(likes, fan_likes, "user_id"))
     fans = fan_likes.select("target_id", F.col("book_id").alias("own_book"), "user_id").distinct()
     sections = {
         "match": matches,

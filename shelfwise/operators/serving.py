@@ -67,13 +67,18 @@ def requested_users(requests: DataFrame) -> DataFrame:
     return requests.select(parse_user_id(F.col("user_text")).alias("user_id")).dropna().distinct()
 
 
+def lookup_users(recs: DataFrame, requests: DataFrame) -> DataFrame:
+    """The recommendations of the users who were validly asked for."""
+    return restrict(recs, requested_users(requests), "user_id")
+
+
 def user_recommendations(requests: DataFrame, served: DataFrame) -> DataFrame:
     """Answer each valid request with its user's whole list, ready for display.
 
     Args:
-        served: From :func:`enrich_recommendations`.
+        served: From :func:`enrich_recommendations`, best narrowed by :func:`lookup_users`.
     """
-    lists = rank_recommendations(restrict(served, requested_users(requests), "user_id"))
+    lists = rank_recommendations(served)
     score = F.col("score")
     lists = lists.withColumns({"band": score_band(score), "score_text": format_score(score, 3)})
     shown = ["title", "rated_by_users", "score", "band", "score_text", "list_length"]

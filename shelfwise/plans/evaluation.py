@@ -41,7 +41,7 @@ def ranking_metrics_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def errors_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's errors by how much a user has rated, to judge the activity threshold."""
+    """The model's errors by how much a user has rated, to check the activity threshold."""
     return evaluation.errors_by_activity(*_inputs(spark, data_dir))
 
 

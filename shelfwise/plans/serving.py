@@ -24,10 +24,10 @@ def build_serving_tables(
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request with a valid user id, that user's ranked list with score bands."""
     tables = Tables(spark, data_dir)
-    served = serving.enrich_recommendations(
-        tables["exported_recs"], item_stats(tables["book_ratings"])
-    )
-    return serving.user_recommendations(tables["user_requests"], materialize(served))
+    requests = tables["user_requests"]
+    wanted = serving.lookup_users(tables["exported_recs"], requests)
+    served = serving.enrich_recommendations(wanted, item_stats(tables["book_ratings"]))
+    return serving.user_recommendations(requests, materialize(served))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ _MARKER = "_COMMITTED"
 class StoredTable:
     """A folder with optional starting rows as version 0, and changes as versions 1, 2, 3 and on.
 
-    A version counts once its marker file exists, so readers see all of a write or none of it.
-    Writing a committed version again does nothing, which makes a replayed batch harmless.
+    Each attempt at a version writes a fresh subfolder, and then a marker file that names it, so
+    readers see all of a write or none of it. Writing a committed version again does nothing, which
+    makes a replayed batch harmless.
 
     A write costs as much as its changes, never as much as the table. To keep reads short, every
     ``merge_every``-th version also takes in the ones since the last such version, and so on for
@@ -42,13 +44,15 @@ class StoredTable:
 
     def note(self, version: int) -> dict | None:
         """The note that a version was committed with, or None if it is not committed."""
-        return files.read_note(self.spark, f"{self._folder(version)}/{_MARKER}")
+        marker = self._marker(version)
+        return marker and marker["note"]
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now or was ``before`` a version; all of it, or only some ``keys``."""
         last = (self.last_version() or 0) if before is None else before - 1
         parts = [self._scan(version) for version in self._chain(last, after=0)]
-        start = self._scan(0) if last >= 0 and self.note(0) is not None else self._scan()
+        started = last >= 0 and self._marker(0)
+        start = self._scan(0) if started else files.empty_table(self.spark, self._stored_schema)
         if keys is not None:
             start, *parts = (restrict(part, keys, list(self.key)) for part in (start, *parts))
         if self.key and parts:
@@ -57,9 +61,9 @@ class StoredTable:
         rows = stack(self._newest(parts), start) if parts else start
         return self._conform(rows.where(~F.col("removed"))).drop("removed")
 
-    def initialize(self, rows: DataFrame) -> None:
+    def initialize(self, rows: DataFrame, note: dict | None = None) -> None:
         """Store the rows that the table starts from, unless that is done."""
-        self._commit(self._conform(rows), 0)
+        self._commit(self._conform(rows), 0, note)
 
     def append(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
         """Add rows to a table without a key."""
@@ -75,14 +79,15 @@ class StoredTable:
         self._commit(changes, (self.last_version() or 0) + 1 if version is None else version)
 
     def _commit(self, changes: DataFrame, version: int, note: dict | None = None) -> None:
-        if self.note(version) is not None:
+        if self._marker(version):
             return
-        if version > 1 and self.note(version - 1) is None:
+        if version > 1 and not self._marker(version - 1):
             raise ValueError(f"{self.path} lacks version {version - 1}, so {version} cannot follow")
         taken_in = self._chain(version - 1, after=version - self._span(version))
         rows = self._newest([changes, *map(self._scan, taken_in)])
-        rows.write.parquet(self._folder(version), mode="overwrite")
-        files.write_note(self.spark, f"{self._folder(version)}/{_MARKER}", note or {})
+        folder, marker = self._folder(version), {"attempt": uuid.uuid4().hex, "note": note or {}}
+        rows.write.parquet(f"{folder}/{marker['attempt']}")
+        files.write_note(self.spark, f"{folder}/{_MARKER}", marker)
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         """Changes, given newest first, as one. Each key keeps the rows of its newest change."""
@@ -111,8 +116,16 @@ class StoredTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version:012d}"
 
-    def _scan(self, version: int | None = None) -> DataFrame:
-        schema = f"{self.schema}, removed boolean"
-        if version is None:
-            return files.empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._folder(version))
+    def _marker(self, version: int) -> dict | None:
+        return files.read_note(self.spark, f"{self._folder(version)}/{_MARKER}")
+
+    def _scan(self, version: int) -> DataFrame:
+        marker = self._marker(version)
+        if marker is None:
+            raise ValueError(f"{self.path} lacks version {version}")
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(f"{self._folder(version)}/{marker['attempt']}")
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, removed boolean"

@@ -172,6 +172,9 @@ def test_serving_from_the_command_line(spark, command, tmp_path):
         (1, "Red Fox", 3, "green", "8.250"),
         (2, "Blue Sea", 2, "yellow", "6.500"),
     ]
+    asked = table(spark, "request_id long, user_text string", [(1, "x"), (2, "7"), (3, "8")])
+    asked.write.parquet(f"{tmp_path}/asked")
+    assert answer("recommend", "request_id pos", requests=tmp_path / "asked") == [(2, 1), (2, 2)]
     assert answer("popular", "board title", k=1, min_raters=2) == [
         ("highest_rated", "Blue Sea"),
         ("most_rated", "Red Fox"),

@@ -33,7 +33,7 @@ def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path):
         replaced = {cleared, *(key for key, _ in changes)}
         expected = sorted([row for row in expected if row[0] not in replaced] + changes)
         assert rows(stored.read()) == expected
-    assert {int(path.split("/")[-2]) for path in stored.read().inputFiles()} == {0, 4}
+    assert {int(path.split("/")[-3]) for path in stored.read().inputFiles()} == {0, 4}
     assert rows(stored.read(keys=table(spark, "key long", [(3,), (4,)]))) == [(4, "d")]
     assert rows(stored.read(before=2)) == [(1, "x"), (3, "c"), (4, "d"), (5, "e")]
 
