@@ -35,6 +35,26 @@ def is_valid(query: Column) -> Column:
     return compiled.isNotNull()
 
 
+def repeats_group(query: Column) -> Column:
+    """Whether the query may repeat a group. Java does that by recursion, once per repeat."""
+    return query.rlike(r"\)\s*[*+{]")
+
+
+def guarded_match(text: Column, query: Column) -> Column:
+    """Whether a valid query matches, or null if Java runs out of stack on so long a text.
+
+    In ``regexp_like``, that overflow would take down the executor.
+    """
+    marked = F.try_reflect(
+        F.lit("org.apache.commons.lang3.RegExUtils"),
+        F.lit("replaceFirst"),
+        text,
+        ignoring_case(query),
+        F.lit("$0!"),
+    )
+    return marked != text
+
+
 def required_texts(query: Column) -> Column:
     """For each alternative of a valid pattern, texts that all of its matches contain.
 

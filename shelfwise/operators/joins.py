@@ -1,4 +1,8 @@
-"""Joins and salts that stay balanced when one key holds a large share of the rows."""
+"""Joins and salts that stay balanced when one key holds a large share of the rows.
+
+A *lane* is a salt value: the rows of a hot key are dealt out to several lanes, which then go to
+different tasks.
+"""
 
 from __future__ import annotations
 

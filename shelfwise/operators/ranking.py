@@ -19,8 +19,8 @@ Order = Sequence[Column | str]
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``pos`` from 1.
 
-    Spark applies the limit before the shuffle as well, so each task sends at most ``n`` rows of
-    a group, however large the group is.
+    Spark applies a limit of up to 1,000 before the shuffle as well, so each task sends at most
+    ``n`` rows of a group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("pos", position).where(F.col("pos") <= n)

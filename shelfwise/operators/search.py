@@ -13,7 +13,7 @@ from shelfwise.operators.joins import lookup, restrict, stack
 from shelfwise.operators.popularity import BOOK
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group
 from shelfwise.operators.sets import drop_copies, equal_sets
-from shelfwise.operators.title_match import match_titles, title_matches
+from shelfwise.operators.title_match import keep_matching, match_titles
 from shelfwise.sources.scratch import materialize
 
 
@@ -112,7 +112,7 @@ def _audiences(targets: DataFrame, stats: DataFrame, literal: bool) -> tuple[Dat
     id of each query, and the books behind each id.
     """
     spellings = targets.select("match_id", "query_text", "book_id").join(stats, "book_id")
-    matched = spellings.where(title_matches(literal)).select("match_id", "query_text", *BOOK)
+    matched = keep_matching(spellings, literal).select("match_id", "query_text", *BOOK)
     twins = equal_sets(matched, "match_id", *BOOK).withColumnRenamed("twin", "target_id")
     linked = materialize(matched.join(twins, "match_id"))
     books = linked.where(F.col("match_id") == F.col("target_id")).select("target_id", *BOOK)

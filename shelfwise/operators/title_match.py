@@ -16,12 +16,13 @@ from shelfwise.operators.joins import lookup
 from shelfwise.sources.scratch import materialize
 
 
-def title_matches(literal: bool = False) -> Column:
-    """Whether a row's ``title`` matches its ``query_text``, which must be valid, in any case."""
-    query = F.col("query_text")
-    return F.regexp_like(
-        "title", patterns.ignoring_case(patterns.quote(query) if literal else query)
-    )
+def keep_matching(rows: DataFrame, literal: bool = False, known: Column | None = None) -> DataFrame:
+    """The rows whose ``title`` matches their valid ``query_text``, or is ``known`` to."""
+    query = patterns.quote(F.col("query_text")) if literal else F.col("query_text")
+    known, risky = F.lit(False) if known is None else known, patterns.repeats_group(query)
+    # Two filters, so that the slow, guarded one sees only what the fast one lets through.
+    rows = rows.where(known | risky | F.regexp_like("title", patterns.ignoring_case(query)))
+    return rows.where(known | ~risky | patterns.guarded_match(F.col("title"), query))
 
 
 def match_titles(books: DataFrame, queries: DataFrame, literal: bool = False) -> DataFrame:
@@ -40,8 +41,8 @@ def match_titles(books: DataFrame, queries: DataFrame, literal: bool = False) ->
     # Alternatives file a query several times. Only its first trigram in a title counts.
     is_first = F.col("earlier").isNull() | ~F.regexp_like("folded", F.col("earlier"))
     plain = F.col("plain")
-    matches = F.when(plain.isNotNull(), F.contains("folded", plain)).otherwise(title_matches())
-    return meetings.where(is_first & matches).select("query_text", *books.columns)
+    possible = meetings.where(is_first & (plain.isNull() | F.contains("folded", plain)))
+    return keep_matching(possible, known=plain.isNotNull()).select("query_text", *books.columns)
 
 
 def _file_queries(queries: DataFrame, frequency: DataFrame, literal: bool) -> DataFrame:

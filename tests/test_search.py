@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.search import distinct_queries, match_stats
-from shelfwise.operators.title_match import title_matches
 from tests.support import rows, table
 
 
@@ -39,7 +38,8 @@ def test_random_patterns(spark, literal):
     every_pair = queries.where("fault IS NULL").withColumn(
         "title", F.explode(F.lit(sorted(titles)))
     )
-    expected = rows(every_pair.where(title_matches(literal)), "query_text", "title")
+    pattern = F.format_string(r"(?iu)\Q%s" if literal else "(?iu)%s", "query_text")
+    expected = rows(every_pair.where(F.regexp_like("title", pattern)), "query_text", "title")
     assert len(expected) > 3000
     assert rows(match_stats(books, queries, literal)) == expected
 
@@ -55,3 +55,11 @@ def test_validity_follows_java_syntax(spark):
     }
     searches = table(spark, "query_text string", [(text,) for text in faults])
     assert dict(rows(distinct_queries(searches), "query_text", "fault")) == faults
+
+
+def test_a_pattern_that_overflows_the_stack_stops_nothing(spark):
+    long = "ab" * 200_000
+    books = table(spark, "title string", [("abab",), (long,)])
+    queries = distinct_queries(table(spark, "query_text string", [(r"^(.|\n)*$",), ("bab",)]))
+    found = rows(match_stats(books, queries), "query_text", F.length("title"))
+    assert found == [(r"^(.|\n)*$", 4), ("bab", 4), ("bab", len(long))]

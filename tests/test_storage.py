@@ -1,13 +1,14 @@
 """Stored tables, saved models and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from shelfwise.model.factors import FactorModel
 from shelfwise.sources import files, schemas
 from shelfwise.sources.model_store import load_model, read_manifest, save_model
-from shelfwise.sources.scratch import materialize, scratch_scope
+from shelfwise.sources.scratch import materialize, scratch_path, scratch_scope
 from shelfwise.sources.stored_table import StoredTable
 from tests.support import rows, stop_before, table
 
@@ -101,3 +102,10 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
     assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "rows")

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -116,3 +117,20 @@ def test_each_unusable_line_is_quarantined_once_as_it_came(spark, runs):
     )
     quarantine = StoredTable(spark, f"{folder.parent}/job/quarantine", deliveries.QUARANTINE)
     assert rows(quarantine.read()) == [tuple(line.values()) for line in expected.to_pylist()]
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    events = files.stream_reader(spark, TABLES["rating_events"]).parquet(str(landing))
+    job = ratings.latest_ratings(events, f"{tmp_path}/job")
+    query = job.start("100 milliseconds")
+    try:
+        for event_id, day, rating in [(1, 2, 9.0), (2, 1, 3.0)]:
+            event = (event_id, datetime(2026, 3, day), 7, 5, rating, None)
+            awkward_tables.write_file(tmp_path / "next", "rating_events", [event] * 3)
+            (tmp_path / "next").rename(landing / f"{event_id}.parquet")
+            query.processAllAvailable()
+            assert rows(job.result()) == [(7, 5, 1, 9.0, event_id)]
+    finally:
+        query.stop()
