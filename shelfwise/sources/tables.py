@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.model.factors import FactorModel
 from shelfwise.session import apply_defaults, in_parallel
 from shelfwise.sources import csv_files, schemas
-from shelfwise.sources.files import size_of, stream_reader
+from shelfwise.sources.files import find, size_of, stream_reader
 from shelfwise.sources.scratch import scratch_path
 
 _CSV_WRITERS = {
@@ -37,8 +37,9 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream."""
         reader = stream_reader(self.spark, schemas.TABLES[name])
+        folder, _, table = self._path(name).rpartition("/")
         # As a glob, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{folder}/{{{table}}}")
 
     def as_csv(self, *names: str) -> list[str]:
         """Export tables, row for row, in the CSV formats that the file-based jobs read."""
@@ -54,4 +55,7 @@ class Tables:
         return in_parallel(self.spark, export, names)
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        path = f"{self.folder}/{name}.parquet"
+        if not find(self.spark, path):
+            raise FileNotFoundError(f"The table {name} was not found at {path}")
+        return path

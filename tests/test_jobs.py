@@ -226,6 +226,8 @@ def test_streams_continue_from_the_command_line(spark, command, tmp_path, folder
         assert command("query", "stream_latest_ratings", **paths)[0] == 0
     assert len(list(tmp_path.glob("latest/table/*"))) == 1
     assert command("query", "book_stats", **paths)[0] == 1
+    code, printed = command("query", "stream_latest_ratings", data=landing)
+    assert code == 1 and "rating_events was not found" in printed
 
 
 def test_the_dictionary_is_the_same_however_deliveries_are_loaded(awkward, tmp_path, monkeypatch):
