@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.kernels.linking import collapse_edges
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lane_of, lookup
 from shelfwise.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_TASK = 1_000_000
@@ -24,9 +24,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         edges, size = materialize_measured(edges.select("node", "other"), edges=F.count("*"))
         tasks = max(1, math.ceil(size["edges"] / edges_per_task))
-        pieces = edges.repartition(tasks, "node", "other")
-        edges = materialize(pieces.mapInArrow(collapse_edges, edges.schema).distinct())
-        if _is_star_forest(edges):
+        pieces = edges.repartitionById(tasks, lane_of(tasks, "node", "other"))
+        collapsed = pieces.mapInArrow(collapse_edges, edges.schema)
+        edges = materialize(collapsed if tasks == 1 else collapsed.distinct())
+        if tasks == 1 or _is_star_forest(edges):
             return edges.withColumnRenamed("other", "component")
         edges = _small_star(_large_star(edges))
 

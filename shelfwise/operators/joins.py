@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.scratch import materialize_measured
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a table with few rows per key.
@@ -25,6 +27,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
 
 
+def join_side(
+    rows: DataFrame, weight: Column | None = None, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Store narrow rows for a join that broadcasts them if they prove few, and shuffles if not.
+
+    A row with a list counts as ``weight`` rows.
+    """
+    size = F.count("*") if weight is None else F.sum(weight)
+    stored, measured = materialize_measured(rows, size=size)
+    return F.broadcast(stored) if (measured["size"] or 0) <= max_rows else stored
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, with columns matched by name and null where a table lacks one."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), tables)

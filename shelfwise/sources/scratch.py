@@ -17,9 +17,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfwise.session import is_local
+from shelfwise.session import default_for_now, is_local
 from shelfwise.sources.files import locate
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,7 +34,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a stored table, whose true size Spark then knows."""
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    # Nothing reads the shuffles behind a stored table again, so they need not wait for a cleaner.
+    with default_for_now(rows.sparkSession, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
