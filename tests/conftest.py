@@ -33,12 +33,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Folders(dict):
+    """Data folders by name. A test that asks for a supplied one is skipped if there are none."""
+
+    SUPPLIED = {"tiny": "sf0.001", "small": "sf0.01", "medium": "sf0.1"}
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return str(Path(os.environ["TEST_DATA_DIR"], self.SUPPLIED[name]))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Data folders by name: two supplied ones, one full of awkward rows, and one without rows."""
-    supplied = Path(os.environ["TEST_DATA_DIR"])
+    """The supplied folders, one full of awkward rows, and one without rows."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     awkward_tables.write(awkward, awkward_tables.build())
     awkward_tables.write(empty, {})
-    paths = {"tiny": supplied / "sf0.001", "small": supplied / "sf0.01"}
-    return {name: str(path) for name, path in {**paths, "awkward": awkward, "empty": empty}.items()}
+    return Folders(awkward=str(awkward), empty=str(empty))
