@@ -18,6 +18,8 @@ STEM_LENGTHS = (4, 6)
 # The lexicon is read as several, each with the terms of at least this much evidence, in nats.
 EVIDENCE_TIERS = (4.0, 8.0, 16.0, 32.0, 64.0)
 NEARBY_WORDS = 4
+# One text speaks for a term at most this often, however often it repeats it.
+MAX_USES = 8
 
 # Second-person pronouns in English, German, French and Spanish.
 _SECOND_PERSON = (
@@ -31,19 +33,20 @@ _OUTER_SIGNS = f"{string.punctuation}¡¿«»“”„‘’…"
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many ``texts`` of each ``fold`` and ``label`` a ``term`` occurs, as partial sums."""
+    """Partial sums of the ``texts`` with a ``term`` and its ``uses``, by ``fold`` and ``label``."""
     for batch in small_batches(batches):
         words = split_words(batch["text"])
         owners = words.owners()
         for terms in _terms(_normalise(words.vocabulary)[0]):
-            coded = terms.dictionary_encode()
-            uses = pa.table({"code": coded.indices.take(words.codes), "text": owners}).drop_null()
-            uses = uses.group_by(["code", "text"], use_threads=False).aggregate([])
-            texts = pa.table(batch.select(["fold", "label"])).take(uses["text"])
-            keyed = texts.append_column("code", uses["code"])
-            counts = keyed.group_by(keyed.column_names, False).aggregate([([], "count_all")])
-            columns = coded.dictionary.take(counts["code"]), *counts.drop_columns("code").columns
-            yield from pa.table(list(columns), ["term", "fold", "label", "texts"]).to_batches()
+            coded = terms.dictionary_encode(null_encoding="encode")
+            pairs = coded.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + owners
+            pairs, uses = np.unique(pairs, return_counts=True)
+            codes, texts = np.divmod(pairs, len(batch))
+            keys = {"code": codes, **{name: batch[name].take(texts) for name in ("fold", "label")}}
+            grouped = pa.table({**keys, "uses": uses.clip(max=MAX_USES)}).group_by([*keys], False)
+            codes, *rest = grouped.aggregate([("uses", "count"), ("uses", "sum")]).columns
+            names = ["term", "fold", "label", "texts", "uses"]
+            yield from pa.table([coded.dictionary.take(codes), *rest], names).to_batches()
 
 
 def describe_texts(texts: pa.Array, terms: pa.Array, evidence: np.ndarray) -> pa.Array:
@@ -93,12 +96,12 @@ def _features(words: Words, terms: pa.Array, evidence: np.ndarray) -> np.ndarray
     hits = [count(places(own >= tier)) for own in (as_word, as_any) for tier in EVIDENCE_TIERS]
 
     insults = places(as_any >= EVIDENCE_TIERS[1])
+    addressing = pc.is_in(plain, pa.array(_SECOND_PERSON))
     # Texts are moved apart, so that a pronoun is never near a word of another text.
-    pronouns = places(pc.is_in(plain, pa.array(_SECOND_PERSON)))
-    pronouns, spots = (at + owners[at] * NEARBY_WORDS for at in (pronouns, insults))
+    pronouns, spots = (at + owners[at] * NEARBY_WORDS for at in (places(addressing), insults))
     before, after = pronouns.searchsorted([spots - NEARBY_WORDS, spots + NEARBY_WORDS + 1])
     marks = [
-        pc.is_in(plain, pa.array(_SECOND_PERSON)),
+        addressing,
         pc.and_(pc.utf8_is_upper(vocabulary), pc.greater(pc.utf8_length(plain), 1)),
         *(pc.match_substring_regex(vocabulary, signs) for signs in ("!", r"\?", "[#$%&*@]")),
         disguised,

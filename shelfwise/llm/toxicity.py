@@ -32,6 +32,7 @@ SEED_INSULTS = (
 ).split()
 
 _FOLDS = 5
+_MIN_TOXIC_TEXTS = 2
 _MIN_TOXIC_SHARE = 0.75
 _ROWS_PER_TASK = 50_000
 
@@ -117,17 +118,18 @@ def fit_toxicity(
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    def texts_without(fold: int, label: int) -> Column:
-        counted = (F.col("fold") != fold) & (F.col("label") == label)
-        return F.sum(F.when(counted, F.col("texts")).otherwise(0))
+    def total(name: str, label: int, without_fold: int) -> Column:
+        counted = (F.col("fold") != without_fold) & (F.col("label") == label)
+        return F.sum(F.when(counted, F.col(name)).otherwise(0))
 
-    evidence = [
-        _evidence(texts_without(fold, 1), texts_without(fold, 0), base_rate)
-        for fold in range(_FOLDS + 1)
-    ]
+    def evidence_without(fold: int) -> Column:
+        against = _evidence(total("uses", 1, fold), total("uses", 0, fold), base_rate)
+        return F.when(total("texts", 1, fold) >= _MIN_TOXIC_TEXTS, against).otherwise(0.0)
+
+    evidence = map(evidence_without, range(_FOLDS + 1))
     strongest = (
         sample.sortWithinPartitions("fold", "label")
-        .mapInArrow(count_terms, "term string, fold int, label int, texts bigint")
+        .mapInArrow(count_terms, "term string, fold int, label int, texts bigint, uses bigint")
         .groupBy("term")
         .agg(F.array(*evidence).alias("evidence"))
         .where(F.array_max("evidence") >= EVIDENCE_TIERS[0])
@@ -140,8 +142,8 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexic
 
 
 def _evidence(toxic: Column, clean: Column, base_rate: float) -> Column:
-    """The log-likelihood ratio against chance, for a term that is mostly found in toxic texts."""
+    """The log-likelihood ratio against chance, for a term that is mostly used in toxic texts."""
     share = toxic / F.greatest(toxic + clean, F.lit(1))
     against = F.coalesce(clean * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
-    telling = (toxic >= 2) & (share >= max(_MIN_TOXIC_SHARE, base_rate))
+    telling = share >= max(_MIN_TOXIC_SHARE, base_rate)
     return F.when(telling, toxic * F.log(share / base_rate) + against).otherwise(0.0)

@@ -23,13 +23,13 @@ LABELS = "doc_id bigint, label int"
     "query, label", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")]
 )
 def test_held_out_labels_are_predicted(spark, folders, query, label):
-    scores = query(spark, folders["small"]).toPandas()
-    assert len(scores) == 1_000 and scores.score.between(0, 1).all()
-    labels = spark.read.parquet(f"{folders['small']}/labels.parquet").toPandas()
+    scores = query(spark, folders["medium"]).toPandas()
+    assert len(scores) == 10_000 and scores.score.between(0, 1).all()
+    labels = spark.read.parquet(f"{folders['medium']}/labels.parquet").toPandas()
     held_out = scores[scores.held_out].merge(labels)
     recalls = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean()
-    assert recalls.min() >= 0.8 and recalls.mean() >= 0.9
-    assert ((held_out.score - held_out[label]) ** 2).mean() < 0.03
+    assert recalls.min() >= 0.93
+    assert ((held_out.score - held_out[label]) ** 2).mean() < 0.01
 
 
 def test_held_out_labels_never_reach_training(spark):
