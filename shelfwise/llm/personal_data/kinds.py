@@ -86,7 +86,9 @@ def _is_iban(span: Column) -> Column:
 
 
 def _is_random(span: Column) -> Column:
-    return F.regexp_count(span, F.lit("[0-9][A-Za-z]|[a-z][A-Z]")) >= 4
+    # Plain hexadecimal is as often a checksum as a key, so its form says nothing.
+    changes = F.regexp_count(span, F.lit("[0-9][A-Za-z]|[a-z][A-Z]"))
+    return F.when(span.rlike("[^0-9a-f]"), changes >= 4)
 
 
 # Kinds whose check alone decides. Each is sought on its own, leftmost and without overlaps. The
