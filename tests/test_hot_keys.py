@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.model import als
+from shelfwise.model.factors import SIDES
 from shelfwise.model.least_squares import SideSolver, rating_pairs
 from shelfwise.model.scoring import predict_ratings
 from shelfwise.model.segments import segment_users
@@ -91,8 +92,8 @@ def test_an_id_split_over_blocks_gets_the_exact_solution(spark):
         assert row.squared_error == pytest.approx(((fixed @ row.features - given) ** 2).sum())
 
 
-@pytest.mark.parametrize("hot_rows", [als.HOT_ROWS, 10], ids=["MLlib", "in pieces"])
-def test_both_fits_learn_a_planted_pattern_and_repeat(spark, hot_rows, monkeypatch):
+@pytest.mark.parametrize("lane_rows", [als.LANE_ROWS, 60], ids=["whole ids", "split ids"])
+def test_the_fit_learns_a_planted_pattern_and_repeats(spark, lane_rows, monkeypatch):
     monkeypatch.setattr(als, "_ROWS_PER_GRID_CELL", 300)
     planted = [
         (u * 2**32, b, 1.0 + u % 3 * (b % 4) + u % 2 * (b % 3))
@@ -100,9 +101,10 @@ def test_both_fits_learn_a_planted_pattern_and_repeat(spark, hot_rows, monkeypat
         for b in range(40)
     ]
     train, test = sides(split_ratings(table(spark, schemas.HOLDOUT_RATINGS, planted)))
-    train = train.unionByName(table(spark, schemas.HOLDOUT_RATINGS, [(-1, -1, 5.0)] * 2000), True)
+    copies = table(spark, schemas.HOLDOUT_RATINGS, [(-1, -1, 5.0)] * 2000)
+    train = train.unionByName(copies, allowMissingColumns=True)
     first, second = (
-        als.fit_als(train, AlsSettings(rank=6, iterations=4), hot_rows) for _ in range(2)
+        als.fit_als(train, AlsSettings(rank=6, iterations=4), lane_rows) for _ in range(2)
     )
     errors = [row.prediction - row.rating for row in predict_ratings(first, test).collect()]
     assert len(errors) == test.count() and np.sqrt(np.mean(np.square(errors))) < 0.5
@@ -111,13 +113,40 @@ def test_both_fits_learn_a_planted_pattern_and_repeat(spark, hot_rows, monkeypat
         assert ours[2] == pytest.approx(again[2], abs=1e-4)
 
 
-@pytest.mark.parametrize("fit", [als.fit_als, als.fit_in_pieces])
-def test_both_implicit_fits_minimise_the_same_loss(spark, fit):
+def test_every_user_is_optimal_when_a_user_and_a_book_each_hold_a_third(spark):
+    rng = np.random.default_rng(1)
+    users, rated = (rng.integers(1, size, 3000) * (rng.random(3000) > 1 / 3) for size in (60, 40))
+    stars = 1.0 + users % 3 * (rated % 4) + rng.integers(3, size=3000)
+    train = table(spark, schemas.HOLDOUT_RATINGS, zip(users, rated, stars))
+    encoded = als._encoded(train, als._codes(train, 150))
+    assert max(encoded.groupBy(side).count().toPandas()["count"].max() for side in SIDES) < 200
+
+    model = als.fit_als(train, AlsSettings(rank=5, iterations=3), lane_rows=150)
+    books = np.array([vector for _, vector in rows(model.books)])
+    assert [user for user, _ in rows(model.users)] == list(range(60))
+    for user, vector in rows(model.users):
+        fixed, given = books[rated[users == user]], stars[users == user]
+        ours, best = (
+            np.mean((fixed @ option - given) ** 2) + 0.1 * option @ option
+            for option in (np.array(vector), best_vector(fixed, given))
+        )
+        assert ours <= 1.001 * best
+
+
+def test_a_split_best_seller_stays_everyones_implicit_favourite(spark):
+    seen = np.random.default_rng(0).random((120, 20)) < [0.95, *[0.15] * 19]
+    pairs = table(spark, schemas.HOLDOUT_RATINGS, [(*pair, 1.0) for pair in np.argwhere(seen)])
+    model = als.fit_als(pairs, AlsSettings(rank=3, iterations=3, confidence=4.0), lane_rows=40)
+    users, books = (np.array([row[1] for row in rows(side)]) for side in (model.users, model.books))
+    assert ((users @ books.T).argmax(axis=1) == 0).mean() > 0.9
+
+
+def test_the_implicit_fit_minimises_its_loss(spark):
     seen = np.random.default_rng(0).random((12, 30)) < 0.4
     pairs = table(
         spark, schemas.HOLDOUT_RATINGS, [(user, book, 1.0) for user, book in np.argwhere(seen)]
     )
-    model = fit(pairs, AlsSettings(rank=3, iterations=2, confidence=4.0))
+    model = als.fit_als(pairs, AlsSettings(rank=3, iterations=2, confidence=4.0))
     users, books = (
         np.array([vector for _, vector in rows(side)]) for side in (model.users, model.books)
     )
