@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 _SPECIAL = r"[\\^$.|?*+()\[{]"
 
-# Escapes, classes, counted repeats, flags, repeated groups and alternatives beside a group: with
-# any of these, text that stands in a pattern need not occur in what the pattern matches.
-_OPAQUE = r"(?s)[\\\[{]|\(\?|\)[?*+]|\A(?=.*\|)(?=.*\()"
+# One piece of a pattern: an escape with its argument, a simple class, a count, or a character.
+_PIECE = (
+    r"\\(?:[pPxNb]\{[^}]*+\}|[pP].|x..|u....|k<[^>]*+>|[0-9]++|.)"
+    r"|\[\^?+\]?+(?:\\.|[^\[\]\\])*+\]|\{[^}]*+\}|."
+)
+_REPEAT = r"[?*+]|\{[^}]*+\}"
+_LITERAL_PIECE = r"(?s)\A(?:\\[^a-zA-Z0-9]|[^\\^$.|?*+()\[{])\z"
+# Quoting, control escapes and the comments flag change where the pieces begin and end.
+_OPAQUE = r"\\[Qc]|\(\?[a-zA-Z-]*x"
+# Noncharacters that mark the end of a text and of an alternative.
+_GAP, _OR = "\uffff", "\ufffe"
 
 
 def ignoring_case(query: Column) -> Column:
@@ -59,11 +67,27 @@ def required_texts(query: Column) -> Column:
     """For each alternative of a valid pattern, texts that all of its matches contain.
 
     ``^the .*sea|ferr?y`` gives ``[['the ', 'sea'], ['fer', 'y']]`` and some empty texts. The
-    rule is cautious: a pattern that it cannot see through requires only the empty text.
+    rule is cautious: it skips groups, and requires nothing of a pattern that it cannot read.
     """
-    visible = F.when(query.rlike(_OPAQUE), "").otherwise(query)
-    without_optional = F.regexp_replace(visible, r"(?s).[?*]", ".")
-    return F.transform(F.split(without_optional, r"\|"), lambda part: F.split(part, _SPECIAL))
+    bare = F.regexp_replace(query, r"\A\^?\((?:\?:|(?!\?))([^()\\\[]*+)\)\$?\z", "$1")
+    pieces = F.regexp_extract_all(bare, F.lit(f"(?s)(?:{_PIECE})(?:{_REPEAT})*+"), 0)
+
+    def read(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + piece.startswith("(").cast("int")
+        addition = (
+            F.when(depth > 0, _GAP)
+            .when(piece.startswith("|"), _OR)
+            .when(piece.rlike(_LITERAL_PIECE), F.right(piece, F.lit(1)))
+            .otherwise(_GAP)
+        )
+        depth -= piece.startswith(")").cast("int")
+        return F.struct(depth.alias("depth"), F.concat(state["texts"], addition).alias("texts"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("texts"))
+    # A bracket that is a piece by itself opens a nested class.
+    unreadable = query.rlike(_OPAQUE) | F.exists(pieces, lambda piece: piece.rlike(r"\A\[[^]]*+\z"))
+    texts = F.when(unreadable, "").otherwise(F.aggregate(pieces, start, read)["texts"])
+    return F.transform(F.split(texts, _OR), lambda alternative: F.split(alternative, _GAP))
 
 
 def trigrams(text: Column) -> Column:

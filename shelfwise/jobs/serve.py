@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ratings import LIKED_FROM
 from shelfwise.operators import popularity, search, serving
 from shelfwise.operators.ranking import LIST_LENGTH
+from shelfwise.operators.title_match import trigram_counts
+from shelfwise.session import in_parallel
 from shelfwise.sources import csv_files, files
 
 _MARKER = "_BUILT"
@@ -24,11 +27,13 @@ class ServingTables:
         ratings: The prepared ratings, typed.
         book_stats: Raters and mean rating per book.
         recommendations: Each recommended pair once, with title and rater count, sorted by user.
+        trigrams: How many titles have each trigram, which guides the search.
     """
 
     ratings: DataFrame
     book_stats: DataFrame
     recommendations: DataFrame
+    trigrams: DataFrame
 
     @classmethod
     def build(
@@ -41,11 +46,15 @@ class ServingTables:
         ratings = files.write_table(ratings, folders[0])
         stats = files.write_table(popularity.item_stats(ratings), folders[1])
         served = serving.enrich_recommendations(recs, stats)
-        served = files.write_lookup_table(served, folders[2], *serving.PAIR)
+        writes = [
+            partial(files.write_lookup_table, served, folders[2], *serving.PAIR),
+            partial(files.write_table, trigram_counts(stats), folders[3]),
+        ]
+        served, trigrams = in_parallel(spark, lambda write: write(), writes)
         build = {"build": uuid.uuid4().hex}
         for folder in folders:
             files.write_note(spark, f"{folder}/{_MARKER}", build)
-        return cls(ratings, stats, served)
+        return cls(ratings, stats, served, trigrams)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ServingTables:
@@ -91,7 +100,9 @@ class ServingTables:
         searches = search.parse_searches(self._one_request(query_text=query) if single else query)
         if single and (fault := search.distinct_queries(searches, literal).first().fault):
             raise ValueError(f"The query {query!r} is {fault}")
-        return search.search(searches, self.ratings, self.book_stats, like, n, literal)
+        return search.search(
+            searches, self.ratings, self.book_stats, like, n, literal, self.trigrams
+        )
 
     def popular(self, n: int = LIST_LENGTH, min_users: int = popularity.MIN_RATERS) -> DataFrame:
         """The ``n`` most rated books, and the ``n`` best rated among those with enough raters."""

@@ -1,8 +1,12 @@
-"""Title search for a whole log of requests. Each distinct query is answered once."""
+"""Title search for a whole log of requests. Each distinct query is answered once.
+
+A query that no matcher could decide on some title is never answered in part: it is ``undecided``.
+Where a function takes ``trigrams``, those are the stored counts of the titles' trigrams.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import patterns
@@ -34,15 +38,21 @@ def distinct_queries(searches: DataFrame, literal: bool = False) -> DataFrame:
     return materialize(counted.withColumn("fault", fault))
 
 
-def match_stats(stats: DataFrame, queries: DataFrame, literal: bool = False) -> DataFrame:
-    """The statistics of the books that match each faultless query."""
-    return match_titles(stats, queries.where(F.col("fault").isNull()), literal)
+def match_stats(
+    stats: DataFrame, queries: DataFrame, literal: bool = False, trigrams: DataFrame | None = None
+) -> DataFrame:
+    """The statistics of the books that match each faultless query, or are ``undecided``."""
+    return match_titles(stats, queries.where(F.col("fault").isNull()), literal, trigrams)
+
+
+def best_known_first() -> list[Column | str]:
+    """The order of matching books: by raters, then by mean rating."""
+    return [F.desc("rated_by_users"), F.desc_nulls_last("avg_rating"), *BOOK]
 
 
 def top_matches(matches: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Each query's ``n`` matches by raters, then by mean rating. The first is its target."""
-    order = [F.desc("rated_by_users"), F.desc_nulls_last("avg_rating"), *BOOK]
-    return top_per_group(matches, ["query_text"], order, n)
+    """Each query's ``n`` best matches. The first is its target, or else shows it as undecided."""
+    return top_per_group(matches, ["query_text"], [F.desc("undecided"), *best_known_first()], n)
 
 
 def literal_matches(searches: DataFrame, stats: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -52,19 +62,26 @@ def literal_matches(searches: DataFrame, stats: DataFrame, n: int = LIST_LENGTH)
     return shown.select("query_text", "pos", *BOOK, "rated_by_users", "avg_rating", "match_count")
 
 
-def search_outcomes(searches: DataFrame, stats: DataFrame) -> DataFrame:
+def search_outcomes(
+    searches: DataFrame, stats: DataFrame, trigrams: DataFrame | None = None
+) -> DataFrame:
     """Each distinct query with its ``requests``, its ``outcome`` and its ``match_count``."""
     queries = distinct_queries(searches)
-    counted = queries.join(_match_counts(match_stats(stats, queries)), "query_text", "left")
-    count = F.nvl("match_count", F.lit(0)).alias("match_count")
-    return counted.select("query_text", "requests", _outcome("match_count"), count)
+    counts = _match_counts(match_stats(stats, queries, trigrams=trigrams))
+    count = F.when(~F.col("undecided"), F.col("match_count")).otherwise(0).alias("match_count")
+    counted = queries.join(counts, "query_text", "left")
+    return counted.select("query_text", "requests", _outcome(), count)
 
 
-def search_targets(searches: DataFrame, stats: DataFrame) -> DataFrame:
+def search_targets(
+    searches: DataFrame, stats: DataFrame, trigrams: DataFrame | None = None
+) -> DataFrame:
     """Each request with its ``outcome`` and, if it matched, its best matching book."""
     queries = distinct_queries(searches)
-    targets = queries.join(top_matches(match_stats(stats, queries), 1), "query_text", "left")
-    return lookup(searches, targets, "query_text").select("request_id", _outcome("book_id"), *BOOK)
+    best = top_matches(match_stats(stats, queries, trigrams=trigrams), 1)
+    book = [F.when(~F.col("undecided"), F.col(name)).alias(name) for name in BOOK]
+    targets = queries.join(best, "query_text", "left")
+    return lookup(searches, targets, "query_text").select("request_id", _outcome(), *book)
 
 
 def search(
@@ -74,6 +91,7 @@ def search(
     like: float = LIKED_FROM,
     n: int = LIST_LENGTH,
     literal: bool = False,
+    trigrams: DataFrame | None = None,
 ) -> DataFrame:
     """Answer each request in four sections. Blank, invalid and unmatched queries give no rows.
 
@@ -81,10 +99,14 @@ def search(
     * ``target``: the first of them.
     * ``fan``: the highest likes of the target's id, under any title that matches.
     * ``similar``: what all of those fans, not just the ones shown, also liked.
+
+    Instead of these, an ``undecided`` query gets one row in that section, with the title at fault.
     """
     queries = distinct_queries(searches, literal)
-    matches = top_matches(match_stats(stats, queries, literal), n)
-    matches = materialize(matches.withColumn("match_id", F.monotonically_increasing_id()))
+    best = top_matches(match_stats(stats, queries, literal, trigrams), n)
+    best = best.withColumn("undecided", F.max("undecided").over(Window.partitionBy("query_text")))
+    best = materialize(best.withColumn("match_id", F.monotonically_increasing_id()))
+    matches = best.where("NOT undecided")
     targets = matches.where(F.col("pos") == 1)
     audience_of, audience_books = _audiences(targets, stats, literal)
 
@@ -93,6 +115,7 @@ def search(
     likes = materialize(restrict(likes, fan_likes, "user_id"))
     fans = fan_likes.select("target_id", F.col("book_id").alias("own_book"), "user_id").distinct()
     sections = {
+        "undecided": best.where("undecided AND pos = 1"),
         "match": matches,
         "target": targets,
         "fan": lookup(audience_of, top_fans(fan_likes, "target_id", n), "target_id"),
@@ -112,7 +135,7 @@ def _audiences(targets: DataFrame, stats: DataFrame, literal: bool) -> tuple[Dat
     id of each query, and the books behind each id.
     """
     spellings = targets.select("match_id", "query_text", "book_id").join(stats, "book_id")
-    matched = keep_matching(spellings, literal).select("match_id", "query_text", *BOOK)
+    matched = keep_matching(spellings, "match_id", *BOOK, literal=literal)
     twins = equal_sets(matched, "match_id", *BOOK).withColumnRenamed("twin", "target_id")
     linked = materialize(matched.join(twins, "match_id"))
     books = linked.where(F.col("match_id") == F.col("target_id")).select("target_id", *BOOK)
@@ -120,9 +143,12 @@ def _audiences(targets: DataFrame, stats: DataFrame, literal: bool) -> tuple[Dat
 
 
 def _match_counts(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("query_text").agg(F.count("*").alias("match_count"))
+    return matches.groupBy("query_text").agg(
+        F.count("*").alias("match_count"), F.max("undecided").alias("undecided")
+    )
 
 
-def _outcome(found: str) -> Column:
-    result = F.when(F.col(found).isNull(), "no_match").otherwise("matched")
+def _outcome() -> Column:
+    undecided = F.col("undecided")
+    result = F.when(undecided, "undecided").when(~undecided, "matched").otherwise("no_match")
     return F.coalesce("fault", result).alias("outcome")

@@ -2,47 +2,90 @@
 
 Each query is filed under the rarest run of three characters that its matches must contain, so
 it meets only the titles with that trigram, through an ordinary join. A query that requires no
-trigram, such as ``^a.c$``, is filed under the empty text, which every title has.
+trigram, such as ``^a.c$``, has to meet every title, and does so in many separate tiles.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import patterns
 from shelfwise.functions.text import fold_case
-from shelfwise.operators.joins import lookup
-from shelfwise.sources.scratch import materialize
+from shelfwise.kernels.long_matches import match_long_texts
+from shelfwise.operators.joins import lane_of, lookup
+from shelfwise.sources.scratch import materialize, materialize_measured
 
+_TILES = 256
 
-def keep_matching(rows: DataFrame, literal: bool = False, known: Column | None = None) -> DataFrame:
-    """The rows whose ``title`` matches their valid ``query_text``, or is ``known`` to."""
-    query = patterns.quote(F.col("query_text")) if literal else F.col("query_text")
+
+def trigram_counts(books: DataFrame) -> DataFrame:
+    """Each ``gram`` with the ``count`` of titles that have it; worth storing for many searches."""
+    grams = patterns.trigrams(fold_case(F.col("title")))
+    return books.select(F.explode(grams).alias("gram")).groupBy("gram").count()
+
+
+def keep_matching(
+    rows: DataFrame, *columns: str, literal: bool = False, known: Column | None = None
+) -> DataFrame:
+    """Some columns of the rows whose ``title`` matches their valid ``query_text``, stored.
+
+    A title that overflows Java's stack goes to a second matcher. If that cannot decide either, the
+    row stays, marked as ``undecided``. Rows that are ``known`` to match are not tried.
+    """
+    title, query = F.col("title"), F.col("query_text")
+    query = patterns.quote(query) if literal else query
     known, risky = F.lit(False) if known is None else known, patterns.repeats_group(query)
-    # Two filters, so that the slow, guarded one sees only what the fast one lets through.
-    rows = rows.where(known | risky | F.regexp_like("title", patterns.ignoring_case(query)))
-    return rows.where(known | ~risky | patterns.guarded_match(F.col("title"), query))
+    # Two steps, so that the slow, guarded one sees only what the fast one lets through.
+    rows = rows.where(known | risky | F.regexp_like(title, patterns.ignoring_case(query)))
+    verdict = F.explode(F.array(known | ~risky | patterns.guarded_match(title, query)))
+    kept = ["query_text", *columns]
+
+    def unless_refuted(tried: DataFrame) -> DataFrame:
+        undecided = F.col("matches").isNull().alias("undecided")
+        return tried.where("matches IS NOT FALSE").select(*kept, undecided)
+
+    found, overflows = materialize_measured(
+        unless_refuted(rows.select(*kept, verdict.alias("matches"))), rows=F.count_if("undecided")
+    )
+    if not overflows["rows"]:
+        return found
+
+    @F.arrow_udf("boolean")
+    def match_again(titles: pa.Array, queries: pa.Array) -> pa.Array:
+        return match_long_texts(titles, queries)
 
+    retried = materialize(found.where("undecided").withColumn("matches", match_again(title, query)))
+    return found.where("NOT undecided").union(unless_refuted(retried))
 
-def match_titles(books: DataFrame, queries: DataFrame, literal: bool = False) -> DataFrame:
-    """The rows of ``books`` whose ``title`` matches, once for each ``query_text`` that it matches.
+
+def match_titles(
+    books: DataFrame, queries: DataFrame, literal: bool = False, trigrams: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``books``, once for each ``query_text`` that they match; see :func:`keep_matching`.
 
     Args:
         books: Read twice, so best a stored table.
         queries: Distinct ``query_text`` values; valid regular expressions unless ``literal``.
+        trigrams: The books' :func:`trigram_counts`, if they are stored.
     """
-    titles = books.withColumn("folded", fold_case(F.col("title")))
-    grams = patterns.trigrams(F.col("folded"))
-    frequency = titles.select(F.explode(grams).alias("gram")).groupBy("gram").count()
+    frequency = trigram_counts(books) if trigrams is None else trigrams
     filed = materialize(_file_queries(queries, frequency, literal))
-    meetings = titles.withColumn("gram", F.explode(F.array_append(grams, ""))).join(filed, "gram")
+    titles = books.withColumn("folded", fold_case(F.col("title")))
+    keys = F.array_append(patterns.trigrams(F.col("folded")), _tile(lane_of(_TILES, *books.columns)))
+    meetings = titles.withColumn("gram", F.explode(keys)).join(filed, "gram")
 
     # Alternatives file a query several times. Only its first trigram in a title counts.
     is_first = F.col("earlier").isNull() | ~F.regexp_like("folded", F.col("earlier"))
     plain = F.col("plain")
     possible = meetings.where(is_first & (plain.isNull() | F.contains("folded", plain)))
-    return keep_matching(possible, known=plain.isNotNull()).select("query_text", *books.columns)
+    return keep_matching(possible, *books.columns, known=plain.isNotNull())
+
+
+def _tile(number: Column) -> Column:
+    """A join key that no trigram equals."""
+    return F.concat(F.lit("tile"), number)
 
 
 def _file_queries(queries: DataFrame, frequency: DataFrame, literal: bool) -> DataFrame:
@@ -61,9 +104,11 @@ def _file_queries(queries: DataFrame, frequency: DataFrame, literal: bool) -> Da
         .agg(F.sort_array(F.collect_set("gram")).alias("grams"))
     )
     earlier = F.array_join(F.transform(F.slice("grams", 1, F.col("place")), patterns.quote), "|")
+    every_tile = F.transform(F.sequence(F.lit(0), F.lit(_TILES - 1)), _tile)
+    keys = F.when(F.col("gram") == "", every_tile).otherwise(F.array("gram"))
     return chosen.select("*", F.posexplode("grams").alias("place", "gram")).select(
         query,
-        "gram",
+        F.explode(keys).alias("gram"),
         F.when(F.col("place") > 0, earlier).alias("earlier"),
         F.when(F.lit(literal) | patterns.is_plain(query), fold_case(query)).alias("plain"),
     )

@@ -2,10 +2,15 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.kernels.long_matches import match_long_texts
+from shelfwise.operators import search, title_match
+from shelfwise.operators.popularity import item_stats
 from shelfwise.operators.search import distinct_queries, match_stats
+from shelfwise.sources import schemas
 from tests.support import rows, table
 
 
@@ -27,6 +32,7 @@ def test_random_patterns(spark, literal):
         "(?-i)",
         "(?!a)",
         "\n",
+        *(r"\(", r"\.", r"\x61", r"\pL", r"\1", "[]a]", "[^]|]", "[a[b]]", "[(]", "(?x)", "(?:"),
     ]
     titles = {"".join(rng.choices(letters * 4 + syntax, k=rng.randint(0, 14))) for _ in range(250)}
     texts = {"".join(rng.choices(letters * 3 + syntax, k=rng.randint(1, 6))) for _ in range(2500)}
@@ -41,7 +47,7 @@ def test_random_patterns(spark, literal):
     pattern = F.format_string(r"(?iu)\Q%s" if literal else "(?iu)%s", "query_text")
     expected = rows(every_pair.where(F.regexp_like("title", pattern)), "query_text", "title")
     assert len(expected) > 3000
-    assert rows(match_stats(books, queries, literal)) == expected
+    assert rows(match_stats(books, queries, literal), "query_text", "title") == expected
 
 
 def test_validity_follows_java_syntax(spark):
@@ -57,9 +63,42 @@ def test_validity_follows_java_syntax(spark):
     assert dict(rows(distinct_queries(searches), "query_text", "fault")) == faults
 
 
-def test_a_pattern_that_overflows_the_stack_stops_nothing(spark):
-    long = "ab" * 200_000
-    books = table(spark, "title string", [("abab",), (long,)])
-    queries = distinct_queries(table(spark, "query_text string", [(r"^(.|\n)*$",), ("bab",)]))
-    found = rows(match_stats(books, queries), "query_text", F.length("title"))
-    assert found == [(r"^(.|\n)*$", 4), ("bab", 4), ("bab", len(long))]
+def test_patterns_with_classes_and_escapes_are_filed_under_real_trigrams(spark):
+    books = table(spark, "title string", [("book",), ("grey (ii",), ("sea",)])
+    filed = {"book [1-3]": "ok ", r"Grey \(II\)": "ii)", "(a|b)+ sea{2}": " se", "^(sea)$": "sea"}
+    queries = table(spark, "query_text string", [(text,) for text in filed])
+    found = title_match._file_queries(queries, title_match.trigram_counts(books), literal=False)
+    assert rows(found, "query_text", "gram") == sorted(filed.items())
+
+
+def test_a_title_too_long_for_the_stack_still_matches_or_fails_visibly(spark):
+    ratings = table(spark, schemas.BOOK_RATINGS, [(1, 1, 9.0, "ab" * 200_000), (1, 2, 8.0, "abab")])
+    texts = [r"^(.|\n)*$", r"^(\w|\s)+c?[0-9]", r"^(\p{javaLowerCase}|\n)*$"]
+    searches = table(spark, "request_id long, query_text string", enumerate(texts))
+    stats = item_stats(ratings)
+    outcomes = rows(search.search_outcomes(searches, stats), "outcome", "match_count")
+    assert outcomes == [("matched", 2), ("no_match", 0), ("undecided", 0)]
+    targets = rows(search.search_targets(searches, stats), "request_id", "outcome", "book_id")
+    assert targets == [(0, "matched", 1), (1, "no_match", None), (2, "undecided", None)]
+    assert rows(search.search(searches, ratings, stats), "request_id", "section", "book_id") == [
+        (0, "fan", None),
+        (0, "match", 1),
+        (0, "match", 2),
+        (0, "similar", 2),
+        (0, "target", 1),
+        (2, "undecided", 1),
+    ]
+
+
+def test_the_second_matcher_agrees_with_java(spark):
+    # Titles and patterns are random strings, made up for the test.
+    rng = random.Random(2)
+    pieces = [*"aÉ1 .$^|", *(rf"\{sign}" for sign in "wWdsShzZ."), r"[\w.]", "[^a$]", r"\Q.\E"]
+    pieces += ["(a|.)*", r"(\w|\s)+", r"\x{e9}", "[a-z&&[^b]]", "(?-i)"]
+    cases = [
+        ("".join(rng.choices("aAbé1٣ .\n\xa0", k=rng.randrange(5))), "".join(rng.choices(pieces, k=3)))
+        for _ in range(4000)
+    ]
+    pairs = table(spark, "title string, query string", cases)
+    tried = pairs.selectExpr("*", "regexp_like(title, '(?iu)' || query) AS java").toArrow()
+    assert pa.chunked_array([match_long_texts(tried["title"], tried["query"])]) == tried["java"]
