@@ -39,4 +39,6 @@ def min_hashes(
         starts = sizes.cumsum() - sizes
         least = [np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers]
         signatures = (np.stack(least, axis=1) >> 32).astype(np.int32)
-        yield pa.record_batch({"user_id": batch["user_id"], "signature": to_lists(signatures)})
+        yield pa.record_batch(
+            {"user_id": batch["user_id"], "size": sizes, "signature": to_lists(signatures)}
+        )

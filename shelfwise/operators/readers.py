@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.kernels.linking import min_hashes
-from shelfwise.operators.joins import every_lane, lane_of, lanes_for, lookup, restrict, stack
-from shelfwise.operators.ranking import with_rank
+from shelfwise.operators.joins import every_lane, lane_of, lanes_for, lookup
 from shelfwise.operators.serving import PAIR
 from shelfwise.operators.sets import equal_sets
 from shelfwise.operators.splits import SEED
-from shelfwise.sources.scratch import materialize, materialize_measured
+from shelfwise.sources.scratch import materialize
 
 _BOOKS_PER_LANE = 10_000
 
@@ -25,19 +24,19 @@ def similar_readers(
     min_jaccard: float = 0.5,
     recall: float = 0.98,
     band_width: int = 5,
-    max_bucket: int = 200,
+    lane_size: int = 200,
 ) -> DataFrame:
     """Pairs ``user_a`` < ``user_b`` whose shelves overlap by at least ``min_jaccard``.
 
     A shelf is a user's distinct rated books. Equal shelves are merged first and always found.
-    The others are paired by MinHash banding (Broder, 1997) and then checked against the full
-    shelves, so ``shared_books`` and ``jaccard`` are exact, but a pair can be missed.
+    The others are paired by MinHash banding (Broder, 1997). Pairs whose sizes and signatures allow
+    it are checked against the full shelves, so ``shared_books`` and ``jaccard`` are exact, but a
+    pair can be missed.
 
     Args:
         recall: The chance of finding a pair right at the threshold. Closer pairs do better.
         band_width: Hashes per band. More of them make false candidates rarer, but need more bands.
-        max_bucket: Best sellers can crowd a bucket with users who are not alike. Those in a bucket
-            larger than this meet through their rarest books instead, which misses no pair.
+        lane_size: A bucket with more users is spread over several tasks. It changes no result.
     """
     rated = materialize(ratings.select(*PAIR).distinct())
     readers = materialize(equal_sets(rated, "user_id", "book_id").where(F.col("size") >= min_books))
@@ -46,12 +45,8 @@ def similar_readers(
 
     miss = 1 - min_jaccard**band_width
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
-    members, largest = _shared_buckets(_band_buckets(shelves, bands, band_width))
-    if largest > max_bucket:
-        crowded = restrict(shelves, members.where(F.col("count") > max_bucket), "user_id")
-        by_rare_books, _ = _shared_buckets(_rare_book_buckets(materialize(crowded), min_jaccard))
-        members = stack(members.where(F.col("count") <= max_bucket), by_rare_books)
-    candidates = _bucket_mates(members, max_bucket)
+    signed = materialize(_signatures(shelves, bands, band_width))
+    candidates = _plausible_pairs(signed, bands * band_width, min_jaccard, lane_size)
     close = _overlaps(candidates, shelves).where(F.col("jaccard") >= min_jaccard)
     equal = leaders.select("user_id", "user_id", "size", F.lit(1.0))
 
@@ -67,15 +62,15 @@ def similar_readers(
     )
 
 
-def _band_buckets(shelves: DataFrame, bands: int, band_width: int) -> DataFrame:
-    """A row per user and band, with the hash of that part of the user's signature."""
+def _signatures(shelves: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """Per user, the shelf's ``size``, its ``buckets``, and the last ``bits`` of its min-hashes."""
     lane = lane_of(lanes_for(F.col("size"), _BOOKS_PER_LANE), "book_id")
     pieces = shelves.groupBy("user_id", lane).agg(
         F.collect_list(F.xxhash64("book_id")).alias("hashes")
     )
     signed = pieces.mapInArrow(
         partial(min_hashes, count=bands * band_width, seed=SEED),
-        "user_id bigint, signature array<int>",
+        "user_id bigint, size int, signature array<int>",
     )
     parts = F.col("parts")
     merged = F.aggregate(
@@ -87,37 +82,51 @@ def _band_buckets(shelves: DataFrame, bands: int, band_width: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda band: F.xxhash64(band, F.slice("signature", band * band_width + 1, band_width)),
     )
+    bits = F.transform(
+        F.sequence(F.lit(1), F.size("signature"), F.lit(64)),
+        lambda start: F.aggregate(
+            F.slice("signature", start, 64),
+            F.lit(0).cast("bigint"),
+            lambda word, value: F.shiftleft(word, 1).bitwiseOR(value.bitwiseAND(1)),
+        ),
+    )
     return (
         signed.groupBy("user_id")
-        .agg(F.collect_list("signature").alias("parts"))
-        .select("user_id", merged.alias("signature"))
-        .select("user_id", F.explode(keys).alias("bucket"))
+        .agg(F.collect_list("signature").alias("parts"), F.sum("size").alias("size"))
+        .select("user_id", "size", merged.alias("signature"))
+        .select("user_id", "size", keys.alias("buckets"), bits.alias("bits"))
     )
 
 
-def _rare_book_buckets(shelves: DataFrame, min_jaccard: float) -> DataFrame:
-    """Prefix filtering (Chaudhuri et al., 2006): close shelves share one of their rarest books."""
-    counted = lookup(shelves, shelves.groupBy("book_id").count(), "book_id")
-    ranked = with_rank(counted, ["user_id"], ["count", "book_id"])
-    rarest = ranked.where(F.col("pos") <= F.col("size") - F.floor(min_jaccard * F.col("size")) + 1)
-    return rarest.select("user_id", F.col("book_id").alias("bucket"))
-
-
-def _shared_buckets(buckets: DataFrame) -> tuple[DataFrame, int]:
-    """The rows of buckets with several users, with that ``count``; and the largest count."""
-    buckets = materialize(buckets)
-    shared = lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket")
-    members, found = materialize_measured(shared, largest=F.max("count"))
-    return members, found["largest"] or 0
-
+def _plausible_pairs(
+    signed: DataFrame, hashes: int, min_jaccard: float, lane_size: int
+) -> DataFrame:
+    """Distinct bucket mates ``a`` < ``b``, unless their sizes or their bits show them unlike.
 
-def _bucket_mates(members: DataFrame, lane_size: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` that share a bucket. A large bucket is salted."""
+    That test is part of the join, so the users whom best sellers crowd into a bucket give no rows.
+    """
+    seats = signed.select("user_id", F.explode("buckets").alias("bucket"))
+    shared = lookup(seats, seats.groupBy("bucket").count().where("count > 1"), "bucket")
+    members = materialize(shared.join(signed.drop("buckets"), "user_id"))
     lanes = lanes_for(F.col("count"), lane_size)
-    left = members.select("bucket", lane_of(lanes, "user_id"), "user_id")
-    right = members.select("bucket", every_lane(lanes), "user_id")
-    left, right = left.toDF("bucket", "lane", "a"), right.toDF("bucket", "lane", "b")
-    return left.join(right, ["bucket", "lane"]).where("a < b").select("a", "b").distinct()
+    left, right = (
+        members.select("bucket", lane.alias("lane"), F.struct("user_id", "size", "bits").alias(side))
+        for side, lane in (("a", lane_of(lanes, "user_id")), ("b", every_lane(lanes)))
+    )
+    sizes = F.col("a.size"), F.col("b.size")
+    differing = sum(
+        F.bit_count(F.col("a.bits")[word].bitwiseXOR(F.col("b.bits")[word]))
+        for word in range(math.ceil(hashes / 64))
+    )
+    # A bit differs with half the chance of its hash. Three deviations lose one pair in 700.
+    chance = (1 - min_jaccard) / 2
+    plausible = (
+        (F.col("a.user_id") < F.col("b.user_id"))
+        & (F.least(*sizes) >= min_jaccard * F.greatest(*sizes))
+        & (differing <= hashes * chance + 3 * math.sqrt(hashes * chance * (1 - chance)))
+    )
+    pairs = left.join(right, ["bucket", "lane"]).where(plausible)
+    return pairs.select("a.user_id", "b.user_id").toDF("a", "b").distinct()
 
 
 def _overlaps(candidates: DataFrame, shelves: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from shelfwise.operators.co_likes import approx_similar_items, explain, similar_items
-from shelfwise.operators.co_occurrence import Limits
+from shelfwise.operators.co_likes import approx_similar_items, explain, fans_of, similar_items
+from shelfwise.operators.co_occurrence import LikeIndex, Limits
 from shelfwise.operators.readers import similar_readers
 from shelfwise.sources import schemas
 from tests.brute_force import also_liked
@@ -81,8 +82,28 @@ def test_short_baskets_nominate_well_and_counts_stay_exact(spark, likes):
     assert sum(row.approx_shared_fans for row in found) >= 0.95 * best
 
 
-@pytest.mark.parametrize("max_bucket", [2, 200])
-def test_duplicate_accounts_are_found(spark, max_bucket):
+def test_niche_books_of_busy_users_are_nominated_too(spark):
+    rng, liked = np.random.default_rng(0), np.zeros((600, 3000), np.float32)
+    for user, shelf in enumerate(liked):
+        shelf[rng.choice(1000, 300, replace=False)] = 1
+        shelf[1000 + user // 30 * 100 :][:100] = 1
+    ratings = table(spark, "user_id long, book_id long", np.argwhere(liked))
+    found = approx_similar_items(ratings).toPandas()
+    shared = liked.T @ liked * (1 - np.eye(3000))
+    assert found.target_id.nunique() == 3000
+    assert (found.approx_shared_fans == shared[found.target_id, found.book_id]).all()
+    assert found.approx_shared_fans.sum() >= 0.97 * np.sort(shared)[:, -10:].sum()
+
+
+def test_forty_alike_busy_accounts_are_all_giants(spark, likes):
+    busy = [(user, book, 8.0 + book % 3, "A") for user in range(200, 240) for book in range(150)]
+    ratings, limits = table(spark, schemas.BOOK_RATINGS, likes + busy), Limits(giant=1.5)
+    assert LikeIndex(fans_of(ratings), limits)._baskets.where("user_id >= 200").isEmpty()
+    assert rows(similar_items(ratings, n=4, limits=limits)) == also_liked(likes + busy, 4)
+
+
+@pytest.mark.parametrize("lane_size", [2, 200])
+def test_duplicate_accounts_are_found(spark, lane_size):
     rng = random.Random(5)
     shelves = [set(rng.sample(range(400), 30)) for _ in range(40)]
     shelves += [shelves[0]] * 5 + [set(range(19))] * 2 + [
@@ -95,13 +116,8 @@ def test_duplicate_accounts_are_found(spark, max_bucket):
         for (a, first), (b, second) in itertools.combinations(enumerate(shelves), 2)
         if len(first) >= 20 and 2 * len(first & second) >= len(first | second)
     }
-    found = Counter(
-        rows(
-            similar_readers(
-                table(spark, "user_id long, book_id long", rated), max_bucket=max_bucket
-            )
-        )
-    )
+    ratings = table(spark, "user_id long, book_id long", rated)
+    found = Counter(rows(similar_readers(ratings, lane_size=lane_size)))
     assert set(found) <= expected and max(found.values()) == 1
     assert len(found) >= 0.97 * len(expected)
     assert {pair for pair in expected if pair[3] == 1 or pair[2] > 1000} <= set(found)
