@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import fold_case
 
 # Subtitles that describe the printing or the genre, not the content.
-_EDITION_NOTE = (
-    r"\A(novel|novella|memoir|stories|poems|reissue|reprint|large print|paperback|hardcover"
-    r"|(un)?abridged|illustrated|(.* )?edition)\z"
+EDITION_NOTE = (
+    r"\A((the|an?) )?(novel|novella|memoir|stories|poems|reissue|reprint|large print|paperback"
+    r"|hardcover|(un)?abridged|illustrated|(.* )?edition)\z"
+    r"|\Aan? (\S+ ){0,3}(novel|novella|memoir|mystery|thriller|romance|story|tale|fable|saga"
+    r"|fantasy|adventure|biography|history|play)( (of|in|from|about|for) .*)?\z"
 )
 _VOLUME = r"\b(?:book|vol|volume|part|no)\b\.? ?([0-9]+)"
 _BRACKETED_VOLUME = rf"[(\[][^()\[\]]*?{_VOLUME}[^()\[\]]*[)\]]"
@@ -38,13 +40,11 @@ def title_parts(title: Column) -> Column:
     text = F.regexp_replace(_simplified(title), _BRACKETED_VOLUME, ":vol $1:")
     text = F.regexp_replace(text, _BRACKETED, " ")
     text = F.regexp_replace(text, _VOLUME, "vol $1")
-    parts = F.transform(
-        F.split(text, _SUBTITLE_BREAK),
-        lambda part: F.regexp_replace(_words(part), r"\A(the|an?) ", ""),
-    )
-    return F.filter(
-        parts, lambda part, place: (part != "") & ((place == 0) | ~part.rlike(_EDITION_NOTE))
+    parts = F.filter(
+        F.transform(F.split(text, _SUBTITLE_BREAK), _words),
+        lambda part, place: (part != "") & ((place == 0) | ~part.rlike(EDITION_NOTE)),
     )
+    return F.transform(parts, lambda part: F.regexp_replace(part, r"\A(the|an?) ", ""))
 
 
 def author_name(author: Column) -> Column:
@@ -53,19 +53,23 @@ def author_name(author: Column) -> Column:
     return F.nullif(_words(F.regexp_replace(in_order, r"\b(jr|sr|dr|phd)\b", "")), F.lit(""))
 
 
-def name_variants(name: Column) -> Column:
-    """Keys of which two spellings of a name share one.
+def surname_variants(name: Column) -> Column:
+    """Keys of which two names share one if they have the same initial and nearly one surname."""
+    surnames = word_variants(F.substring_index(name, " ", -1))
+    return F.transform(surnames, lambda surname: F.xxhash64(name.substr(1, 1), surname))
 
-    A key is the first initial and the surname, whole or less one letter. Short surnames stay whole.
-    """
-    surname = F.substring_index(name, " ", -1)
-    length = F.length(surname)
-    gaps = F.sequence(F.when(length.between(5, 40), 1).otherwise(length + 1), length + 1)
-    return F.array_distinct(
-        F.transform(
-            gaps, lambda gap: F.concat(name.substr(1, 1), F.overlay(surname, F.lit(""), gap, 1))
-        )
-    )
+
+def given_name(name: Column) -> Column:
+    """The first word of a name, or null if that is only an initial or already the surname."""
+    return F.nullif(F.regexp_extract(name, r"\A([^ ]{2,}) ", 1), F.lit(""))
+
+
+def word_variants(word: Column) -> Column:
+    """Hashes of a word, whole and less each one letter. A short word only stays whole."""
+    length = F.length(word)
+    gaps = F.sequence(F.when(length >= 5, 1).otherwise(length + 1), length + 1)
+    shortened = F.transform(gaps, lambda gap: F.xxhash64(F.overlay(word, F.lit(""), gap, 1)))
+    return F.array_distinct(shortened)
 
 
 def _simplified(text: Column) -> Column:

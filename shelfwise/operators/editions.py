@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bibliography import author_name, name_variants, title_parts
+from shelfwise.functions.bibliography import (
+    author_name,
+    given_name,
+    surname_variants,
+    title_parts,
+    word_variants,
+)
 from shelfwise.functions.parsing import is_present
-from shelfwise.functions.text import title_key
 from shelfwise.operators.cleaning import clean_catalog
 from shelfwise.operators.graph import connected_components
 from shelfwise.operators.joins import lookup
@@ -23,9 +30,10 @@ def match_editions(books: DataFrame) -> DataFrame:
 
     Editions have the same main title, the same author and the same subtitle, where
 
-    * titles are compared without case, accents, punctuation and notes like "(Reissue)";
+    * titles are compared without case, accents, punctuation, notes like "(Reissue)" and
+      genres like "A Novel of the Sea";
     * an author's name may be reversed, reduced to an initial, or one letter off;
-    * a missing author or subtitle is taken to be the one that the other editions agree on.
+    * a missing author, given name or subtitle is the one that the other editions agree on.
 
     So "Tide: Ebb" and "Tide: Flood" stay apart even beside a bare "Tide". Rows meet only through
     equal keys; no two titles are ever compared.
@@ -34,22 +42,19 @@ def match_editions(books: DataFrame) -> DataFrame:
     line = F.min(F.struct("title", author.isNull(), author.alias("author"))).alias("line")
     lines = clean_catalog(books).groupBy("isbn").agg(line)
     listed = lines.select("isbn", "line.title", "line.author")
-    parts = F.col("parts")
-    subtitle = F.array_join(F.slice(parts, 2, F.size(parts)), ":")
     editions = materialize(
         listed.withColumn("parts", title_parts(F.col("title"))).select(
             *listed.columns,
-            F.coalesce(F.get(parts, 0), "title").alias("stem"),
-            F.nullif(subtitle, F.lit("")).alias("subtitle"),
+            *_stem_and_subtitle(),
             author_name(F.col("author")).alias("name"),
         )
     )
-    editions = materialize(lookup(editions, _writers(editions), ["stem", "name"], "left"))
-    editions = _fill_if_agreed(editions, "writer", ["stem"]).fillna({"writer": _ANONYMOUS})
-    editions = _fill_if_agreed(editions, "subtitle", ["stem", "writer"]).fillna({"subtitle": ""})
-    editions = materialize(editions)
+    editions = _identify(editions, "name", surname_variants, ["stem"], "family")
+    editions = editions.withColumn("given", given_name(F.col("name")))
+    editions = _identify(editions, "given", word_variants, ["stem", "family"], "writer")
+    work = ["stem", "family", "writer", "subtitle"]
+    editions = materialize(_fill_if_agreed(editions, "subtitle", work[:-1]).fillna({"subtitle": ""}))
 
-    work = ["stem", "writer", "subtitle"]
     works = editions.groupBy(*work).agg(
         F.min("isbn").alias("work_id"), F.count("*").alias("editions")
     )
@@ -66,13 +71,16 @@ def work_stats(works: DataFrame, clean: DataFrame) -> DataFrame:
 def main_editions(books: DataFrame, stats: DataFrame) -> DataFrame:
     """Each titled id and each id in ``books`` with its ``main_id``, if it has one.
 
-    Ids are editions of one work if their least titles have the same key. The main edition is the
-    one in ``books`` with the most raters. An id without a title is a work of its own.
+    Ids are editions of one work if their least titles are, by the rules of :func:`match_editions`.
+    The main edition is the one in ``books`` with the most raters. An id without a title, or with
+    one that has no letter or digit, is a work of its own.
     """
     least = F.min(F.struct("title", "rated_by_users")).alias("least")
-    key = F.nullif(title_key(F.col("least.title")), F.lit("")).alias("key")
-    keyed = stats.groupBy("book_id").agg(least).select("book_id", key, "least.rated_by_users")
-    keyed = materialize(keyed).dropna()
+    titles = stats.groupBy("book_id").agg(least).select("book_id", "least.*")
+    parted = titles.withColumn("parts", title_parts(F.col("title"))).where("size(parts) > 0")
+    keyed = materialize(parted.select("book_id", "rated_by_users", *_stem_and_subtitle()))
+    keyed = _fill_if_agreed(keyed, "subtitle", ["stem"])
+    keyed = materialize(keyed.withColumn("key", F.concat_ws(":", "stem", "subtitle")))
     order = [F.desc("rated_by_users"), "book_id"]
     mains = top_per_group(keyed.join(books, "book_id", "left_semi"), ["key"], order, 1)
     linked = lookup(keyed, mains.select("key", F.col("book_id").alias("main_id")), "key")
@@ -80,17 +88,28 @@ def main_editions(books: DataFrame, stats: DataFrame) -> DataFrame:
     return linked.select("book_id", "main_id").union(alone.select("book_id", "book_id"))
 
 
-def _writers(editions: DataFrame) -> DataFrame:
-    """A ``writer`` number per main title and name, the same for all spellings of the name."""
-    names = editions.select("stem", "name").dropna().distinct()
-    names = materialize(names.withColumn("node", F.monotonically_increasing_id()))
-    keyed = names.select("node", "stem", F.explode(name_variants(F.col("name"))).alias("variant"))
-    hubs = keyed.groupBy("stem", "variant").agg(
-        F.min("node").alias("other"), F.count("*").alias("names")
-    )
-    edges = lookup(keyed, hubs.where(F.col("names") > 1), ["stem", "variant"])
-    linked = names.join(connected_components(edges), "node", "left")
-    return linked.select("stem", "name", F.coalesce("component", "node").alias("writer"))
+def _stem_and_subtitle() -> tuple[Column, Column]:
+    parts = F.col("parts")
+    subtitle = F.nullif(F.array_join(F.slice(parts, 2, F.size(parts)), ":"), F.lit(""))
+    return F.coalesce(F.get(parts, 0), "title").alias("stem"), subtitle.alias("subtitle")
+
+
+def _identify(
+    rows: DataFrame, spelling: str, variants: Callable[[Column], Column], by: list[str], name: str
+) -> DataFrame:
+    """Add a number that is the same for a group's spellings that shared variants chain together.
+
+    A row without a spelling gets the number that the others agree on, if they do.
+    """
+    spellings = rows.select(*by, spelling).dropna().distinct()
+    spellings = materialize(spellings.withColumn("node", F.monotonically_increasing_id()))
+    keyed = spellings.select("node", *by, F.explode(variants(F.col(spelling))).alias("variant"))
+    hubs = keyed.groupBy(*by, "variant").agg(F.min("node").alias("other"), F.count("*").alias("n"))
+    edges = lookup(keyed, hubs.where("n > 1"), [*by, "variant"])
+    linked = spellings.join(connected_components(edges), "node", "left")
+    numbers = linked.select(*by, spelling, F.coalesce("component", "node").alias(name))
+    numbered = materialize(lookup(rows, numbers, [*by, spelling], "left"))
+    return _fill_if_agreed(numbered, name, by).fillna({name: _ANONYMOUS})
 
 
 def _fill_if_agreed(rows: DataFrame, column: str, by: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of :mod:`shelfwise.plans.scoring` in DuckDB SQL."""
 
+from shelfwise.functions.bibliography import EDITION_NOTE
 from shelfwise.plans.shared_sql import (
     ASKED,
     DOT,
@@ -10,7 +11,6 @@ from shelfwise.plans.shared_sql import (
     SERVED,
     STATS,
     TEST,
-    TITLE_KEY,
 )
 
 PREDICT_RATINGS = f"""
@@ -38,12 +38,32 @@ lists AS (
 SELECT user_id, pos, book_id, score, title FROM lists LEFT JOIN titles USING (book_id)
 """
 
-RECOMMEND_UNREAD_WORKS = f"""
+_VOLUME = r"\b(?:book|vol|volume|part|no)\b\.? ?([0-9]+)"
+RECOMMEND_UNREAD_WORKS = rf"""
 WITH {SCORES}, {STATS},
+parted AS (
+  SELECT book_id, strip_accents(lower(upper(title)))
+    .regexp_replace('&(\pL)(acute|grave|circ|uml|tilde|cedil|ring|slash);', '\1', 'g')
+    .replace('&amp;', ' and ').regexp_replace('&#?\w+;|[''’]', '', 'g').replace('&', ' and ')
+    .regexp_replace('[(\[][^()\[\]]*?{_VOLUME}[^()\[\]]*[)\]]', ':vol \1:', 'g')
+    .regexp_replace('\([^()]*\)|\[[^\[\]]*\]', ' ', 'g').regexp_replace('{_VOLUME}', 'vol \1', 'g')
+    .regexp_split_to_array('[:;]|\s[/\p{{Pd}}]+\s')
+    .list_transform(lambda part: trim(regexp_replace(part, '[^\pL\pM\pN]+', ' ', 'g')))
+    .list_filter(lambda part, n: part <> '' AND (n = 1 OR NOT regexp_matches(part, '{EDITION_NOTE}')))
+    .list_transform(lambda part: regexp_replace(part, '^(the|an?) ', '')) AS parts,
+    parts[1] AS stem, nullif(array_to_string(parts[2:], ':'), '') AS subtitle
+  FROM titles
+),
+keyed AS (
+  SELECT book_id, stem || ':' || coalesce(
+    subtitle, CASE WHEN count(DISTINCT subtitle) OVER same = 1 THEN min(subtitle) OVER same END, ''
+  ) AS key
+  FROM parted WINDOW same AS (PARTITION BY stem)
+),
 works AS (
   SELECT book_id, title, rated_by_users, features IS NOT NULL AS known,
-    coalesce('title ' || nullif({TITLE_KEY}, ''), 'id ' || book_id) AS work
-  FROM titles FULL JOIN book_factors USING (book_id)
+    coalesce('title ' || key, 'id ' || book_id) AS work
+  FROM titles JOIN keyed USING (book_id) FULL JOIN book_factors USING (book_id)
 ),
 mains AS (
   SELECT * FROM works WHERE known

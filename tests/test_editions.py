@@ -2,8 +2,12 @@
 
 from collections import defaultdict
 
-from shelfwise.operators.editions import match_editions
-from tests.support import table
+from shelfwise.model.factors import FactorModel
+from shelfwise.model.scoring import recommend_new_works
+from shelfwise.operators.editions import main_editions, match_editions, work_stats
+from shelfwise.operators.popularity import item_stats
+from shelfwise.sources import schemas
+from tests.support import rows, table
 
 WORKS = [
     [
@@ -30,6 +34,15 @@ WORKS = [
     [("Ember (Ash Cycle, Book 1)", "Ida Crane"), ("Ember (Book 1) (Reissue)", "Ida Crane")],
     [("Ember (Ash Cycle, Book 2)", "Ida Crane")],
     [("Море", "Анна Ветрова"), ("МОРЕ", "Ветрова, Анна")],
+    [
+        ("Salt Road", "Ida Crane"),
+        ("Salt Road: A Mystery", "Ida Crane"),
+        ("Salt Road: A Novel of the Sea", "Ida Crane"),
+    ],
+    [("Poems", "John Smith"), ("Poems (Reissue)", "Smith, John")],
+    [("Poems", "Jane Smith")],
+    [("Poems", "J. Smith")],
+    [("Odes", "Marianne " + "Long" * 15), ("Odes", "Mariane " + "Long" * 15 + "e")],
     [("???", "Ida Crane")],
     [("!!!", "Ida Crane")],
 ]
@@ -46,3 +59,23 @@ def test_editions_are_linked_and_other_works_are_not(spark):
     for row in match_editions(books).orderBy("isbn").collect():
         found[row.work_id].append(row.isbn)
     assert found == {work[0]: work for work in isbns}
+
+
+def test_no_edition_of_a_rated_work_is_recommended(spark):
+    titles = ["The Ferry", "Ferry (Reissue)", "Ferry: A Mystery", "Tide: Ebb", "Tide: Flood", None]
+    rated = [(7, 0), (8, 3), *((9, book) for book in range(6)), (10, 1), (11, 1)]
+    ratings = table(spark, schemas.BOOK_RATINGS, [(*pair, 5.0, titles[pair[1]]) for pair in rated])
+    model = FactorModel(
+        table(spark, schemas.USER_FACTORS, [(7, [1.0]), (8, [1.0])]),
+        table(spark, schemas.BOOK_FACTORS, [(book, [1.0]) for book in range(6)]),
+    )
+    lists = recommend_new_works(model, main_editions(model.books, item_stats(ratings)), ratings)
+    assert rows(lists, "user_id", "book_id") == [(7, 3), (7, 4), (7, 5), (8, 1), (8, 4), (8, 5)]
+
+
+def test_a_work_counts_a_rater_of_two_editions_once(spark):
+    lines = [("1", "Ferry", "Ida Crane"), ("2", "Ferry (Reissue)", "I. Crane"), ("3", "Tide", None)]
+    works = match_editions(table(spark, "isbn string, title string, author string", lines))
+    rated = [(7, "1", 4.0), (7, "2", 8.0), (8, "2", 9.0), (8, "9", 1.0)]
+    stats = work_stats(works, table(spark, "user_id long, isbn string, rating float", rated))
+    assert rows(stats) == [("1", "Ferry", "Ida Crane", 2, 2, 7.0)]
