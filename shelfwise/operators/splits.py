@@ -24,7 +24,7 @@ def split_ratings(
     method: str = "pair",
     train_percent: int = TRAIN_PERCENT,
     seed: int = SEED,
-    row_key: Sequence[str] = (),
+    row_key: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add each row's ``side``, ``train`` or ``test``.
 

@@ -23,7 +23,8 @@ def split_ratings_random(
 ) -> DataFrame:
     """The usable ratings, drawn row by row into about 80% for training and 20% for testing."""
     path = output or scratch_path(spark, "split")
-    place_in_table = ["_metadata.file_name", "_metadata.row_index"]
+    file_in_table = F.substring_index("_metadata.file_path", "/book_ratings.parquet", -1)
+    place_in_table = [file_in_table, "_metadata.row_index"]
     split = split_ratings(_usable(spark, data_dir), "random", row_key=place_in_table)
     return write_table(split, path, partition_by="side")
 
