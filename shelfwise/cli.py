@@ -146,7 +146,7 @@ def _flag(description: str) -> dict:
 _OPTIONS = {
     "catalog": _path("catalog CSV with ISBN and Book-Title"),
     "ratings": _path("ratings CSV with User-ID, ISBN and Book-Rating"),
-    "landing": _path("folder of CSVs: User-ID,ISBN,Book-Rating,src_order,received_on"),
+    "landing": _path("folder of CSVs with User-ID, ISBN and Book-Rating"),
     "prepared": _path("prepared ratings CSV"),
     "recommendations": _path("exported recommendations CSV"),
     "model": _path("model folder"),

@@ -49,6 +49,12 @@ def parse_account(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """An id of a prepared file, which may be written like ``7.0``. All 64 bits stay exact."""
+    without_zeros = F.regexp_replace(text, r"(?<=[0-9])\.0*+ *+\z", "")
+    return F.coalesce(text.try_cast("bigint"), without_zeros.try_cast("bigint"))
+
+
 def parse_rating(text: Column) -> Column:
     """A raw rating: a decimal that is finite as a 32-bit float."""
     decimal = finite_or_null(F.when(text.rlike(_DECIMAL), text.try_cast("float")))

@@ -14,14 +14,19 @@ IMPLICIT = "implicit"
 
 TYPED_COLUMNS = ("user_id", "isbn", "rating")
 TEXT_COLUMNS = ("user_text", "isbn_text", "rating_text")
+# The whole text of a line that has more cells than its file's header.
+RAGGED_LINE = "ragged_line"
 
 
 def coerce_ratings(raw: DataFrame) -> DataFrame:
     """Type every raw line and give it a ``status``, keeping its cells as ``*_text``.
 
-    The status is the first that applies: ``incomplete`` (a cell is missing), ``bad_user``,
-    ``bad_rating``, ``implicit`` (a zero: the book was picked up but not rated) and ``clean``.
+    The status is the first that applies: ``ragged`` (too many cells), ``incomplete`` (a cell is
+    missing), ``bad_user``, ``bad_rating``, ``implicit`` (a zero: the book was picked up but not
+    rated) and ``clean``.
     """
+    if RAGGED_LINE not in raw.columns:
+        raw = raw.withColumn(RAGGED_LINE, F.lit(None).cast("string"))
     lines = raw.withColumnsRenamed(dict(zip(TYPED_COLUMNS, TEXT_COLUMNS)))
     user, isbn, rating = map(F.col, TEXT_COLUMNS)
     parsed = F.struct(
@@ -33,6 +38,7 @@ def coerce_ratings(raw: DataFrame) -> DataFrame:
     kind = F.when(F.col("rating") == 0, IMPLICIT).otherwise(CLEAN)
     status = (
         F.when(has_user & has_isbn & has_rating, kind)
+        .when(F.col(RAGGED_LINE).isNotNull(), "ragged")
         .when(~(is_present(user) & has_isbn & is_present(rating)), "incomplete")
         .when(~has_user, "bad_user")
         .otherwise("bad_rating")
@@ -44,7 +50,7 @@ def coerce_ratings(raw: DataFrame) -> DataFrame:
 def with_status(typed: DataFrame, *statuses: str) -> DataFrame:
     """The typed columns of the lines with one of the statuses."""
     chosen = typed.where(F.col("status").isin(*statuses))
-    return chosen.drop(*TEXT_COLUMNS, "status")
+    return chosen.drop(*TEXT_COLUMNS, RAGGED_LINE, "status")
 
 
 def quarantined(typed: DataFrame) -> DataFrame:

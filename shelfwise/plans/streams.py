@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.popularity import item_stats
-from shelfwise.sources.csv_files import stream_raw_ratings
+from shelfwise.sources.csv_files import land_raw_ratings, stream_raw_ratings
 from shelfwise.sources.scratch import materialize, scratch_path
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import deliveries, ratings, requests
 
 
-def stream_ingest_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_raw_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The clean rows of the rating files that have landed in a folder."""
-    [landing] = Tables(spark, data_dir).as_csv("raw_ratings")
-    raw = stream_raw_ratings(spark, landing, multiline=True)
-    return deliveries.ingest(raw, scratch_path(spark, "stream")).catch_up()
+    path = output or scratch_path(spark, "stream")
+    landing = land_raw_ratings(Tables(spark, data_dir).stream("raw_ratings"), f"{path}/landing")
+    return deliveries.ingest(stream_raw_ratings(spark, landing, multiline=True), path).catch_up()
 
 
 def stream_prepare_ratings(

@@ -1,7 +1,9 @@
 """The four CSV formats: raw ratings, catalog, prepared ratings and exported recommendations.
 
 Columns are found by header name and read with declared types. Quoting follows RFC 4180, so
-quotes, commas, backslashes, line breaks and outer spaces survive a round trip.
+quotes, commas, backslashes, line breaks and outer spaces survive a round trip. Nothing is cut or
+blanked in silence: a record with too many cells or an unreadable number is an error, except in
+raw ratings and imports, which set it aside.
 """
 
 from __future__ import annotations
@@ -9,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.functions.parsing import is_present, parse_whole_number
+from shelfwise.operators.cleaning import RAGGED_LINE
 from shelfwise.operators.ranking import running_offsets
 from shelfwise.sources import files
+from shelfwise.sources.csv_splitting import cell_count, in_splittable_form
 from shelfwise.sources.scratch import materialize
 
 
@@ -60,7 +65,7 @@ RECOMMENDATIONS = (
 # becoming null. These are Unicode noncharacters, which no text holds.
 _EMPTY_CELL = "\uffff\ufffe"
 
-_DIALECT = {"header": True, "escape": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -71,46 +76,78 @@ _READ_OPTIONS = {
     # Every file's header is checked, so one with another column order is never misread.
     "enforceSchema": False,
     "nullValue": _EMPTY_CELL,
+    # Cells are counted only if all of them are parsed.
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": RAGGED_LINE,
 }
-# A file with line breaks inside values is read by one task, so files are kept this short.
+# Files are kept short enough to be read in parallel as they are.
 _ROWS_PER_FILE = 2_000_000
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The catalog as text: ``isbn``, ``title`` and the descriptive columns that the file has."""
-    return _named(_scan(spark, path, CATALOG, "The catalog"), CATALOG)
+    return _strict(_scan(spark, [path], CATALOG, "The catalog"), CATALOG)
 
 
 def read_raw_ratings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Raw ``user_id``, ``isbn`` and ``rating`` as text, with each line's ``src_order``.
 
     Files without a ``src_order`` column get their line numbers, counted from 1 over all files in
-    name order. ``multiline`` allows line breaks inside values, but makes files unsplittable.
+    name order. ``multiline`` allows line breaks inside values, at the price of an extra pass over
+    large files. A line with too many cells has none of them, only its text as ``ragged_line``.
     """
-    lines = _scan(spark, path, RAW_RATINGS, "The ratings file", multiline=multiline)
-    return _named(lines if "src_order" in lines.columns else _number_lines(lines), RAW_RATINGS)
+    lines = _scan(spark, [path], RAW_RATINGS, "The ratings file", multiline=multiline)
+    return _raw(lines if "src_order" in lines.columns else _number_lines(lines))
+
+
+def read_raw_cells(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
+    """Like :func:`read_raw_ratings` without order or date, for files that have the same header."""
+    lines = _scan(spark, paths, RAW_RATINGS, "The ratings file", multiline=multiline)
+    return _cells(lines, RAW_RATINGS)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Prepared ratings: ``user_id``, ``book_id``, ``rating`` and ``title``."""
-    return _named(_scan(spark, path, RATINGS, "The prepared ratings file", "prepare"), RATINGS)
+    return _strict(_scan(spark, [path], RATINGS, "The prepared ratings file", "prepare"), RATINGS)
+
+
+def read_rating_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The four cells of each prepared rating as text, or its ``ragged_line`` if it has too many."""
+    return _cells(_scan(spark, [path], RATINGS, "The ratings file"), RATINGS)
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
     """Exported recommendations: ``user_id``, ``book_id``, ``score`` and ``title``."""
-    lines = _scan(spark, path, RECOMMENDATIONS, "The recommendations file", "train")
-    return _named(lines, RECOMMENDATIONS).drop("pos")
+    lines = _scan(spark, [path], RECOMMENDATIONS, "The recommendations file", "train")
+    return _strict(lines, RECOMMENDATIONS).drop("pos")
 
 
 def stream_raw_ratings(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Raw rating files as they land in a folder.
 
-    A stream has no file order, so each file carries all five columns of ``RAW_RATINGS``, in that
-    order.
+    All have the header of those that are there at the start, or else the three usual columns.
+    Without such columns, ``src_order`` is null and ``received_on`` is the file's date.
     """
-    schema = _schema([field.header for field in RAW_RATINGS], RAW_RATINGS)
-    reader = files.stream_reader(spark, schema).options(**_READ_OPTIONS)
-    return _named(reader.csv(folder, multiLine=multiline), RAW_RATINGS)
+    headers = [field.header for field in RAW_RATINGS if field.required]
+    if files.file_sizes(spark, folder):
+        headers = _headers(spark, [folder], RAW_RATINGS, "The ratings file", multiline)
+    reader = files.stream_reader(spark, _schema(headers)).options(**_READ_OPTIONS)
+    lines = _mark_ragged(reader.csv(folder, multiLine=multiline))
+    defaults = {"src_order": F.lit(None), "received_on": F.col("_metadata.file_modification_time")}
+    absent = {name: value.cast("string") for name, value in defaults.items() if name not in headers}
+    return _raw(lines.withColumns(absent))
+
+
+def land_raw_ratings(raw: DataFrame, path: str, by_date: bool = False) -> str:
+    """Append a stream's new raw lines to a landing folder below ``path``, and return that folder.
+
+    ``by_date`` gives files of the three usual columns, in a subfolder for each ``received_on``.
+    """
+    lines = _with_headers(raw.drop("src_order") if by_date else raw, RAW_RATINGS)
+    writer = lines.writeStream.options(**_WRITE_OPTIONS, checkpointLocation=f"{path}/checkpoint")
+    writer = writer.partitionBy("received_on") if by_date else writer
+    writer.trigger(availableNow=True).start(f"{path}/files", "csv").awaitTermination()
+    return f"{path}/files"
 
 
 def write_catalog(books: DataFrame, path: str) -> DataFrame:
@@ -141,47 +178,88 @@ def write_recommendations(recs: DataFrame, path: str, single_file: bool = False)
 
 def _scan(
     spark: SparkSession,
-    path: str,
+    paths: Sequence[str],
     fields: Sequence[Field],
     what: str,
     made_by: str | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """The file under its own headers, after checking that it exists and has what is required."""
-    if not files.find(spark, path):
+    """The files as text under their own headers, if they exist and have what is required."""
+    if not files.find(spark, paths[0]):
         advice = f" Run the '{made_by}' job first." if made_by else ""
-        raise FileNotFoundError(f"{what} was not found at {path}.{advice}")
-    headers = spark.read.options(**_DIALECT).csv(path, multiLine=multiline).columns
+        raise FileNotFoundError(f"{what} was not found at {paths[0]}.{advice}")
+    headers = _headers(spark, paths, fields, what, multiline)
+    reader = spark.read.schema(_schema(headers)).options(**_READ_OPTIONS)
+    parts = in_splittable_form(spark, paths) if multiline else list(paths)
+    return _mark_ragged(reader.csv(parts, multiLine=multiline))
+
+
+def _headers(
+    spark: SparkSession, paths: Sequence[str], fields: Sequence[Field], what: str, multiline: bool
+) -> list[str]:
+    headers = spark.read.options(**_DIALECT).csv(paths[0], multiLine=multiline).columns
     absent = [field.header for field in fields if field.required and field.header not in headers]
     if absent:
-        raise ValueError(f"{what} at {path} lacks required columns: {', '.join(absent)}")
-    reader = spark.read.schema(_schema(headers, fields)).options(**_READ_OPTIONS)
-    return reader.csv(path, multiLine=multiline)
+        raise ValueError(f"{what} at {paths[0]} lacks required columns: {', '.join(absent)}")
+    return headers
 
 
-def _schema(headers: Sequence[str], fields: Sequence[Field]) -> StructType:
-    declared = {field.header: field.type for field in fields}
+def _schema(headers: Sequence[str]) -> StructType:
     schema = StructType()
     for place, header in enumerate(headers):
-        unnamed = header == f"_c{place}"
-        schema.add(_EMPTY_CELL if unnamed else header, declared.get(header, "string"))
-    return schema
+        schema.add(_EMPTY_CELL if header == f"_c{place}" else header, "string")
+    return schema.add(RAGGED_LINE, "string")
+
 
+def _mark_ragged(lines: DataFrame) -> DataFrame:
+    """Spark also reports a record with too few cells, but that only has some missing."""
+    text = F.col(RAGGED_LINE)
+    return lines.withColumn(RAGGED_LINE, F.when(cell_count(text) >= len(lines.columns), text))
 
-def _named(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    present = [field for field in fields if field.header in lines.columns]
-    return lines.select(*(F.col(field.header).alias(field.name) for field in present))
+
+def _value(field: Field) -> Column:
+    """A cell with its declared type. Text that is neither that nor missing raises an error."""
+    text = F.col(field.header)
+    if field.type == "string":
+        return text.alias(field.name)
+    number = parse_whole_number(text) if field.type in ("long", "integer") else text
+    fault = F.raise_error(F.concat(F.lit(f"Cannot read a {field.header} from the cell: "), text))
+    return F.coalesce(number.try_cast(field.type), F.when(is_present(text), fault)).alias(field.name)
+
+
+def _strict(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    key, text = fields[0].header, F.col(RAGGED_LINE)
+    fault = F.format_string(f"The record with {key} %s has too many cells: %s", F.col(key), text)
+    whole = lines.where(F.assert_true(text.isNull(), fault).isNull())
+    return whole.select(*(_value(field) for field in fields if field.header in lines.columns))
+
+
+def _cells(lines: DataFrame, fields: Sequence[Field], *more: Column) -> DataFrame:
+    is_whole = F.col(RAGGED_LINE).isNull()
+    required = [field for field in fields if field.required]
+    cells = [F.when(is_whole, F.col(field.header)).alias(field.name) for field in required]
+    return lines.select(*cells, *more, RAGGED_LINE)
+
+
+def _raw(lines: DataFrame) -> DataFrame:
+    given = [field for field in RAW_RATINGS if not field.required and field.header in lines.columns]
+    return _cells(lines, RAW_RATINGS, *map(_value, given))
+
+
+def _with_headers(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    written = [field for field in fields if field.required or field.name in rows.columns]
+    return rows.select(*(F.col(field.name).alias(field.header) for field in written))
 
 
 def _write(
     rows: DataFrame, path: str, fields: Sequence[Field], rows_per_file: int = _ROWS_PER_FILE
 ) -> DataFrame:
     files.require_replaceable(path, rows)
-    written = [field for field in fields if field.required or field.name in rows.columns]
-    lines = rows.select(*(F.col(field.name).alias(field.header) for field in written))
+    lines = _with_headers(rows, fields)
     lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path, "overwrite")
-    reader = rows.sparkSession.read.schema(lines.schema).options(**_READ_OPTIONS)
-    return _named(reader.csv(path, multiLine=True), fields)
+    reader = rows.sparkSession.read.schema(lines.schema).options(**_READ_OPTIONS, mode="FAILFAST")
+    names = {field.header: field.name for field in fields}
+    return reader.csv(path, multiLine=True).withColumnsRenamed(names)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# For sorted tables, where a lookup reads one page per key.
+SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+
 _BATCH_BYTES_PER_CORE = 32 << 20
 # A glob for names that start with none of "part-", "_" and ".".
 _NOT_PART_OR_HIDDEN = "{[!_.p],p[!a],pa[!r],par[!t],part[!-]}*"
@@ -47,6 +50,27 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes in each visible file that matches a pattern or lies in a folder that does."""
+    file_system, location = locate(spark, pattern)
+    sizes = []
+    for match in file_system.globStatus(location) or ():
+        inside = match.getPath().suffix("/[!_.]*")
+        entries = file_system.globStatus(inside) if match.isDirectory() else [match]
+        sizes += [entry.getLen() for entry in entries]
+    return sizes
+
+
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """A file's bytes up to its first line break, within its first 64 KiB."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(1 << 16)).partition(b"\n")[0]
+    finally:
+        stream.close()
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, location = locate(spark, path)
@@ -92,17 +116,19 @@ def require_replaceable(output: str, rows: DataFrame) -> None:
             raise ValueError(f"The output {output} would overwrite {entry}, which no job wrote")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options: int
+) -> DataFrame:
     """Overwrite a Parquet table and return it as read back."""
     require_replaceable(path, rows)
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_lookup_table(rows: DataFrame, path: str, *key: str) -> DataFrame:
     """Overwrite a table sorted by a unique key, so that a lookup skips nearly all of its files."""
-    return write_table(rows.repartitionByRange(*key).sortWithinPartitions(*key), path)
+    return write_table(rows.repartitionByRange(*key).sortWithinPartitions(*key), path, **SMALL_PAGES)
 
 
 def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:

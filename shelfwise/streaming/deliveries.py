@@ -15,7 +15,7 @@ from shelfwise.streaming.runner import StreamJob, apply_batches
 CLEAN = "src_order bigint, user_id bigint, isbn string, rating float, received_on date"
 QUARANTINE = (
     "src_order bigint, user_text string, isbn_text string, rating_text string, "
-    "received_on date, status string"
+    "received_on date, status string, ragged_line string"
 )
 PREPARED = "src_order bigint, user_id bigint, isbn string, rating float, title string"
 

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.operators.cleaning import coerce_ratings
 from shelfwise.sources import csv_files, schemas
 from tests.support import rows, settings, table
 
@@ -11,6 +13,7 @@ from tests.support import rows, settings, table
 def test_any_title_survives_a_round_trip(spark, tmp_path):
     rng = random.Random(0)
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "NA", "\N{OWL}"]
+    pieces.append("\0")
     titles = ["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(3000)]
     records = [(2**63 - 1, n, rng.random(), title) for n, title in enumerate([*titles, None])]
     ratings = table(spark, schemas.BOOK_RATINGS, [*records, (None, None, None, None)])
@@ -70,6 +73,50 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_titles_of_many_lines_is_read_by_many_tasks(spark, tmp_path, line_end):
+    rng, records, lines = random.Random(1), [], ["userId,bookId,rating,title"]
+    pieces = ['"', ",", "\n", "\n\n", "a", "\n7,7,7,looks like a record\n", '\n7,7,7,"quoted"\n']
+    for number in range(1200):
+        title = "".join(rng.choices(pieces, k=600 if number % 400 == 7 else rng.randint(1, 4)))
+        cell = '"' + title.replace('"', '""') + '"'
+        if number % 5 == 0:
+            title = cell = rng.choice(['A 5" Disk', "Plain"])
+        records.append((number, 1, 2.0, title))
+        lines.append(f"{number},1,2,{cell}")
+    (tmp_path / "ratings.csv").write_bytes(line_end.join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        ratings = csv_files.read_ratings(spark, f"{tmp_path}/ratings.csv")
+        assert ratings.select(F.spark_partition_id()).distinct().count() > 20
+    assert rows(ratings) == records
+
+
+def test_ids_written_as_decimals_stay_exact(spark, tmp_path):
+    lines = f"userId,bookId,rating,title\n{2**63 - 1}.0,-7.00,8,A\nNA,3.,,B\n"
+    (tmp_path / "ratings.csv").write_text(lines)
+    found = rows(csv_files.read_ratings(spark, str(tmp_path)))
+    assert found == [(None, 3, None, "B"), (2**63 - 1, -7, 8.0, "A")]
+
+
+@pytest.mark.parametrize(
+    "line, message",
+    [("1,2,3,C, with comma", "too many cells"), ("1.5,2,3,C", "userId"), ("1,2,good,C", "rating")],
+)
+def test_a_prepared_record_is_refused_rather_than_cut(spark, tmp_path, line, message):
+    (tmp_path / "ratings.csv").write_text(f"userId,bookId,rating,title\n{line}\n")
+    with pytest.raises(Exception, match=f"USER_RAISED_EXCEPTION.*{message}"):
+        csv_files.read_ratings(spark, str(tmp_path)).drop("title").collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_raw_line_with_too_many_cells_is_set_aside_whole(spark, tmp_path, multiline):
+    (tmp_path / "raw.csv").write_text('User-ID,ISBN,Book-Rating\n7,01,7,5\n7,"0,,1"\n7,01,7\n')
+    typed = coerce_ratings(csv_files.read_raw_ratings(spark, str(tmp_path), multiline))
+    assert rows(typed, "src_order", "status", "rating", "ragged_line") == [
+        (1, "ragged", None, "7,01,7,5"), (2, "incomplete", None, None), (3, "clean", 7.0, None),
+    ]
+
+
 def test_a_single_file_is_written_on_request(spark, tmp_path):
     recs = table(spark, schemas.EXPORTED_RECS, [(n, n, 1.0, "T") for n in range(30)]).repartition(3)
     for single_file, count in ((False, 3), (True, 1)):

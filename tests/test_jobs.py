@@ -20,11 +20,13 @@ from shelfwise.model.scoring import predict_ratings
 from shelfwise.model.settings import AlsSettings
 from shelfwise.operators.preparation import NothingLeftError
 from shelfwise.plans import preparation_sql
+from shelfwise.plans.training import split_ratings_random
 from shelfwise.sources import files, schemas
 from shelfwise.sources.model_store import load_model
 from shelfwise.sources.stored_table import StoredTable
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import deliveries
+from tests import awkward_tables
 from tests.support import assert_same, rows, run_sql, stop_before, table
 
 # Made up for the tests, unreadable lines included.
@@ -230,6 +232,27 @@ def test_streams_continue_from_the_command_line(spark, command, tmp_path, folder
     assert code == 1 and "rating_events was not found" in printed
 
 
+def test_watch_takes_files_of_three_columns(spark, command, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("ISBN,User-ID,Book-Rating\n0A,7,8\n0A,7,7,5\n")
+    assert command("watch", landing=tmp_path / "in", output=tmp_path / "out")[0] == 0
+    clean = StoredTable(spark, f"{tmp_path}/out/table", deliveries.CLEAN).read()
+    assert rows(clean.where("received_on IS NOT NULL"), "user_id", "isbn") == [(7, "0A")]
+    rejected = StoredTable(spark, f"{tmp_path}/out/quarantine", deliveries.QUARANTINE).read()
+    assert rows(rejected, "status", "ragged_line") == [("ragged", "0A,7,7,5")]
+
+
+def test_a_random_split_of_many_equally_named_files_is_fair_and_repeats(spark, tmp_path):
+    for day in range(365):
+        folder = tmp_path / f"book_ratings.parquet/day={day}"
+        folder.mkdir(parents=True)
+        records = [(day, book, 5.0, None) for book in range(7)]
+        awkward_tables.write_file(folder / "part-0.parquet", "book_ratings", records)
+    first, second = (rows(split_ratings_random(spark, str(tmp_path))) for _ in range(2))
+    trained = sum(row[-1] == "train" for row in first)
+    assert first == second and abs(trained - 0.8 * 365 * 7) <= 2 * (365 * 7) ** 0.5
+
+
 def test_the_dictionary_is_the_same_however_deliveries_are_loaded(awkward, tmp_path, monkeypatch):
     raw, path = awkward["raw_ratings"], str(tmp_path)
 

@@ -112,7 +112,7 @@ def test_each_unusable_line_is_quarantined_once_as_it_came(spark, runs):
     _, folder = runs["ingest_raw_ratings"].result()[-1]
     expected = run_sql(
         folder,
-        f"""SELECT raw_ratings.*, status FROM ({preparation_sql.INGEST_RAW_RATINGS})
+        f"""SELECT raw_ratings.*, status, NULL FROM ({preparation_sql.INGEST_RAW_RATINGS})
         JOIN raw_ratings USING (src_order) WHERE status NOT IN ('clean', 'implicit') ORDER BY 1""",
     )
     quarantine = StoredTable(spark, f"{folder.parent}/job/quarantine", deliveries.QUARANTINE)
