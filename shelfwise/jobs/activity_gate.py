@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup, restrict, stack
+from shelfwise.operators.joins import lookup, stack
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.stored_table import StoredTable
 
@@ -34,7 +34,7 @@ class ActivityGate:
         version may cover many steps, with the same result as taking them one by one.
         """
         key, opens = self.key, F.col("opens")
-        before = restrict(self.ledger.read(before=version), rows, key)
+        before = self.ledger.read(before=version, keys=rows)
         newcomers = lookup(rows, before.where(opens), key, "left_anti")
         held = before.where(~opens).join(before.where(opens), key, "left_anti").select(*_ROW)
 
@@ -56,7 +56,8 @@ class IncrementalActivityFilter:
 
     def __init__(self, spark: SparkSession, path: str, min_user: int, min_item: int) -> None:
         users, isbns = (
-            StoredTable(spark, f"{path}/{name}", _LEDGER) for name in ("users", "isbns")
+            StoredTable(spark, f"{path}/{name}", _LEDGER, sorted_by=key)
+            for name, key in (("users", "user_id"), ("isbns", "isbn"))
         )
         self._users = ActivityGate(users, "user_id", min_user)
         self._isbns = ActivityGate(isbns, "isbn", min_item)

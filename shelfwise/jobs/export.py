@@ -50,7 +50,7 @@ def refresh_recommendations(
     """
     table = StoredTable(events.sparkSession, table_path, _LISTS, key=("user_id",))
     if table.last_version() is None:
-        served = serving.rank_recommendations(serving.best_scores(export))
+        served = serving.rank_recommendations(materialize(serving.best_scores(export)))
         table.initialize(served.withColumn("refreshed", F.lit(False)))
     rated = usable_events(events)
     users = materialize(restrict(model.users, rated, "user_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.model.settings import AlsSettings
 from shelfwise.operators.blocks import block_count
 from shelfwise.operators.joins import every_lane, lanes_for, with_lanes
-from shelfwise.sources.scratch import materialize, materialize_measured
+from shelfwise.sources.scratch import Rounds, materialize, materialize_measured
 
 LANE_SIZE = 250_000
 _PARTITION_SIZE = 10_000_000
@@ -95,15 +95,17 @@ def _conjugate_gradients(
     zero = F.lit(0.0)
     state, seen = materialize_measured(state_of(books, zero, F.col("sum"), zero), worst=worst)
     threshold = tolerance * max(1.0, seen["worst"])
+    rounds = Rounds(books.sparkSession)
     while True:
-        state, seen = materialize_measured(
-            with_effect(state),
-            worst=worst,
-            size=F.sum(residual * residual / diagonal),
-            curvature=F.sum(direction * effect),
-            overlap=F.sum(residual * effect / diagonal),
-            effect_size=F.sum(effect * effect / diagonal),
-        )
+        with rounds.next():
+            state, seen = materialize_measured(
+                with_effect(state),
+                worst=worst,
+                size=F.sum(residual * residual / diagonal),
+                curvature=F.sum(direction * effect),
+                overlap=F.sum(residual * effect / diagonal),
+                effect_size=F.sum(effect * effect / diagonal),
+            )
         if not seen["worst"] > threshold:
             return state
         step = seen["size"] / seen["curvature"]

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import squared_distance
-from shelfwise.kernels.arrays import to_matrix
 from shelfwise.model.factors import vector_length
 from shelfwise.operators.splits import SEED
 from shelfwise.session import in_parallel
@@ -65,14 +62,13 @@ def segment_users(
 def _assign(users: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the number of the nearest centre as ``cluster``, and the squared distance as ``gap``."""
 
-    @F.arrow_udf("cluster bigint, gap double")
-    def nearest(features: pa.Array) -> pa.Array:
-        vectors = to_matrix(features)
-        gaps = np.array([((vectors - centre) ** 2).sum(axis=1) for centre in centres])
-        return pa.StructArray.from_arrays([gaps.argmin(0), gaps.min(0)], ["cluster", "gap"])
+    def option(centre: Column, cluster: Column) -> Column:
+        squares = F.zip_with("features", centre, lambda ours, its: (ours - its) * (ours - its))
+        gap = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(gap.alias("gap"), cluster.alias("cluster"))
 
-    measured = users.withColumn("nearest", nearest("features"))
-    return materialize(measured.select("user_id", "features", "nearest.*"))
+    nearest = F.array_min(F.transform(F.array(*map(_vector, centres)), option))
+    return materialize(users.select("user_id", "features", F.inline(F.array(nearest))))
 
 
 def _describe(assigned: DataFrame, rank: int) -> list[Row]:

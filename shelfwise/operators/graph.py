@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.kernels.linking import collapse_edges
 from shelfwise.operators.joins import lane_of, lookup
-from shelfwise.sources.scratch import materialize, materialize_measured
+from shelfwise.sources.scratch import Rounds, materialize, materialize_measured
 
 EDGES_PER_TASK = 1_000_000
 
@@ -21,12 +21,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges within every task and then applies one large-star and one small-star step (Kiveris et
     al., 2014), so the number of passes grows with the logarithm of a chain's length.
     """
+    rounds = Rounds(edges.sparkSession)
     while True:
-        edges, size = materialize_measured(edges.select("node", "other"), edges=F.count("*"))
-        tasks = max(1, math.ceil(size["edges"] / edges_per_task))
-        pieces = edges.repartitionById(tasks, lane_of(tasks, "node", "other"))
-        collapsed = pieces.mapInArrow(collapse_edges, edges.schema)
-        edges = materialize(collapsed if tasks == 1 else collapsed.distinct())
+        with rounds.next():
+            edges, size = materialize_measured(edges.select("node", "other"), edges=F.count("*"))
+            tasks = max(1, math.ceil(size["edges"] / edges_per_task))
+            pieces = edges.repartitionById(tasks, lane_of(tasks, "node", "other"))
+            collapsed = pieces.mapInArrow(collapse_edges, edges.schema)
+            edges = materialize(collapsed if tasks == 1 else collapsed.distinct())
         if tasks == 1 or _is_star_forest(edges):
             return edges.withColumnRenamed("other", "component")
         edges = _small_star(_large_star(edges))

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from shelfwise.sources.scratch import materialize_measured
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_SOUGHT_KEYS = 500
+
+# Parquet skips pages by each value of a list up to this length, but only by the range of a longer.
+_PUSHED_LIST = 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -49,6 +53,22 @@ def restrict(table: DataFrame, to: DataFrame, on: str | list[str]) -> DataFrame:
     return lookup(table, to.select(on).distinct(), on, "left_semi")
 
 
+def seek_filter(keys: DataFrame, column: str, max_keys: int = MAX_SOUGHT_KEYS) -> Column:
+    """A condition that keeps at least the rows whose ``column`` has one of the values in ``keys``.
+
+    On a table sorted by that column, Parquet then reads about one page per key, however large the
+    table is. With more than ``max_keys`` that gains little, and every row is kept.
+    """
+    values = [value for value, in keys.select(column).dropna().distinct().take(max_keys + 1)]
+
+    def any_of(some: list) -> Column:
+        if len(some) <= _PUSHED_LIST:
+            return F.col(column).isin(some)
+        return any_of(some[::2]) | any_of(some[1::2])
+
+    return any_of(values) if len(values) <= max_keys else F.lit(True)
+
+
 def lanes_for(size: Column, lane_size: int) -> Column:
     """Into how many lanes a group must be split to put about ``lane_size`` into each."""
     return F.greatest(F.ceil(size / lane_size), F.lit(1)).cast("int")

@@ -41,7 +41,7 @@ def prepare_ratings(
     Raises:
         NothingLeftError: If no rating passes both activity filters.
     """
-    active = active_ratings(raw, min_user)
+    active = materialize(active_ratings(raw, min_user))
     ids = encode_item_ids(active, min_item).select("isbn", "book_id")
     popular, found = materialize_measured(
         ids.join(catalog_titles(books), "isbn", "left"), books=F.count("*")

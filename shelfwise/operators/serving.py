@@ -12,6 +12,7 @@ from shelfwise.operators.popularity import BOOK, book_titles, most_rated, raters
 from shelfwise.operators.ranking import LIST_LENGTH, top_per_group, with_rank
 from shelfwise.operators.reports import total
 from shelfwise.operators.sets import drop_copies
+from shelfwise.sources.scratch import materialize
 
 PAIR = ["user_id", "book_id"]
 
@@ -112,7 +113,8 @@ def recommend_with_fallback(
     users: DataFrame, recs: DataFrame, stats: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
     """Each user's own list, or the ``n`` most rated books if they have none; see ``origin``."""
-    personal = rank_recommendations(dedupe_recommendations(restrict(recs, users, "user_id")))
+    wanted = dedupe_recommendations(restrict(recs, users, "user_id"))
+    personal = rank_recommendations(materialize(wanted))
     board = most_rated(stats, n).agg(F.collect_list(F.struct("pos", *BOOK)))
     strangers = users.join(recs.select("user_id").distinct(), "user_id", "left_anti")
     popular = strangers.withColumn("board", board.scalar()).select("user_id", F.inline("board"))

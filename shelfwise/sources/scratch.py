@@ -54,13 +54,43 @@ def materialize_measured(
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, as a long-lived job must."""
     folder = scratch_path(spark, "scope")
+    try:
+        with _writing_below(folder):
+            yield
+    finally:
+        _remove(spark, folder)
+
+
+class Rounds:
+    """Scratch space for a loop whose rounds each need only what the round before has stored."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._previous: str | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """A round. When it ends, what the round before it materialized is removed."""
+        folder = scratch_path(self._spark, "round")
+        with _writing_below(folder):
+            yield
+        if self._previous:
+            _remove(self._spark, self._previous)
+        self._previous = folder
+
+
+@contextmanager
+def _writing_below(folder: str) -> Iterator[None]:
     token = _scope_folder.set(folder)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.operators.joins import lookup, restrict, stack
+from shelfwise.operators.joins import lookup, restrict, seek_filter, stack
 from shelfwise.sources import files
 
 _MARKER = "_COMMITTED"
@@ -25,10 +25,12 @@ class StoredTable:
 
     A write costs as much as its changes, never as much as the table. To keep reads short, every
     ``merge_every``-th version also takes in the ones since the last such version, and so on for
-    each power of that number. Nothing is deleted, and one job writes at a time.
+    each power of that number. Rows are stored in order, so reading a few keys skips the rest.
+    Nothing is deleted, and one job writes at a time.
 
     Attributes:
         key: The columns by which upserts replace rows. A key may own several rows.
+        sorted_by: The column by which rows are sought; by default the first of the key.
     """
 
     spark: SparkSession
@@ -36,6 +38,7 @@ class StoredTable:
     schema: str
     key: tuple[str, ...] = ()
     merge_every: int = 8
+    sorted_by: str | None = None
 
     def last_version(self) -> int | None:
         """The newest committed version, or None if nothing was ever committed."""
@@ -48,13 +51,18 @@ class StoredTable:
         return marker and marker["note"]
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now or was ``before`` a version; all of it, or only some ``keys``."""
+        """The table as it is now or was ``before`` a version; all of it, or only some ``keys``.
+
+        Those need the column by which the table is sorted, and may have more columns of its key.
+        """
         last = (self.last_version() or 0) if before is None else before - 1
         parts = [self._scan(version) for version in self._chain(last, after=0)]
         started = last >= 0 and self._marker(0)
         start = self._scan(0) if started else files.empty_table(self.spark, self._stored_schema)
         if keys is not None:
-            start, *parts = (restrict(part, keys, list(self.key)) for part in (start, *parts))
+            sought = [name for name in self._order if name in keys.columns]
+            nearby = seek_filter(keys, sought[0]) if started or parts else F.lit(False)
+            start, *parts = (restrict(part.where(nearby), keys, sought) for part in (start, *parts))
         if self.key and parts:
             changed = stack(*parts).select(*self.key).distinct()
             start = lookup(start, changed, list(self.key), "left_anti")
@@ -86,7 +94,11 @@ class StoredTable:
         taken_in = self._chain(version - 1, after=version - self._span(version))
         rows = self._newest([changes, *map(self._scan, taken_in)])
         folder, marker = self._folder(version), {"attempt": uuid.uuid4().hex, "note": note or {}}
-        rows.write.parquet(f"{folder}/{marker['attempt']}")
+        if self._order:
+            spread = F.xxhash64(*rows.columns)
+            rows = rows.repartitionByRange(*self._order, spread) if taken_in else rows
+            rows = rows.sortWithinPartitions(*self._order)
+        rows.write.options(**files.SMALL_PAGES).parquet(f"{folder}/{marker['attempt']}")
         files.write_note(self.spark, f"{folder}/{_MARKER}", marker)
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
@@ -126,6 +138,10 @@ class StoredTable:
         reader = self.spark.read.schema(self._stored_schema)
         return reader.parquet(f"{self._folder(version)}/{marker['attempt']}")
 
+    @property
+    def _order(self) -> list[str]:
+        return [name for name in dict.fromkeys([self.sorted_by, *self.key]) if name]
+
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, removed boolean"

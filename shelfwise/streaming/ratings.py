@@ -107,14 +107,16 @@ class _RunningStats:
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str) -> None:
         key = tuple(StructType.fromDDL(key_schema).names)
-        self._raters = StoredTable(spark, f"{path}/raters", f"{key_schema}, user_id bigint")
+        self._raters = StoredTable(
+            spark, f"{path}/raters", f"{key_schema}, user_id bigint", sorted_by="user_id"
+        )
         self.table = StoredTable(spark, f"{path}/table", f"{key_schema}, {_TALLIES}", key)
 
     def add(self, rows: DataFrame, version: int) -> DataFrame:
         """Count more rows, and return the new statistics of the keys that they touch."""
         rater, rating = [*self.table.key, "user_id"], finite_or_null(F.col("rating"))
-        # The known raters are narrowed to this batch first, so they are scanned but not shuffled.
-        known = restrict(self._raters.read(version), rows, rater).withColumn("known", F.lit(1))
+        known = restrict(self._raters.read(version, keys=rows), rows, rater)
+        known = known.withColumn("known", F.lit(1))
         is_new = F.col("user_id").isNotNull() & (F.count("known") == 0)
         visits = materialize(
             stack(rows, known)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ratings import LIKED_FROM
 from shelfwise.operators import search, serving
 from shelfwise.operators.cleaning import distinct_events
-from shelfwise.operators.joins import every_lane, lane_of
-from shelfwise.sources.scratch import materialize
+from shelfwise.operators.joins import every_lane, lane_of, seek_filter
+from shelfwise.operators.title_match import trigram_counts
+from shelfwise.sources.files import write_lookup_table
+from shelfwise.sources.scratch import materialize, scratch_path
 from shelfwise.sources.stored_table import StoredTable
 from shelfwise.streaming.runner import StreamJob, append_to_files, apply_batches
 
@@ -24,9 +26,12 @@ UPTAKE_WINDOW = timedelta(hours=168)
 def answer_user_requests(requests: DataFrame, recs: DataFrame, path: str) -> StreamJob:
     """Record one response per request for recommendations, refusals included."""
     table = StoredTable(requests.sparkSession, f"{path}/table", RESPONSES)
+    folder = scratch_path(requests.sparkSession, "lists")
+    lists = write_lookup_table(serving.best_scores(recs), folder, *serving.PAIR)
 
     def answer(batch: DataFrame, version: int) -> None:
-        table.append(serving.respond_to_requests(batch, recs), version)
+        wanted = lists.where(seek_filter(batch, "user_id"))
+        table.append(serving.respond_to_requests(batch, wanted), version)
 
     return apply_batches(serving.parse_user_ids(requests), answer, table, path)
 
@@ -34,9 +39,10 @@ def answer_user_requests(requests: DataFrame, recs: DataFrame, path: str) -> Str
 def answer_searches(requests: DataFrame, stats: DataFrame, path: str) -> StreamJob:
     """Record each title search's best matching book. An invalid pattern is just an outcome."""
     table = StoredTable(requests.sparkSession, f"{path}/table", TARGETS)
+    trigrams = materialize(trigram_counts(stats))
 
     def answer(batch: DataFrame, version: int) -> None:
-        table.append(search.search_targets(batch, stats), version)
+        table.append(search.search_targets(batch, stats, trigrams), version)
 
     return apply_batches(search.parse_searches(requests), answer, table, path)
 

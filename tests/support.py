@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,22 +54,37 @@ def assert_same(actual, expected):
             assert ours.to_pylist() == theirs.to_pylist(), field.name
 
 
+def assert_scalable(frame):
+    """A plan has no join without keys, and runs no Python function row by row."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
 @contextmanager
 def query_results(spark, folders, cases):
-    """Run ``(query, folder)`` cases side by side, as each mostly waits; yields their futures."""
-    queries = named_queries()
+    """Run ``(query, folder)`` cases side by side, as each mostly waits; yields their futures.
+
+    The plan of each result is checked, and so is that of everything stored on the way.
+    """
+    queries, frames = named_queries(), type(spark.range(0))
+    write = frames.write.fget
+
+    def checked_write(frame):
+        assert_scalable(frame)
+        return write(frame)
 
     def run(name, folder):
         result = queries[name](spark, folders[folder])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert_scalable(result)
         return result.toArrow()
 
     pool = ThreadPoolExecutor(5)
-    try:
-        yield {case: pool.submit(run, *case) for case in cases}
-    finally:
-        pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(checked_write))
+        try:
+            yield {case: pool.submit(run, *case) for case in cases}
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 @contextmanager

@@ -4,11 +4,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.model.factors import FactorModel
 from shelfwise.sources import files, schemas
 from shelfwise.sources.model_store import load_model, read_manifest, save_model
-from shelfwise.sources.scratch import materialize, scratch_path, scratch_scope
+from shelfwise.sources.scratch import Rounds, materialize, scratch_path, scratch_scope
 from shelfwise.sources.stored_table import StoredTable
 from tests.support import rows, stop_before, table
 
@@ -52,6 +53,41 @@ def test_a_version_counts_once_and_only_when_committed(spark, tmp_path, monkeypa
         stored.append(table(spark, SCHEMA, []), 4)
 
 
+def rows_scanned(frame):
+    """How many rows the file scans of a query return while it is collected."""
+
+    def scanned(node):
+        if "QueryStage" in node.nodeName():
+            return scanned(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        return sum(scanned(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_small_batch_reads_no_more_as_the_history_grows(spark, tmp_path):
+    history = StoredTable(spark, str(tmp_path), "key long", merge_every=2, sorted_by="key")
+    batch, scanned = spark.range(12).select(F.xxhash64("id").alias("key")), []
+    for version in range(1, 9):
+        arrived = spark.range((version - 1) * 60_000, version * 60_000)
+        history.append(arrived.select(F.xxhash64("id").alias("key")), version)
+        if version in (2, 8):
+            assert rows(history.read(keys=batch)) == rows(batch)
+            scanned.append(rows_scanned(history.read(keys=batch)))
+    assert 0 < min(scanned) and max(scanned) <= 12 * 2_000
+
+
+def test_a_round_removes_what_the_round_before_stored(spark):
+    rounds, stored = Rounds(spark), [spark.range(3)]
+    for _ in range(3):
+        with rounds.next():
+            stored.append(materialize(stored[-1]))
+    assert [bool(files.find(spark, own.inputFiles()[0])) for own in stored[1:]] == [0, 0, 1]
+
+
 def test_a_saved_model_replaces_the_one_before(spark, tmp_path):
     extra = {"isbns": table(spark, SCHEMA, [(1, "a")])}
     save_model(model_of(spark, [(1, [0.0, 1.0])]), str(tmp_path), attachments=extra)
