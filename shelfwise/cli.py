@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.functions.ratings import LIKED_FROM
+from shelfwise.functions.ratings import LIKED_FROM, format_score
 from shelfwise.jobs import export, train
 from shelfwise.jobs.end_to_end import run_all
 from shelfwise.jobs.prepare import prepare
@@ -40,13 +40,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         if result is not None and args.save:
             files.write_table(result, args.save)
         elif result is not None:
-            result.show(args.show, truncate=60)
+            _for_display(result).show(args.show, truncate=60)
     except (FileNotFoundError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _for_display(result: DataFrame) -> DataFrame:
+    means = {"rating", "avg_rating"} & {name for name, kind in result.dtypes if kind == "double"}
+    return result.withColumns({name: format_score(result[name], 2) for name in means})
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw catalog and ratings files into the prepared ratings file."""
     prepared = prepare(
@@ -104,9 +109,12 @@ def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find a title, its fans and what else they liked, for a query or a table of requests."""
+    """Find a title, its fans and what else they liked, or else suggest another spelling."""
     asked = spark.read.parquet(args.requests) if args.requests else args.query
-    found = ServingTables.open(spark, args.tables).search(asked, args.like, args.k, args.literal)
+    tables = ServingTables.open(spark, args.tables)
+    found = tables.search(asked, args.like, args.k, args.literal)
+    if args.query and found.isEmpty():
+        return tables.suggest(args.query)
     return found.orderBy("request_id", "section", "pos")
 
 

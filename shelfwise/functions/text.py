@@ -29,6 +29,11 @@ def title_key(title: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(title), f"{WHITE_SPACE}+", " "))
 
 
+def words_of(text: Column) -> Column:
+    """The runs of letters, marks and numbers in the text's lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+
+
 def fold_case(text: Column) -> Column:
     """Map each letter to one case, the way a case-blind regular expression compares letters.
 

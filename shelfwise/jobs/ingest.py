@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.parsing import parse_whole_number
+from shelfwise.functions.ratings import finite_or_null, is_usable
 from shelfwise.operators import cleaning
 from shelfwise.operators.audits import validate_ratings
 from shelfwise.sources import csv_files, files
@@ -38,6 +40,37 @@ def ingest_raw_ratings(
     return stored.select("src_order", "user_id", "isbn", "rating", "status")
 
 
+def import_ratings(spark: SparkSession, ratings_path: str, output_path: str) -> DataFrame:
+    """Load a ratings file that another tool prepared, without losing or cutting a record.
+
+    One pass overwrites ``table=loaded``, the usable rows, and ``table=quarantine`` below
+    ``output_path``. There, an ``incomplete`` record keeps the text of its cells, and a ``ragged``
+    one, which has too many, its whole text. Returns all records as read back.
+    """
+    files.require_apart(spark, output_path, [ratings_path])
+    texts = {"user_id": "user_text", "book_id": "book_text", "rating": "rating_text"}
+    cells = csv_files.read_rating_cells(spark, ratings_path).withColumnsRenamed(texts)
+    typed = cells.withColumns(
+        {
+            "user_id": parse_whole_number(F.col("user_text")),
+            "book_id": parse_whole_number(F.col("book_text")),
+            "rating": finite_or_null(F.col("rating_text").try_cast("float")),
+            "title": F.nullif("title", F.lit("")),
+        }
+    )
+    loaded = is_usable().eqNullSafe(True)
+    fault = F.when(F.col(cleaning.RAGGED_LINE).isNull(), "incomplete").otherwise("ragged")
+    routed = typed.withColumns(
+        {
+            "status": F.when(loaded, "loaded").otherwise(fault),
+            "table": F.when(loaded, "loaded").otherwise("quarantine"),
+            **{name: F.when(~loaded, F.col(name)) for name in texts.values()},
+        }
+    )
+    stored = files.write_table(routed, output_path, partition_by="table")
+    return stored.select(*texts, "title", "status")
+
+
 def validate_prepared_ratings(
     spark: SparkSession, ratings_path: str, output_path: str
 ) -> DataFrame:

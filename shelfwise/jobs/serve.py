@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ratings import LIKED_FROM
 from shelfwise.operators import popularity, search, serving
 from shelfwise.operators.ranking import LIST_LENGTH
+from shelfwise.operators.spelling import suggest_spellings
 from shelfwise.operators.title_match import trigram_counts
 from shelfwise.session import in_parallel
 from shelfwise.sources import csv_files, files
@@ -104,6 +105,10 @@ class ServingTables:
             searches, self.ratings, self.book_stats, like, n, literal, self.trigrams
         )
 
+    def suggest(self, query: str) -> DataFrame:
+        """One row with a corrected spelling of a query, if it has one, and that spelling's best book."""
+        return suggest_spellings(self._one_request(query_text=query), self.book_stats)
+
     def popular(self, n: int = LIST_LENGTH, min_users: int = popularity.MIN_RATERS) -> DataFrame:
         """The ``n`` most rated books, and the ``n`` best rated among those with enough raters."""
         return popularity.leaderboards(self.book_stats, min_users, n)

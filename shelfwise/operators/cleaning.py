@@ -11,6 +11,7 @@ from shelfwise.operators.sets import drop_copies
 
 CLEAN = "clean"
 IMPLICIT = "implicit"
+REJECTIONS = ("ragged", "incomplete", "bad_user", "bad_rating")
 
 TYPED_COLUMNS = ("user_id", "isbn", "rating")
 TEXT_COLUMNS = ("user_text", "isbn_text", "rating_text")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import co_likes, editions, popularity, search
 from shelfwise.operators.cleaning import clean_ratings, to_model_input
+from shelfwise.operators.content import similar_by_content
 from shelfwise.operators.readers import similar_readers
+from shelfwise.operators.spelling import suggest_spellings
 from shelfwise.sources.files import write_lookup_table
 from shelfwise.sources.scratch import materialize, scratch_path
 from shelfwise.sources.tables import Tables
@@ -54,6 +56,22 @@ def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_outcomes(*_searches_and_stats(spark, data_dir))
 
 
+def correct_failed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search that finds nothing, a corrected spelling and the best book with its words."""
+    searches, stats = _searches_and_stats(spark, data_dir)
+    failed = search.search_outcomes(searches, stats).where("outcome = 'no_match'")
+    return suggest_spellings(materialize(failed.select("query_text", "requests")), stats)
+
+
+def similar_books_by_content(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each catalog book's most similar books by title and author, as a table for lookup by ISBN."""
+    path = output or scratch_path(spark, "similar")
+    similar = materialize(similar_by_content(Tables(spark, data_dir)["raw_books"]))
+    return write_lookup_table(similar, path, "target_isbn", "pos")
+
+
 def top_fans_all_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every book, the ten highest ratings from its fans."""
     return co_likes.top_fans_per_book(_likes(spark, data_dir))

@@ -83,6 +83,39 @@ SELECT query_text, requests,
 FROM queries LEFT JOIN matches USING (query_text) GROUP BY query_text, requests, fault
 """
 
+CORRECT_FAILED_SEARCHES = rf"""
+WITH {STATS},
+failed AS (
+  SELECT query_text, requests, regexp_extract_all(lower(query_text), '[\pL\pM\pN]+') AS typed
+  FROM ({SEARCH_OUTCOMES}) WHERE outcome = 'no_match'
+),
+worded AS (SELECT *, regexp_extract_all(lower(title), '[\pL\pM\pN]+') AS words FROM stats),
+vocabulary AS (
+  SELECT known, count(DISTINCT book_id) AS books FROM worded, unnest(words) AS t(known) GROUP BY known
+),
+-- DuckDB counts edits in bytes, so both words are respelt with one byte for each character.
+measured AS (
+  SELECT *, array_to_string(list_distinct(split(word || known, '')), '') AS letters,
+    array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '') AS bytes,
+    levenshtein(translate(word, letters, bytes), translate(known, letters, bytes)) AS edits
+  FROM (SELECT DISTINCT unnest(typed) AS word FROM failed)
+  JOIN vocabulary ON abs(length(word) - length(known)) <= 2
+),
+nearest AS (
+  SELECT word, first(known ORDER BY edits, books DESC, known) AS known
+  FROM measured WHERE edits <= 2 AND 2 * edits < length(word) GROUP BY word
+),
+suggested AS (
+  SELECT query_text, list(known ORDER BY place) AS wanted
+  FROM (FROM failed, unnest(typed) WITH ORDINALITY AS t(word, place)) LEFT JOIN nearest USING (word)
+  GROUP BY query_text HAVING count(known) = count(*)
+)
+SELECT query_text, requests, array_to_string(wanted, ' ') AS suggestion,
+  book_id, title, rated_by_users, avg_rating
+FROM failed LEFT JOIN suggested USING (query_text) LEFT JOIN worded ON list_has_all(words, wanted)
+QUALIFY row_number() OVER (PARTITION BY query_text ORDER BY {MATCH_ORDER}) = 1
+"""
+
 TOP_FANS_ALL_BOOKS = f"""
 WITH {LIKES}
 SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY rating DESC, user_id)::INT AS pos,

@@ -8,7 +8,7 @@ from shelfwise.operators.popularity import item_stats
 from shelfwise.sources.csv_files import land_raw_ratings, stream_raw_ratings
 from shelfwise.sources.scratch import materialize, scratch_path
 from shelfwise.sources.tables import Tables
-from shelfwise.streaming import deliveries, ratings, requests
+from shelfwise.streaming import audit, deliveries, live_lists, ratings, requests
 
 
 def stream_ingest_raw_ratings(
@@ -29,6 +29,26 @@ def stream_prepare_ratings(
     return deliveries.prepare(tables.stream("raw_ratings"), tables["raw_books"], path).catch_up()
 
 
+def stream_delivery_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Per delivery of plain rating files: rejected lines, newcomers, resent ratings and drift."""
+    path = output or scratch_path(spark, "stream")
+    raw = Tables(spark, data_dir).stream("raw_ratings")
+    landing = land_raw_ratings(raw, f"{path}/landing", by_date=True)
+    return audit.audit_deliveries(spark, landing, path, multiline=True).catch_up()
+
+
+def stream_live_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The ten best unrated books of each user who rates, relearnt from all their current ratings."""
+    path = output or scratch_path(spark, "stream")
+    tables = Tables(spark, data_dir)
+    static = tables["book_ratings"], tables["book_factors"]
+    return live_lists.live_recommendations(tables.stream("rating_events"), *static, path).catch_up()
+
+
 def stream_book_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each book's raters and mean rating, kept current with the rating events."""
     path = output or scratch_path(spark, "stream")

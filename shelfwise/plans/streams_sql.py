@@ -78,3 +78,28 @@ SELECT request_id, event_id, user_id, book_id, rating, rating >= 8 AS liked
 FROM asked JOIN given USING (user_id) SEMI JOIN exported_recs USING (user_id, book_id)
 WHERE rated_at BETWEEN requested_at AND requested_at + INTERVAL 168 HOURS
 """
+
+STREAM_DELIVERY_AUDIT = f"""
+WITH {TYPED_LINES},
+dated AS (
+  SELECT *, received_on = min(received_on) OVER (PARTITION BY status, user_id) AS new_user,
+    received_on = min(received_on) OVER (PARTITION BY status, isbn) AS new_isbn,
+    received_on > min(received_on) OVER (PARTITION BY status, user_id, isbn) AS resent
+  FROM typed
+),
+gaps AS (
+  SELECT day, abs(avg((rating <= x)::INT) FILTER (received_on = day)
+                - avg((rating <= x)::INT) FILTER (received_on < day)) AS gap
+  FROM clean, (SELECT DISTINCT received_on AS day FROM clean), (SELECT DISTINCT rating AS x FROM clean)
+  GROUP BY day, x
+)
+SELECT received_on,
+  count(*) FILTER (status = 'clean') AS clean_rows,
+  count(*) FILTER (status = 'implicit') AS implicit_rows,
+  count(*) FILTER (status NOT IN ('clean', 'implicit')) AS rejected_rows,
+  count(DISTINCT user_id) FILTER (status = 'clean' AND new_user) AS new_users,
+  count(DISTINCT isbn) FILTER (status = 'clean' AND new_isbn) AS new_isbns,
+  count(*) FILTER (status = 'clean' AND resent) AS resent_rows,
+  (SELECT max(gap) FROM gaps WHERE day = received_on) AS drift
+FROM dated GROUP BY received_on
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.jobs import train, update_model
+from shelfwise.jobs import promote, train, update_model
+from shelfwise.jobs.backtest import backtest
 from shelfwise.jobs.end_to_end import run_all
+from shelfwise.jobs.merge_events import merge_rating_events
 from shelfwise.model import bias
 from shelfwise.model.segments import segment_users
 from shelfwise.operators.cleaning import to_model_input
@@ -14,7 +16,7 @@ from shelfwise.operators.serving import rank_recommendations
 from shelfwise.operators.splits import split_ratings
 from shelfwise.sources.files import write_table
 from shelfwise.sources.model_store import load_model, save_model
-from shelfwise.sources.scratch import scratch_path
+from shelfwise.sources.scratch import materialize, scratch_path
 from shelfwise.sources.tables import Tables
 
 
@@ -129,6 +131,31 @@ def refit_from_stored_model(
     return update_model.refit(tables["book_factors"], tables["book_ratings"], path)
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored model beside one retrained with all events, which is published if it is better."""
+    path = output or scratch_path(spark, "promotion")
+    tables = Tables(spark, data_dir)
+    current = merge_rating_events(tables["rating_events"], f"{path}/ratings", tables["book_ratings"])
+    test = to_model_input(tables["holdout_ratings"])
+    return promote.retrain_and_promote(tables.model(), materialize(current), test, path)
+
+
+def backtest_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How well each delivery is predicted by a model of the ratings received before it."""
+    path = output or scratch_path(spark, "predictions")
+    return backtest(Tables(spark, data_dir)["raw_ratings"], path)
+
+
+def learn_blended_ranking(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Ten unrated books per user, by a learnt blend of model score, popularity and shared fans."""
+    path = output or scratch_path(spark, "blend")
+    tables = Tables(spark, data_dir)
+    ratings, holdout = tables["book_ratings"], tables["holdout_ratings"]
+    return train.train_blended_ranking(ratings, tables.model(), holdout, path)
+
+
 def reader_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users in eight taste segments, by their vectors in the stored model."""
     path = output or scratch_path(spark, "segments")

@@ -34,7 +34,12 @@ ERRORS = (
 def latest_ratings(events: DataFrame, path: str) -> StreamJob:
     """Keep each pair's most recently given rating, and its number of ``versions``."""
     table = StoredTable(events.sparkSession, f"{path}/table", LATEST, tuple(PAIR))
-    changed = (
+    return apply_batches(changed_ratings(events), table.upsert, table, path, "update")
+
+
+def changed_ratings(events: DataFrame) -> DataFrame:
+    """In update mode, the latest rating so far of each pair that a batch has an event for."""
+    return (
         distinct_events(events, "rated_at", *PAIR, "rating")
         .groupBy(*PAIR)
         .agg(
@@ -43,7 +48,6 @@ def latest_ratings(events: DataFrame, path: str) -> StreamJob:
         )
         .select(*PAIR, "latest.*", "versions")
     )
-    return apply_batches(changed, table.upsert, table, path, "update")
 
 
 def book_stats(events: DataFrame, ratings: DataFrame, path: str) -> StreamJob:

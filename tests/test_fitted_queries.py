@@ -5,13 +5,15 @@ Each test is named after its query and gets that query's result as ``result``.
 
 import hashlib
 import itertools
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from shelfwise.plans import named_queries, preparation_sql
-from shelfwise.plans.shared_sql import EVENTS, LIKES, LISTS, TRAIN, TYPED_LINES
+from shelfwise.plans.shared_sql import EVENTS, LIKES, LISTS, MISSING, TEST, TRAIN, TYPED_LINES
 from tests.brute_force import best_vector
 from tests.support import query_results, run_sql
 from tests.test_exact_queries import STATEMENTS
@@ -109,7 +111,8 @@ def test_tables_without_rows_are_no_error(spark, folders):
     names = set(named_queries()) - set(STATEMENTS) - {"raw_files_to_recommendations"}
     with query_results(spark, folders, [(name, "empty") for name in names]) as futures:
         sizes = {name: len(future.result()) for (name, _), future in futures.items()}
-    assert sizes == dict.fromkeys(names, 0) | {"train_and_evaluate": 1, "tune_factor_model": 6}
+    reports = {"train_and_evaluate": 1, "tune_factor_model": 6, "retrain_and_promote": 2}
+    assert sizes == dict.fromkeys(names, 0) | reports
 
 
 def test_split_ratings_random(result, usable):
@@ -369,3 +372,98 @@ def test_work_stats(result, sql, spark, folders, folder):
     rated = sql(f"WITH {TYPED_LINES} FROM clean").merge(works, on="isbn").groupby("work_id")
     assert dict(zip(result.work_id, result.rated_by_users)) == rated.user_id.nunique().to_dict()
     np.testing.assert_allclose(result.avg_rating, rated.rating.mean()[result.work_id], rtol=1e-6)
+
+
+def test_retrain_and_promote(result, sql, learnable):
+    stored, candidate = (result.set_index("model").loc[name] for name in ("stored", "candidate"))
+    test = sql(f"WITH {TEST} FROM test")
+    train = sql(
+        f"WITH {TEST} FROM ({preparation_sql.MERGE_RATING_EVENTS}) ANTI JOIN test USING (user_id, book_id)"
+    )
+    users, books = (vectors(sql(f"FROM {side}_factors"), f"{side}_id") for side in ("user", "book"))
+    known = test[test.user_id.isin(users) & test.book_id.isin(books)]
+    common = scorable(known, train)
+    assert stored.iloc[:4].tolist() == [len(users), len(books), len(known), len(common)]
+    sizes = [train.user_id.nunique(), train.book_id.nunique(), len(scorable(test, train))]
+    assert candidate.iloc[:4].tolist() == [*sizes, len(common)]
+    errors = [users[row.user_id] @ books[row.book_id] - row.rating for row in common.itertuples()]
+    assert [stored.rmse, stored.mae] == pytest.approx([rms(errors), np.abs(errors).mean()])
+    assert candidate.serving == (candidate.rmse < stored.rmse) != stored.serving
+    assert not learnable or candidate.rmse <= 0.85 * stored.rmse
+
+
+def test_backtest_deliveries(result, sql, learnable):
+    clean = sql(f"WITH {TYPED_LINES} SELECT *, isbn AS book_id FROM clean")
+    assert sorted(result.received_on) == sorted(set(clean.received_on))[1:]
+    for row in result.itertuples():
+        train = clean[clean.received_on < row.received_on]
+        for key in PAIR:
+            train = train[train.groupby(key).rating.transform("size") >= 20]
+        test = clean[clean.received_on == row.received_on]
+        scored = scorable(test, train)
+        assert row[2:5] == (len(train), len(test), len(scored))
+        baseline = rms(scored.rating - train.rating.mean()) if len(scored) else math.nan
+        assert row.baseline_rmse == pytest.approx(baseline, rel=1e-5, nan_ok=True)
+    ours, baseline = ((result.scored_rows * result[n] ** 2).sum() for n in ("rmse", "baseline_rmse"))
+    assert not learnable or ours <= 0.75**2 * baseline
+
+
+def test_learn_blended_ranking(result, usable, sql, learnable):
+    assert_ranked(result, "user_id", "book_id", "score")
+    liked = set(multiset(sql(f"WITH {TEST} FROM test WHERE rating >= 8"), *PAIR))
+    assert result.hit.tolist() == [pair in liked for pair in zip(result.user_id, result.book_id)]
+    fans = Counter(book for _, book in multiset(usable[usable.rating >= 8], *PAIR))
+    by_fans, popular_hits = sorted(set(usable.book_id), key=lambda book: (-fans[book], book)), 0
+    listed = result.groupby("user_id").book_id.agg(set)
+    for user, rated in usable.groupby("user_id").book_id.agg(set).items():
+        eligible, own = [book for book in by_fans if book not in rated], listed.get(user, set())
+        assert own <= set(eligible) and len(own) == min(10, len(eligible))
+        popular_hits += sum((user, book) in liked for book in eligible[:10])
+    assert not learnable or result.hit.sum() > 1.1 * popular_hits
+
+
+def test_stream_live_recommendations(result, sql):
+    assert_live_lists(result, sql)
+
+
+def assert_live_lists(result, sql):
+    books = vectors(sql("FROM book_factors"), "book_id")
+    current = sql(preparation_sql.MERGE_RATING_EVENTS)
+    live = current[current.user_id.isin(current[current.origin != "kept"].user_id)]
+    assert_ranked(result, "user_id", "book_id", "score")
+    expected_rows = 0
+    for user, own in live[live.book_id.isin(books)].groupby("user_id"):
+        taste = best_vector(np.array([books[b] for b in own.book_id]), own.rating.to_numpy(float))
+        scores = {book: taste @ books[book] for book in set(books) - set(own.book_id)}
+        found = result[result.user_id == user].sort_values("pos")
+        assert found.score.tolist() == pytest.approx(sorted(scores.values())[::-1][:10], abs=1e-7)
+        assert found.score.tolist() == pytest.approx(found.book_id.map(scores).tolist(), abs=1e-7)
+        assert (found.ratings == len(own)).all()
+        expected_rows += len(found)
+    assert len(result) == expected_rows > 0
+
+
+def test_similar_books_by_content(result, sql):
+    books = sql(
+        f"""WITH {TYPED_LINES} SELECT isbn, catalog.title,
+        coalesce(min(author) FILTER (author NOT IN {MISSING}), '') AS author
+        FROM catalog JOIN raw_books USING (isbn) GROUP BY ALL"""
+    )
+    columns, cells = {}, [
+        (row, (field, word))
+        for field in ("title", "author")
+        for row, text in enumerate(books[field])
+        for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+    ]
+    cells = [(row, columns.setdefault(term, len(columns))) for row, term in cells]
+    weights = np.zeros((len(books), len(columns)))
+    weights[tuple(zip(*cells))] = 1
+    weights *= np.log(len(books) / weights.sum(axis=0))
+    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
+    cosines = weights @ weights.T * (1 - np.eye(len(books)))
+    place = {isbn: row for row, isbn in enumerate(books.isbn)}
+    true = cosines[result.target_isbn.map(place), result.isbn.map(place)]
+    assert (true > 0).all() and np.allclose(result.similarity, true)
+    assert_ranked(result.round(9), "target_isbn", "isbn", "similarity")
+    assert result.target_isbn.nunique() == cosines.any(axis=1).sum()
+    assert true.sum() >= 0.99 * np.sort(cosines)[:, -10:].sum()
