@@ -49,7 +49,7 @@ def fingerprint_texts(
     carry: Sequence[str] = (),
     chains: int = CHAINS,
 ) -> DataFrame:
-    """The ``keys``, which tell rows apart, the columns to ``carry``, ``n_terms`` and ``fingerprint``.
+    """The unique ``keys`` of each row, what to ``carry``, ``n_terms`` and ``fingerprint``.
 
     Equal texts have equal fingerprints. A text without a term of the lexicon, such as a null or
     empty one, is hashed as it stands, so that it matches only its exact copies. Rows that are

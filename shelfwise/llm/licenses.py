@@ -60,7 +60,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     an id count once, and rows without an id are left out.
     """
     catalog = default_catalog(docs.sparkSession) if catalog is None else catalog
-    known = catalog.select("license", "category", _digest(_bare_lines(whole_text())).alias("digest"))
+    known = catalog.select(
+        "license", "category", _digest(_bare_lines(whole_text())).alias("digest")
+    )
     known = join_side(known.where(F.col("digest") != _digest(F.lit(""))).distinct())
 
     bare = document_texts(docs).select("doc_id", _bare_lines(F.col("text")).alias("bare"))

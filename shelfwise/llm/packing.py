@@ -59,7 +59,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: its padded ``ids``, its ``length`` before that, and pieces' ``offsets``."""
+    """A row per sequence: its padded ``ids``, unpadded ``length`` and its pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))

@@ -1,4 +1,4 @@
-"""Labelers and features of a candidate with ``kind``, ``span`` and the text ``before`` and ``after``.
+"""Judging a candidate by its ``kind``, its ``span`` and the text ``before`` and ``after`` it.
 
 A labeler votes 1 for personal data, -1 against, or 0 to abstain.
 """

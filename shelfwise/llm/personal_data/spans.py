@@ -25,7 +25,7 @@ _TELLTALES = {"email": "@", "phone": "+"}
 
 
 def fit_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn the labelers' reliabilities and the span classifier from a corpus, for use on others."""
+    """Learn the reliabilities and the span classifier from a corpus, for use on others."""
     return _fit(_candidates(docs))
 
 
@@ -66,7 +66,7 @@ def redact_personal_data(
     )
     cuts = join_side(merged_cuts(spans, "row"), F.size("cuts") + 1)
     rows = docs.select(_row_key(), "text", F.struct("*").alias("whole")).join(cuts, "row", "left")
-    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(splice(whole_text(), cuts["cuts"]))
+    text = F.nvl2("cuts", splice(whole_text(), F.col("cuts")), "text")
     return rows.select(
         *((text if name == "text" else F.col("whole")[name]).alias(name) for name in docs.columns)
     )
@@ -116,7 +116,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
         docs.select(_row_key(), let(whole_text(), all_matches).alias("matches"))
         .select("row", F.inline_outer("matches"))
         .where(span.isNotNull())
-        .withColumns({"base": is_base, "kind": F.coalesce(F.when(is_base, F.col("search")), *fitting)})
+        .withColumns(
+            {"base": is_base, "kind": F.coalesce(F.when(is_base, F.col("search")), *fitting)}
+        )
         .withColumns({**labelers.votes(), **labelers.shapes()})
         .withColumns({"chars": F.length(span), "bytes": F.octet_length(span)})
         .drop("span", "before", "after")
@@ -124,9 +126,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("row", "search").orderBy("place")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = judged.withColumns(
-        {"end": F.sum("step").over(so_far), "stop_byte": F.sum("byte_step").over(so_far).cast("int")}
-    )
+    end, stop_byte = (F.sum(step).over(so_far) for step in ("step", "byte_step"))
+    placed = judged.withColumns({"end": end, "stop_byte": stop_byte.cast("int")})
     return materialize(placed.withColumn("start", F.col("end") - F.col("chars")))
 
 

@@ -33,7 +33,7 @@ class QualityModel:
     network: Network | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, from 0 to 1, of every row. A null text scores as an empty one."""
+        """``doc_id`` and ``score``, from 0 to 1, of every row. Null scores as an empty text."""
         vectors, network = self.vectors, self.network
         if network is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))

@@ -112,7 +112,9 @@ def _shared(runs: DataFrame) -> DataFrame:
     """The runs whose signature occurs in more than one document, stored."""
     runs = materialize(runs)
     holders = runs.groupBy("signature").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = runs.join(join_side(holders.where("several").drop("several")), "signature", "left_semi")
+    shared = runs.join(
+        join_side(holders.where("several").drop("several")), "signature", "left_semi"
+    )
     return materialize(shared.withColumn("stop", F.col("start") + F.col("length")).drop("length"))
 
 
@@ -149,7 +151,7 @@ def _excerpt(side: str, name: str) -> Column:
 
 
 def _verify(regions: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each region's ``passages``, and the signatures of its runs that they leave ``unconfirmed``."""
+    """Each region's ``passages``, and the signatures of the runs left ``unconfirmed``."""
     options = settings.min_words, settings.shingle_words, settings.threshold
 
     @F.arrow_udf(_VERIFIED)

@@ -65,7 +65,7 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, from 0 to 1, of every row. A null text scores as an empty one."""
+        """``doc_id`` and ``score``, from 0 to 1, of every row. Null scores as an empty text."""
         return self._scored(docs, F.col("doc_id").alias("row")).withColumnRenamed("row", "doc_id")
 
     def drop_toxic(self, docs: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
@@ -111,7 +111,12 @@ def fit_toxicity(
     enough = min(toxic, size - toxic) >= 4
     training, spared = (rows.where("not spared"), rows.where("spared")) if enough else (rows, rows)
     boosted = GBTClassifier(
-        maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.3, featureSubsetStrategy="0.5", seed=1
+        maxIter=trees,
+        maxDepth=depth,
+        maxBins=128,
+        stepSize=0.3,
+        featureSubsetStrategy="0.5",
+        seed=1,
     ).fit(training)
     isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
     return ToxicityModel(base_rate, lexicon, boosted, isotonic.fit(boosted.transform(spared)))

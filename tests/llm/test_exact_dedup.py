@@ -34,7 +34,7 @@ def test_the_query_equals_its_sql(spark, folders):
 @pytest.mark.parametrize("batches", [1, 3])
 def test_the_longest_copy_stays_however_the_corpus_is_batched(spark, batches, monkeypatch):
     monkeypatch.setattr(exact_dedup, "KEYS_PER_TASK", 1)
-    texts = ["ab", "Ab", "a b", "c", "a b", "c", "a\v\f\r\nb", "\ta  b "]
+    texts = ["ab", "Ab", "a b", "c", "a\xa0b", "c", "a\v\f\r\nb", "\ta  b "]
     found = rows(group_copies(documents(spark, texts), batches), "doc_id", "keep_id", "group_size")
     assert [row[1:] for row in found] == [
         (6, 4), (1, 1), (6, 4), (3, 2), (4, 1), (3, 2), (6, 4), (6, 4),

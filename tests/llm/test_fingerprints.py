@@ -14,7 +14,9 @@ CORPUS = [prose(seed, 300) for seed in range(60)]
 
 def test_fingerprints_are_equal_exactly_if_the_terms_in_the_band_are(spark):
     texts = [*CORPUS, CORPUS[0].upper(), ", ".join(reversed(CORPUS[1].split())), f"{CORPUS[2]} new"]
-    frequencies = Counter(word for text in texts for word in set(text.lower().replace(",", "").split()))
+    frequencies = Counter(
+        word for text in texts for word in set(text.lower().replace(",", "").split())
+    )
     band = {word for word, count in frequencies.items() if 1 <= math.log(len(texts) / count) <= 4}
     terms = [frozenset(text.lower().replace(",", "").split()) & band for text in texts]
     docs = documents(spark, texts, 3)

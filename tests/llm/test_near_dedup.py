@@ -31,7 +31,7 @@ def classes_by_brute_force(texts):
 
 @pytest.mark.parametrize(
     "ours, theirs",
-    [([1, 1, 1, 0], [1, 1, 0, 1]), ([3], [4]), ([1, 50, 7], [9, 20, 7]), ([90_000, 1], [100_000, 5])],
+    [([1, 1, 1, 0], [1, 1, 0, 1]), ([3], [4]), ([1, 50, 7], [9, 20, 7]), ([9_000, 1], [10_000, 5])],
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity(ours, theirs):
     weights = np.array([ours, theirs])

@@ -22,7 +22,7 @@ from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 from tests.support import rows
 
 SIGNS = [
-    *"aab  \n\t\r'sT1٣.,!é中ΣİЖ🙂\0\x1c\x85\xa0́ 　﻿",
+    *"aab  \n\t\r'sT1٣.,!é中ΣİЖ🙂\0\x1c\x85\xa0\u0301\u2003\u3000\ufeff",
     *("'ll", "'re", " the", "ing", "<|endoftext|>"),
 ]
 
@@ -79,7 +79,9 @@ def test_ranks_that_no_training_would_give_are_followed_too(spark):
 def test_the_round_trip_query(spark, folders, ranks):
     encode, expected = library_encoder(ranks), []
     for doc_id, text, *_ in rows(spark.read.parquet(f"{folders['tiny']}/documents.parquet")):
-        digests = (hashlib.sha256(data).hexdigest() for data in (packed(encode(text)), text.encode()))
+        digests = (
+            hashlib.sha256(data).hexdigest() for data in (packed(encode(text)), text.encode())
+        )
         expected.append((doc_id, len(encode(text)), *digests))
     assert rows(queries.byte_pair_round_trip(spark, folders["tiny"])) == expected
 
@@ -128,11 +130,10 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, tokenizer_dir, to
     pieces = pack_documents(odd_documents(spark, records).repartition(3), path, 1, capacity=512)
     sequences = dict(rows(assemble_sequences(pieces, 512), "sequence_id", "ids"))
     assert {len(ids) for ids in sequences.values()} == {4 * 512}
-    found = [
-        (piece.doc_id, piece.start, sequences[piece.sequence_id][4 * piece.offset :][: len(piece.ids)])
-        for piece in pieces.collect()
-    ]
-    expected = []
+    found, expected = [], []
+    for piece in pieces.collect():
+        held = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        found.append((piece.doc_id, piece.start, held))
     for doc_id, text in records:
         ids, start = tokenize(text), 0
         for length in HarmonicRule(512, 32, 0.02).cut(len(ids)):
