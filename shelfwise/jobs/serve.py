@@ -106,7 +106,7 @@ class ServingTables:
         )
 
     def suggest(self, query: str) -> DataFrame:
-        """One row with a corrected spelling of a query, if it has one, and that spelling's best book."""
+        """One row with a corrected spelling of a query, if any, and the best book for it."""
         return suggest_spellings(self._one_request(query_text=query), self.book_stats)
 
     def popular(self, n: int = LIST_LENGTH, min_users: int = popularity.MIN_RATERS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running Java patterns on texts too long for Java, with a matcher that keeps its state on the heap."""
+"""Java patterns on texts too long for Java, by a matcher that keeps its state on the heap."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ import regex
 
 SECONDS_PER_MATCH = 10.0
 
-_BREAKS = r"\n\r\x85  "
+_BREAKS = r"\n\r\x85\u2028\u2029"
 # What Java means by its shorthand classes, which are narrower than Python's.
 _CLASSES = {
     "d": "0-9",
     "w": "a-zA-Z0-9_",
     "s": r"\t-\r\x20",
-    "h": r"\t\x20\xa0 ᠎ -   　",
-    "v": r"\n-\r\x85  ",
+    "h": r"\t\x20\xa0\u1680\u180e\u2000-\u200a\u202f\u205f\u3000",
+    "v": r"\n-\r\x85\u2028\u2029",
 }
 _END = rf"(?=(?:\r\n|[{_BREAKS}])?\Z)"
 _TOKEN = regex.compile(r"\\Q(.*?)(?:\\E|\Z)|\\x\{(\w+)\}|\\.|.", regex.DOTALL)

@@ -53,7 +53,9 @@ def match_editions(books: DataFrame) -> DataFrame:
     editions = editions.withColumn("given", given_name(F.col("name")))
     editions = _identify(editions, "given", word_variants, ["stem", "family"], "writer")
     work = ["stem", "family", "writer", "subtitle"]
-    editions = materialize(_fill_if_agreed(editions, "subtitle", work[:-1]).fillna({"subtitle": ""}))
+    editions = materialize(
+        _fill_if_agreed(editions, "subtitle", work[:-1]).fillna({"subtitle": ""})
+    )
 
     works = editions.groupBy(*work).agg(
         F.min("isbn").alias("work_id"), F.count("*").alias("editions")

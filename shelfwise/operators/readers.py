@@ -110,7 +110,9 @@ def _plausible_pairs(
     members = materialize(shared.join(signed.drop("buckets"), "user_id"))
     lanes = lanes_for(F.col("count"), lane_size)
     left, right = (
-        members.select("bucket", lane.alias("lane"), F.struct("user_id", "size", "bits").alias(side))
+        members.select(
+            "bucket", lane.alias("lane"), F.struct("user_id", "size", "bits").alias(side)
+        )
         for side, lane in (("a", lane_of(lanes, "user_id")), ("b", every_lane(lanes)))
     )
     sizes = F.col("a.size"), F.col("b.size")

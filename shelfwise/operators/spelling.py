@@ -27,7 +27,9 @@ def suggest_spellings(queries: DataFrame, stats: DataFrame) -> DataFrame:
     titles = materialize(stats.withColumn("words", F.array_distinct(words_of(F.col("title")))))
     uses = titles.withColumn("known", F.explode("words"))
     vocabulary = uses.groupBy("known").agg(F.count_distinct("book_id").alias("books"))
-    typed = queries.select("query_text", F.posexplode(words_of(F.col("query_text"))).alias("at", "word"))
+    typed = queries.select(
+        "query_text", F.posexplode(words_of(F.col("query_text"))).alias("at", "word")
+    )
     words = F.sort_array(F.collect_list(F.struct("at", "known")))["known"]
     suggestions = materialize(
         lookup(typed, _nearest(typed.select("word").distinct(), vocabulary), "word", "left")
@@ -36,7 +38,9 @@ def suggest_spellings(queries: DataFrame, stats: DataFrame) -> DataFrame:
         .where(F.forall("wanted", lambda word: word.isNotNull()))
     )
     # A suggestion meets only the titles with its rarest word.
-    having_all = uses.join(suggestions, "known").where(F.size(F.array_except("wanted", "words")) == 0)
+    having_all = uses.join(suggestions, "known").where(
+        F.size(F.array_except("wanted", "words")) == 0
+    )
     found = having_all.select("query_text", *stats.columns)
     best = top_per_group(found, ["query_text"], best_known_first(), 1).drop("pos")
     texts = suggestions.select("query_text", F.array_join("wanted", " ").alias("suggestion"))
@@ -44,7 +48,7 @@ def suggest_spellings(queries: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def _nearest(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each ``word`` that has a replacement, with that ``known`` word and its number of ``books``."""
+    """Each ``word`` that has a replacement, with that ``known`` word and its ``books``."""
     typed = words.withColumn("key", F.explode(_deletions(F.col("word"))))
     pairs = typed.join(vocabulary.withColumn("key", F.explode(_deletions(F.col("known")))), "key")
     edits = F.col("edits")

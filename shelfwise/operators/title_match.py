@@ -63,7 +63,7 @@ def keep_matching(
 def match_titles(
     books: DataFrame, queries: DataFrame, literal: bool = False, trigrams: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of ``books``, once for each ``query_text`` that they match; see :func:`keep_matching`.
+    """The rows of ``books``, once per ``query_text`` that they match; see :func:`keep_matching`.
 
     Args:
         books: Read twice, so best a stored table.
@@ -73,7 +73,9 @@ def match_titles(
     frequency = trigram_counts(books) if trigrams is None else trigrams
     filed = materialize(_file_queries(queries, frequency, literal))
     titles = books.withColumn("folded", fold_case(F.col("title")))
-    keys = F.array_append(patterns.trigrams(F.col("folded")), _tile(lane_of(_TILES, *books.columns)))
+    keys = F.array_append(
+        patterns.trigrams(F.col("folded")), _tile(lane_of(_TILES, *books.columns))
+    )
     meetings = titles.withColumn("gram", F.explode(keys)).join(filed, "gram")
 
     # Alternatives file a query several times. Only its first trigram in a title counts.

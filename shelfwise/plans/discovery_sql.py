@@ -91,7 +91,8 @@ failed AS (
 ),
 worded AS (SELECT *, regexp_extract_all(lower(title), '[\pL\pM\pN]+') AS words FROM stats),
 vocabulary AS (
-  SELECT known, count(DISTINCT book_id) AS books FROM worded, unnest(words) AS t(known) GROUP BY known
+  SELECT known, count(DISTINCT book_id) AS books
+  FROM worded, unnest(words) AS t(known) GROUP BY known
 ),
 -- DuckDB counts edits in bytes, so both words are respelt with one byte for each character.
 measured AS (

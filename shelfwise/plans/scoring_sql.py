@@ -49,7 +49,8 @@ parted AS (
     .regexp_replace('\([^()]*\)|\[[^\[\]]*\]', ' ', 'g').regexp_replace('{_VOLUME}', 'vol \1', 'g')
     .regexp_split_to_array('[:;]|\s[/\p{{Pd}}]+\s')
     .list_transform(lambda part: trim(regexp_replace(part, '[^\pL\pM\pN]+', ' ', 'g')))
-    .list_filter(lambda part, n: part <> '' AND (n = 1 OR NOT regexp_matches(part, '{EDITION_NOTE}')))
+    .list_filter(lambda part, n: part <> ''
+      AND (n = 1 OR NOT regexp_matches(part, '{EDITION_NOTE}')))
     .list_transform(lambda part: regexp_replace(part, '^(the|an?) ', '')) AS parts,
     parts[1] AS stem, nullif(array_to_string(parts[2:], ':'), '') AS subtitle
   FROM titles

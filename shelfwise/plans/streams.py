@@ -42,7 +42,7 @@ def stream_delivery_audit(
 def stream_live_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The ten best unrated books of each user who rates, relearnt from all their current ratings."""
+    """The ten best unrated books of each user who rates, relearnt from their current ratings."""
     path = output or scratch_path(spark, "stream")
     tables = Tables(spark, data_dir)
     static = tables["book_ratings"], tables["book_factors"]

@@ -90,7 +90,8 @@ dated AS (
 gaps AS (
   SELECT day, abs(avg((rating <= x)::INT) FILTER (received_on = day)
                 - avg((rating <= x)::INT) FILTER (received_on < day)) AS gap
-  FROM clean, (SELECT DISTINCT received_on AS day FROM clean), (SELECT DISTINCT rating AS x FROM clean)
+  FROM clean, (SELECT DISTINCT received_on AS day FROM clean),
+    (SELECT DISTINCT rating AS x FROM clean)
   GROUP BY day, x
 )
 SELECT received_on,

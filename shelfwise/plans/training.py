@@ -135,7 +135,9 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     """The stored model beside one retrained with all events, which is published if it is better."""
     path = output or scratch_path(spark, "promotion")
     tables = Tables(spark, data_dir)
-    current = merge_rating_events(tables["rating_events"], f"{path}/ratings", tables["book_ratings"])
+    current = merge_rating_events(
+        tables["rating_events"], f"{path}/ratings", tables["book_ratings"]
+    )
     test = to_model_input(tables["holdout_ratings"])
     return promote.retrain_and_promote(tables.model(), materialize(current), test, path)
 

@@ -224,7 +224,9 @@ def _value(field: Field) -> Column:
         return text.alias(field.name)
     number = parse_whole_number(text) if field.type in ("long", "integer") else text
     fault = F.raise_error(F.concat(F.lit(f"Cannot read a {field.header} from the cell: "), text))
-    return F.coalesce(number.try_cast(field.type), F.when(is_present(text), fault)).alias(field.name)
+    return F.coalesce(
+        number.try_cast(field.type), F.when(is_present(text), fault)
+    ).alias(field.name)
 
 
 def _strict(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:

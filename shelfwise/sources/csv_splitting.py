@@ -32,7 +32,7 @@ def cell_count(record: Column) -> Column:
 
 
 def in_splittable_form(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Paths with the same records, and no file that would keep one task busy long after the rest."""
+    """Paths with the same records, and no file that keeps one task busy long after the rest."""
     sizes = [size for path in paths for size in file_sizes(spark, path)]
     settings = spark._jsparkSession.sessionState().conf()
     fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
@@ -65,7 +65,7 @@ def cut_between_records(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def _record_starts(lines: DataFrame) -> DataFrame:
-    """Per split, the line from which on it holds records of its own, and the parts for its lines."""
+    """Per split, the line at which its own records begin, and the parts for its lines."""
     value, line = F.col("value"), F.col("line")
     has_quote = value.contains('"')
     opens = has_quote & ~value.rlike(_ENDS_OUTSIDE)

@@ -128,7 +128,9 @@ def write_table(
 
 def write_lookup_table(rows: DataFrame, path: str, *key: str) -> DataFrame:
     """Overwrite a table sorted by a unique key, so that a lookup skips nearly all of its files."""
-    return write_table(rows.repartitionByRange(*key).sortWithinPartitions(*key), path, **SMALL_PAGES)
+    return write_table(
+        rows.repartitionByRange(*key).sortWithinPartitions(*key), path, **SMALL_PAGES
+    )
 
 
 def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:

@@ -61,7 +61,9 @@ def audit_deliveries(
             F.lit(1).alias("amount"),
         )
         changes = stack(counted, _newcomers(lines, firsts, version))
-        sums = changes.groupBy("received_on", "measure", "rating").agg(F.sum("amount").alias("amount"))
+        sums = changes.groupBy(
+            "received_on", "measure", "rating"
+        ).agg(F.sum("amount").alias("amount"))
         tallies.append(sums, version)
         report.upsert(_report(tallies.read(version + 1)), version)
 
@@ -84,12 +86,14 @@ def _read(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
         cells = csv_files.read_raw_cells(spark, groups[group], multiline)
         return cells.withColumn("received_on", F.lit(group[0]))
 
-    nothing = files.empty_table(spark, "user_id string, isbn string, rating string, received_on date")
+    nothing = files.empty_table(
+        spark, "user_id string, isbn string, rating string, received_on date"
+    )
     return stack(nothing, *in_parallel(spark, read, groups))
 
 
 def _newcomers(lines: DataFrame, firsts: StoredTable, version: int) -> DataFrame:
-    """Update each entity's earliest date, and return what that adds to and takes from the tallies."""
+    """Update each entity's earliest date, and return how that changes the tallies."""
     user = F.col("user_id").cast("string")
     names = {"user": user, "isbn": F.col("isbn"), "pair": F.concat_ws(" ", user, "isbn")}
     entities = F.create_map(*(part for kind, name in names.items() for part in (F.lit(kind), name)))
@@ -105,7 +109,9 @@ def _newcomers(lines: DataFrame, firsts: StoredTable, version: int) -> DataFrame
         .groupBy(*firsts.key, "received_on")
         .agg(F.sum("rows").alias("rows"))
         .groupBy(*firsts.key)
-        .agg(F.min("received_on").alias("received_on"), F.min_by("rows", "received_on").alias("rows"))
+        .agg(
+            F.min("received_on").alias("received_on"), F.min_by("rows", "received_on").alias("rows")
+        )
     )
     firsts.upsert(after, version)
     amount = F.when(F.col("kind") == "pair", F.col("rows")).otherwise(1)
@@ -128,7 +134,9 @@ def _report(tallies: DataFrame) -> DataFrame:
         amount("isbn").alias("new_isbns"),
         (amount(cleaning.CLEAN) - amount("pair")).alias("resent_rows"),
     )
-    return counts.join(_drift(tallies.where(F.col("measure") == cleaning.CLEAN)), "received_on", "left")
+    return counts.join(
+        _drift(tallies.where(F.col("measure") == cleaning.CLEAN)), "received_on", "left"
+    )
 
 
 def _drift(histograms: DataFrame) -> DataFrame:

@@ -377,9 +377,8 @@ def test_work_stats(result, sql, spark, folders, folder):
 def test_retrain_and_promote(result, sql, learnable):
     stored, candidate = (result.set_index("model").loc[name] for name in ("stored", "candidate"))
     test = sql(f"WITH {TEST} FROM test")
-    train = sql(
-        f"WITH {TEST} FROM ({preparation_sql.MERGE_RATING_EVENTS}) ANTI JOIN test USING (user_id, book_id)"
-    )
+    merged = preparation_sql.MERGE_RATING_EVENTS
+    train = sql(f"WITH {TEST} FROM ({merged}) ANTI JOIN test USING (user_id, book_id)")
     users, books = (vectors(sql(f"FROM {side}_factors"), f"{side}_id") for side in ("user", "book"))
     known = test[test.user_id.isin(users) & test.book_id.isin(books)]
     common = scorable(known, train)
@@ -404,7 +403,9 @@ def test_backtest_deliveries(result, sql, learnable):
         assert row[2:5] == (len(train), len(test), len(scored))
         baseline = rms(scored.rating - train.rating.mean()) if len(scored) else math.nan
         assert row.baseline_rmse == pytest.approx(baseline, rel=1e-5, nan_ok=True)
-    ours, baseline = ((result.scored_rows * result[n] ** 2).sum() for n in ("rmse", "baseline_rmse"))
+    ours, baseline = (
+        (result.scored_rows * result[n] ** 2).sum() for n in ("rmse", "baseline_rmse")
+    )
     assert not learnable or ours <= 0.75**2 * baseline
 
 

@@ -193,6 +193,9 @@ def test_serving_from_the_command_line(spark, command, tmp_path):
     assert answer("search", "section book_id", "--literal", query="(") == [
         ("match", 5), ("target", 5)
     ]
+    assert answer("search", "suggestion title", query="Bleu see!") == [(None, None)]
+    assert answer("search", "suggestion title", query="Blua see!") == [("blue sea", "Blue Sea")]
+    assert "8.50|" in command("search", tables=tables, query="blua")[1]
     for name, option in (
         ("recommend", {"user": "-7"}), ("search", {"query": "("}), ("search", {"query": " "})
     ):

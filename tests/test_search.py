@@ -95,10 +95,8 @@ def test_the_second_matcher_agrees_with_java(spark):
     rng = random.Random(2)
     pieces = [*"aÉ1 .$^|", *(rf"\{sign}" for sign in "wWdsShzZ."), r"[\w.]", "[^a$]", r"\Q.\E"]
     pieces += ["(a|.)*", r"(\w|\s)+", r"\x{e9}", "[a-z&&[^b]]", "(?-i)"]
-    cases = [
-        ("".join(rng.choices("aAbé1٣ .\n\xa0", k=rng.randrange(5))), "".join(rng.choices(pieces, k=3)))
-        for _ in range(4000)
-    ]
+    titles = ["".join(rng.choices("aAbé1٣ .\n\xa0", k=rng.randrange(5))) for _ in range(4000)]
+    cases = [(title, "".join(rng.choices(pieces, k=3))) for title in titles]
     pairs = table(spark, "title string, query string", cases)
     tried = pairs.selectExpr("*", "regexp_like(title, '(?iu)' || query) AS java").toArrow()
     assert pa.chunked_array([match_long_texts(tried["title"], tried["query"])]) == tried["java"]

@@ -12,9 +12,10 @@ from shelfwise.sources import files
 from shelfwise.sources.schemas import TABLES
 from shelfwise.sources.stored_table import StoredTable
 from shelfwise.sources.tables import Tables
-from shelfwise.streaming import deliveries, ratings, requests
+from shelfwise.streaming import deliveries, live_lists, ratings, requests
 from tests import awkward_tables
 from tests.support import assert_same, rows, run_sql
+from tests.test_fitted_queries import assert_live_lists
 
 # Each job as a function of the static tables, the landing streams and its folder.
 JOBS = {
@@ -37,6 +38,9 @@ JOBS = {
     "recommendation_uptake": lambda t, s, path: requests.recommendation_uptake(
         s("user_requests"), s("rating_events"), t["exported_recs"], path
     ),
+    "live_recommendations": lambda t, s, path: live_lists.live_recommendations(
+        s("rating_events"), t["book_ratings"], t["book_factors"], path
+    ),
 }
 STREAMED = ("raw_ratings", "rating_events", "user_requests", "search_requests")
 # After each of these shares of the rows has landed, the job catches up and is checked.
@@ -100,7 +104,12 @@ def runs(spark, tmp_path_factory):
     return futures
 
 
-@pytest.mark.parametrize("name", JOBS)
+def test_after_each_batch_the_live_lists_fit_the_ratings_so_far(runs):
+    for output, so_far in runs["live_recommendations"].result():
+        assert_live_lists(output.to_pandas(), lambda sql: run_sql(so_far, sql).to_pandas())
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "live_recommendations"])
 def test_after_each_batch_the_table_equals_the_result_so_far(runs, name):
     for output, so_far in runs[name].result():
         expected = run_sql(so_far, getattr(streams_sql, f"STREAM_{name.upper()}"))
