@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.functions.ratings import LIKED_FROM, format_score
 from shelfwise.jobs import export, train
 from shelfwise.jobs.end_to_end import run_all
+from shelfwise.jobs.ingest import import_ratings
 from shelfwise.jobs.prepare import prepare
 from shelfwise.jobs.serve import ServingTables
 from shelfwise.model.settings import AlsSettings
@@ -60,6 +61,11 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     print(f"{prepared.rows} prepared ratings")
 
 
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a ratings file that another tool prepared, and count its records by status."""
+    return import_ratings(spark, args.prepared, args.output).groupBy("status").count()
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw rating files in a landing folder that have not been cleaned yet."""
     raw = csv_files.stream_raw_ratings(spark, args.landing, args.multiline)
@@ -211,6 +217,7 @@ def _parser() -> ArgumentParser:
         )
 
     add("prepare", _prepare, *_RAW)
+    add("import", _import, "prepared", "output", *_RESULT)
     add("watch", _watch, "landing", "output", "multiline", "follow")
     add("evaluate", _evaluate, "prepared", "model", *_FIT, *_RESULT)
     add("train", _train, "prepared", "model", "output", "single-file", *_FIT, *_RESULT)

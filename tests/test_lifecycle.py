@@ -56,7 +56,7 @@ def test_only_a_better_model_is_published_and_the_old_one_can_be_restored(
             table(spark, schemas.USER_FACTORS, [(0, [1.0])]),
             table(spark, schemas.BOOK_FACTORS, [(0, [stored_prediction])]),
         )
-        settings = AlsSettings(rank=2, iterations=2)
+        settings = AlsSettings(rank=8, iterations=2)
         comparison = retrain_and_promote(stored, ratings, test, str(tmp_path), settings)
         return comparison.where("serving").first().model
 
@@ -65,11 +65,11 @@ def test_only_a_better_model_is_published_and_the_old_one_can_be_restored(
         return model.rank, lists.where("title IS NOT NULL").count()
 
     assert winner(6.0) == "stored" and releases.served() is None
-    assert load_model(spark, f"{tmp_path}/candidate").rank == 2
+    assert load_model(spark, f"{tmp_path}/candidate").rank == 8
     with stop_before(monkeypatch, files, "write_note", lambda _, path, note: "01.json" in path):
         winner(1.0)
     assert served() == (1, 1)
-    assert winner(1.0) == "candidate" and served() == (2, 36)
+    assert winner(1.0) == "candidate" and served() == (8, 36)
     releases.restore()
     assert served() == (1, 1)
 
