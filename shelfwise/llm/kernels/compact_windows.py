@@ -6,7 +6,7 @@ shingles. Positions in results are UTF-8 bytes from the start of the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,11 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _STRETCHES_AT_ONCE = 1 << 14
 
+# A run's role among those of its batch that have its signature.
+ALONE, LEADS, FOLLOWS = range(3)
+
+RunFinder = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _SPAN_FIELDS = ("start", "stop", "source_start", "source_stop")
 _PASSAGES = pa.list_(
     pa.struct([*((name, pa.int32()) for name in _SPAN_FIELDS), ("similarity", pa.float64())])
@@ -57,7 +62,7 @@ def compact_windows(
 
 
 def signature_runs(
-    batches: Iterator[pa.RecordBatch],
+    batches: Iterable[pa.RecordBatch],
     min_words: int,
     shingle_words: int,
     bands: int,
@@ -95,7 +100,7 @@ def signature_runs(
             )
 
 
-def stretch_hashes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def stretch_hashes(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Every stretch of excerpts that begin at byte ``start``, with a hash of all its words."""
     for batch in small_batches(batches):
         words, starts, stops = locate_words(batch["text"])
@@ -112,6 +117,22 @@ def stretch_hashes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterato
         )
 
 
+def with_roles(batches: Iterable[pa.RecordBatch], find_runs: RunFinder) -> Iterator[pa.RecordBatch]:
+    """Each batch's runs with a ``role``: the first of a signature leads, and the others follow."""
+    for batch in batches:
+        runs = pa.concat_batches(list(find_runs([batch])))
+        signature, *place = (runs[name].to_numpy() for name in ("signature", "start", "doc_id"))
+        order = np.argsort(signature)
+        same = np.diff(signature[order]) == 0
+        in_company = np.zeros(len(runs), bool)
+        in_company[order[1:][same]] = in_company[order[:-1][same]] = True
+        rows = np.flatnonzero(in_company)
+        rows = rows[np.lexsort([column[rows] for column in (*place, signature)])]
+        roles = np.where(in_company, LEADS, ALONE).astype(np.int8)
+        roles[rows[1:][np.diff(signature[rows]) == 0]] = FOLLOWS
+        yield runs.append_column("role", pa.array(roles))
+
+
 def verify_excerpts(
     excerpts: pa.Array, sources: pa.Array, min_words: int, shingle_words: int, threshold: float
 ) -> pa.Array:

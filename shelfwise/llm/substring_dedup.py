@@ -21,11 +21,21 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import document_texts, only_documents
 from shelfwise.llm.expressions import merged_cuts, reach_so_far, run_number, splice
-from shelfwise.llm.kernels.compact_windows import signature_runs, stretch_hashes, verify_excerpts
+from shelfwise.llm.kernels.compact_windows import (
+    FOLLOWS,
+    LEADS,
+    RunFinder,
+    signature_runs,
+    stretch_hashes,
+    verify_excerpts,
+    with_roles,
+)
 from shelfwise.operators.joins import join_side, lookup
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import Rounds, materialize
 
 _RUNS = "signature bigint, doc_id bigint, start int, length int"
+_SPAN = ("doc_id", "start", "stop")
+_SOURCE = ("source_id", "source_start", "source_stop")
 _VERIFIED = "array<struct<start:int,stop:int,source_start:int,source_stop:int,similarity:double>>"
 
 
@@ -69,7 +79,7 @@ def remove_repeated_passages(
     texts = document_texts(docs)
     passages = materialize(_repeated_passages(texts, settings))
     spans = passages.select("doc_id", "start", "stop", F.lit("").alias("filler"))
-    sharers = passages.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    sharers = _both_documents(passages).distinct()
     edits = sharers.join(merged_cuts(spans, "doc_id"), "doc_id", "left")
     cuts = F.coalesce("cuts", F.array())
     edits = join_side(edits.withColumn("shares", F.lit(True)), weight=F.size(cuts) + 1)
@@ -91,39 +101,55 @@ def _repeated_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame
         bands=settings.bands,
         band_size=settings.band_size,
     )
-    runs = _shared(texts.mapInArrow(step, f"{_RUNS}, band int"))
-    involved = only_documents(texts, runs)
-    involved = materialize(involved.select("doc_id", F.col("text").cast("binary").alias("bytes")))
+    runs = _runs_with_sources(texts, step, f"{_RUNS}, band int")
     # Each band covers every stretch, so the runs of one band are enough to find what is left.
     first_band = F.when(F.col("band") == 0, F.struct("signature", "start", "stop"))
-    regions = _regions(runs, F.collect_list(first_band).alias("runs"))
+    regions = materialize(_regions(runs, F.collect_list(first_band).alias("runs")))
+    involved = only_documents(texts, _both_documents(regions))
+    involved = materialize(involved.select("doc_id", F.col("text").cast("binary").alias("bytes")))
     verified = materialize(_verify(regions, involved, settings))
     near = verified.select("doc_id", "source_id", F.inline("passages"))
 
     unconfirmed = join_side(verified.select(F.explode("unconfirmed").alias("signature")).distinct())
-    doubtful = runs.join(unconfirmed, "signature", "left_semi")
+    doubtful = runs.where("band = 0").join(unconfirmed, "signature", "left_semi")
+    doubtful = doubtful.select(*_SPAN).union(doubtful.select(*_SOURCE)).distinct()
     excerpts = doubtful.join(involved, "doc_id").select("doc_id", "start", _excerpt("", "text"))
-    stretches = excerpts.mapInArrow(partial(stretch_hashes, min_words=settings.min_words), _RUNS)
-    verbatim = _regions(_shared(stretches)).withColumn("similarity", F.lit(1.0))
-    return _outermost(verbatim.unionByName(near))
+    step = partial(stretch_hashes, min_words=settings.min_words)
+    verbatim = _regions(_runs_with_sources(excerpts, step, _RUNS))
+    return _outermost(verbatim.withColumn("similarity", F.lit(1.0)).unionByName(near))
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """The runs whose signature occurs in more than one document, stored."""
-    runs = materialize(runs)
-    holders = runs.groupBy("signature").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = runs.join(
-        join_side(holders.where("several").drop("several")), "signature", "left_semi"
-    )
-    return materialize(shared.withColumn("stop", F.col("start") + F.col("length")).drop("length"))
+def _both_documents(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+
+
+def _runs_with_sources(texts: DataFrame, find_runs: RunFinder, schema: str) -> DataFrame:
+    """At least the runs that are not the first of their signature, each with that first, stored.
+
+    Only one run per batch and signature goes to where the first is chosen, so a signature in most
+    documents overloads no task. Those that follow it learn the result by a join that can be split.
+    """
+    rounds = Rounds(texts.sparkSession)
+    order = Window.partitionBy("signature").orderBy("doc_id", "start")
+    order = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stop = F.col("start") + F.col("length")
+    with rounds.next():
+        step = partial(with_roles, find_runs=find_runs)
+        runs = materialize(texts.mapInArrow(step, f"{schema}, role tinyint"))
+        runs = runs.withColumn("stop", stop).drop("length")
+        first = {source: F.first(own).over(order) for source, own in zip(_SOURCE, _SPAN)}
+        heads = runs.where(F.col("role") != FOLLOWS).withColumns(first)
+        repeats = F.col("doc_id") != F.col("source_id")
+        heads = materialize(heads.where(repeats | (F.col("role") == LEADS)))
+    with rounds.next():
+        sources = heads.where(F.col("role") == LEADS).select("signature", *_SOURCE).distinct()
+        followers = lookup(runs.where(F.col("role") == FOLLOWS), sources, "signature")
+        return materialize(heads.unionByName(followers).drop("role"))
 
 
 def _regions(runs: DataFrame, *aggregates: Column) -> DataFrame:
-    """Pair runs with their first holder, and join the pairs that overlap in both documents."""
-    first = F.min(F.struct("doc_id", "start", "stop")).alias("first")
-    sources = runs.groupBy("signature").agg(first).select("signature", "first.*")
-    sources = sources.toDF("signature", "source_id", "source_start", "source_stop")
-    pairs = lookup(runs, sources, "signature").where("doc_id != source_id")
+    """Join the runs that overlap both in their own document and in that of their source."""
+    pairs = runs.where("doc_id != source_id")
     order = Window.partitionBy("doc_id", "source_id").orderBy("start", "signature")
     overlaps = (
         (F.col("start") < reach_so_far("stop", order))
@@ -172,7 +198,9 @@ def _verify(regions: DataFrame, texts: DataFrame, settings: PassageSettings) ->
         )
 
     ours = regions.join(texts, "doc_id").select(*regions.columns, _excerpt("", "excerpt"))
-    both = lookup(ours, texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+    # Under the same column name, both joins read one shuffle of the texts.
+    both = ours.join(texts.alias("other"), F.col("source_id") == F.col("other.doc_id"))
+    both = both.drop(F.col("other.doc_id"))
     found = both.withColumn("found", compare("excerpt", _excerpt("source_", "source")))
     unconfirmed = F.filter("runs", is_unconfirmed)["signature"]
     return found.withColumn("passages", F.transform("found", in_document)).select(
