@@ -66,12 +66,14 @@ def test_required_texts(assert_maps):
 
     visible = {
         "^the .*sea|ferr?y": [["the ", "sea"], ["fer", "y"]],
-        "a (b, c)+?": [[]],
-        "a (b)": [["a ", "b"]],
+        "a (b, c)+?": [["a "]],
+        "a (b)": [["a "]],
+        "(a|b)c": [["c"]],
+        r"a\d": [["a"]],
+        r"book [1-3] of x{2}y": [["book ", " of ", "y"]],
+        r"Grey \(II\)": [["Grey (II)"]],
     }
-    assert_maps(
-        without_empty, visible | dict.fromkeys(["(a|b)c", r"a\d", "[ab]", "a{0}", "(?!a)"], [[]])
-    )
+    assert_maps(without_empty, visible | dict.fromkeys(["[ab]", "a{0}", "(?!a)"], [[]]))
 
 
 def test_ranking_metrics_agree_with_mllib(spark):
