@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import itertools
-import os
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
-from shelfwise.llm.kernels.words import split_before_spaces
+from shelfwise.llm.kernels.tokenizing import BatchTokenizer
 
-_WORDS_AT_ONCE = 2_000
 _SEQUENCES_AT_ONCE = 500
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -104,28 +101,11 @@ def pack_partition(
 def _tokenize(
     batches: Iterable[pa.RecordBatch], tokenizer_json: str, end_id: int
 ) -> Iterator[tuple[int | None, bytes]]:
-    """Each row's id and tokens. The tokenizer sees every distinct word of a batch only once."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    end = end_id.to_bytes(4, "little")
-
-    def encode(words: pa.Array) -> pa.Array:
-        encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([word.ids for word in encoded], pa.list_(pa.uint32()))
-
+    """Each row's id and tokens."""
+    tokenizer, end = BatchTokenizer(tokenizer_json), end_id.to_bytes(4, "little")
     for batch in batches:
-        vocabulary, parts = split_before_spaces(batch["text"])
-        firsts = range(0, len(vocabulary), _WORDS_AT_ONCE)
-        known = pa.concat_arrays([encode(vocabulary.slice(at, _WORDS_AT_ONCE)) for at in firsts])
-        for rows, words in parts:
-            lists = words.expand(known)
-            tokens = np.split(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()[1:])
-            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), tokens):
-                yield doc_id, ids.tobytes() + end
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+            yield doc_id, ids.tobytes() + end
 
 
 def _cut(doc_id: int | None, ids: bytes, rule: HarmonicRule) -> Iterator[Piece]:

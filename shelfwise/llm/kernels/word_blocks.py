@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import regex
 
 from shelfwise.kernels.arrays import runs
-from shelfwise.llm.kernels.words import Words, split_before_spaces
+from shelfwise.llm.kernels.words import Words, split_for_tokenizing
 
 # The words of byte-level BPE: contractions, letters, digits, other signs, and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +42,7 @@ def to_blocks(
         return [byte_ids[byte] for byte in word]
 
     for block, batch in enumerate(batches):
-        pieces, parts = split_before_spaces(batch["text"])
+        pieces, parts = split_for_tokenizing(batch["text"])
         found = pa.concat_arrays(
             [pa.array(map(find_words, some), pa.list_(pa.binary())) for some in _lists(pieces)]
         )

@@ -21,6 +21,8 @@ BY_SPACE_AND_PUNCTUATION = bytes(
 )
 # First bytes of characters that cannot be white space in Unicode.
 _SURELY_VISIBLE = np.array([b > 0x20 and b not in b"\xc2\xe1\xe2\xe3" for b in range(256)])
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+_CLOSES_WORD = bytes(chr(byte) in ".,;:!?\n" for byte in range(256))
 
 
 class Words(NamedTuple):
@@ -78,20 +80,17 @@ def locate_words(texts: pa.Array, kinds: bytes = BY_SPACE) -> tuple[Words, np.nd
     return words, cuts[kept] - origins, cuts[kept + 1] - origins
 
 
-def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, list[tuple[slice, Words]]]:
-    """Cut texts, losing nothing, before each space that leads a word.
+def split_for_tokenizing(texts: pa.Array) -> tuple[pa.Array, list[tuple[slice, Words]]]:
+    """Cut texts, losing nothing, where word-based tokenizers would cut them too.
 
-    Common tokenizers never look across such a cut. Returns one vocabulary, and the pieces of each
-    of the texts' :func:`chunks`.
+    That is before a space that leads a word, around a line break that does, and between a letter
+    and closing punctuation. Returns one vocabulary, and the pieces of each of the texts'
+    :func:`chunks`.
     """
     ranges, pieces, bounds = list(chunks(texts)), [], []
     for rows in ranges:
         data, offsets = _utf8(texts[rows])
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _token_borders(data, offsets)
         # An empty piece at the end keeps a chunk without text from being skipped below.
         pieces.append(_pieces(data, np.append(cuts, len(data))))
         bounds.append(np.searchsorted(cuts, offsets))
@@ -144,6 +143,23 @@ def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _token_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    opens_text = np.zeros(len(data) + 1, bool)
+    opens_text[offsets] = True
+
+    def leading_a_word(blank: int) -> np.ndarray:
+        places = np.flatnonzero(data[:-1] == blank)
+        return places[_SURELY_VISIBLE[data[places + 1]] & ~opens_text[places + 1]]
+
+    breaks = leading_a_word(0x0A)
+    closers = np.flatnonzero(np.frombuffer(data.tobytes().translate(_CLOSES_WORD), bool))
+    closers = closers[_IS_LETTER[data[closers - 1]]]
+    is_cut = opens_text.copy()
+    for places in (leading_a_word(0x20), breaks, breaks + 1, closers):
+        is_cut[places] = True
+    return np.flatnonzero(is_cut)
+
+
 def _pieces(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)

@@ -40,9 +40,9 @@ def pack_documents(
     next class exactly, and the rest is placed likewise. So ``slack`` bounds the padding; at 1,
     only documents longer than ``capacity`` are cut.
 
-    ``tokenizer_path`` names a file of the ``tokenizers`` library whose tokens do not span words.
-    Special tokens in a text are ordinary text. A null or empty text is just ``end_id``, and
-    repeated rows and rows without an id are packed like any other.
+    ``tokenizer_path`` names a file of the ``tokenizers`` library. Special tokens in a text are
+    ordinary text. A null or empty text is just ``end_id``, and repeated rows and rows without an
+    id are packed like any other.
     """
     if capacity < 1 or classes < 1 or not 0 <= slack <= 1:
         raise ValueError("Capacity and classes must be positive, and slack between 0 and 1")

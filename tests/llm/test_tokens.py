@@ -6,15 +6,17 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from shelfwise.llm import byte_pairs, queries
 from shelfwise.llm.kernels.harmonic import HarmonicRule, Piece
+from shelfwise.llm.kernels.tokenizing import BatchTokenizer
 from shelfwise.llm.kernels.word_blocks import WORD_PATTERN
 from shelfwise.llm.packing import assemble_sequences, pack_documents
 from tests import support
@@ -86,6 +88,24 @@ def test_the_round_trip_query(spark, folders, ranks):
     assert rows(queries.byte_pair_round_trip(spark, folders["tiny"])) == expected
 
 
+@pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
+def test_tokenizing_word_by_word_changes_no_token(tokenizer_dir, name):
+    whole = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
+    whole.encode_special_tokens = True
+    tokenizer, texts = BatchTokenizer(whole.to_str()), [*tricky_texts(), "J\u030c j\u030c"]
+    assert tokenizer.by_words
+    found = [ids.tolist() for ids in tokenizer.encode(pa.array(texts))]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
+    tokens = {"f": 0, " ": 1, "t": 2, "f ": 3, "t ": 4}
+    spanning = Tokenizer(models.BPE(tokens, [("f", " "), ("t", " ")]))
+    tokenizer = BatchTokenizer(spanning.to_str())
+    assert not tokenizer.by_words
+    assert [ids.tolist() for ids in tokenizer.encode(pa.array(["f t", ""]))] == [[3, 2], []]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 300)), st.integers(1, 12), st.sampled_from([0, 0.1, 1]))
 def test_bins_hold_every_piece_once_and_never_overflow(lengths, classes, slack):
