@@ -28,6 +28,7 @@ _ID_BITS, _POSITION_BITS = 18, 8
 _PAIR_BITS = 2 * _ID_BITS
 _RANK_SHIFT = _PAIR_BITS + _POSITION_BITS
 _NONE = (1 << _ID_BITS) - 1
+_UNRANKED = (1 << _RANK_SHIFT) - 1
 # The fold takes the square of a word's length, so the rare longer words are merged with a heap.
 _MAX_FOLDED = (1 << _POSITION_BITS) - 1
 # Spark searches a map from end to end, so the ranks are dealt out to this many small maps.
@@ -89,29 +90,35 @@ def merge_parts(parts: Column, ranks: Ranks) -> Column:
         rank = F.coalesce(pair_ranks[pair % _RANK_MAPS][pair], F.lit(_NONE))
         return seam.bitwiseOR(F.shiftleft(rank, _RANK_SHIFT))
 
-    def merge_at(seams: Column, place: Column) -> Column:
-        merged = F.shiftright(seams[place - 1], _RANK_SHIFT)
-        unranked = (1 << _RANK_SHIFT) - 1
-        before = seams[place - 2].bitwiseAND(unranked ^ _NONE).bitwiseOR(merged)
-        after = seams[place].bitwiseAND(unranked ^ _NONE << _ID_BITS)
-        changed = F.array(before, after.bitwiseOR(F.shiftleft(merged, _ID_BITS)))
-        head, tail = F.slice(seams, 1, place - 2), F.slice(seams, place + 2, _MAX_FOLDED)
-        return F.flatten(F.array(head, F.transform(changed, ranked), tail))
+    def merge(seams: Column, best: Column, place: Column) -> Column:
+        """Remove the seam at ``place``, and give its two neighbours the id of the merged part."""
+        merged = F.shiftright(best, _RANK_SHIFT)
+
+        def update(seam: Column, index: Column) -> Column:
+            before = seam.bitwiseAND(_UNRANKED ^ _NONE).bitwiseOR(merged)
+            after = seam.bitwiseAND(_UNRANKED ^ _NONE << _ID_BITS)
+            after = after.bitwiseOR(F.shiftleft(merged, _ID_BITS))
+            neighbour = let(F.when(index == place, after).otherwise(before), ranked)
+            return F.when(F.shiftright(place - index, 1) == 0, neighbour).otherwise(seam)
+
+        return F.transform(F.array_remove(seams, best), update)
 
     def merge_best(seams: Column, _: Column) -> Column:
-        def merge(best: Column) -> Column:
-            place = F.array_position(seams, best).cast("int")
-            merged = let(place, partial(merge_at, seams))
+        def unless_done(best: Column) -> Column:
+            earlier = F.filter(
+                seams, lambda seam: seam.bitwiseAND(_UNRANKED) < best.bitwiseAND(_UNRANKED)
+            )
+            merged = let(F.size(earlier), partial(merge, seams, best))
             return F.when(best < _NONE << _RANK_SHIFT, merged).otherwise(seams)
 
-        return let(F.array_min(seams), merge)
+        return let(F.array_min(seams), unless_done)
 
     def ids_between(seams: Column) -> Column:
-        openings = F.slice(seams, 1, F.size(seams) - 1)
-        return F.transform(openings, lambda seam: seam.bitwiseAND(_NONE).cast("int"))
+        ids = F.transform(seams, lambda seam: seam.bitwiseAND(_NONE).cast("int"))
+        return F.array_remove(ids, _NONE)
 
     seams = F.transform(F.transform(F.array_append(parts, _NONE), seam_before), ranked)
-    return F.aggregate(F.slice(parts, 2, _MAX_FOLDED), seams, merge_best, ids_between)
+    return F.aggregate(parts, seams, merge_best, ids_between)
 
 
 def _pair_ranks(ranks: Ranks) -> Column:

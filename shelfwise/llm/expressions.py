@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once however often a lambda in the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing. Indexing a mapped array would derive the body's type again on every call.
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
 
 
 def literal(value: object, schema: str) -> Column:
