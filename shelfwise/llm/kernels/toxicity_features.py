@@ -109,4 +109,5 @@ def _features(words: Words, terms: pa.Array, evidence: np.ndarray) -> np.ndarray
     ]
     others = [count(insults[before < after]), *(count(places(marked)) for marked in marks)]
     rates = np.array([*hits, *others]) / np.maximum(sizes, 1)
-    return np.vstack([rates, hits, sizes]).T
+    # The length itself is left out, as trees would use it to memorise single training texts.
+    return np.vstack([rates, hits]).T
