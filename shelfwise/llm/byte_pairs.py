@@ -95,20 +95,19 @@ def merge_parts(parts: Column, ranks: Ranks) -> Column:
         merged = F.shiftright(best, _RANK_SHIFT)
 
         def update(seam: Column, index: Column) -> Column:
+            moved_up = seam - (1 << _PAIR_BITS)
             before = seam.bitwiseAND(_UNRANKED ^ _NONE).bitwiseOR(merged)
-            after = seam.bitwiseAND(_UNRANKED ^ _NONE << _ID_BITS)
+            after = moved_up.bitwiseAND(_UNRANKED ^ _NONE << _ID_BITS)
             after = after.bitwiseOR(F.shiftleft(merged, _ID_BITS))
-            neighbour = let(F.when(index == place, after).otherwise(before), ranked)
-            return F.when(F.shiftright(place - index, 1) == 0, neighbour).otherwise(seam)
+            changed = let(F.when(index < place, before).otherwise(after), ranked)
+            return F.when(index > place, moved_up).when(index < place - 1, seam).otherwise(changed)
 
         return F.transform(F.array_remove(seams, best), update)
 
     def merge_best(seams: Column, _: Column) -> Column:
         def unless_done(best: Column) -> Column:
-            earlier = F.filter(
-                seams, lambda seam: seam.bitwiseAND(_UNRANKED) < best.bitwiseAND(_UNRANKED)
-            )
-            merged = let(F.size(earlier), partial(merge, seams, best))
+            place = F.shiftright(best, _PAIR_BITS).bitwiseAND(_MAX_FOLDED).cast("int")
+            merged = let(place, partial(merge, seams, best))
             return F.when(best < _NONE << _RANK_SHIFT, merged).otherwise(seams)
 
         return let(F.array_min(seams), unless_done)
