@@ -71,6 +71,12 @@ def first_line(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has itself created, under a fresh name."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, location = locate(spark, path)

@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfwise.session import default_for_now, is_local
-from shelfwise.sources.files import locate
+from shelfwise.sources.files import locate, remove_own_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,7 +58,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         with _writing_below(folder):
             yield
     finally:
-        _remove(spark, folder)
+        remove_own_folder(spark, folder)
 
 
 class Rounds:
@@ -75,7 +75,7 @@ class Rounds:
         with _writing_below(folder):
             yield
         if self._previous:
-            _remove(self._spark, self._previous)
+            remove_own_folder(self._spark, self._previous)
         self._previous = folder
 
 
@@ -88,11 +88,6 @@ def _writing_below(folder: str) -> Iterator[None]:
         _scope_folder.reset(token)
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = locate(spark, own_folder)
-    file_system.delete(location, True)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,15 @@ class StoredTable:
     A write costs as much as its changes, never as much as the table. To keep reads short, every
     ``merge_every``-th version also takes in the ones since the last such version, and so on for
     each power of that number. Rows are stored in order, so reading a few keys skips the rest.
-    Nothing is deleted, and one job writes at a time.
+    One job writes at a time.
+
+    A writer frees the rows that it wrote itself once a later version has taken them in and
+    ``history`` more have followed. It leaves all markers, and whatever earlier runs wrote.
 
     Attributes:
         key: The columns by which upserts replace rows. A key may own several rows.
         sorted_by: The column by which rows are sought; by default the first of the key.
+        history: For how many further versions a state stays readable, by replays and slow readers.
     """
 
     spark: SparkSession
@@ -39,6 +43,12 @@ class StoredTable:
     key: tuple[str, ...] = ()
     merge_every: int = 8
     sorted_by: str | None = None
+    history: int = 8
+    _written: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2 or self.history < 1:
+            raise ValueError("merge_every must be at least 2, and history at least 1")
 
     def last_version(self) -> int | None:
         """The newest committed version, or None if nothing was ever committed."""
@@ -98,8 +108,17 @@ class StoredTable:
             spread = F.xxhash64(*rows.columns)
             rows = rows.repartitionByRange(*self._order, spread) if taken_in else rows
             rows = rows.sortWithinPartitions(*self._order)
-        rows.write.options(**files.SMALL_PAGES).parquet(f"{folder}/{marker['attempt']}")
+        attempt = f"{folder}/{marker['attempt']}"
+        rows.write.options(**files.SMALL_PAGES).parquet(attempt)
         files.write_note(self.spark, f"{folder}/{_MARKER}", marker)
+        self._written[version] = attempt
+        self._expire(oldest=version - self.history)
+
+    def _expire(self, oldest: int) -> None:
+        """Remove what this writer stored and no state from version ``oldest`` on consists of."""
+        needed = {0, *self._chain(oldest, after=0)}
+        for version in [own for own in self._written if own < oldest and own not in needed]:
+            files.remove_own_folder(self.spark, self._written.pop(version))
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         """Changes, given newest first, as one. Each key keeps the rows of its newest change."""
@@ -121,8 +140,8 @@ class StoredTable:
         return [last, *self._chain(last - self._span(last), after)] if last > after else []
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        typed = [F.col(field.name).cast(field.dataType) for field in fields]
+        columns = StructType.fromDDL(self.schema)
+        typed = [F.col(column.name).cast(column.dataType) for column in columns]
         return rows.select(*typed, F.lit(False).alias("removed"))
 
     def _folder(self, version: int) -> str:

@@ -53,6 +53,19 @@ def test_a_version_counts_once_and_only_when_committed(spark, tmp_path, monkeypa
         stored.append(table(spark, SCHEMA, []), 4)
 
 
+def test_a_writer_frees_only_its_own_superseded_versions(spark, tmp_path):
+    earlier, stored = (
+        StoredTable(spark, str(tmp_path), "id long", merge_every=2, history=1) for _ in range(2)
+    )
+    earlier.append(spark.range(1, 2), 1)
+    for version in range(2, 8):
+        stored.append(spark.range(version, version + 1), version)
+        assert rows(stored.read(before=version)) == rows(spark.range(1, version))
+    assert {int(path.parts[-3]) for path in tmp_path.glob("*/*/*.parquet")} == {1, 4, 6, 7}
+    stored.append(spark.range(100), 3)
+    assert rows(stored.read()) == rows(spark.range(1, 8))
+
+
 def rows_scanned(frame):
     """How many rows the file scans of a query return while it is collected."""
 
