@@ -111,23 +111,40 @@ def verify_pairs(
         yield batch.select(["node", "other"]).filter(similar)
 
 
+def count_holders(
+    batches: Iterator[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each ``shingle``'s ``holders``, with the ``doc_id`` of one of them."""
+    for batch in small_batches(batches):
+        bags = _as_sets(batch["text"], shingle_words)
+        ids = batch["doc_id"].to_numpy().repeat([len(bag) for bag in bags])
+        shingles, firsts, holders = np.unique(
+            np.concatenate(bags).view(np.int64), return_index=True, return_counts=True
+        )
+        yield pa.record_batch({"shingle": shingles, "doc_id": ids[firsts], "holders": holders})
+
+
 def link_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
     """Just enough links to connect all similar documents of a tile that share a bucket.
 
     A tile holds one block or two; with two, only pairs across them are its business. Documents
     that are known to be connected, by ``component`` or by links found here, are not compared.
+    Nor are two that would differ too much even if they shared all that is not theirs alone.
     """
     bags = _as_sets(tile["text"].combine_chunks(), shingle_words)
     sizes = np.array([len(bag) for bag in bags])
     starts = sizes.cumsum() - sizes
     distinct, codes = np.unique(np.concatenate(bags), return_inverse=True)
+    shareable = np.add.reduceat(np.bincount(codes)[codes] > 1, starts, dtype=np.int64)
     ids, blocks = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
     component = tile["component"].to_numpy().copy()
     one_block = (blocks == blocks[0]).all()
     marked, links = np.zeros(len(distinct), bool), []
     for row, others in enumerate(_later_bucket_mates(tile["buckets"].combine_chunks())):
         in_scope = one_block | (blocks[others] != blocks[row])
-        others = others[in_scope & (component[others] != component[row])]
+        at_most = np.minimum(shareable[row], shareable[others])
+        in_reach = at_most / (sizes[row] + sizes[others] - at_most) >= threshold
+        others = others[in_scope & in_reach & (component[others] != component[row])]
         if not len(others):
             continue
         own, lengths = codes[starts[row] : starts[row] + sizes[row]], sizes[others]

@@ -7,7 +7,9 @@ never listed:
 1. Documents with equal bags are represented by one of them.
 2. Each document is verified against the leaders of a few of its buckets. That connects a large
    group of near copies in linear time.
-3. Where a bucket still holds several components, its documents meet in tiles of bounded size,
+3. A passage that many documents share crowds them into the same buckets. Counting shingles, again
+   in linear time, rules out those that have too much text of their own to be near any other.
+4. Where a bucket still holds several components, its documents meet in tiles of bounded size,
    which skip what is already connected and return only the links that connect something.
 """
 
@@ -25,7 +27,7 @@ from shelfwise.llm.documents import (
     only_documents,
     without_documents,
 )
-from shelfwise.llm.kernels.bag_min_hash import link_tile, sketch, verify_pairs
+from shelfwise.llm.kernels.bag_min_hash import count_holders, link_tile, sketch, verify_pairs
 from shelfwise.operators.graph import connected_components
 from shelfwise.operators.joins import join_side, lookup
 from shelfwise.operators.ranking import number_rows, top_per_group
@@ -33,6 +35,7 @@ from shelfwise.sources.scratch import materialize
 
 _SKETCHES = "doc_id bigint, size bigint, digest_1 bigint, digest_2 bigint, buckets array<bigint>"
 _LINKS = "node bigint, other bigint"
+_HOLDERS = "shingle bigint, doc_id bigint, holders bigint"
 # A shorter document still takes up this many shingles of a block.
 _SMALLEST_SEAT = 512
 
@@ -42,8 +45,8 @@ class NearDuplicateSettings:
     """What counts as near, and how it is sought.
 
     A pair of similarity ``s`` shares no bucket with chance ``(1 - s**band_size)**bands``, which is
-    three in a million at the default threshold. ``leaders`` and ``block_shingles`` only divide
-    the work, and do not change the result.
+    three in a million at the default threshold. ``leaders``, ``crowd`` and ``block_shingles``
+    only divide the work, and do not change the result.
     """
 
     shingle_words: int = 5
@@ -51,6 +54,7 @@ class NearDuplicateSettings:
     bands: int = 32
     band_size: int = 5
     leaders: int = 3
+    crowd: int = 256
     block_shingles: int = 1 << 20
 
 
@@ -100,7 +104,7 @@ def _class_members(texts: DataFrame, settings: NearDuplicateSettings) -> DataFra
     components = connected_components(_leader_links(seats, involved, settings))
     unsettled = _unsettled_seats(seats, components)
     if not unsettled.isEmpty():
-        links = _tile_links(unsettled, involved, settings)
+        links = _tile_links(_without_loners(unsettled, involved, settings), involved, settings)
         components = connected_components(links.union(components.select("node", "component")))
     twins = _with_component(bags.select(*digest, "doc_id"), components).drop("doc_id")
     return lookup(sketches, twins, digest).select("doc_id", F.col("component").alias("class_id"))
@@ -138,11 +142,35 @@ def _unsettled_seats(seats: DataFrame, components: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(largest.alias("largest"), F.count("*").alias("components"))
     )
-    mixed = join_side(buckets.where("components > 1").drop("components"))
+    mixed = join_side(buckets.where("components > 1"))
     outsider = F.col("component") != F.col("largest")
     return materialize(seats.join(mixed, "bucket").withColumn("outsider", outsider))
 
 
+def _without_loners(
+    seats: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The seats but those in crowded buckets whose documents provably have no link there.
+
+    A shingle that no other document of any crowd has counts against every pair with its holder.
+    """
+    crowded = F.col("components") > settings.crowd
+    if seats.where(crowded).isEmpty():
+        return seats
+    own = (
+        only_documents(texts, seats.where(crowded))
+        .mapInArrow(partial(count_holders, shingle_words=settings.shingle_words), _HOLDERS)
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    at_best = (F.col("size") - F.coalesce("own", F.lit(0))) / F.col("size")
+    counted = seats.join(join_side(own), "doc_id", "left")
+    return counted.where(~crowded | (at_best >= settings.threshold)).drop("own")
+
+
 def _blocks(seats: DataFrame, block_shingles: int) -> DataFrame:
     """Each document's ``block``. Blocks are bounded, and tend to keep bucket mates together."""
     seats_taken = F.greatest(F.max("size") / _SMALLEST_SEAT, F.lit(1))

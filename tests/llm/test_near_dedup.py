@@ -43,7 +43,8 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(ours, theirs):
 
 
 @pytest.mark.parametrize(
-    "settings", [NearDuplicateSettings(), NearDuplicateSettings(leaders=1, block_shingles=4_000)]
+    "settings",
+    [NearDuplicateSettings(), NearDuplicateSettings(leaders=1, crowd=3, block_shingles=4_000)],
 )
 def test_families_around_the_threshold_lose_no_link(spark, settings):
     draw, texts = random.Random(3), [prose(seed, 60) for seed in range(30)]
@@ -80,6 +81,25 @@ def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
     assert rows(found.select("class_id", "class_size").distinct()) == [(0, 1_500)]
 
 
+def test_documents_that_only_share_a_passage_reach_no_crowded_tile(spark, monkeypatch):
+    passage, settings = prose("passage", 104), NearDuplicateSettings(leaders=1, crowd=20)
+    texts = [f"{passage} {prose(seed, 30)}" for seed in range(300)]
+    # With 25 words of its own, a text is exactly as near to the bare passage as it has to be.
+    texts += [f"{passage} {prose(f'tail {own}', own)}" for own in (26, 25, 24)] + [passage]
+    tile_links, crowded = near_dedup._tile_links, []
+
+    def watched(seats, *arguments):
+        crowded.extend(rows(seats.where("components > 20").select("doc_id").distinct()))
+        return tile_links(seats, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_tile_links", watched)
+    classes = near_duplicate_classes(documents(spark, texts, 3), settings)
+    found = rows(classes, "doc_id", "class_id")
+    assert found == classes_by_brute_force(texts)
+    assert found[300:] == [(300, 300), (301, 301), (302, 301), (303, 301)]
+    assert (303,) in crowded and min(crowded) >= (300,)
+
+
 def test_odd_rows(odd):
     big = 2**62
     assert rows(near_duplicate_classes(odd), "doc_id", "class_id") == [
