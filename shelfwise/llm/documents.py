@@ -11,9 +11,19 @@ from shelfwise.sources.scratch import materialize_measured
 
 MAX_TRAINING_ROWS = 20_000
 
+# Spark sizes its batches for narrow rows. With texts they take tens of megabytes each, and Arrow's
+# buffers lie outside the heap, where nothing spills. These settings never change a result.
+TEXT_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table of that name in a data folder."""
+    """The Parquet table of that name in a data folder. Fills in the unset ``TEXT_DEFAULTS``."""
+    for key, value in TEXT_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return apply_defaults(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from shelfwise.kernels.arrays import joined_ranges, to_lists
 from shelfwise.llm.kernels.words import (
     GOLDEN,
+    chunks,
     mix,
     number_repeats,
     shingle_hashes,
@@ -161,8 +162,11 @@ def link_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
 
 
 def _as_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
-    shingles, bounds = shingle_bags(texts, length)
-    return [number_repeats(bag) for bag in np.split(shingles, bounds[1:-1])]
+    sets = []
+    for rows in chunks(texts):
+        shingles, bounds = shingle_bags(texts[rows], length)
+        sets.extend(map(number_repeats, np.split(shingles, bounds[1:-1])))
+    return sets
 
 
 def _later_bucket_mates(buckets: pa.ListArray) -> Iterator[np.ndarray]:

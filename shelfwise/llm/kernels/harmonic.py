@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfwise.llm.kernels.tokenizing import BatchTokenizer
+from shelfwise.llm.kernels.words import large_batches
 
 _SEQUENCES_AT_ONCE = 500
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -86,7 +87,7 @@ def pack_partition(
     first = next(batches, None)
     if first is None:
         return
-    documents = _tokenize(itertools.chain([first], batches), tokenizer_json, end_id)
+    documents = _tokenize(large_batches(itertools.chain([first], batches)), tokenizer_json, end_id)
     pieces = (piece for doc_id, ids in documents for piece in _cut(doc_id, ids, rule))
     sequences = enumerate(rule.fill(pieces), first["first_sequence"][0].as_py())
     while some := list(itertools.islice(sequences, _SEQUENCES_AT_ONCE)):

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import regex
 
 from shelfwise.kernels.arrays import runs
-from shelfwise.llm.kernels.words import Words, split_for_tokenizing
+from shelfwise.llm.kernels.words import Words, large_batches, split_for_tokenizing
 
 # The words of byte-level BPE: contractions, letters, digits, other signs, and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +27,7 @@ _ID_LISTS = pa.list_(pa.int32())
 def to_blocks(
     batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """A block per batch, whose words are spelt out with the ids of their single bytes.
+    """A block per large batch, whose words are spelt out with the ids of their single bytes.
 
     A word that is a token itself, or has more than ``max_bytes``, comes already merged.
     """
@@ -41,7 +41,7 @@ def to_blocks(
             return merge_long_word(word, ranks)
         return [byte_ids[byte] for byte in word]
 
-    for block, batch in enumerate(batches):
+    for block, batch in enumerate(large_batches(batches)):
         pieces, parts = split_for_tokenizing(batch["text"])
         found = pa.concat_arrays(
             [pa.array(map(find_words, some), pa.list_(pa.binary())) for some in _lists(pieces)]

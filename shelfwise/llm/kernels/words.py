@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2 << 20
+VOCABULARY_BYTES = 16 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Each byte's kind. A word is a run of bytes of one kind other than 0, which is ASCII white space.
@@ -59,6 +60,25 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
 
 
+def large_batches(
+    batches: Iterable[pa.RecordBatch], size: int = VOCABULARY_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches, joined until they reach ``size`` bytes, to share their distinct words."""
+    held: list[pa.RecordBatch] = []
+
+    def release() -> pa.RecordBatch:
+        joined = pa.concat_batches(held)
+        held.clear()
+        return joined
+
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= size:
+            yield release()
+    if held:
+        yield release()
+
+
 def split_words(texts: pa.Array, kinds: bytes = BY_SPACE) -> Words:
     """The words of texts that are not null."""
     return locate_words(texts, kinds)[0]
