@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from shelfwise.kernels.arrays import joined_ranges
 from shelfwise.llm.kernels.words import (
     chunks,
+    large_batches,
     locate_words,
     mix,
     number_repeats,
@@ -118,8 +119,8 @@ def stretch_hashes(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterato
 
 
 def with_roles(batches: Iterable[pa.RecordBatch], find_runs: RunFinder) -> Iterator[pa.RecordBatch]:
-    """Each batch's runs with a ``role``: the first of a signature leads, and the others follow."""
-    for batch in batches:
+    """Each large batch's runs with a ``role``: the first of a signature leads, others follow."""
+    for batch in large_batches(batches):
         runs = pa.concat_batches(list(find_runs([batch])))
         signature, *place = (runs[name].to_numpy() for name in ("signature", "start", "doc_id"))
         order = np.argsort(signature)

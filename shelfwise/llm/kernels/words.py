@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2 << 20
-VOCABULARY_BYTES = 16 << 20
+LARGE_BATCH_BYTES = 16 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Each byte's kind. A word is a run of bytes of one kind other than 0, which is ASCII white space.
@@ -60,10 +60,8 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
 
 
-def large_batches(
-    batches: Iterable[pa.RecordBatch], size: int = VOCABULARY_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Consecutive batches, joined until they reach ``size`` bytes, to share their distinct words."""
+def large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches joined to about ``LARGE_BATCH_BYTES``, for steps that gain from what texts share."""
     held: list[pa.RecordBatch] = []
 
     def release() -> pa.RecordBatch:
@@ -73,7 +71,7 @@ def large_batches(
 
     for batch in batches:
         held.append(batch)
-        if sum(part.nbytes for part in held) >= size:
+        if sum(part.nbytes for part in held) >= LARGE_BATCH_BYTES:
             yield release()
     if held:
         yield release()

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from shelfwise.llm.kernels import words
 from tests.llm.corpus import odd_documents
 
 
@@ -17,6 +18,12 @@ def empty(spark):
     return odd_documents(spark, [])
 
 
+@pytest.fixture
+def separate_batches(monkeypatch):
+    """Keep steps from joining their batches, so that a small table spans several."""
+    monkeypatch.setattr(words, "LARGE_BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:

@@ -58,6 +58,7 @@ def library_encoder(ranks):
     return own.encode_ordinary
 
 
+@pytest.mark.usefixtures("separate_batches")
 def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, ranks):
     records = [*ODD_ROWS, *enumerate(tricky_texts(), 10)]
     with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
