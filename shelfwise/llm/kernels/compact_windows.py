@@ -28,6 +28,7 @@ _LOW_BITS = 0xFFFFFFFF
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _STRETCHES_AT_ONCE = 1 << 14
+_EXCERPTS_AT_ONCE = 1 << 11
 
 # A run's role among those of its batch that have its signature.
 ALONE, LEADS, FOLLOWS = range(3)
@@ -38,6 +39,26 @@ _SPAN_FIELDS = ("start", "stop", "source_start", "source_stop")
 _PASSAGES = pa.list_(
     pa.struct([*((name, pa.int32()) for name in _SPAN_FIELDS), ("similarity", pa.float64())])
 )
+_EXCERPTS = pa.schema(
+    {
+        "signature": pa.int64(),
+        "seeks": pa.bool_(),
+        "doc_id": pa.int64(),
+        "start": pa.int32(),
+        "text": pa.string(),
+    }
+)
+_LOCATED_PASSAGE = pa.struct(
+    {
+        "doc_id": pa.int64(),
+        "start": pa.int32(),
+        "stop": pa.int32(),
+        "source_id": pa.int64(),
+        "source_start": pa.int32(),
+        "source_stop": pa.int32(),
+        "similarity": pa.float64(),
+    }
+)
 
 
 def compact_windows(
@@ -101,14 +122,19 @@ def signature_runs(
             )
 
 
-def stretch_hashes(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Every stretch of excerpts that begin at byte ``start``, with a hash of all its words."""
+def stretch_hashes(
+    batches: Iterable[pa.RecordBatch], min_words: int, numbered: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Every stretch of excerpts that begin at byte ``start``, with a hash of all its words.
+
+    If ``numbered``, each has a ``place`` that counts up from the ``start`` of its excerpt.
+    """
     for batch in small_batches(batches):
         words, starts, stops = locate_words(batch["text"])
         counts = np.maximum(np.diff(words.bounds) - min_words + 1, 0)
         first = joined_ranges(words.bounds[:-1], counts)
         rows = batch.select(["doc_id", "start"]).take(np.arange(len(batch)).repeat(counts))
-        yield pa.record_batch(
+        stretches = pa.record_batch(
             {
                 "signature": shingle_hashes(words.hashes(), min_words)[first].view(np.int64),
                 "doc_id": rows["doc_id"],
@@ -116,6 +142,10 @@ def stretch_hashes(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterato
                 "length": (stops[first + min_words - 1] - starts[first]).astype(np.int32),
             }
         )
+        if numbered:
+            places = rows["start"].to_numpy() + first - words.bounds[:-1].repeat(counts)
+            stretches = stretches.append_column("place", pa.array(places, pa.int32()))
+        yield stretches
 
 
 def with_roles(batches: Iterable[pa.RecordBatch], find_runs: RunFinder) -> Iterator[pa.RecordBatch]:
@@ -152,6 +182,64 @@ def verify_excerpts(
     return pa.array(found, _PASSAGES)
 
 
+def least_shared(width: int, threshold: float) -> int:
+    """How many of their ``width`` tokens two stretches must share to be similar enough."""
+    return 1 + sum(shared / (2 * width - shared) < threshold for shared in range(1, width + 1))
+
+
+def runs_in_context(batches: Iterable[pa.RecordBatch], margin: int) -> Iterator[pa.RecordBatch]:
+    """The ``text`` of each of a document's ``runs``, with ``margin`` more words on both sides."""
+    for batch in small_batches(batches):
+        words, starts, stops = locate_words(batch["text"])
+        excerpts = []
+        for row, low, high in zip(batch.to_pylist(), words.bounds, words.bounds[1:]):
+            data = row["text"].encode()
+            for run in row["runs"]:
+                first = low + starts[low:high].searchsorted(run["start"]) - margin
+                last = low + stops[low:high].searchsorted(run["stop"]) + margin
+                start, stop = starts[max(first, low)], stops[min(last, high - 1)]
+                text = data[start:stop].decode()
+                excerpts.append({**run, "doc_id": row["doc_id"], "start": start, "text": text})
+                if len(excerpts) == _EXCERPTS_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(excerpts, _EXCERPTS)
+                    excerpts = []
+        yield pa.RecordBatch.from_pylist(excerpts, _EXCERPTS)
+
+
+def tile_passages(tile: pa.Table, min_words: int, shingle_words: int, threshold: float) -> pa.Table:
+    """The passages that each excerpt which ``seeks`` repeats from the others of earlier documents.
+
+    Sources are tried from the earliest on, and skipped only if they can add no token to the finds.
+    """
+    width, found = min_words - shingle_words + 1, []
+    needed = least_shared(width, threshold)
+    tile = tile.sort_by([(name, "ascending") for name in ("seeks", "doc_id", "start")])
+    ids, offsets = tile["doc_id"].to_numpy(), tile["start"].to_numpy()
+    sources = np.count_nonzero(~tile["seeks"].to_numpy())
+    tokens, starts, stops = zip(*_located_shingles(tile["text"].combine_chunks(), shingle_words))
+    distinct, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+    codes = np.split(codes, np.cumsum([len(own) for own in tokens])[:-1])
+    holds = np.zeros((len(distinct), sources), bool)
+    for source in range(sources):
+        holds[codes[source], source] = True
+
+    def span(row: int, first: int, last: int) -> tuple[int, int, int]:
+        return ids[row], offsets[row] + starts[row][first], offsets[row] + stops[row][last]
+
+    for row in range(sources, len(tile)):
+        held = holds[codes[row], : ids[:sources].searchsorted(ids[row])]
+        hopeful = np.flatnonzero(held.sum(axis=0) >= needed)
+        gains = _coverable(held.T[hopeful], width, needed)
+        while (useful := gains.any(axis=1)).any():
+            hopeful, gains = hopeful[useful], gains[useful]
+            source, gains[0] = hopeful[0], False
+            passages = similar_passages(tokens[row], tokens[source], width, threshold)
+            for first, last, low, high, likeness in passages:
+                found.append((*span(row, first, last), *span(source, low, high), likeness))
+                gains[:, first : last + 1] = False
+    return pa.table(pa.RecordBatch.from_struct_array(pa.array(found, _LOCATED_PASSAGE)))
+
+
 def similar_passages(
     ours: np.ndarray, theirs: np.ndarray, width: int, threshold: float
 ) -> Iterator[tuple[int, int, int, int, float]]:
@@ -190,6 +278,18 @@ def similar_passages(
             yield first, stop - 1, low, high, shared / (stop - first + high + 1 - low - shared)
 
 
+def _coverable(held: np.ndarray, width: int, needed: int) -> np.ndarray:
+    """Given which of our tokens each source holds, those that its passages can cover at most."""
+    places = np.arange(held.shape[1], dtype=np.int32)
+    counts, opens = held.cumsum(axis=1, dtype=np.int32), slice(len(places) - width + 1)
+    passing = held[:, opens] & (counts[:, width - 1 :] - counts[:, opens] + 1 >= needed)
+    last_held = np.maximum.accumulate(np.where(held, places, -1), axis=1)
+    reach = np.full(held.shape, -1, np.int32)
+    reach[:, opens] = np.where(passing, last_held[:, width - 1 :], -1)
+    covered = np.maximum.accumulate(reach, axis=1) >= places
+    return covered & (covered.sum(axis=1, keepdims=True) >= width)
+
+
 def _located_shingles(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each text of at least ``length`` words, its shingles and where they start and stop."""
     words, starts, stops = locate_words(texts)

@@ -1,13 +1,15 @@
 """Passages that repeat, exactly or nearly, what a document with a smaller id already says.
 
 Compact windows group all stretches of a text into a few runs with one signature each. Every run
-is paired with the first holder of its signature, never with all of them, so a passage in a third
-of all documents costs one comparison per copy. Pairs whose intervals overlap in both documents
-are joined into regions, and the regions' words are compared.
+is paired with the first holder of its signature to begin with, so a passage in a third of all
+documents costs one comparison per copy. Pairs whose intervals overlap in both documents are
+joined into regions, and the regions' words are compared.
 
 A first holder can be a false friend that hides a true source behind it. So wherever a run is not
 confirmed in full, all holders of its signature compare hashes of whole stretches. Hence no
-verbatim repetition is missed; a near one is found with a chance that rises with its length.
+verbatim repetition is missed. A run that is still not cut then meets all other earlier holders in
+tiles of bounded size, unless counting shingles proves that none of them can add to its cuts. So a
+near repetition only has to share a signature with its source, which is likelier the longer it is.
 """
 
 from __future__ import annotations
@@ -25,25 +27,34 @@ from shelfwise.llm.kernels.compact_windows import (
     FOLLOWS,
     LEADS,
     RunFinder,
+    least_shared,
+    runs_in_context,
     signature_runs,
     stretch_hashes,
+    tile_passages,
     verify_excerpts,
     with_roles,
 )
-from shelfwise.operators.joins import join_side, lookup
+from shelfwise.operators.joins import every_lane, join_side, lane_of, lanes_for, lookup, restrict
 from shelfwise.sources.scratch import Rounds, materialize
 
 _RUNS = "signature bigint, doc_id bigint, start int, length int"
 _SPAN = ("doc_id", "start", "stop")
 _SOURCE = ("source_id", "source_start", "source_stop")
 _VERIFIED = "array<struct<start:int,stop:int,source_start:int,source_stop:int,similarity:double>>"
+_EXCERPTS = "signature bigint, seeks boolean, doc_id bigint, start int, text string"
+_PASSAGES = (
+    "doc_id bigint, start int, stop int, "
+    "source_id bigint, source_start int, source_stop int, similarity double"
+)
 
 
 @dataclass(frozen=True)
 class PassageSettings:
     """A passage has ``min_words`` or more, and a shingle similarity of ``threshold`` or more.
 
-    Two stretches become candidates if all ``band_size`` min-hashes of any band agree.
+    Two stretches become candidates if all ``band_size`` min-hashes of any band agree. A tile
+    compares about ``tile_runs`` runs with as many others, which does not change what is cut.
     """
 
     min_words: int = 50
@@ -51,6 +62,7 @@ class PassageSettings:
     threshold: float = 0.8
     bands: int = 3
     band_size: int = 2
+    tile_runs: int = 512
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.min_words:
@@ -116,7 +128,103 @@ def _repeated_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame
     excerpts = doubtful.join(involved, "doc_id").select("doc_id", "start", _excerpt("", "text"))
     step = partial(stretch_hashes, min_words=settings.min_words)
     verbatim = _regions(_runs_with_sources(excerpts, step, _RUNS))
-    return _outermost(verbatim.withColumn("similarity", F.lit(1.0)).unionByName(near))
+    known = materialize(verbatim.withColumn("similarity", F.lit(1.0)).unionByName(near))
+    return _outermost(known.unionByName(_hidden_passages(runs, known, involved, settings)))
+
+
+def _hidden_passages(
+    runs: DataFrame, known: DataFrame, texts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """What the holders after a signature's first add to the ``known`` passages."""
+    cuts = materialize(_merged(known).select("doc_id", F.inline("cuts")).select(*_SPAN))
+    later = runs.where("doc_id != source_id OR start != source_start").select("signature", *_SPAN)
+    uncut = materialize(_uncut(later, cuts))
+    holders = materialize(_earlier_holders(later, uncut))
+    if holders.isEmpty():
+        return known.limit(0)
+    uncut = restrict(uncut, holders, "signature")
+    prospects = _uncut(_prospects(uncut.unionByName(holders), texts, settings), cuts)
+    seekers = materialize(_with_nesting(uncut, prospects, inside=False).where("nested"))
+    if seekers.isEmpty():
+        return known.limit(0)
+    found = _tile_passages(seekers, _earlier_holders(holders, seekers), texts, settings)
+    earliest = F.min(F.struct(*_SOURCE, "similarity")).alias("source")
+    return _uncut(found.groupBy(*_SPAN).agg(earliest).select(*_SPAN, "source.*"), cuts)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    return merged_cuts(spans.select(*_SPAN, F.lit("").alias("filler")), "doc_id")
+
+
+def _with_nesting(spans: DataFrame, others: DataFrame, inside: bool) -> DataFrame:
+    """Mark as ``nested`` the spans that lie inside one of the others, or else around one."""
+    sign, is_other = 1 if inside else -1, F.col("is_other").isNotNull()
+    others = others.select(*_SPAN, F.lit(True).alias("is_other"))
+    order = Window.partitionBy("doc_id").orderBy(sign * F.col("start"), ~is_other)
+    stop = sign * F.col("stop")
+    nested = F.coalesce(reach_so_far(F.when(is_other, stop), order) >= stop, F.lit(False))
+    both = spans.unionByName(others, allowMissingColumns=True)
+    return both.withColumn("nested", nested).where(~is_other).drop("is_other")
+
+
+def _uncut(spans: DataFrame, cuts: DataFrame) -> DataFrame:
+    return _with_nesting(spans, cuts, inside=True).where("NOT nested").drop("nested")
+
+
+def _earlier_holders(runs: DataFrame, of: DataFrame) -> DataFrame:
+    """The runs whose signature a later document has among the runs ``of``."""
+    last = join_side(of.groupBy("signature").agg(F.max("doc_id").alias("last_id")))
+    return runs.join(last, "signature").where("doc_id < last_id").drop("last_id")
+
+
+def _prospects(runs: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans that would pass if all earlier documents' runs together were their one source.
+
+    Whatever a single one of those runs can confirm is a union of such spans.
+    """
+    width = settings.min_words - settings.shingle_words + 1
+    spans = _merged(runs).join(texts, "doc_id").select("doc_id", "bytes", F.inline("cuts"))
+    excerpts = spans.select("doc_id", "start", _excerpt("", "text"))
+    step = partial(stretch_hashes, min_words=settings.shingle_words, numbered=True)
+    held = _runs_with_sources(excerpts, step, f"{_RUNS}, place int").where("doc_id != source_id")
+    order = Window.partitionBy("doc_id").orderBy("start")
+    ahead = least_shared(width, settings.threshold) - 1
+    last = {f"last_{name}": F.lead(name, ahead).over(order) for name in ("place", "stop")}
+    dense = held.withColumns(last).where(F.col("last_place") - F.col("place") < width)
+    return dense.select("doc_id", "start", F.col("last_stop").alias("stop"))
+
+
+def _tile_passages(
+    seekers: DataFrame, holders: DataFrame, texts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Verify each seeker against the holders of its signature, of which equal ones count once."""
+    ours, theirs = (
+        side.select("doc_id", F.struct("signature", F.lit(seeks).alias("seeks"), "start", "stop"))
+        for side, seeks in ((seekers, True), (holders, False))
+    )
+    listed = ours.union(theirs).toDF("doc_id", "run").groupBy("doc_id")
+    excerpts = materialize(
+        listed.agg(F.collect_list("run").alias("runs"))
+        .join(texts, "doc_id")
+        .select("doc_id", "runs", F.col("bytes").cast("string").alias("text"))
+        .mapInArrow(partial(runs_in_context, margin=settings.min_words), _EXCERPTS)
+        .withColumn("origin", F.struct("doc_id", "start"))
+        .groupBy("signature", "seeks", "text", F.when(F.col("seeks"), F.col("origin")))
+        .agg(F.min("origin").alias("first"))
+        .select("signature", "seeks", "first.*", "text")
+    )
+    seeks = F.col("seeks")
+    grids = excerpts.groupBy("signature").agg(
+        lanes_for(F.count_if(seeks), settings.tile_runs).alias("rows"),
+        lanes_for(F.count_if(~seeks), settings.tile_runs).alias("columns"),
+    )
+    own = lane_of(F.when(seeks, F.col("rows")).otherwise(F.col("columns")), "doc_id", "start")
+    other = every_lane(F.when(seeks, F.col("columns")).otherwise(F.col("rows")))
+    dealt = excerpts.join(join_side(grids), "signature").withColumn("other", other)
+    tile = F.when(seeks, F.array(own, "other")).otherwise(F.array("other", own))
+    options = settings.min_words, settings.shingle_words, settings.threshold
+    tiles = dealt.select(*excerpts.columns, tile.alias("tile")).groupBy("signature", "tile")
+    return tiles.applyInArrow(lambda rows: tile_passages(rows, *options), _PASSAGES)
 
 
 def _both_documents(pairs: DataFrame) -> DataFrame:

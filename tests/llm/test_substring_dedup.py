@@ -4,12 +4,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwise.llm import queries
-from shelfwise.llm.kernels.compact_windows import compact_windows
-from shelfwise.llm.substring_dedup import remove_repeated_passages, repeated_passages
+from shelfwise.llm.kernels.compact_windows import compact_windows, signature_runs
+from shelfwise.llm.substring_dedup import (
+    PassageSettings,
+    remove_repeated_passages,
+    repeated_passages,
+)
 from tests.llm.corpus import LONG_TEXT, ODD_IDS, documents, edited, prose, words
 from tests.support import rows
 
@@ -70,6 +76,64 @@ def test_a_first_holder_with_most_of_a_passage_hides_no_copy(spark):
     assert assert_no_verbatim_repetition_is_left(texts, result) == 15
 
 
+def near_repeaters(texts):
+    """The texts with a stretch near an earlier text's, and those where both share a signature."""
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    runs = pa.Table.from_batches(signature_runs([batch], 50, 5, 3, 2)).to_pandas()
+    earlier, near, candidates = {}, set(), set()
+    for doc_id, text in enumerate(texts):
+        found = list(re.finditer(rb"\S+", text.encode()))
+        shingles = [tuple(word[0] for word in found[at : at + 5]) for at in range(len(found) - 4)]
+        own = list(runs[runs.doc_id == doc_id].itertuples())
+        for at in range(len(found) - 49):
+            start, stop, ours = found[at].start(), found[at + 49].end(), set(shingles[at : at + 46])
+            signatures = {r.signature for r in own if r.start <= start < stop <= r.start + r.length}
+            with_same_ends = earlier.setdefault((shingles[at], shingles[at + 45]), [])
+            for other, theirs, their_signatures in with_same_ends:
+                if other < doc_id and len(ours & theirs) / len(ours | theirs) >= 0.8:
+                    near.add(doc_id)
+                    if signatures & their_signatures:
+                        candidates.add(doc_id)
+            with_same_ends.append((doc_id, ours, signatures))
+    return near, candidates
+
+
+def edit_chains():
+    passages = [prose(f"chain {seed}", 60) for seed in range(100)]
+    return [edited(passage, *places) for passage in passages for places in ([], [20], [20, 40])]
+
+
+def shared_lines():
+    texts = []
+    for seed in range(40):
+        line = prose(f"line {seed}", 40)
+        tails = [[f"tail{seed}x{number}x{place}" for place in range(20)] for number in range(8)]
+        texts += [" ".join([line, *tail]) for tail in tails]
+        texts.append(edited(texts[-2], 30))
+    return texts
+
+
+@pytest.mark.parametrize("corpus", [edit_chains, shared_lines])
+def test_a_less_similar_first_holder_hides_no_near_repetition(spark, corpus):
+    texts = corpus()
+    near, candidates = near_repeaters(texts)
+    cut = {row.doc_id for row in repeated_passages(documents(spark, texts, 3)).collect()}
+    assert len(cut & near) >= 0.9 * len(near)
+    assert candidates <= cut <= near
+
+
+def test_the_size_of_the_tiles_does_not_change_the_cuts(spark):
+    draw, texts = random.Random(2), [prose("versions", 150)]
+    for _ in range(60):
+        texts.append(edited(draw.choice(texts), *draw.sample(range(150), 2)))
+    docs = documents(spark, texts, 3)
+    whole, tiled = (
+        rows(remove_repeated_passages(docs, PassageSettings(tile_runs=size)), "doc_id", "text")
+        for size in (1_000, 3)
+    )
+    assert whole == tiled
+
+
 def test_overlapping_excerpts_and_periodic_texts(spark):
     draw, source = random.Random(1), words("source", 600)
     starts = [draw.randrange(550) for _ in range(120)]
