@@ -77,6 +77,29 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("digest")).alias("row")
 
 
+def _before(spans: Column, gaps: Column, place: Column) -> Column:
+    """The characters that precede a match, earlier matches included.
+
+    They are pieced together backwards, as seeking a position would read the text from its start.
+    """
+
+    def end_of(piece: Column) -> Column:
+        return F.right(piece, F.lit(_CONTEXT_CHARS))
+
+    def is_short(context: Column) -> Column:
+        return F.length(context) < _CONTEXT_CHARS
+
+    def extend(context: Column, earlier: Column) -> Column:
+        longer = end_of(F.concat(gaps[earlier], spans[earlier], context))
+        return F.when(is_short(context), longer).otherwise(context)
+
+    def filled(gap: Column) -> Column:
+        earlier = F.sequence(place - 1, F.greatest(place - _CONTEXT_CHARS, F.lit(0)))
+        return F.when((place > 0) & is_short(gap), F.aggregate(earlier, gap, extend)).otherwise(gap)
+
+    return let(end_of(gaps[place]), filled)
+
+
 def _matches(text: Column, search: str, pattern: str) -> Column:
     """A pattern's matches, each with its context and how far it ends behind the match before."""
 
@@ -87,7 +110,7 @@ def _matches(text: Column, search: str, pattern: str) -> Column:
                 F.lit(search).alias("search"),
                 place.alias("place"),
                 span.alias("span"),
-                F.right(gaps[place], F.lit(_CONTEXT_CHARS)).alias("before"),
+                _before(spans, gaps, place).alias("before"),
                 F.left(gaps[place + 1], F.lit(1)).alias("after"),
                 (F.length(gaps[place]) + F.length(span)).alias("step"),
                 (F.octet_length(gaps[place]) + F.octet_length(span)).alias("byte_step"),

@@ -94,6 +94,20 @@ def test_the_classifier_adds_spans_by_form_gazetteer_and_context(spark):
         assert [text for _, text in found] == [*cases.values(), *harmless]
 
 
+def test_a_label_that_looks_like_a_name_still_counts_as_context(spark):
+    cases = {
+        "Account Number: 40012398": "Account Number: [ACCOUNT]",
+        "Passport Number: 503918274": "Passport Number: [ACCOUNT]",
+        "é🙂 Birth Date: 1984-03-07": "é🙂 Birth Date: [BIRTH_DATE]",
+        "Birth Date (Old Style): 1984-03-07": "Birth Date (Old Style): [BIRTH_DATE]",
+    }
+    harmless = ["Print Date: 1984-03-07", f"Birth Date{' ' * 48}1984-03-07"]
+    docs = documents(spark, [*cases, *harmless])
+    for classifier in (None, fit_classifier(docs.limit(0))):
+        found = rows(redact_personal_data(docs, classifier))
+        assert [text for _, text in found] == [*cases.values(), *harmless]
+
+
 def test_reliabilities_are_recovered_without_labels():
     random = np.random.default_rng(0)
     truth, reliabilities = random.choice([-1, 1], (50_000, 1)), [0.95, 0.8, 0.7, 0.6]
