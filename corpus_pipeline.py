@@ -29,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space keep the longest, and one row of each id."""
+    """Of texts that are equal but for white space keep the longest, whatever their ids."""
     return drop_exact_copies(docs)
 
 

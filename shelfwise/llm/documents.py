@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import join_side
+from shelfwise.operators.ranking import number_rows
 from shelfwise.session import apply_defaults
-from shelfwise.sources.scratch import materialize_measured
+from shelfwise.sources.scratch import materialize, materialize_measured
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -42,6 +43,22 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(row_texts(docs).where(F.col("doc_id").isNotNull()))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Every whole ``row`` with its ``text``, its ``given_id``, and a ``doc_id`` that is never null.
+
+    Rows share a ``doc_id`` only if both their given id and their text are equal. The new ids are
+    in the order of the given ones, with nulls last.
+    """
+    given = F.col("doc_id").cast("bigint").alias("given_id")
+    rows = docs.select(given, whole_text().alias("text"), F.struct("*").alias("row"))
+    if rows.groupBy("given_id").count().where("count > 1 OR given_id IS NULL").isEmpty():
+        return rows.withColumn("doc_id", F.col("given_id"))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    rows = rows.withColumn("key", F.struct(F.isnull("given_id").alias("last"), "given_id", digest))
+    ids = number_rows(materialize(rows.select("key").distinct()), ["key"], "doc_id")
+    return rows.join(join_side(ids), "key").drop("key")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, keep one with the greatest text. Rows without one stay."""
     counts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()

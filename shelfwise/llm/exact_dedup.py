@@ -17,13 +17,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import document_texts, one_row_per_id, without_documents
+from shelfwise.llm.documents import document_texts, keyed_rows, one_row_per_id, without_documents
 from shelfwise.llm.kernels.binary_fuse import build_bucket, screen_bucket
 from shelfwise.operators.blocks import block_count, by_block, map_blocks
 from shelfwise.operators.joins import every_lane, join_side, lane_of, lookup, stack
 from shelfwise.sources.files import read_note, write_note
 from shelfwise.sources.scratch import materialize, materialize_measured, scratch_path
 
+BATCHES = 2
 BUCKET_CHARS = 64 << 20
 KEYS_PER_TASK = 1_000_000
 
@@ -86,14 +87,34 @@ def ingest(
     return _ingest(document_texts(batch), snapshots, path)
 
 
-def group_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
-    """Each document with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+def group_copies(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+    """Each row with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts the longest stays, and of those the least id. Null, empty and blank texts are
-    one group. Rows that share an id count once, and rows without an id are left out. The corpus
-    is ingested in ``batches`` ranges of ids, whose number does not change the result.
+    one group. Every row counts, even if its id is repeated or null. Null ids come last, and
+    ``kept`` is ``doc_id = keep_id``, so null if either is. The corpus is ingested in ``batches``
+    ranges of ids, whose number does not change the result.
     """
-    spark, texts = docs.sparkSession, document_texts(docs)
+    kept = F.col("given_id") == F.col("keeper.given_id")
+    return _with_keepers(keyed_rows(docs), batches).select(
+        F.col("given_id").alias("doc_id"),
+        F.col("keeper.given_id").alias("keep_id"),
+        "group_size",
+        kept.alias("kept"),
+        "text_sha256",
+    )
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The one row that stays of each of :func:`group_copies`' groups, with all its columns."""
+    rows = keyed_rows(docs)
+    copies = _with_keepers(rows, BATCHES).where("doc_id != keeper.doc_id")
+    return one_row_per_id(without_documents(rows, copies)).select("row.*")
+
+
+def _with_keepers(rows: DataFrame, batches: int) -> DataFrame:
+    """Each of the :func:`keyed_rows` with its ``group_size`` and the ids of its ``keeper``."""
+    spark, texts = rows.sparkSession, document_texts(rows)
     *earlier, last = _id_ranges(texts, batches)
     snapshots, parts = [], []
     for in_range in earlier:
@@ -101,19 +122,12 @@ def group_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
         parts.append(_ingest(texts.where(in_range), snapshots, path))
         snapshots.append(Snapshot.load(spark, path))
     members = stack(*parts, _ingest(texts.where(last), snapshots, None))
+    members = materialize(lookup(rows.select("doc_id", "given_id"), members, "doc_id"))
     groups = members.groupBy("first_id").agg(
-        F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"].alias("keep_id"),
+        F.min(F.struct(-F.col("n_chars"), "doc_id", "given_id")).alias("keeper"),
         F.count("*").alias("group_size"),
     )
-    kept = F.col("doc_id") == F.col("keep_id")
-    return lookup(members, groups, "first_id").select(
-        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
-    )
-
-
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that :func:`group_copies` keeps and those without an id, with all their columns."""
-    return one_row_per_id(without_documents(docs, group_copies(docs).where(~F.col("kept"))))
+    return lookup(members, groups, "first_id")
 
 
 def _content() -> Column:

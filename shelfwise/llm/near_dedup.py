@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import (
     document_texts,
+    keyed_rows,
     one_row_per_id,
     only_documents,
     without_documents,
@@ -79,9 +80,10 @@ def near_duplicate_classes(
 def drop_near_copies(
     docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
 ) -> DataFrame:
-    """One row of each class, and the rows without an id, with all their columns."""
-    members = _class_members(document_texts(docs), settings)
-    return one_row_per_id(without_documents(docs, members.where("doc_id != class_id")))
+    """One row of each class, with all its columns. Rows with a null or repeated id take part."""
+    rows = keyed_rows(docs)
+    copies = _class_members(document_texts(rows), settings).where("doc_id != class_id")
+    return one_row_per_id(without_documents(rows, copies)).select("row.*")
 
 
 def _class_members(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

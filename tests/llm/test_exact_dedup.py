@@ -12,7 +12,7 @@ from shelfwise.llm import exact_dedup, queries
 from shelfwise.llm.exact_dedup import Snapshot, drop_exact_copies, group_copies, ingest
 from shelfwise.llm.kernels.binary_fuse import build_filter
 from tests.llm.corpus import documents
-from tests.support import assert_same, rows
+from tests.support import assert_same, rows, table
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 1_000, 200_000])
@@ -68,12 +68,26 @@ def test_an_equal_digest_is_not_enough_without_equal_bytes(spark, tmp_path):
 def test_odd_rows(odd):
     big = 2**62
     assert rows(group_copies(odd), "doc_id", "keep_id", "group_size") == [
-        (-big, -big, 2), (1, 3, 3), (2, 3, 3), (3, 3, 3), (4, 4, 1), (5, 5, 1), (big, -big, 2),
+        (None, None, 1), (-big, -big, 2), (1, 3, 3), (2, 3, 3), (3, 3, 3),
+        (4, 4, 2), (4, 4, 2), (5, 5, 1), (5, 5, 1), (big, -big, 2),
     ]
     kept = drop_exact_copies(odd)
     assert kept.columns == odd.columns
-    assert rows(kept, "doc_id") == [(None,), (-big,), (3,), (4,), (5,)]
-    assert rows(kept.where("doc_id = 5"), "text") == [("other",)]
+    assert rows(kept, "doc_id") == [(None,), (-big,), (3,), (4,), (5,), (5,)]
+    assert rows(kept.where("doc_id = 5"), "text") == [("one",), ("other",)]
+
+
+def test_rows_with_repeated_or_null_ids_all_count_and_only_copies_go(spark):
+    records = [(1, "a"), (1, "a"), (1, "b"), (2, "b "), (None, "a"), (None, "c"), (None, "c")]
+    records += [(3, "d"), (None, " d"), (4, "e"), (4, "e "), (4, "f")]
+    docs = table(spark, "doc_id bigint, text string", records)
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        expected = connection.sql(queries.EXACT_COPY_GROUPS_SQL).to_arrow_table()
+    assert_same(group_copies(docs).toArrow(), expected)
+    assert rows(drop_exact_copies(docs)) == [
+        (None, " d"), (None, "c"), (1, "a"), (2, "b "), (4, "e "), (4, "f"),
+    ]
 
 
 def test_an_empty_table(empty):

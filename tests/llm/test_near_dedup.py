@@ -11,7 +11,7 @@ from shelfwise.llm import near_dedup, queries
 from shelfwise.llm.kernels.bag_min_hash import bag_min_hash
 from shelfwise.llm.near_dedup import NearDuplicateSettings, drop_near_copies, near_duplicate_classes
 from tests.llm.corpus import documents, edited, prose
-from tests.support import rows
+from tests.support import rows, table
 
 
 def classes_by_brute_force(texts):
@@ -107,7 +107,15 @@ def test_odd_rows(odd):
     ]
     kept = drop_near_copies(odd)
     assert kept.columns == odd.columns
-    assert rows(kept, "doc_id") == [(None,), (-big,), (1,), (4,), (5,)]
+    assert rows(kept, "doc_id") == [(None,), (-big,), (1,), (4,), (5,), (5,)]
+
+
+def test_only_near_copies_go_among_rows_with_repeated_or_null_ids(spark):
+    one, other, third = (prose(seed, 200) for seed in range(3))
+    kept = {(1, one), (1, other), (None, third)}
+    copies = [(None, edited(one, 50)), (2, edited(other, 50)), (None, third)]
+    found = rows(drop_near_copies(table(spark, "doc_id bigint, text string", [*kept, *copies])))
+    assert Counter(found) == Counter(kept)
 
 
 def test_an_empty_table(empty):
