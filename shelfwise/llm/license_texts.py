@@ -1,4 +1,4 @@
-"""The licences that are known by default: short licences in full, and the usual notices."""
+"""The licences that are known by default: their texts or digests, and the usual notices."""
 
 from __future__ import annotations
 
@@ -79,6 +79,51 @@ _GNU_HEADER = """This {work} is free software: you can redistribute it and/or mo
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
 
+# Identifier, category and ``canonical_sha256`` of the long licences, each as a whole document.
+FULL_TEXT_DIGESTS = (
+    (
+        "Apache-2.0",
+        "permissive",
+        "ac5216df9fb59fb9ba50ce9568a88c76e626d30d092542b42018dc9b66aebcb8",
+    ),
+    (
+        "CC0-1.0",
+        "public-domain",
+        "732fc56341fee6066d2eb095f52043329bd950ef736fbb6927c1112c0c961179",
+    ),
+    (
+        "GPL-2.0-only",
+        "copyleft",
+        "3353536de5b62752d55e73760631a6ff0638d28d1a167ac638b5c511fbdc79f4",
+    ),
+    (
+        "GPL-3.0-only",
+        "copyleft",
+        "20392cbf44e547067173a6c75c97cea45d9b5890973b118ddb960ea5432f630a",
+    ),
+    (
+        "LGPL-2.1-only",
+        "copyleft",
+        "fea0f33ac008169bc71b2d11b6f8656e0a175a861c04d69db3cd923660093c5d",
+    ),
+    (
+        "LGPL-3.0-only",
+        "copyleft",
+        "8517fd416d65d58d90e82e2d4699c7387ee111e5f57e2905844276d2639d4b55",
+    ),
+    (
+        "MPL-2.0",
+        "copyleft",
+        "7c6401b6fb6c1e72ec53b0032ac0f67da0fdde4bb758c7e7f4448e4475287d45",
+    ),
+)
+
+# The first and last canonical words of the licences that only their whole text tells apart.
+HEADER_ENDS = (
+    ("redistributionanduse", "suchdamage"),
+    ("permissiontousecopy", "performanceofthissoftware"),
+)
+
 # How a notice of one sentence begins, before the name of the licence.
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "Content is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")

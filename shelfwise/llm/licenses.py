@@ -2,8 +2,9 @@
 
 A text is canonical once it has lost its case, copyright lines, list numbers, articles, punctuation
 and white space, and equivalent spellings are made one. A document is looked up as a whole, and so
-is each of its paragraphs and lines, which finds a notice within other text. Only an entire match
-counts, so an altered licence or a sentence that merely mentions one is not taken for it.
+is each of its paragraphs and lines, and whatever runs from the first to the last words of a BSD or
+ISC licence. That finds a notice or a header within other text. Only an entire match counts, so an
+altered licence or a sentence that merely mentions one is not taken for it.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import document_texts, whole_text
-from shelfwise.llm.expressions import literal
-from shelfwise.llm.license_texts import CATEGORIES, known_licenses
+from shelfwise.llm.expressions import let, literal
+from shelfwise.llm.license_texts import CATEGORIES, FULL_TEXT_DIGESTS, HEADER_ENDS, known_licenses
 from shelfwise.operators.joins import join_side
 
 # Spellings that mean the same in a licence, written without spaces, and the one that is kept.
@@ -45,10 +46,11 @@ _FILLING = rf"{_NO_WORD}++(?:(?:the|an?)(?![\p{{L}}\p{{N}}]))?"
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
-    """``license``, ``category`` and ``text`` of the licences and notices that are built in."""
-    forms = spark.range(1).select(F.explode(literal([*known_licenses()], "array<array<string>>")))
-    names = ("license", "category", "text")
-    return forms.select(*(F.col("col")[place].alias(name) for place, name in enumerate(names)))
+    """``license``, ``category`` and ``text`` or ``digest`` of the built-in licences and notices."""
+    forms = [*known_licenses(), *((*named, None, digest) for *named, digest in FULL_TEXT_DIGESTS)]
+    forms = spark.range(1).select(F.explode(literal(forms, "array<array<string>>")))
+    names = ("license", "category", "text", "digest")
+    return forms.select(*(F.get("col", place).alias(name) for place, name in enumerate(names)))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -57,29 +59,34 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     ``is_license_text`` says that the document is nothing but a licence or a notice, and
     ``canonical_sha256`` lets unknown licences be counted and added to a ``catalog``. Without a
     match, as for a null or empty text, the list is empty and the category null. Rows that share
-    an id count once, and rows without an id are left out.
+    an id count once, and rows without an id are left out. A licence's own text is not also taken
+    for the notices that it quotes.
     """
     catalog = default_catalog(docs.sparkSession) if catalog is None else catalog
-    known = catalog.select(
-        "license", "category", _digest(_bare_lines(whole_text())).alias("digest")
-    )
+    given = ["digest"] if "digest" in catalog.columns else []
+    digest = F.coalesce(*given, _digest(_bare_lines(whole_text())))
+    known = catalog.select("license", "category", digest.alias("digest"))
     known = join_side(known.where(F.col("digest") != _digest(F.lit(""))).distinct())
 
     bare = document_texts(docs).select("doc_id", _bare_lines(F.col("text")).alias("bare"))
-    units = F.concat(F.array("bare"), F.split("bare", "\n\n"), F.split("bare", "\n"))
+    parts = F.split("bare", "\n\n"), F.split("bare", "\n"), _headers(F.col("bare"))
+    units = F.concat(F.array("bare"), *parts)
     units = bare.select("doc_id", F.posexplode(F.array_distinct(units)).alias("place", "unit"))
     digests = units.select("doc_id", "place", _digest(F.col("unit")).alias("digest"))
 
     is_whole = F.col("place") == 0
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    is_text = is_whole & F.col("license").isNotNull()
+    own = F.collect_set(F.when(is_whole, F.col("license")))
+    licenses = F.when(F.max(is_text), own).otherwise(F.collect_set("license"))
     return (
         digests.join(known, "digest", "left")
         .where(is_whole | F.col("license").isNotNull())
         .groupBy("doc_id")
         .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.max(F.struct(strictness, "category"))["category"].alias("category"),
-            F.max(is_whole & F.col("license").isNotNull()).alias("is_license_text"),
+            F.sort_array(licenses).alias("licenses"),
+            F.max(F.struct(is_text, strictness, "category"))["category"].alias("category"),
+            F.max(is_text).alias("is_license_text"),
             F.max(F.when(is_whole, F.col("digest"))).alias("canonical_sha256"),
         )
     )
@@ -92,6 +99,16 @@ def _bare_lines(text: Column) -> Column:
     return F.regexp_replace(spaced, _FILLING, "")
 
 
+def _headers(lines: Column) -> Column:
+    """The stretches between each pair of ``HEADER_ENDS``, wherever their lines are broken."""
+
+    def stretches(joined: Column) -> Column:
+        patterns = (f"{first}(?:(?!{first}|{last}).)*+{last}" for first, last in HEADER_ENDS)
+        return F.concat(*(F.regexp_extract_all(joined, F.lit(pattern), 0) for pattern in patterns))
+
+    return let(F.replace(lines, F.lit("\n")), stretches)
+
+
 def _digest(lines: Column) -> Column:
     canonical = F.replace(lines, F.lit("\n"))
     for spelling, usual in SPELLINGS.items():

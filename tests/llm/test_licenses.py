@@ -1,8 +1,9 @@
 """Licence texts and notices in the forms that they take in files. The holders are made up."""
 
 import textwrap
+from pathlib import Path
 
-from shelfwise.llm import queries
+from shelfwise.llm import license_texts, queries
 from shelfwise.llm.license_texts import APACHE_HEADER, BSD_3_CLAUSE, MIT, known_licenses
 from shelfwise.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_IDS, documents, prose
@@ -32,6 +33,30 @@ def test_every_known_form_is_taken_for_its_own_licence_only(spark):
     assert [licenses for _, licenses in found] == [[form[0]] for form in forms]
 
 
+def test_a_long_licence_is_known_by_its_full_text(spark):
+    files = sorted(Path(__file__).with_name("license_files").iterdir())
+    found = scan_licenses(documents(spark, [file.read_text("utf-8") for file in files]))
+    found = rows(found, "doc_id", "licenses", "is_license_text")
+    assert [row[1:] for row in found] == [([file.stem], True) for file in files]
+    assert {file.stem for file in files} == {form[0] for form in license_texts.FULL_TEXT_DIGESTS}
+
+
+def test_bsd_and_isc_headers_are_found_within_other_text(spark):
+    cases = [
+        (license_texts.BSD_2_CLAUSE, ["BSD-2-Clause"]),
+        (BSD_3_CLAUSE, ["BSD-3-Clause"]),
+        (license_texts.ISC, ["ISC"]),
+        (license_texts.ZERO_BSD, ["0BSD"]),
+        (f"Redistribution and use:\n{BSD_3_CLAUSE}\n{license_texts.ISC}", ["BSD-3-Clause", "ISC"]),
+        # These two are made up: an altered licence, and one that never ends.
+        (BSD_3_CLAUSE.replace("must retain", "may drop"), []),
+        ("Redistribution and use " + prose(3, 50_000), []),
+    ]
+    texts = [f"# Copyright 2031 Quill\n{textwrap.indent(text, '# ')}\nx = 1" for text, _ in cases]
+    found = rows(scan_licenses(documents(spark, texts)), "doc_id", "licenses", "is_license_text")
+    assert [row[1:] for row in found] == [(licenses, False) for _, licenses in cases]
+
+
 def test_the_strictest_category_wins(spark):
     docs = documents(spark, ["Licensed under CC BY-NC 4.0.\nLicense: MIT\nLicense: MIT"])
     assert rows(scan_licenses(docs), "licenses", "category") == [
