@@ -19,7 +19,9 @@ from shelfwise.llm.expressions import let
 from shelfwise.operators.joins import join_side
 
 CHAINS = 8
-HALVINGS = 12
+
+# Each halving reads the next bit of a term's 64-bit draw.
+_LAST_BIT = 63
 
 
 def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 8.0) -> DataFrame:
@@ -125,4 +127,4 @@ def _chain(chain: Column) -> Column:
         return F.struct(draws.alias("draws"), _short_hash(draws).alias("hashes"))
 
     whole = let(F.transform("terms", lambda term: F.xxhash64(chain, term)), start)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), whole, halve)["hashes"]
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_LAST_BIT)), whole, halve)["hashes"]

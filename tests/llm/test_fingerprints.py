@@ -39,6 +39,19 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert same == 1 and slight > 0.9 and 0.15 < half < 0.5 and unrelated < 0.06
 
 
+def test_likeness_holds_for_texts_with_tens_of_thousands_of_terms(spark):
+    # Each pair has 30,000 terms, of which it shares 12,000.
+    texts = [
+        " ".join(f"p{pair}t{term}" for term in range(first, first + 21_000))
+        for pair in range(10)
+        for first in (0, 9_000)
+    ]
+    prints = [row[-1] for row in rows(fingerprint_documents(documents(spark, texts, 3)))]
+    pairs = table(spark, "one string, other string", zip(prints[::2], prints[1::2]))
+    [(mean,)] = rows(pairs.agg(F.avg(likeness(F.col("one"), F.col("other")))))
+    assert 0.2 < mean < 0.5
+
+
 def test_odd_rows_and_an_empty_table(odd, empty):
     found = rows(fingerprint_documents(odd, fit_lexicon(odd, 1, 8)), "doc_id", "fingerprint")
     assert [doc_id for doc_id, _ in found] == ODD_IDS
