@@ -141,6 +141,20 @@ def test_a_split_best_seller_stays_everyones_implicit_favourite(spark):
     assert ((users @ books.T).argmax(axis=1) == 0).mean() > 0.9
 
 
+@pytest.mark.parametrize("hot_side", SIDES)
+def test_splitting_an_id_leaves_its_implicit_scores_alike(spark, hot_side):
+    seen = np.random.default_rng(0).random((600, 30)) < [1 / 3, *[0.06] * 29]
+    seen = seen if hot_side == "book" else seen.T
+    pairs = table(spark, schemas.HOLDOUT_RATINGS, [(*pair, 1.0) for pair in np.argwhere(seen)])
+
+    def scores(lane_rows):
+        model = als.fit_als(pairs, AlsSettings(rank=1, iterations=8, confidence=4.0), lane_rows)
+        users, books = (np.array([row[1] for row in rows(model.side(side))]) for side in SIDES)
+        return users @ books[0] if hot_side == "book" else books @ users[0]
+
+    assert scores(60).mean() / scores(als.LANE_ROWS).mean() == pytest.approx(1, abs=0.1)
+
+
 def test_the_implicit_fit_minimises_its_loss(spark):
     seen = np.random.default_rng(0).random((12, 30)) < 0.4
     pairs = table(
