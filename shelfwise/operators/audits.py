@@ -18,6 +18,7 @@ from shelfwise.functions.ratings import (
     is_usable,
 )
 from shelfwise.operators.activity import MIN_RATINGS, frequent
+from shelfwise.operators.blocks import block_count
 from shelfwise.operators.cleaning import (
     CLEAN,
     IMPLICIT,
@@ -25,20 +26,24 @@ from shelfwise.operators.cleaning import (
     coerce_ratings,
     to_model_input,
 )
-from shelfwise.operators.joins import lookup, stack
+from shelfwise.operators.joins import every_lane, lanes_for, lookup, stack, with_lanes
 from shelfwise.operators.reports import report_lines, total
 from shelfwise.sources.scratch import materialize
 
 STAGES = ("raw", "parsed", "clean", "active", "popular", "titled")
 SWEEP_THRESHOLDS = (5, 10, 20, 50)
 
+_TASK_ROWS = 1_000_000
+_LANE_ROWS = 100_000
+
 
 def preparation_funnel(
     books: DataFrame, raw: DataFrame, min_user: int = MIN_RATINGS, min_item: int = MIN_RATINGS
 ) -> DataFrame:
     """The ``ratings``, ``users`` and ``isbns`` that are left after each preparation ``stage``.
 
-    Every row is tagged with the last stage that it reaches, so one aggregation counts them all.
+    Users and ISBNs are counted by the last stage that they reach. Rows are joined in tasks of a
+    fixed size, and those of a best seller are spread over several.
     """
     stage = {name: number for number, name in enumerate(STAGES)}
     status, reach = F.col("status"), F.col("reach")
@@ -47,32 +52,38 @@ def preparation_funnel(
         coerce_ratings(raw).select("user_id", "isbn", parsed.otherwise(stage["raw"]).alias("reach"))
     )
 
-    def advance(rows: DataFrame, source: str, passing: DataFrame, key: str) -> DataFrame:
-        further = F.coalesce(F.when(reach == stage[source], F.col("further")), reach)
-        joined = lookup(rows, passing.select(key, "further"), key, "left")
-        return joined.select("user_id", "isbn", further.alias("reach"))
-
-    users = frequent(rows.where(reach == stage["clean"]), "user_id", min_user)
-    rows = advance(rows, "clean", users.withColumn("further", F.lit(stage["active"])), "user_id")
-    isbns = frequent(rows.where(reach == stage["active"]), "isbn", min_item)
-    isbns = isbns.join(_listings(books), "isbn", "left")
+    def advance(rows: DataFrame, passing: DataFrame, key: str, other: str) -> DataFrame:
+        """The rows of the keys that are ``passing``, with the ``reach`` of those."""
+        tasks = block_count(raw.sparkSession, rows.count(), _TASK_ROWS)
+        salted = with_lanes(rows.select(key, other), key, other, _LANE_ROWS).drop("lanes")
+        lane = every_lane(lanes_for(F.col("ratings"), _LANE_ROWS)).alias("lane")
+        spread = salted.repartition(tasks, key, "lane")
+        joined = lookup(spread, passing.select(key, "reach", lane), [key, "lane"])
+        return materialize(joined.select("user_id", "isbn", "reach"))
+
+    clean = rows.where(reach == stage["clean"])
+    users = frequent(clean, "user_id", min_user).withColumn("reach", F.lit(stage["active"]))
+    active = advance(clean, users, "user_id", "isbn")
+    isbns = frequent(active, "isbn", min_item).join(_listings(books), "isbn", "left")
     further = F.when(F.col("titled"), stage["titled"]).otherwise(stage["popular"])
-    rows = advance(rows, "active", isbns.withColumn("further", further), "isbn")
+    popular = advance(active, isbns.withColumn("reach", further), "isbn", "user_id")
 
-    entities = rows.groupingSets([["user_id"], ["isbn"]], "user_id", "isbn").agg(
-        F.grouping("user_id").alias("by_isbn"),
-        *(F.count_if(reach >= number).alias(name) for name, number in stage.items()),
-    )
+    reached = stack(rows, active, popular)
+    tallies = [reached.groupBy("reach").agg(F.count("*").alias("ratings"))]
+    for key, name in (("user_id", "users"), ("isbn", "isbns")):
+        last = reached.groupBy(key).agg(F.max("reach").alias("reach"))
+        tallies.append(last.groupBy("reach").agg(F.count(key).alias(name)))
 
     def left_after(name: str) -> list[Column]:
+        # A row is in all three tables if it gets far enough, and counts only in that of the stage.
+        end = min(stage[s] for s in ("clean", "active", "titled") if stage[s] >= stage[name])
         return [
             F.lit(name).alias("stage"),
-            total(F.col(name) * F.col("by_isbn")).alias("ratings"),
-            F.count_if((F.col(name) > 0) & F.col("user_id").isNotNull()).alias("users"),
-            F.count_if((F.col(name) > 0) & F.col("isbn").isNotNull()).alias("isbns"),
+            total(F.when(reach.between(stage[name], end), F.col("ratings"))).alias("ratings"),
+            *(total(F.when(reach >= stage[name], F.col(c))).alias(c) for c in ("users", "isbns")),
         ]
 
-    return report_lines(entities, map(left_after, STAGES))
+    return report_lines(stack(*tallies), map(left_after, STAGES))
 
 
 def threshold_sweep(clean: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
