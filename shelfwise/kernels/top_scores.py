@@ -14,6 +14,7 @@ NO_FLOOR = -1e300
 
 _BOX_SIZE = 384
 _QUERIES_AT_ONCE = 8192
+_ROWS_AT_ONCE = 8192
 _MAX_SHORTLIST = 1_000_000
 _RESULT = pa.schema(
     {"id": pa.int64(), "pos": pa.int32(), "candidate": pa.int64(), "score": pa.float64()}
@@ -50,7 +51,7 @@ def split_into_boxes(points: np.ndarray, size: int) -> list[np.ndarray]:
 
 def upper_bounds(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Per box and query, a score that no vector between the box's corners can exceed."""
-    return high @ np.maximum(queries, 0).T + low @ np.minimum(queries, 0).T
+    return np.hstack([high, low]) @ np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).T
 
 
 def search_tile(lane: pa.Table, stock: pa.Table, k: int, decimals: int | None) -> pa.Table:
@@ -64,10 +65,10 @@ def search_tile(lane: pa.Table, stock: pa.Table, k: int, decimals: int | None) -
     if not (len(queries) and len(stock)):
         return _RESULT.empty_table()
     vectors, floors = to_matrix(queries["features"]), queries["floor"].to_numpy()
-    shard = _Shard(stock.sort_by("id"), *principal_axes(vectors), k, decimals)
-    bars = lane.select(["id", "barred"]).drop_null()
-    barred_query = pc.index_in(bars["id"], queries["id"]).fill_null(-1).to_numpy()
-    barred = pc.index_in(bars["barred"], pa.array(shard.ids)).to_numpy()
+    shard = _Shard(stock, *principal_axes(vectors), k, decimals)
+    is_bar = lane["barred"].is_valid()
+    barred_query = pc.index_in(lane["id"], queries["id"]).filter(is_bar).fill_null(-1).to_numpy()
+    barred = pc.index_in(lane["barred"], pa.array(shard.ids)).filter(is_bar).to_numpy()
     results = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
@@ -86,19 +87,28 @@ class _Shard:
 
     The search runs on *rough* scores: in single precision, rotated, and scaled to at most 1. It
     keeps whatever comes within their rounding error of a list, and exact scores then decide.
+    The vectors stay in their stored precision, and only a few at a time become doubles.
     """
 
     def __init__(
         self, stock: pa.Table, rotation: np.ndarray, pull: np.ndarray, k: int, decimals: int | None
     ) -> None:
         self.rotation, self.k, self.decimals = rotation, k, decimals
-        vectors = to_matrix(stock["features"])
-        self.scale = np.linalg.norm(vectors, axis=1).max() or 1.0
-        rough = (vectors @ (rotation / self.scale)).astype(np.float32)
+        ids = stock["id"].to_numpy()
+        by_id = ids.argsort(kind="stable")
+        vectors = pc.list_flatten(stock["features"]).to_numpy().reshape(len(ids), -1)[by_id]
+        copies = _count_earlier_copies(vectors)
+        parts = [slice(row, row + _ROWS_AT_ONCE) for row in range(0, len(ids), _ROWS_AT_ONCE)]
+        longest = (np.linalg.norm(vectors[some].astype(float), axis=1).max() for some in parts)
+        self.scale = max(longest) or 1.0
+        rough = np.empty(vectors.shape, np.float32)
+        for some in parts:
+            rough[some] = vectors[some] @ (rotation / self.scale)
         boxes = split_into_boxes(rough * pull.astype(np.float32), _BOX_SIZE)
         order = np.concatenate(boxes)
-        self.ids = stock["id"].to_numpy()[order]
-        self.vectors, self.rough = vectors[order], rough[order]
+        for matrix in (vectors, rough):
+            matrix[:] = matrix[order]
+        self.ids, self.vectors, self.rough = ids[by_id[order]], vectors, rough
         self.edges = np.cumsum([0, *map(len, boxes)])
         starts, sizes = self.edges[:-1], np.diff(self.edges).astype(np.float32)
         self.low = np.minimum.reduceat(self.rough, starts)
@@ -107,7 +117,7 @@ class _Shard:
         # Ties go to the smaller id. These count the candidates that win a tie against a whole
         # box: among all candidates, which tie for a zero query, and among copies of a vector.
         self.smaller_ids = np.minimum.reduceat(order, starts)
-        self.earlier_copies = np.minimum.reduceat(_count_earlier_copies(vectors)[order], starts)
+        self.earlier_copies = np.minimum.reduceat(copies[order], starts)
 
     def best(
         self, queries: np.ndarray, floors: np.ndarray, barred_query: np.ndarray, barred: np.ndarray
@@ -176,6 +186,8 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 
 def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each vector, a lower bound on the number of equal vectors before it."""
-    order = (vectors @ np.sqrt(np.arange(2, vectors.shape[1] + 2))).argsort(kind="stable")
-    differs = np.diff(vectors[order], axis=0).any(axis=1)
+    weights = np.sqrt(np.arange(2, vectors.shape[1] + 2))
+    order = sum(axis * weight for axis, weight in zip(vectors.T, weights)).argsort(kind="stable")
+    ordered = vectors[order]
+    differs = (ordered[1:] != ordered[:-1]).any(axis=1)
     return place_in_run(np.append(0, differs.cumsum()))[order.argsort()]
