@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 from shelfwise.kernels.arrays import to_lists
+from shelfwise.kernels.co_counts import count_leaders
 from shelfwise.kernels.top_scores import NO_FLOOR, search_tile
+from shelfwise.operators.co_occurrence import Limits
 from shelfwise.operators.vector_search import SHARD_SIZE
 
 
@@ -25,3 +27,12 @@ def test_a_full_shard_is_searched_without_copies_in_double_precision():
     lane = stock[:10].append_column("floor", pa.array([NO_FLOOR] * 10))
     lane = lane.append_column("barred", pa.nulls(10, pa.int64()))
     assert peak_bytes(search_tile, lane, stock, 10, None) < 4 * vectors.nbytes
+
+
+def test_a_full_block_of_unshared_baskets_is_counted_in_little_memory():
+    books = np.random.default_rng(0).integers(500_000, size=(Limits().block // 100, 100))
+    basket = np.arange(len(books))
+    baskets = pa.table({"basket": basket, "book_id": to_lists(books)})
+    visits = {"basket": basket, "target_id": basket // 50, "own_book": basket // 50}
+    visits = pa.table(visits | {"circle": 0 * basket, "split": basket < 0})
+    assert baskets.nbytes + peak_bytes(count_leaders, visits, baskets, 10) < 50e6
