@@ -7,6 +7,7 @@ shingles. Positions in results are UTF-8 bytes from the start of the text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -206,38 +207,57 @@ def runs_in_context(batches: Iterable[pa.RecordBatch], margin: int) -> Iterator[
         yield pa.RecordBatch.from_pylist(excerpts, _EXCERPTS)
 
 
-def tile_passages(tile: pa.Table, min_words: int, shingle_words: int, threshold: float) -> pa.Table:
+def tile_passages(
+    tiles: pa.Table, min_words: int, shingle_words: int, threshold: float
+) -> pa.Table:
     """The passages that each excerpt which ``seeks`` repeats from the others of earlier documents.
 
-    Sources are tried from the earliest on, and skipped only if they can add no token to the finds.
+    Only excerpts with the same ``signature`` and ``tile`` are compared.
     """
     width, found = min_words - shingle_words + 1, []
+    order = ("signature", "tile", "seeks", "doc_id", "start")
+    tiles = tiles.sort_by([(name, "ascending") for name in order])
+    signatures, numbers, seeks, ids, offsets = (tiles[name].to_numpy() for name in order)
+    tokens, starts, stops = zip(*_located_shingles(tiles["text"].combine_chunks(), shingle_words))
+
+    def span(row: int, first: int, last: int) -> tuple[int, int, int]:
+        return ids[row], offsets[row] + starts[row][first], offsets[row] + stops[row][last]
+
+    borders = np.flatnonzero(np.diff(signatures) | np.diff(numbers)) + 1
+    for top, end in pairwise([0, *borders, len(tiles)]):
+        sources = np.count_nonzero(~seeks[top:end])
+        repeats = _repeats(tokens[top:end], ids[top:end], sources, width, threshold)
+        for row, source, first, last, low, high, likeness in repeats:
+            found.append((*span(top + row, first, last), *span(top + source, low, high), likeness))
+    return pa.table(pa.RecordBatch.from_struct_array(pa.array(found, _LOCATED_PASSAGE)))
+
+
+def _repeats(
+    tokens: tuple[np.ndarray, ...], ids: np.ndarray, sources: int, width: int, threshold: float
+) -> Iterator[tuple]:
+    """Row, source row and passage of each find in a tile whose first rows are the ``sources``.
+
+    Sources are tried from the earliest on, and skipped only if they can add no token to the finds.
+    """
     needed = least_shared(width, threshold)
-    tile = tile.sort_by([(name, "ascending") for name in ("seeks", "doc_id", "start")])
-    ids, offsets = tile["doc_id"].to_numpy(), tile["start"].to_numpy()
-    sources = np.count_nonzero(~tile["seeks"].to_numpy())
-    tokens, starts, stops = zip(*_located_shingles(tile["text"].combine_chunks(), shingle_words))
     distinct, codes = np.unique(np.concatenate(tokens), return_inverse=True)
-    codes = np.split(codes, np.cumsum([len(own) for own in tokens])[:-1])
+    codes = [codes[low:high] for low, high in pairwise(accumulate(map(len, tokens), initial=0))]
     holds = np.zeros((len(distinct), sources), bool)
     for source in range(sources):
         holds[codes[source], source] = True
-
-    def span(row: int, first: int, last: int) -> tuple[int, int, int]:
-        return ids[row], offsets[row] + starts[row][first], offsets[row] + stops[row][last]
-
-    for row in range(sources, len(tile)):
+    for row in range(sources, len(tokens)):
         held = holds[codes[row], : ids[:sources].searchsorted(ids[row])]
         hopeful = np.flatnonzero(held.sum(axis=0) >= needed)
+        if not len(hopeful):
+            continue
         gains = _coverable(held.T[hopeful], width, needed)
         while (useful := gains.any(axis=1)).any():
             hopeful, gains = hopeful[useful], gains[useful]
             source, gains[0] = hopeful[0], False
             passages = similar_passages(tokens[row], tokens[source], width, threshold)
-            for first, last, low, high, likeness in passages:
-                found.append((*span(row, first, last), *span(source, low, high), likeness))
+            for first, last, *rest in passages:
+                yield row, source, first, last, *rest
                 gains[:, first : last + 1] = False
-    return pa.table(pa.RecordBatch.from_struct_array(pa.array(found, _LOCATED_PASSAGE)))
 
 
 def similar_passages(

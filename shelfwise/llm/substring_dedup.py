@@ -221,10 +221,14 @@ def _tile_passages(
     own = lane_of(F.when(seeks, F.col("rows")).otherwise(F.col("columns")), "doc_id", "start")
     other = every_lane(F.when(seeks, F.col("columns")).otherwise(F.col("rows")))
     dealt = excerpts.join(join_side(grids), "signature").withColumn("other", other)
-    tile = F.when(seeks, F.array(own, "other")).otherwise(F.array("other", own))
+    row, column = (F.when(side, own).otherwise(F.col("other")) for side in (seeks, ~seeks))
+    tile = row.cast("bigint") * F.col("columns") + column
+    tiles = dealt.select(*excerpts.columns, tile.alias("tile"))
+    # Most tiles have two or three excerpts, so they share calls that are about a full tile's size.
+    call = lane_of(1 + dealt.count() // (2 * settings.tile_runs), "signature", "tile")
     options = settings.min_words, settings.shingle_words, settings.threshold
-    tiles = dealt.select(*excerpts.columns, tile.alias("tile")).groupBy("signature", "tile")
-    return tiles.applyInArrow(lambda rows: tile_passages(rows, *options), _PASSAGES)
+    calls = tiles.withColumn("call", call).groupBy("call")
+    return calls.applyInArrow(lambda rows: tile_passages(rows, *options), _PASSAGES)
 
 
 def _both_documents(pairs: DataFrame) -> DataFrame:
