@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from shelfwise.llm.kernels.words import split_for_tokenizing
 
 _WORDS_AT_ONCE = 200
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _ID_LISTS = pa.list_(pa.uint32())
 # A text with every kind of place at which split_for_tokenizing cuts.
 _PROBE = "It is, as said:\nthe end.\n\nWhy?  Well; it's 12.5% (or so)!\nand more.com,\n of\nthe one"
@@ -34,6 +35,7 @@ class BatchTokenizer:
         self._tokenizer.encode_special_tokens = True
         upper, lower = string.ascii_uppercase, string.ascii_lowercase
         self._ignores_case_and_spaces = self._ids(f" {upper}") == self._ids(lower)
+        self._ends_word = self._word_endings()
         self.by_words = next(self._word_by_word(pa.array([_PROBE]))).tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -51,13 +53,43 @@ class BatchTokenizer:
             plain = pc.ascii_lower(pc.ascii_ltrim(vocabulary, " "))
             vocabulary = pc.if_else(pc.string_is_ascii(vocabulary), plain, vocabulary)
         distinct = vocabulary.dictionary_encode()
-        known = self._encode_each(distinct.dictionary).take(distinct.indices)
+        known = self._encode_distinct(distinct.dictionary).take(distinct.indices)
         for _, words in parts:
             lists = words.expand(known)
             yield from np.split(lists.values.to_numpy().astype("<u4"), lists.offsets[1:-1].tolist())
 
+    def _word_endings(self) -> np.ndarray | None:
+        """For each id, whether it ends a word; if the tokenizer marks that and drops spaces."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not (suffix and self._ignores_case_and_spaces):
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends if ends[self._ids(" ".join(_LETTERS))].sum() == len(_LETTERS) else None
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a short word does, so words of plain letters share calls."""
+        if self._ends_word is None:
+            return self._encode_each(words)
+        plain = pc.match_substring_regex(words, f"^ ?[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        lists, shared = [self._encode_each(words.filter(~plain))], words.filter(plain)
+        for first in range(0, len(shared), _WORDS_AT_ONCE):
+            lists.append(self._encode_together(shared.slice(first, _WORDS_AT_ONCE)))
+        return pa.concat_arrays(lists).take(plain.argsort(kind="stable").argsort())
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text and cut it at their ends, unless one of them falls apart."""
+        text = " ".join(pc.ascii_ltrim(words, " ").to_numpy(zero_copy_only=False))
+        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        stops = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(stops) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, stops).astype(np.int32), ids)
+
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        lists = []
+        lists = [pa.array([], _ID_LISTS)]
         for first in range(0, len(words), _WORDS_AT_ONCE):
             some = words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
