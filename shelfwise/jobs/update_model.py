@@ -14,7 +14,7 @@ from shelfwise.operators.joins import stack
 from shelfwise.operators.reports import total
 from shelfwise.sources import files
 from shelfwise.sources.model_store import save_model
-from shelfwise.sources.scratch import materialize, materialize_measured
+from shelfwise.sources.scratch import Rounds, materialize, materialize_measured
 from shelfwise.sources.stored_table import StoredTable
 
 _PROGRESS = "round_no int, train_rows bigint, loss double, rmse double"
@@ -60,17 +60,22 @@ def refit(
     start = books.agg(F.bit_xor(F.xxhash64("book_id", "features"))).first()[0]
     run = {**run, "reg": reg, "start": start}
 
-    solved = []
+    solved, rounds = [], Rounds(spark)
     with SideSolver(pairs, "user") as by_user, SideSolver(pairs, "book") as by_book:
         for number in range(1, iterations + 1):
-            users = by_user.solve(books, reg)
             stored = StoredTable(spark, f"{output_path}/iteration-{number:04d}", _SOLVED_BOOKS)
-            stored.initialize(by_book.solve(users, reg), note=run)
-            if stored.note(0) != run:
+            note = stored.note(0)
+            if note not in (None, run):
                 raise ValueError(f"{output_path} holds a run with other input; use a new folder")
+            # Storing a side frees the vectors that were shuffled to solve it.
+            with rounds.next():
+                if note is None or number == iterations:
+                    users = materialize(by_user.solve(books, reg).select("user_id", "features"))
+                if note is None:
+                    stored.initialize(materialize(by_book.solve(users, reg)), note=run)
             books = stored.read()
             solved.append(books.withColumn("round_no", F.lit(number)))
-        model = FactorModel(materialize(stored_precision(users)), stored_precision(books))
+    model = FactorModel(stored_precision(users), stored_precision(books))
     save_model(model, f"{output_path}/model", {"iterations": iterations, "reg": reg})
 
     rows = F.lit(run["train_rows"]).cast("bigint")
