@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.kernels.arrays import runs
 from shelfwise.model.settings import AlsSettings
-from shelfwise.operators.blocks import block_count
-from shelfwise.operators.joins import every_lane, lanes_for, with_lanes
+from shelfwise.operators.blocks import block_count, block_of
+from shelfwise.operators.joins import with_lanes
+from shelfwise.operators.link_blocks import LinkBlocks
 from shelfwise.sources.scratch import Rounds, materialize, materialize_measured
 
 LANE_SIZE = 250_000
-_PARTITION_SIZE = 10_000_000
+_BLOCK_SIZE = 2_000_000
 _OTHER = {"user_id": "book_id", "book_id": "user_id"}
+_TOTALS = "id bigint, ratings bigint, sum double"
 
 
 def fit_bias_baseline(
@@ -28,7 +33,7 @@ def fit_bias_baseline(
     The offsets minimise, over all usable rows, the squared error plus ``reg`` times both squared
     offsets. The best user offsets follow directly from the book offsets, which leaves a linear
     system with one unknown per book. While it is solved, the rating pairs stay cached in two
-    salted layouts, by user and by book, and only one number per id and lane is shuffled to them.
+    packed layouts, by user and by book, and only packed numbers are shuffled to them.
     """
     if not reg > 0:
         raise ValueError(f"reg must be positive, not {reg}")
@@ -37,43 +42,57 @@ def fit_bias_baseline(
         pairs=F.count("*"),
         mean=F.sum("total") / F.sum("rows"),
     )
-    partitions = block_count(ratings.sparkSession, overall["pairs"], _PARTITION_SIZE)
-    layouts = {
-        key: with_lanes(pairs, key, other, lane_size, "rows").repartition(partitions, key, "lane")
-        for key, other in _OTHER.items()
-    }
-    mean, rows, diagonal = overall["mean"] or 0.0, F.col("rows"), (1 + reg) * F.col("ratings")
-    weighted, surplus = rows * F.col("value"), F.col("total") - rows * mean
+    blocks = block_count(ratings.sparkSession, overall["pairs"], _BLOCK_SIZE)
+    mean, diagonal = overall["mean"] or 0.0, (1 + reg) * F.col("ratings")
     absorbed = F.col("sum") / diagonal
 
-    def totals(source: DataFrame, key: str, amount: Column) -> DataFrame:
-        return source.groupBy(key).agg(F.sum(rows).alias("ratings"), F.sum(amount).alias("sum"))
+    def lay_out(key: str) -> LinkBlocks:
+        links = pairs.select(
+            F.col(key).cast("bigint").alias("id"),
+            F.col(_OTHER[key]).cast("bigint").alias("other"),
+            "rows",
+            (F.col("total") - F.col("rows") * mean).alias("surplus"),
+        )
+        links = with_lanes(links, "id", "other", lane_size, "rows")
+        links = links.withColumn("block", block_of("id", blocks))
+        return LinkBlocks(links.drop("lanes", "lane"), blocks)
+
+    layouts = {key: lay_out(key) for key in _OTHER}
 
-    def across(ids: DataFrame, key: str, value: Column, amount: Column) -> DataFrame:
-        """Hand each id's ``value`` to its pairs, and total an ``amount`` at their other ends."""
-        lane = every_lane(lanes_for(F.col("ratings"), lane_size))
-        sent = ids.select(key, lane.alias("lane"), value.alias("value")).hint("shuffle_hash")
-        return totals(layouts[key].join(sent, [key, "lane"]), _OTHER[key], amount)
+    def across(ids: DataFrame, key: str, value: Column, remainder: bool = False) -> DataFrame:
+        """Hand each id's ``value`` to its pairs, and :func:`_total` it at their other ends."""
+        sent = ids.select(F.col(key).alias("other"), F.array(value).alias("features"))
+        parts = layouts[_OTHER[key]].map(sent, _total, _TOTALS, remainder=remainder)
+        sums = [F.sum(name).alias(name) for name in ("ratings", "sum")]
+        return parts.groupBy(F.col("id").alias(_OTHER[key])).agg(*sums)
 
     def with_effect(state: DataFrame) -> DataFrame:
-        users = across(state, "book_id", F.col("direction"), weighted)
-        books = across(users, "user_id", absorbed, weighted).join(state.drop("ratings"), "book_id")
+        users = across(state, "book_id", F.col("direction"))
+        books = across(users, "user_id", absorbed).join(state.drop("ratings"), "book_id")
         return books.withColumn("effect", diagonal * F.col("direction") - F.col("sum"))
 
-    for layout in layouts.values():
-        layout.persist()
-    try:
-        books = across(totals(pairs, "user_id", surplus), "user_id", absorbed, surplus - weighted)
+    users = pairs.groupBy(F.col("user_id").cast("bigint").alias("user_id")).agg(
+        F.sum("rows").alias("ratings"), F.sum(F.col("total") - F.col("rows") * mean).alias("sum")
+    )
+    with layouts["user_id"], layouts["book_id"]:
+        books = across(users, "user_id", absorbed, remainder=True)
         books = _conjugate_gradients(books, with_effect, diagonal, tolerance)
-        users = materialize(across(books, "book_id", F.col("offset"), surplus - weighted))
-    finally:
-        for layout in layouts.values():
-            layout.unpersist()
+        users = materialize(across(books, "book_id", F.col("offset"), remainder=True))
     users = users.select(F.lit("user"), "user_id", "ratings", mean + absorbed)
     books = books.select(F.lit("book"), "book_id", "ratings", mean + F.col("offset"))
     return users.union(books).toDF("side", "id", "ratings", "adjusted_mean")
 
 
+def _total(links: pa.Table, values: np.ndarray, remainder: bool) -> pa.Table:
+    """Per id, the ``sum`` of the values over its ``ratings``, or what they leave of the surplus."""
+    ids, place, rows = (links[name].to_numpy() for name in ("id", "place", "rows"))
+    amounts, (starts, _) = rows * values.take(place), runs(ids)
+    if remainder:
+        amounts = links["surplus"].to_numpy() - amounts
+    ratings, sums = (np.add.reduceat(column, starts) for column in (rows, amounts))
+    return pa.table({"id": ids[starts], "ratings": ratings, "sum": sums})
+
+
 def _conjugate_gradients(
     books: DataFrame,
     with_effect: Callable[[DataFrame], DataFrame],
