@@ -129,9 +129,10 @@ def stream_raw_ratings(spark: SparkSession, folder: str, multiline: bool = False
     Without such columns, ``src_order`` is null and ``received_on`` is the file's date.
     """
     headers = [field.header for field in RAW_RATINGS if field.required]
-    if files.file_sizes(spark, folder):
+    if sizes := files.file_sizes(spark, folder):
         headers = _headers(spark, [folder], RAW_RATINGS, "The ratings file", multiline)
-    reader = files.stream_reader(spark, _schema(headers)).options(**_READ_OPTIONS)
+    unsplit_bytes = max(sizes, default=0) if multiline else 0
+    reader = files.stream_reader(spark, _schema(headers), unsplit_bytes).options(**_READ_OPTIONS)
     lines = _mark_ragged(reader.csv(folder, multiLine=multiline))
     defaults = {"src_order": F.lit(None), "received_on": F.col("_metadata.file_modification_time")}
     absent = {name: value.cast("string") for name, value in defaults.items() if name not in headers}

@@ -139,9 +139,17 @@ def write_lookup_table(rows: DataFrame, path: str, *key: str) -> DataFrame:
     )
 
 
-def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader of arriving files that works off a backlog in batches that fit the cluster."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def stream_reader(
+    spark: SparkSession, schema: StructType | str, unsplit_bytes: int = 0
+) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches that fit the cluster.
+
+    Args:
+        unsplit_bytes: The size of files that one task must read whole. A batch has room for one
+            of them per core.
+    """
+    per_core = max(_BATCH_BYTES_PER_CORE, unsplit_bytes)
+    batch_bytes = per_core * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
 
 
