@@ -100,9 +100,16 @@ def read_raw_ratings(spark: SparkSession, path: str, multiline: bool = False) ->
     return _raw(lines if "src_order" in lines.columns else _number_lines(lines))
 
 
-def read_raw_cells(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
-    """Like :func:`read_raw_ratings` without order or date, for files that have the same header."""
-    lines = _scan(spark, paths, RAW_RATINGS, "The ratings file", multiline=multiline)
+def read_raw_cells(
+    spark: SparkSession, paths: Sequence[str], multiline: bool = False, job_bytes: int = 0
+) -> DataFrame:
+    """Like :func:`read_raw_ratings` without order or date, for files that have the same header.
+
+    Args:
+        job_bytes: The size of all files that one job reads, if these are only some of them.
+    """
+    what = "The ratings file"
+    lines = _scan(spark, paths, RAW_RATINGS, what, multiline=multiline, job_bytes=job_bytes)
     return _cells(lines, RAW_RATINGS)
 
 
@@ -184,6 +191,7 @@ def _scan(
     what: str,
     made_by: str | None = None,
     multiline: bool = True,
+    job_bytes: int = 0,
 ) -> DataFrame:
     """The files as text under their own headers, if they exist and have what is required."""
     if not files.find(spark, paths[0]):
@@ -191,7 +199,7 @@ def _scan(
         raise FileNotFoundError(f"{what} was not found at {paths[0]}.{advice}")
     headers = _headers(spark, paths, fields, what, multiline)
     reader = spark.read.schema(_schema(headers)).options(**_READ_OPTIONS)
-    parts = in_splittable_form(spark, paths) if multiline else list(paths)
+    parts = in_splittable_form(spark, paths, job_bytes) if multiline else list(paths)
     return _mark_ragged(reader.csv(parts, multiLine=multiline))
 
 

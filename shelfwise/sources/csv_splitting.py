@@ -31,13 +31,19 @@ def cell_count(record: Column) -> Column:
     return F.regexp_count(F.concat(record, F.lit(",")), F.lit(rf"\G{_CELL},"))
 
 
-def in_splittable_form(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Paths with the same records, and no file that keeps one task busy long after the rest."""
+def in_splittable_form(spark: SparkSession, paths: Sequence[str], job_bytes: int = 0) -> list[str]:
+    """Paths with the same records, and no file that keeps one task busy long after the rest.
+
+    Args:
+        job_bytes: The size of all files that one job reads, if these are only some of them. A file
+            within one core's share of that keeps nobody waiting.
+    """
     sizes = [size for path in paths for size in file_sizes(spark, path)]
     settings = spark._jsparkSession.sessionState().conf()
-    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    fair_share = sum(sizes) / cores
     split = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), fair_share))
-    if max(sizes, default=0) <= _SPLITS_PER_FILE * split:
+    if max(sizes, default=0) <= max(_SPLITS_PER_FILE * split, job_bytes / cores):
         return list(paths)
     return [cut_between_records(spark, paths)]
 

@@ -51,7 +51,7 @@ def audit_deliveries(
     tallies = StoredTable(spark, f"{path}/tallies", _TALLIES)
 
     def update(arrivals: DataFrame, version: int) -> None:
-        raw = _read(spark, [row.path for row in arrivals.collect()], multiline)
+        raw = _read(spark, dict(arrivals.collect()), multiline)
         lines = materialize(cleaning.coerce_ratings(raw))
         quarantine.append(cleaning.quarantined(lines), version)
         counted = lines.select(
@@ -69,13 +69,13 @@ def audit_deliveries(
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LIST)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
-    return apply_batches(reader.load(landing).select("path"), update, report, path)
+    return apply_batches(reader.load(landing).select("path", "length"), update, report, path)
 
 
-def _read(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+def _read(spark: SparkSession, sizes: dict[str, int], multiline: bool) -> DataFrame:
     """The files' cells with their date. Files that have one date and header are read together."""
     groups = defaultdict(list)
-    for path in paths:
+    for path in sizes:
         days = re.findall("[0-9]{4}-[0-9]{2}-[0-9]{2}", path)
         if not days:
             raise ValueError(f"The path {path} has no delivery date")
@@ -83,7 +83,7 @@ def _read(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
         groups[date.fromisoformat(days[-1]), files.first_line(spark, path)].append(as_pattern)
 
     def read(group: tuple[date, bytes]) -> DataFrame:
-        cells = csv_files.read_raw_cells(spark, groups[group], multiline)
+        cells = csv_files.read_raw_cells(spark, groups[group], multiline, sum(sizes.values()))
         return cells.withColumn("received_on", F.lit(group[0]))
 
     nothing = files.empty_table(
@@ -97,19 +97,21 @@ def _newcomers(lines: DataFrame, firsts: StoredTable, version: int) -> DataFrame
     user = F.col("user_id").cast("string")
     names = {"user": user, "isbn": F.col("isbn"), "pair": F.concat_ws(" ", user, "isbn")}
     entities = F.create_map(*(part for kind, name in names.items() for part in (F.lit(kind), name)))
-    seen = materialize(
+    seen = (
         cleaning.with_status(lines, cleaning.CLEAN)
         .select(F.explode(entities).alias("kind", "entity"), "received_on")
         .groupBy(*firsts.key, "received_on")
         .agg(F.count("*").alias("rows"))
     )
-    before = materialize(firsts.read(version, keys=seen))
+    dated, before = seen, files.empty_table(lines.sparkSession, _FIRSTS)
+    if version > 1:
+        seen = materialize(seen)
+        before = materialize(firsts.read(version, keys=seen))
+        # An entity now has about one row per date, so one shuffle can serve both groupings.
+        dated = seen.unionByName(before).repartition(*firsts.key)
+        dated = dated.groupBy(*firsts.key, "received_on").agg(F.sum("rows").alias("rows"))
     after = materialize(
-        seen.unionByName(before)
-        .groupBy(*firsts.key, "received_on")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy(*firsts.key)
-        .agg(
+        dated.groupBy(*firsts.key).agg(
             F.min("received_on").alias("received_on"), F.min_by("rows", "received_on").alias("rows")
         )
     )
