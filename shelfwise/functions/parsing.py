@@ -52,7 +52,8 @@ def parse_account(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """An id of a prepared file, which may be written like ``7.0``. All 64 bits stay exact."""
     without_zeros = F.regexp_replace(text, r"(?<=[0-9])\.0*+ *+\z", "")
-    return F.coalesce(text.try_cast("bigint"), without_zeros.try_cast("bigint"))
+    # A cast that fails costs an exception, so only the form that can succeed is tried.
+    return F.when(text.contains("."), without_zeros).otherwise(text).try_cast("bigint")
 
 
 def parse_rating(text: Column) -> Column:
