@@ -62,9 +62,7 @@ def top_k_by_dot(
     queries = queries.select(query_id, "features", F.lit(NO_FLOOR)).toDF("id", "features", "floor")
     stock = candidates.select(candidate_id, "features").toDF("id", "features")
     if excluded is not None:
-        excluded = excluded.select(query_id, candidate_id).toDF("id", "barred").dropna().distinct()
-        # Arrow writes an empty array far faster than a null one.
-        excluded = excluded.withColumn("features", F.array())
+        excluded = excluded.select(query_id, candidate_id).toDF("id", "barred").dropna()
     search = _Search(k, decimals, excluded, shard_size, lane_size)
 
     sides = queries.select(F.lit(True).alias("asks")).union(stock.select(F.lit(False)))
@@ -91,7 +89,7 @@ class _Search:
         lanes = block_count(queries.sparkSession, query_count, self.lane_size)
         if self.excluded is not None:
             bars = self.excluded.join(stock.select("id").toDF("barred"), "barred", "left_semi")
-            queries = stack(queries, lookup(bars, queries, "id", "left_semi"))
+            queries = _with_bars(queries, lookup(bars, queries, "id", "left_semi").distinct())
         return self._score(
             queries.withColumn("block", lane_of(lanes, "id")),
             stock.withColumn("block", every_lane(lanes)),
@@ -109,9 +107,13 @@ class _Search:
         atlas = _Atlas.measure(stock, rotation, self.shard_size)
         pieces = _per_region(dict(zip(atlas.regions.tolist(), atlas.pieces)))
         stock = stock.withColumn("piece", lane_of(pieces, "id"))
+        bars = None
+        if self.excluded is not None:
+            places = stock.select(F.col("id").alias("barred"), "region", "piece")
+            bars = materialize(lookup(self.excluded, places, "barred"))
 
         at_home = materialize(atlas.send_home(queries).withColumn("piece", lane_of(pieces, "id")))
-        first = materialize(self._visit(at_home, stock, atlas))
+        first = materialize(self._visit(at_home, stock, bars, atlas))
         floors = first.where(F.col("pos") == self.k).select("id", F.col("score").alias("floor"))
         settled = at_home.select("id", "features", F.struct("region", "piece").alias("home"))
         settled = settled.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
@@ -121,10 +123,12 @@ class _Search:
             .withColumn("piece", every_lane(pieces))
             .where(F.struct("region", "piece") != F.col("home"))
         )
-        found = first.union(self._visit(visits, stock, atlas)).drop("pos")
+        found = first.union(self._visit(visits, stock, bars, atlas)).drop("pos")
         return top_per_group(found, ["id"], [F.desc("score"), "candidate"], self.k)
 
-    def _visit(self, visits: DataFrame, stock: DataFrame, atlas: _Atlas) -> DataFrame:
+    def _visit(
+        self, visits: DataFrame, stock: DataFrame, bars: DataFrame | None, atlas: _Atlas
+    ) -> DataFrame:
         """Score queries against the shards they name. A shard in demand gets more lanes."""
         demand = dict(visits.groupBy("region").count().collect())
         lane_counts, first_blocks, blocks = {}, {}, 0
@@ -135,10 +139,9 @@ class _Search:
         lanes = _per_region(lane_counts)
         block = _per_region(first_blocks) + F.col("piece") * lanes + F.col("lane")
 
-        if self.excluded is not None:
-            places = stock.select(F.col("id").alias("barred"), "region", "piece")
-            bars = lookup(self.excluded, places, "barred")
-            visits = stack(visits, bars.join(visits, ["id", "region", "piece"], "left_semi"))
+        if bars is not None:
+            bars = bars.join(visits, ["id", "region", "piece"], "left_semi").distinct()
+            visits = _with_bars(visits, bars)
         visits = visits.where(lanes > 0).withColumn("lane", lane_of(lanes, "region", "id"))
         stock = stock.where(lanes > 0).withColumn("lane", every_lane(lanes))
         return self._score(
@@ -199,6 +202,11 @@ class _Atlas:
         return _with_computed(queries, "regions array<int>", needed)
 
 
+def _with_bars(queries: DataFrame, bars: DataFrame) -> DataFrame:
+    # Arrow writes an empty array far faster than a null one.
+    return stack(queries, bars.withColumn("features", F.array()))
+
+
 def _sample(vectors: DataFrame, count: int, size: int) -> np.ndarray:
     """About ``size`` of a table's ``count`` vectors. They shape the layout, never the result."""
     drawn = vectors.select("features").sample(min(1.0, size / count), seed=0)

@@ -55,10 +55,10 @@ def recommend_unread_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best books, with no work twice and none that they rated in any edition."""
     tables = Tables(spark, data_dir)
     model, ratings = tables.model(), tables["book_ratings"]
-    editions = materialize(main_editions(model.books, item_stats(ratings)))
-    return serving.title_recommendations(
-        scoring.recommend_new_works(model, editions, ratings), ratings
-    )
+    stats = materialize(item_stats(ratings))
+    editions = materialize(main_editions(model.books, stats))
+    lists = scoring.recommend_new_works(model, editions, ratings)
+    return serving.title_recommendations(lists, stats)
 
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
