@@ -37,6 +37,8 @@ LANE_SIZE = 100_000
 _MAX_REGIONS = 1024
 _SAMPLE_PER_REGION = 100
 _QUERY_SAMPLE = 2000
+# So many excluded pairs take the room of one query in a lane.
+_BARS_PER_QUERY = 20
 
 
 def top_k_by_dot(
@@ -86,10 +88,12 @@ class _Search:
     lane_size: int
 
     def in_one_shard(self, queries: DataFrame, query_count: int, stock: DataFrame) -> DataFrame:
-        lanes = block_count(queries.sparkSession, query_count, self.lane_size)
+        load = query_count
         if self.excluded is not None:
             bars = self.excluded.join(stock.select("id").toDF("barred"), "barred", "left_semi")
-            queries = _with_bars(queries, lookup(bars, queries, "id", "left_semi").distinct())
+            bars = materialize(lookup(bars, queries, "id", "left_semi").distinct())
+            queries, load = _with_bars(queries, bars), load + bars.count() // _BARS_PER_QUERY
+        lanes = block_count(queries.sparkSession, load, self.lane_size)
         return self._score(
             queries.withColumn("block", lane_of(lanes, "id")),
             stock.withColumn("block", every_lane(lanes)),
@@ -130,7 +134,12 @@ class _Search:
         self, visits: DataFrame, stock: DataFrame, bars: DataFrame | None, atlas: _Atlas
     ) -> DataFrame:
         """Score queries against the shards they name. A shard in demand gets more lanes."""
-        demand = dict(visits.groupBy("region").count().collect())
+        load = F.count("*")
+        if bars is not None:
+            bars = bars.join(visits, ["id", "region", "piece"], "left_semi").distinct()
+            visits = _with_bars(visits, materialize(bars))
+            load = F.count("floor") + F.count("barred") / _BARS_PER_QUERY
+        demand = dict(visits.groupBy("region").agg(load).collect())
         lane_counts, first_blocks, blocks = {}, {}, 0
         for region, pieces in zip(atlas.regions.tolist(), atlas.pieces):
             lane_counts[region] = math.ceil(demand.get(region, 0) / pieces / self.lane_size)
@@ -139,9 +148,6 @@ class _Search:
         lanes = _per_region(lane_counts)
         block = _per_region(first_blocks) + F.col("piece") * lanes + F.col("lane")
 
-        if bars is not None:
-            bars = bars.join(visits, ["id", "region", "piece"], "left_semi").distinct()
-            visits = _with_bars(visits, bars)
         visits = visits.where(lanes > 0).withColumn("lane", lane_of(lanes, "region", "id"))
         stock = stock.where(lanes > 0).withColumn("lane", every_lane(lanes))
         return self._score(

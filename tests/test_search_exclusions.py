@@ -1,5 +1,7 @@
 """What excluded pairs cost the search for the best dot products."""
 
+import pytest
+
 from shelfwise.operators import vector_search
 from shelfwise.sources import schemas
 from tests.brute_force import top_by_dot
@@ -28,3 +30,17 @@ def test_the_pairs_are_computed_once_for_all_shards(spark):
     seen = table(spark, "user_id long, book_id long", SEEN)
     assert_exact(spark, seen.mapInArrow(counted, seen.schema), shard_size=300)
     assert read.value == len(SEEN)
+
+
+@pytest.mark.parametrize("shard_size", [400, 300], ids=["one shard", "many shards"])
+def test_busy_readers_are_spread_over_more_lanes(spark, shard_size, monkeypatch):
+    sizes, map_blocks = [], vector_search.map_blocks
+
+    def watched(lanes, *more, **options):
+        sizes.extend(size for _, size in lanes.groupBy("block").count().collect())
+        return map_blocks(lanes, *more, **options)
+
+    monkeypatch.setattr(vector_search, "map_blocks", watched)
+    seen = table(spark, "user_id long, book_id long", SEEN)
+    assert_exact(spark, seen, shard_size=shard_size, lane_size=30)
+    assert max(sizes) < len(SEEN) / 5
