@@ -13,6 +13,7 @@ from shelfwise.kernels.arrays import place_in_run, to_matrix
 NO_FLOOR = -1e300
 
 _BOX_SIZE = 384
+_SHELL_GROWTH = 3
 _QUERIES_AT_ONCE = 8192
 _ROWS_AT_ONCE = 8192
 _MAX_SHORTLIST = 1_000_000
@@ -49,6 +50,20 @@ def split_into_boxes(points: np.ndarray, size: int) -> list[np.ndarray]:
     return boxes
 
 
+def split_into_shells(lengths: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row indexes by falling length of at most 1: about ``size`` rows, then ever larger groups.
+
+    Nearly equal lengths stay together, so vectors that differ only in direction are one shell.
+    """
+    shortness = -lengths.round(3)
+    ordered, edges = np.sort(shortness), []
+    while size < len(lengths):
+        edges.append(ordered[size])
+        size *= _SHELL_GROWTH
+    shells = np.searchsorted(edges, shortness, "right")
+    return [np.flatnonzero(shells == shell) for shell in np.unique(shells)]
+
+
 def upper_bounds(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Per box and query, a score that no vector between the box's corners can exceed."""
     return np.hstack([high, low]) @ np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).T
@@ -85,6 +100,9 @@ def search_tile(lane: pa.Table, stock: pa.Table, k: int, decimals: int | None) -
 class _Shard:
     """Candidates in boxes, most of which a query can rule out without scoring them.
 
+    A box is ruled out by its corners or by its longest vector. Corners say little about noisy
+    vectors of many dimensions, so each box is cut from a shell of vectors of like length.
+
     The search runs on *rough* scores: in single precision, rotated, and scaled to at most 1. It
     keeps whatever comes within their rounding error of a list, and exact scores then decide.
     The vectors stay in their stored precision, and only a few at a time become doubles.
@@ -99,12 +117,17 @@ class _Shard:
         vectors = pc.list_flatten(stock["features"]).to_numpy().reshape(len(ids), -1)[by_id]
         copies = _count_earlier_copies(vectors)
         parts = [slice(row, row + _ROWS_AT_ONCE) for row in range(0, len(ids), _ROWS_AT_ONCE)]
-        longest = (np.linalg.norm(vectors[some].astype(float), axis=1).max() for some in parts)
-        self.scale = max(longest) or 1.0
+        lengths = np.hstack([np.linalg.norm(vectors[some].astype(float), axis=1) for some in parts])
+        self.scale = lengths.max() or 1.0
+        lengths /= self.scale
         rough = np.empty(vectors.shape, np.float32)
         for some in parts:
             rough[some] = vectors[some] @ (rotation / self.scale)
-        boxes = split_into_boxes(rough * pull.astype(np.float32), _BOX_SIZE)
+        boxes = [
+            shell[box]
+            for shell in split_into_shells(lengths, _BOX_SIZE)
+            for box in split_into_boxes(_weighted(rough, shell, pull), _BOX_SIZE)
+        ]
         order = np.concatenate(boxes)
         for matrix in (vectors, rough):
             matrix[:] = matrix[order]
@@ -113,6 +136,7 @@ class _Shard:
         starts, sizes = self.edges[:-1], np.diff(self.edges).astype(np.float32)
         self.low = np.minimum.reduceat(self.rough, starts)
         self.high = np.maximum.reduceat(self.rough, starts)
+        self.longest = np.maximum.reduceat(lengths[order], starts)
         self.centres = np.add.reduceat(self.rough, starts) / sizes[:, None]
         # Ties go to the smaller id. These count the candidates that win a tie against a whole
         # box: among all candidates, which tie for a zero query, and among copies of a vector.
@@ -132,11 +156,12 @@ class _Shard:
         cut = leading[:, 0] - margin
         depth = k + np.bincount(barred_query, minlength=len(queries))
         bounds = upper_bounds(rough, self.low, self.high)
+        np.minimum(bounds, self.longest[:, None], out=bounds)
         shortlist, listed = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
 
         # A query starts in its most promising box, which sets a high cut for all the others.
         home = (rough @ self.centres.T).argmax(axis=1)
-        for at_home, box in product((True, False), np.argsort(-self.centres @ rough.sum(axis=0))):
+        for at_home, box in product((True, False), np.argsort(-self.longest)):
             visitors = np.flatnonzero(((home == box) == at_home) & (bounds[box] >= cut))
             ahead = np.where(is_zero[visitors], self.smaller_ids[box], self.earlier_copies[box])
             visitors = visitors[ahead < depth[visitors]]
@@ -184,6 +209,13 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.where(lengths > 0, lengths, 1.0)
 
 
+def _weighted(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Some of the points with each axis stretched by its weight, in a single copy."""
+    chosen = points[rows]
+    chosen *= weights.astype(chosen.dtype)
+    return chosen
+
+
 def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each vector, a lower bound on the number of equal vectors before it."""
     weights = np.sqrt(np.arange(2, vectors.shape[1] + 2))

@@ -1,9 +1,10 @@
 """Exact top-k search by dot product between two tables of vectors.
 
 The work is cut into tiles, each a lane of queries and a shard of candidates, both of bounded
-size. Candidates that do not fit one shard are sharded by location. A query then visits its most
-promising shard first, and after that only the shards whose bounding box could beat what it has
-found. Inside a tile the same pruning repeats on small boxes. Only winners become rows.
+size. Candidates that do not fit one shard are sharded by location, and the longest get a shard of
+their own if they tend to win. A query then visits its most promising shard first, and after that
+only the shards whose bounding box and longest vector could both beat what it has found. Inside a
+tile the same pruning repeats on small boxes. Only winners become rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.vectors import dot
 from shelfwise.kernels.arrays import to_lists, to_matrix
 from shelfwise.kernels.top_scores import (
     NO_FLOOR,
@@ -29,7 +31,7 @@ from shelfwise.kernels.top_scores import (
 from shelfwise.operators.blocks import block_count, by_block, map_blocks
 from shelfwise.operators.joins import every_lane, lane_of, lookup, stack
 from shelfwise.operators.ranking import top_per_group
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, materialize_measured
 
 SHARD_SIZE = 250_000
 LANE_SIZE = 100_000
@@ -37,6 +39,8 @@ LANE_SIZE = 100_000
 _MAX_REGIONS = 1024
 _SAMPLE_PER_REGION = 100
 _QUERY_SAMPLE = 2000
+_PILOTS = 200
+_LONG_REGION = 0
 # So many excluded pairs take the room of one query in a lane.
 _BARS_PER_QUERY = 20
 
@@ -105,9 +109,11 @@ class _Search:
     ) -> DataFrame:
         """A shard is a ``piece`` of a ``region``. Crowded regions have several, cut by hash."""
         regions = min(_MAX_REGIONS, math.ceil(2 * stock_count / self.shard_size))
-        rotation, pull = principal_axes(_sample(queries, query_count, _QUERY_SAMPLE))
+        asked = _sample(queries, query_count, _QUERY_SAMPLE)
+        rotation, pull = principal_axes(asked)
         sample = _sample(stock, stock_count, regions * _SAMPLE_PER_REGION)
-        stock = materialize(_assign_regions(stock, sample, rotation * pull, regions))
+        long_from = _winning_length(asked, sample, self.shard_size / 2 / stock_count)
+        stock = materialize(_assign_regions(stock, sample, rotation * pull, regions, long_from))
         atlas = _Atlas.measure(stock, rotation, self.shard_size)
         pieces = _per_region(dict(zip(atlas.regions.tolist(), atlas.pieces)))
         stock = stock.withColumn("piece", lane_of(pieces, "id"))
@@ -121,7 +127,11 @@ class _Search:
         floors = first.where(F.col("pos") == self.k).select("id", F.col("score").alias("floor"))
         settled = at_home.select("id", "features", F.struct("region", "piece").alias("home"))
         settled = settled.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
-        abroad = materialize(atlas.send_where_needed(settled, self.decimals))
+        abroad, measured = materialize_measured(
+            _unfinished(atlas.send_where_needed(settled, self.decimals), pieces), rows=F.count("*")
+        )
+        if not measured["rows"]:
+            return first
         visits = (
             abroad.select("id", "features", "floor", "home", F.explode("regions").alias("region"))
             .withColumn("piece", every_lane(pieces))
@@ -169,7 +179,7 @@ class _Search:
 
 @dataclass(frozen=True)
 class _Atlas:
-    """Size, centre and bounding box, along rotated axes, of at most ``_MAX_REGIONS`` regions."""
+    """Size, centre, box and longest vector, on rotated axes, of up to ``_MAX_REGIONS`` regions."""
 
     rotation: np.ndarray
     regions: np.ndarray
@@ -177,19 +187,23 @@ class _Atlas:
     centres: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    longest: np.ndarray
 
     @classmethod
     def measure(cls, stock: DataFrame, rotation: np.ndarray, shard_size: int) -> _Atlas:
         turned = _with_computed(stock, "place array<double>", lambda _, v: to_lists(v @ rotation))
         axes = [F.col("place")[axis] for axis in range(len(rotation))]
         shape = [F.array(*map(aggregate, axes)) for aggregate in (F.avg, F.min, F.max)]
-        rows = turned.groupBy("region").agg(F.count("*"), *shape).collect()
+        longest = F.sqrt(F.max(dot("place", "place", len(rotation))))
+        rows = turned.groupBy("region").agg(F.count("*"), *shape, longest).collect()
         regions, sizes, *corners = zip(*sorted(rows))
         pieces = [math.ceil(size / shard_size) for size in sizes]
         return cls(rotation, np.array(regions, np.int32), pieces, *map(np.array, corners))
 
     def send_home(self, queries: DataFrame) -> DataFrame:
-        """Add the ``region`` whose centre scores highest."""
+        """Add the ``region`` of the long vectors, or else the one whose centre scores highest."""
+        if _LONG_REGION in self.regions:
+            return queries.withColumn("region", F.lit(_LONG_REGION))
         regions, centres = self.regions, self.rotation @ self.centres.T
         return _with_computed(queries, "region int", lambda _, v: regions[(v @ centres).argmax(1)])
 
@@ -197,11 +211,13 @@ class _Atlas:
         """Add the ``regions`` that may hold a candidate that reaches the query's ``floor``."""
         rotation, regions = self.rotation, self.regions
         rounding = 1e-12 * np.abs([self.low, self.high]).max()
-        low, high = self.low - rounding, self.high + rounding
+        low, high, longest = self.low - rounding, self.high + rounding, self.longest + rounding
 
         def needed(batch: pa.RecordBatch, vectors: np.ndarray) -> pa.Array:
             cut = batch["floor"].to_numpy() - tie_width(decimals)
-            query, region = np.nonzero((upper_bounds(vectors @ rotation, low, high) >= cut).T)
+            by_length = np.outer(longest, np.linalg.norm(vectors, axis=1))
+            bounds = np.minimum(upper_bounds(vectors @ rotation, low, high), by_length)
+            query, region = np.nonzero((bounds >= cut).T)
             offsets = np.searchsorted(query, np.arange(len(batch) + 1))
             return pa.ListArray.from_arrays(offsets.astype(np.int32), regions[region])
 
@@ -219,18 +235,35 @@ def _sample(vectors: DataFrame, count: int, size: int) -> np.ndarray:
     return to_matrix(drawn.toArrow()["features"])
 
 
+def _unfinished(queries: DataFrame, pieces: Column) -> DataFrame:
+    """The queries whose ``regions`` hold any shard but their ``home``."""
+    elsewhere = F.size(F.array_remove("regions", F.col("region"))) > 0
+    at_home = queries.withColumn("region", F.col("home.region"))
+    return at_home.where(elsewhere | (pieces > 1)).drop("region")
+
+
+def _winning_length(queries: np.ndarray, sample: np.ndarray, share: float) -> float:
+    """The length that a ``share`` of the sample exceeds, if most queries' best are among those."""
+    lengths = np.linalg.norm(sample, axis=1)
+    # The margin keeps lengths together that differ only by rounding.
+    length = np.quantile(lengths, 1 - share) * 1.001
+    winners = [(sample @ query).argmax() for query in queries[:: 1 + len(queries) // _PILOTS]]
+    return length if np.mean(lengths[winners] > length) > 0.5 else math.inf
+
+
 def _assign_regions(
-    stock: DataFrame, sample: np.ndarray, axes: np.ndarray, count: int
+    stock: DataFrame, sample: np.ndarray, axes: np.ndarray, count: int, long_from: float
 ) -> DataFrame:
-    """Add the ``region`` whose centre is nearest along the weighted ``axes``."""
+    """Add the ``region``: that of the long vectors, or the nearest along the weighted ``axes``."""
     places = sample @ axes
     boxes = split_into_boxes(places, math.ceil(1.5 * len(places) / count))
-    largest = sorted(boxes, key=len, reverse=True)[:_MAX_REGIONS]
+    largest = sorted(boxes, key=len, reverse=True)[: _MAX_REGIONS - 1]
     centres = np.array([places[box].mean(axis=0) for box in largest])
 
     def nearest(_: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
         closeness = vectors @ axes @ centres.T - (centres**2).sum(axis=1) / 2
-        return closeness.argmax(axis=1).astype(np.int32)
+        is_long = np.linalg.norm(vectors, axis=1) > long_from
+        return np.where(is_long, _LONG_REGION, 1 + closeness.argmax(axis=1)).astype(np.int32)
 
     return _with_computed(stock, "region int", nearest)
 
