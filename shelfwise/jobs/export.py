@@ -27,8 +27,8 @@ def export_recommendations(
     single_file: bool = False,
 ) -> DataFrame:
     """Overwrite a CSV export with every user's best books and their titles from the ratings."""
-    lists = recommend_top_k(model, k=k, seen=ratings if unseen_only else None)
-    titled = serving.title_recommendations(lists, ratings)
+    lists = materialize(recommend_top_k(model, k=k, seen=ratings if unseen_only else None))
+    titled = serving.title_recommendations(lists, ratings, stored=True)
     return csv_files.write_recommendations(titled, output_path, single_file)
 
 

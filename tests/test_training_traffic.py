@@ -3,12 +3,14 @@
 import uuid
 from contextlib import contextmanager
 
+from shelfwise.jobs.export import export_recommendations
 from shelfwise.model import als
+from shelfwise.model.factors import FactorModel
 from shelfwise.model.settings import AlsSettings
 from shelfwise.session import default_for_now
 from shelfwise.sources import schemas
 from shelfwise.sources.scratch import materialize
-from tests.support import table
+from tests.support import rows, table
 
 RATINGS = [(user, book, 1.0 + user * book % 7) for user in range(200) for book in range(150)]
 
@@ -35,3 +37,15 @@ def test_a_fit_looks_up_the_codes_of_each_side_once(spark):
     ratings = materialize(table(spark, schemas.HOLDOUT_RATINGS, RATINGS))
     with shuffling_under(spark, 2.5 * len(RATINGS)):
         als.fit_als(ratings, AlsSettings(rank=2, iterations=1))
+
+
+def test_an_export_shuffles_only_the_titles_that_it_lists(spark, tmp_path):
+    titled = [(0, book, 5.0, f"{letter}{book}") for book in range(1, 3000) for letter in "BA"]
+    ratings = materialize(table(spark, schemas.TABLES["book_ratings"], titled))
+    model = FactorModel(
+        table(spark, schemas.USER_FACTORS, [(0, [1.0])]),
+        table(spark, schemas.BOOK_FACTORS, [(book, [9.0 - book]) for book in range(5)]),
+    )
+    with shuffling_under(spark, 100):
+        exported = export_recommendations(model, ratings, f"{tmp_path}/lists", k=3)
+    assert rows(exported, "book_id", "title") == [(0, None), (1, "A1"), (2, "A2")]
