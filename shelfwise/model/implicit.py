@@ -19,19 +19,26 @@ IMPLICIT_SETTINGS = AlsSettings(confidence=4.0)
 
 @dataclass(frozen=True)
 class PreferenceModel:
-    """A factor model of interactions, with the ``isbns`` that its book ids stand for."""
+    """A factor model of interactions, with the ``isbns`` that its book ids stand for.
+
+    Attributes:
+        trained: The pairs that it was fitted on, by ``book_id``, if they are at hand.
+    """
 
     factors: FactorModel
     isbns: DataFrame
+    trained: DataFrame | None = None
 
     @classmethod
     def fit(cls, pairs: DataFrame, settings: AlsSettings = IMPLICIT_SETTINGS) -> PreferenceModel:
         """Fit on distinct pairs of ``user_id`` and ``isbn``."""
         isbns = materialize(number_rows(pairs.select("isbn").distinct(), ["isbn"], "book_id"))
         train = pairs.join(isbns, "isbn").select("user_id", "book_id", F.lit(1.0).alias("rating"))
-        return cls(fit_als(materialize(train), settings), isbns)
+        train = materialize(train)
+        return cls(fit_als(train, settings), isbns, train)
 
-    def recommend(self, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-        """Each user's ``k`` best ISBNs outside their ``seen`` pairs."""
-        lists = recommend_top_k(self.factors, k=k, seen=seen.join(self.isbns, "isbn"))
+    def recommend(self, seen: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
+        """Each user's ``k`` best ISBNs outside their ``seen`` pairs, by default those trained."""
+        excluded = self.trained if seen is None else seen.join(self.isbns, "isbn")
+        lists = recommend_top_k(self.factors, k=k, seen=excluded)
         return lists.join(self.isbns, "book_id").select("user_id", "pos", "isbn", "score")

@@ -7,6 +7,7 @@ from shelfwise.jobs.export import export_recommendations
 from shelfwise.model import als
 from shelfwise.model.factors import FactorModel
 from shelfwise.model.settings import AlsSettings
+from shelfwise.operators.activity import filter_by_activity
 from shelfwise.session import default_for_now
 from shelfwise.sources import schemas
 from shelfwise.sources.scratch import materialize
@@ -49,3 +50,10 @@ def test_an_export_shuffles_only_the_titles_that_it_lists(spark, tmp_path):
     with shuffling_under(spark, 100):
         exported = export_recommendations(model, ratings, f"{tmp_path}/lists", k=3)
     assert rows(exported, "book_id", "title") == [(0, None), (1, "A1"), (2, "A2")]
+
+
+def test_the_activity_filters_shuffle_the_rows_once_each(spark):
+    pairs = [(user, str(book)) for user, book, _ in RATINGS] + [(-1, "0")]
+    lines = materialize(table(spark, "user_id long, isbn string", pairs + [(-1, None)] * 19))
+    with shuffling_under(spark, 2.5 * len(pairs)):
+        assert rows(filter_by_activity(lines), "user_id", "isbn") == sorted(pairs)
