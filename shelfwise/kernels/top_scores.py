@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ NO_FLOOR = -1e300
 
 _BOX_SIZE = 384
 _SHELL_GROWTH = 3
+_BOXES_AT_ONCE = 32
 _QUERIES_AT_ONCE = 8192
 _ROWS_AT_ONCE = 8192
 _MAX_SHORTLIST = 1_000_000
@@ -79,8 +80,9 @@ def search_tile(lane: pa.Table, stock: pa.Table, k: int, decimals: int | None) -
     queries = lane.filter(pc.is_null(lane["barred"]))
     if not (len(queries) and len(stock)):
         return _RESULT.empty_table()
-    vectors, floors = to_matrix(queries["features"]), queries["floor"].to_numpy()
-    shard = _Shard(stock, *principal_axes(vectors), k, decimals)
+    vectors, floors = queries["features"], queries["floor"].to_numpy()
+    spread = np.arange(0, len(queries), 1 + len(queries) // _QUERIES_AT_ONCE)
+    shard = _Shard(stock, *principal_axes(to_matrix(vectors.take(spread))), k, decimals)
     is_bar = lane["barred"].is_valid()
     barred_query = pc.index_in(lane["id"], queries["id"]).filter(is_bar).fill_null(-1).to_numpy()
     barred = pc.index_in(lane["barred"], pa.array(shard.ids)).filter(is_bar).to_numpy()
@@ -90,7 +92,7 @@ def search_tile(lane: pa.Table, stock: pa.Table, k: int, decimals: int | None) -
         theirs = np.flatnonzero((barred_query >= some.start) & (barred_query < some.stop))
         theirs = theirs[barred[theirs].argsort()]
         query, candidate, score = shard.best(
-            vectors[some], floors[some], barred_query[theirs] - start, barred[theirs]
+            to_matrix(vectors[some]), floors[some], barred_query[theirs] - start, barred[theirs]
         )
         ids, positions = queries["id"].take(start + query), place_in_run(query) + 1
         results.append(pa.table([ids, positions, shard.ids[candidate], score], schema=_RESULT))
@@ -136,7 +138,7 @@ class _Shard:
         starts, sizes = self.edges[:-1], np.diff(self.edges).astype(np.float32)
         self.low = np.minimum.reduceat(self.rough, starts)
         self.high = np.maximum.reduceat(self.rough, starts)
-        self.longest = np.maximum.reduceat(lengths[order], starts)
+        self.longest = np.maximum.reduceat(lengths[order], starts).astype(np.float32)
         self.centres = np.add.reduceat(self.rough, starts) / sizes[:, None]
         # Ties go to the smaller id. These count the candidates that win a tie against a whole
         # box: among all candidates, which tie for a zero query, and among copies of a vector.
@@ -155,14 +157,9 @@ class _Shard:
         leading = leading.astype(np.float32)
         cut = leading[:, 0] - margin
         depth = k + np.bincount(barred_query, minlength=len(queries))
-        bounds = upper_bounds(rough, self.low, self.high)
-        np.minimum(bounds, self.longest[:, None], out=bounds)
         shortlist, listed = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
 
-        # A query starts in its most promising box, which sets a high cut for all the others.
-        home = (rough @ self.centres.T).argmax(axis=1)
-        for at_home, box in product((True, False), np.argsort(-self.longest)):
-            visitors = np.flatnonzero(((home == box) == at_home) & (bounds[box] >= cut))
+        for box, visitors in self._visits(rough, cut):
             ahead = np.where(is_zero[visitors], self.smaller_ids[box], self.earlier_copies[box])
             visitors = visitors[ahead < depth[visitors]]
             if not len(visitors):
@@ -185,6 +182,29 @@ class _Shard:
                 shortlist, listed = [(query, candidate, np.full_like(score, np.inf))], 0
         return self._decide(queries, shortlist, cut)
 
+    def _visits(self, queries: np.ndarray, cut: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Boxes with the queries whose ``cut``, which rises meanwhile, they could reach.
+
+        Bounds are held for a few boxes at a time, so their memory does not grow with the shard.
+        """
+        # A query starts in its most promising box, which sets a high cut for all the others.
+        parts = np.array_split(queries, 1 + len(self.centres) // _BOXES_AT_ONCE)
+        home = np.hstack([(some @ self.centres.T).argmax(axis=1) for some in parts])
+        for box in np.unique(home):
+            yield box, np.flatnonzero((home == box) & (self.longest[box] >= cut))
+        order = np.argsort(-self.longest)
+        for boxes in np.split(order, range(_BOXES_AT_ONCE, len(order), _BOXES_AT_ONCE)):
+            hopeful = np.flatnonzero(self.longest[boxes[0]] >= cut)
+            if not len(hopeful):
+                return
+            bounds = upper_bounds(queries[hopeful], self.low[boxes], self.high[boxes])
+            np.minimum(bounds, self.longest[boxes, None], out=bounds)
+            reached = (bounds >= cut[hopeful]) & (boxes[:, None] != home[hopeful])
+            for row in np.flatnonzero(reached.any(axis=1)):
+                columns = np.flatnonzero(reached[row])
+                visitors = hopeful[columns]
+                yield boxes[row], visitors[bounds[row, columns] >= cut[visitors]]
+
     def _decide(self, queries: np.ndarray, shortlist: list[Entries], cut: np.ndarray) -> Entries:
         """Rank by exact scores, summed in one fixed order so that equal vectors truly tie."""
         query, candidate, rough = map(np.concatenate, zip(*shortlist))

@@ -36,3 +36,12 @@ def test_a_full_block_of_unshared_baskets_is_counted_in_little_memory():
     visits = {"basket": basket, "target_id": basket // 50, "own_book": basket // 50}
     visits = pa.table(visits | {"circle": 0 * basket, "split": basket < 0})
     assert baskets.nbytes + peak_bytes(count_leaders, visits, baskets, 10) < 50e6
+
+
+def test_many_queries_need_no_more_memory_than_preparing_the_shard():
+    rng = np.random.default_rng(0)
+    vectors = (rng.random((SHARD_SIZE, 3)) @ rng.random((3, 20))).astype(np.float32)
+    stock = pa.table({"id": np.arange(SHARD_SIZE), "features": to_lists(vectors)})
+    lane = stock[:30_000].append_column("floor", pa.array([NO_FLOOR] * 30_000))
+    lane = lane.append_column("barred", pa.nulls(len(lane), pa.int64()))
+    assert peak_bytes(search_tile, lane, stock, 10, None) < 5 * vectors.nbytes
